@@ -1,0 +1,101 @@
+"""What the queries share: opening their inputs, and the views on which their SQL builds."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from touchline.plans.curated import curated_tables
+from touchline.schemas import AWAY_SLOTS, HOME_SLOTS, LINEUP_SLOTS
+from touchline.sources.tables import Tables, raw_parquet, read_table
+from touchline.study import DEFAULT_STUDY
+
+
+def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider's match reports."""
+    return read_table(spark, data_dir, "raw_matches")
+
+
+def raw_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider's rating snapshots."""
+    return read_table(spark, data_dir, "raw_player_attributes")
+
+
+def curated(spark: SparkSession, data_dir: str, league_id: int = DEFAULT_STUDY.league_id) -> Tables:
+    """The curated tables, as plans over the raw ones."""
+    return curated_tables(raw_parquet(spark, data_dir), league_id)
+
+
+def _ids(slots: tuple[str, ...]) -> str:
+    return f"[TRY_CAST(slot AS BIGINT) FOR slot IN [{', '.join(slots)}]]"
+
+
+HOME_IDS, AWAY_IDS, ALL_IDS = _ids(HOME_SLOTS), _ids(AWAY_SLOTS), _ids(LINEUP_SLOTS)
+
+IS_COMPLETE_MATCH = "COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS('_player_'))"
+SQUAD_SEASONS = "('2011/2012', '2012/2013', '2014/2015', '2015/2016')"
+GOAL_SEASONS = "('2011/2012', '2012/2013', '2013/2014', '2014/2015')"
+
+MATCH_COLUMNS = """
+    match_api_id AS match_id, date::TIMESTAMP AS played_at, season,
+    home_team_api_id AS home_team_id, away_team_api_id AS away_team_id,
+    CASE sign(home_team_goal - away_team_goal)
+        WHEN 1 THEN 'Ganado' WHEN -1 THEN 'Perdido' ELSE 'Empate' END AS result,
+    league_id, home_team_goal AS home_goals, away_team_goal AS away_goals
+"""
+
+RATING_GAPS = """
+    (player_api_id IS NULL)::INT + (date IS NULL)::INT + (potential IS NULL)::INT
+    + (sprint_speed IS NULL)::INT + (shot_power IS NULL)::INT
+"""
+
+
+def sides_of(matches: str) -> str:
+    """SQL for the home and the away side of each row in a view of raw ``matches``."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT match_api_id AS match_id, league_id, season, TRY_CAST(date AS TIMESTAMP) AS played_at,
+            {own == "home"} AS is_home, {own}_team_api_id AS team_id,
+            {other}_team_api_id AS opponent_id, {own}_team_goal AS goals,
+            {other}_team_goal AS conceded, {ids} AS starters
+        FROM {matches}"""
+        for own, other, ids in (("home", "away", HOME_IDS), ("away", "home", AWAY_IDS))
+    )
+
+
+_VIEWS = f"""
+    clean_matches AS (FROM raw_matches WHERE {IS_COMPLETE_MATCH}),
+    clean_sides AS ({sides_of("clean_matches")}),
+    unique_matches AS (SELECT DISTINCT * FROM raw_matches),
+    unique_sides AS ({sides_of("unique_matches")}),
+    scored_sides AS (
+        FROM unique_sides WHERE team_id <> opponent_id AND goals + conceded IS NOT NULL
+    ),
+    starts AS (SELECT DISTINCT * EXCLUDE (starters), unnest(starters) AS player_id FROM clean_sides),
+    matches AS (SELECT {MATCH_COLUMNS} FROM clean_matches),
+    rosters AS (SELECT DISTINCT player_id, team_id, season FROM starts),
+    teams AS (
+        SELECT DISTINCT team_id, league_id, team_long_name AS team_name
+        FROM clean_sides JOIN (FROM raw_teams WHERE COLUMNS(*) IS NOT NULL) ON team_id = team_api_id
+    ),
+    players AS (
+        SELECT player_api_id AS player_id, player_name, height, weight
+        FROM raw_players WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(height)
+    ),
+    ratings AS (
+        SELECT player_api_id AS player_id, potential, sprint_speed, date::TIMESTAMP AS rated_at
+        FROM raw_player_attributes WHERE COLUMNS(*) IS NOT NULL
+    ),
+    corrected_matches AS (
+        WITH newest AS (
+            FROM match_changes WHERE change_type IN ('upsert', 'delete')
+            QUALIFY row_number() OVER (PARTITION BY match_api_id ORDER BY change_id DESC) = 1
+        )
+        SELECT * FROM unique_matches ANTI JOIN newest USING (match_api_id)
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (change_id, issued_at, received_at, change_type)
+        FROM newest WHERE change_type = 'upsert'
+    )
+"""
+
+
+def over_views(sql: str) -> str:
+    """A complete statement over the raw tables, from one that uses the shared views."""
+    return f"WITH {_VIEWS} SELECT * FROM ({sql})"

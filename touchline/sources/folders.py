@@ -1,0 +1,48 @@
+"""Paths on whichever file system Spark is set up for, and the shared folder for working files."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.isFile(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries in ``folder``; none if it does not exist."""
+    file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for working files that every executor can reach.
+
+    A cluster must name one. Only a local session without one falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/touchline/{purpose}-{uuid.uuid4().hex}"

@@ -1,0 +1,51 @@
+"""Intermediate results, written to the shared folder.
+
+A written table cuts lineage and outlives any executor. Unlike a checkpoint it is columnar and has
+a true size, so later steps read only the columns they use and Spark can tell whether it is small
+enough to broadcast.
+"""
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from touchline.sources.folders import hadoop_path, new_folder
+
+
+class Scratch:
+    """Rows computed once and stored in a new folder, which goes when the application ends.
+
+    Attributes:
+        rows: The stored rows.
+        count: Their number.
+        metrics: The values of the named aggregates, which are taken during the write.
+    """
+
+    def __init__(self, rows: DataFrame, *, partition_by: str | None = None, **metrics: Column):
+        spark = rows.sparkSession
+        folder = new_folder(spark, "scratch")
+        observation = Observation()
+        aggregates = [value.alias(name) for name, value in metrics.items()]
+        observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
+        observed.write.parquet(folder, partitionBy=partition_by)
+
+        self._file_system, self._location = hadoop_path(spark, folder)
+        self._file_system.deleteOnExit(self._location)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+        self.metrics = observation.get
+        self.count = self.metrics.pop("_count")
+
+    def discard(self) -> None:
+        """Free the space now. Nothing may read ``rows`` afterwards."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_exception) -> None:
+        self.discard()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, so that several later steps can share the work."""
+    return Scratch(rows).rows
