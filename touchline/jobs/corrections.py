@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.ranking import newest_per_key
-from touchline.plans.changes import carries_complete_match, known_changes
+from touchline.operators.skew import skew_join
+from touchline.operators.unions import union_all
+from touchline.plans.changes import with_liveness
 from touchline.plans.curated import build_matches, build_rosters, label_matches
-from touchline.plans.matches import SCORELINE, complete_sides, match_facts, sides
+from touchline.plans.matches import SCORELINE, complete_sides, match_facts, side_lineups, sides
 from touchline.schemas import CURATED
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.scratch import materialize
@@ -35,12 +37,11 @@ class CuratedMatches:
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. An upsert with a gap takes its match out, as a delete does."""
         is_live = F.col("is_live")
-        known = known_changes(changes).withColumn("is_live", carries_complete_match(changes))
+        # Only the date of a match that stays has to be readable.
+        known = with_liveness(changes).withColumn("date", F.when(is_live, F.col("date")))
         details = [F.when(is_live, F.col(name)).alias(name) for name in _MATCH_DETAILS]
-        versions = label_matches(known.withColumn("date", F.when(is_live, F.col("date"))))
-        self._table.upsert_newer(
-            versions.select("match_id", *details, "change_id", "is_live"), ["change_id"]
-        )
+        versions = label_matches(known).select("match_id", *details, "change_id", "is_live")
+        self._table.upsert_newer(versions, ["change_id"])
 
     def read(self) -> DataFrame:
         """The current matches."""
@@ -50,9 +51,10 @@ class CuratedMatches:
 def in_arrival_order(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
     """A backlog of changes as up to ``batches`` successive batches of similar size."""
     day = F.unix_date(F.col("received_at").cast("date"))
-    shares = [index / batches for index in range(1, batches)]
+    shares = [(index + 1) / batches for index in range(batches)]
+    last_days = changes.select(day.alias("day")).approxQuantile("day", shares, 0.01)
     remaining = changes
-    for last_day in sorted(set(changes.select(day.alias("day")).approxQuantile("day", shares, 0.01))):
+    for last_day in sorted(set(last_days))[:-1]:
         yield remaining.where(day <= last_day)
         remaining = changes.where(day > last_day)
     yield remaining
@@ -79,21 +81,20 @@ def refresh_rosters(raw_matches: DataFrame, changes: DataFrame, output_dir: str)
     table = KeyedTable(raw_matches.sparkSession, f"{output_dir}/rosters", key)
     table.commit(build_rosters(raw_matches), number=0)
 
-    revisions = match_facts(known_changes(changes).withColumn("is_live", carries_complete_match(changes)))
-    lineup = ("season", *SCORELINE, "home_starters", "away_starters")
-    newest = materialize(
-        newest_per_key(
-            revisions.select("match_id", "change_id", "is_live", *lineup), ["match_id"], ["change_id"]
-        )
+    revisions = match_facts(with_liveness(changes)).select(
+        "match_id", "change_id", "is_live", "season", *SCORELINE, "home_starters", "away_starters"
     )
-    originals = match_facts(raw_matches).join(newest, "match_id", "left_semi")
-    affected = materialize(_squads(originals).union(_squads(revisions)).distinct())
+    newest = materialize(newest_per_key(revisions, ["match_id"], ["change_id"]))
+    originals = _squads(match_facts(raw_matches)).distinct().join(newest, "match_id", "left_semi")
+    affected = materialize(union_all(originals, _squads(revisions)).select(_SQUAD).distinct())
 
-    stored = table.read().join(affected, _SQUAD, "left_semi").withColumn("stored", F.lit(True))
+    stored = skew_join(table.read(), affected, _SQUAD, "left_semi")
     before, after, is_stored = F.col("before"), F.col("after"), F.col("stored")
     differences = materialize(
-        _starts_before_and_after(raw_matches, newest, affected)
-        .unionByName(stored, allowMissingColumns=True)
+        union_all(
+            stored.withColumn("stored", F.lit(True)),
+            _starts_before_and_after(raw_matches, newest, affected),
+        )
         .groupBy(*key)
         .agg(*((F.count_if(flag) > 0).alias(flag) for flag in ("before", "after", "stored")))
         .where((after != before) | (after != is_stored))
@@ -105,23 +106,19 @@ def refresh_rosters(raw_matches: DataFrame, changes: DataFrame, output_dir: str)
 
 def _squads(matches: DataFrame) -> DataFrame:
     team = F.explode(F.array("home_team_id", "away_team_id"))
-    return matches.select(team.alias("team_id"), "season")
+    return matches.select("match_id", team.alias("team_id"), "season")
 
 
 def _starts_before_and_after(
     raw_matches: DataFrame, newest: DataFrame, affected: DataFrame
 ) -> DataFrame:
     """The starts in the affected squads, flagged by whether they count before and after."""
+    lineups = side_lineups(complete_sides(raw_matches), *_SQUAD)
     original = (
-        complete_sides(raw_matches)
+        skew_join(lineups, affected, _SQUAD, "left_semi")
         .join(newest.select("match_id", "change_id"), "match_id", "left")
-        .select(*_SQUAD, "starters", F.lit(True).alias("before"), F.isnull("change_id").alias("after"))
-    )
-    revised = sides(newest.where("is_live")).select(
-        *_SQUAD, "starters", F.lit(False).alias("before"), F.lit(True).alias("after")
-    )
-    return (
-        original.unionByName(revised)
-        .join(affected, _SQUAD, "left_semi")
-        .withColumn("player_id", F.explode("starters"))
+        .withColumns({"before": F.lit(True), "after": F.isnull("change_id")})
     )
+    revised = sides(newest.where("is_live")).withColumn("after", F.lit(True))
+    player = F.explode("starters").alias("player_id")
+    return union_all(revised, original).select(player, *_SQUAD, "before", "after")

@@ -4,16 +4,16 @@ from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.functions.gaps import complete_rows
 from touchline.jobs.parallel import run_together
-from touchline.operators.profile import stack
+from touchline.operators.profile import row_counts
 from touchline.plans.curated import curated_tables
 from touchline.schemas import RAW
 from touchline.sources.csv_files import write_csv
 from touchline.sources.scratch import Scratch
 from touchline.sources.tables import Tables, csv_path, raw_csv
+from touchline.study import DEFAULT_STUDY
 
 _WRITTEN_ORDER = {"rosters": ("team_id", "season", "player_id")}
 
@@ -39,14 +39,12 @@ def curate(raw: Tables, output_dir: str, league_id: int) -> Tables:
         return run_together(matches.sparkSession, exports)
 
 
-def row_counts(tables: Tables) -> DataFrame:
-    """One row per table: ``table_name, row_count``."""
-    counts = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
-    return stack(counts, "table_name")
-
-
 def build_curated_tables(
-    spark: SparkSession, raw_dir: str, output_dir: str, league_id: int
+    spark: SparkSession,
+    raw_dir: str,
+    output_dir: str,
+    league_id: int = DEFAULT_STUDY.league_id,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Curate the CSV exports in ``raw_dir``, and count the rows that were written."""
-    return row_counts(curate(raw_csv(spark, raw_dir), output_dir, league_id))
+    """Clean the CSV exports, write the eight curated outputs, and count the rows in them."""
+    return row_counts(curate(raw_csv(spark, raw_dir, multiline), output_dir, league_id))

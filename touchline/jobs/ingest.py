@@ -1,21 +1,30 @@
-"""Loading delivered CSV files. What cannot be used goes to a quarantine table, with the reason."""
+"""Loading the provider's CSV files. An unusable delivered record is quarantined with its reason."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.gaps import has_gap
+from touchline.operators.profile import row_counts
 from touchline.plans.curated import build_players
 from touchline.schemas import CURATED, DELIVERED_MATCHES, DELIVERED_RATINGS, RATING_SCORES, RAW
 from touchline.sources.deliveries import ORIGIN, read_deliveries
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.scratch import Scratch
-from touchline.sources.tables import write_table
+from touchline.sources.tables import raw_csv, write_table
 
 # Of a player's records the last to arrive counts, then the highest file, then the last in the file.
 _RECORD_AGE = ("received_at", "file_id", "record_no")
 
 
+def import_exports(
+    spark: SparkSession, raw_dir: str, data_dir: str, multiline: bool = True
+) -> DataFrame:
+    """Store the six CSV exports, typed but uncleaned, as the Parquet tables that queries read."""
+    exports = raw_csv(spark, raw_dir, multiline)
+    return row_counts({name: write_table(exports[name], data_dir, name) for name in exports})
+
+
 def _parsed_once(records: DataFrame) -> Scratch:
     """Store records for the two writes that follow; only rejected ones need their text."""
     return Scratch(records.withColumn("record", F.when(F.isnotnull("problem"), F.col("record"))))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.jobs.parallel import run_together
-from touchline.operators.profile import compare_key_sets, key_uniqueness, stack
+from touchline.operators.profile import compare_key_sets, key_uniqueness
+from touchline.operators.unions import stack
 from touchline.plans import players, teams
 from touchline.sources.csv_files import write_csv
 from touchline.sources.scratch import materialize
@@ -30,7 +31,7 @@ def win_checks(tables: Tables, study: Study) -> DataFrame:
 def league_report(
     spark: SparkSession, curated_dir: str, output_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Who won most, whose potential varied most and least, mean goals, goals against attributes.
+    """Answer the questions on wins, rating variation, mean goals and goals against attributes.
 
     The league is the one whose extracts lie in ``curated_dir``. Writes ``answers``, ``checks`` and
     the data of the two charts as CSV, and returns the answers as ``answer, entity_id, name, value,

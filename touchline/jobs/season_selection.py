@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import strict_time
-from touchline.operators.profile import cleanest_period, column_gaps, stack, yearly_gaps
+from touchline.operators.profile import cleanest_period, table_gaps, yearly_gaps
+from touchline.operators.unions import stack
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import Tables, raw_csv
 
@@ -14,11 +15,10 @@ def select_seasons(raw: Tables, years: int) -> DataFrame:
 
     The last section, ``chosen_period``, is the run of ``years`` years with fewest rating gaps.
     """
-    columns = stack({name: column_gaps(table) for name, table in raw.items()}, "table_name")
     yearly = materialize(yearly_gaps(raw["raw_player_attributes"], strict_time(F.col("date"))))
     period = F.concat_ws("-", "first_year", "last_year")
     sections = {
-        "column": columns.select(
+        "column": table_gaps(raw).select(
             F.concat_ws(".", "table_name", "column_name").alias("item"), "null_count"
         ),
         "first_date": yearly.select(F.min("first_at").cast("string").alias("item")),
@@ -29,6 +29,8 @@ def select_seasons(raw: Tables, years: int) -> DataFrame:
     return stack(sections, "section").where(F.isnotnull("item"))
 
 
-def season_selection_report(spark: SparkSession, raw_dir: str, years: int = 4) -> DataFrame:
-    """Profile the six CSV exports in ``raw_dir``, incomplete rows included."""
-    return select_seasons(raw_csv(spark, raw_dir), years)
+def season_selection_report(
+    spark: SparkSession, raw_dir: str, years: int = 4, multiline: bool = True
+) -> DataFrame:
+    """Count the gaps in the six CSV exports, and choose the years with the cleanest ratings."""
+    return select_seasons(raw_csv(spark, raw_dir, multiline), years)

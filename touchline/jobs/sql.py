@@ -1,18 +1,43 @@
 """Running a caller's SQL over named tables."""
 
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
+from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.gaps import quoted
-from touchline.sources.tables import Tables
+from touchline.sources.tables import Tables, curated_csv
+from touchline.study import DEFAULT_STUDY
 
+# Temporary views belong to the whole session, so callers on different threads take turns.
+_VIEW_LOCK = Lock()
 
-def value_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
-    """A one-column table of the distinct ``values``, for statements to join with."""
-    texts = F.lit(list(dict.fromkeys(values))).cast("array<string>")
-    return spark.range(1).select(F.explode(texts).alias(column))
+
+def run_scripts(
+    spark: SparkSession,
+    curated_dir: str,
+    scripts: tuple[str, ...],
+    seasons: tuple[str, ...] = DEFAULT_STUDY.squad_seasons,
+) -> DataFrame:
+    """Run SQL files, one query each, over the stored curated tables, and return the last result.
+
+    A query can use the table ``chosen_seasons``, and an earlier result under its file's name.
+    """
+    statements = {path.stem: path.read_text(encoding="utf-8") for path in map(Path, scripts)}
+    tables = with_chosen_seasons(spark, curated_csv(spark, curated_dir), seasons)
+    return run_statements(spark, tables, statements)[Path(scripts[-1]).stem]
+
+
+def with_chosen_seasons(spark: SparkSession, tables: Tables, seasons: Sequence[str]) -> Tables:
+    """Add the table ``chosen_seasons``, with one ``season`` per different label."""
+    labels = F.lit(list(dict.fromkeys(seasons))).cast("array<string>")
+    chosen = spark.range(1).select(F.explode(labels).alias("season"))
+    return ChainMap({"chosen_seasons": chosen}, tables)
 
 
 def run_statements(
@@ -20,23 +45,33 @@ def run_statements(
 ) -> dict[str, DataFrame]:
     """Plan named queries in order; each can use ``tables`` and the results before it by name.
 
-    Nothing runs until a result is used, so a chain is optimised as a whole. The names are bound per
-    statement and leave the session's own views alone.
+    Nothing runs until a result is used, so a chain is optimised as a whole. The names are temporary
+    views only while the queries are planned; views that the session had before are put back.
     """
+    all_text = " ".join(statements.values()).lower()
     results = {}
-    for name, text in statements.items():
-        mentioned = [known for known in (*tables, *results) if known.lower() in text.lower()]
-        inputs = {known: results[known] if known in results else tables[known] for known in mentioned}
-        results[name] = _plan(spark, text.strip().rstrip(";"), inputs)
+    with _VIEW_LOCK, ExitStack() as views:
+        for name in tables:
+            if name.lower() in all_text:
+                views.enter_context(_temporary_view(name, tables[name]))
+        for name, text in statements.items():
+            results[name] = spark.sql(text)
+            views.enter_context(_temporary_view(name, results[name]))
     return results
 
 
-def _plan(spark: SparkSession, text: str, inputs: Tables) -> DataFrame:
-    if not inputs:
-        return spark.sql(text)
-    frames = {f"input_{index}": table for index, table in enumerate(inputs.values())}
-    bindings = ", ".join(
-        f"{quoted(name)} AS (SELECT * FROM {{{frame}}})" for name, frame in zip(inputs, frames)
-    )
-    body = text.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} ({body}\n)", **frames)
+@contextmanager
+def _temporary_view(name: str, table: DataFrame) -> Iterator[None]:
+    spark = table.sparkSession
+    try:
+        table.createTempView(quoted(name))
+        hidden = None
+    except AnalysisException:
+        hidden = spark.table(quoted(name))
+        table.createOrReplaceTempView(quoted(name))
+    try:
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if hidden is not None:
+            hidden.createTempView(quoted(name))

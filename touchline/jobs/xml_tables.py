@@ -1,9 +1,9 @@
 """Normalising XML of unknown layout into linked, typed tables.
 
-All elements first go into one generic table, ``elements``, from which the layout is profiled. The
-root, and every element that repeats or has children or attributes, then gets a table of its own.
-Any other element becomes a column of its parent's table. A row is identified by the document's key
-and its ``element_no``, and points to its parent's row by ``parent_no``.
+The layout is first profiled over all elements. The root, and every element that repeats or has
+children or attributes, then gets a table of its own. Any other element becomes a column of its
+parent's table. A row is identified by the document's key and its ``element_no``, and points to its
+parent's row by ``parent_no``.
 """
 
 import re
@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import INTEGER_PATTERN, try_integer, try_real, try_time
+from touchline.functions.parsing import INTEGER_PATTERN, try_real, try_time
 from touchline.jobs.parallel import run_together
-from touchline.operators.profile import stack
+from touchline.operators.unions import stack
 from touchline.operators.xml_documents import read_elements
 from touchline.sources.scratch import Scratch
 from touchline.sources.tables import write_table
@@ -24,7 +24,7 @@ from touchline.sources.tables import write_table
 # as "unknown" among ids, are kept as text in a second column.
 TYPE_MAJORITY = 0.9
 _READERS = {
-    "bigint": lambda text: F.when(text.rlike(INTEGER_PATTERN), try_integer(text)),
+    "bigint": lambda text: F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")),
     "double": try_real,
     "timestamp_ntz": try_time,
 }
@@ -47,6 +47,8 @@ class _Value:
 
 @dataclass
 class _Table:
+    """The table of the elements on ``path``."""
+
     path: str
     name: str
     parent: str | None
@@ -66,48 +68,53 @@ def normalise_xml(
 ) -> DataFrame:
     """Write the tables for the XML in ``column``, and return a catalogue of what they hold.
 
-    The catalogue has a row per element path, with counts read back from the tables. Keys of
-    documents that are not well-formed go to ``malformed``. Should there be more than ``max_paths``
-    different paths, the rarest are kept in ``elements`` only.
+    The catalogue has a row per element path, with counts read back from the tables. Two more tables
+    take what those cannot: ``malformed`` has the keys of documents that are not well-formed, and
+    ``other_elements`` has, as plain rows, the elements that are followed by loose text and those
+    beyond the ``max_paths`` outermost and most frequent paths.
     """
+    spark = documents.sparkSession
     parsed = read_elements(documents.select(key, column).distinct(), column)
-    with Scratch(parsed.select(key, F.inline_outer(column))) as rows:
-        elements = write_table(rows.where(F.isnotnull("path")), output_dir, "elements")
-        write_table(rows.where(F.isnull("path")).select(key), output_dir, "malformed")
-
-    layout = _lay_out(_profile_paths(elements, key, max_paths), key)
+    with Scratch(parsed.select(key, F.inline_outer(column))) as elements:
+        layout = _lay_out(_profile_paths(elements, max_paths), key)
+        is_placed = F.col("path").isin([value.path for table in layout for value in table.values])
+        other = elements.where(F.isnotnull("path") & (~is_placed | F.isnotnull("tail")))
+        outputs = {
+            **{table.name: _fill(table, elements, key) for table in layout},
+            "other_elements": other.drop("occurrence", "child_texts"),
+            "malformed": elements.where(F.isnull("path")).select(key),
+        }
+        writes = {name: partial(write_table, outputs[name], output_dir, name) for name in outputs}
+        stored = run_together(spark, writes)
     if not layout:
-        return documents.sparkSession.createDataFrame([], _CATALOGUE)
-    stored = run_together(
-        documents.sparkSession,
-        {t.name: partial(write_table, _fill(t, elements, key), output_dir, t.name) for t in layout},
-    )
-    return stack({t.name: _describe(t, stored[t.name]) for t in layout}, "table_name")
+        return spark.createDataFrame([], _CATALOGUE)
+    descriptions = {table.name: _describe(table, stored[table.name]) for table in layout}
+    return stack(descriptions, "table_name")
 
 
-def _profile_paths(elements: DataFrame, key: str, max_paths: int) -> list[Row]:
-    """The most widespread paths. A path is in no more documents than its parent, so follows it."""
+def _profile_paths(elements: DataFrame, max_paths: int) -> list[Row]:
+    """What the elements on each path are like, with every path after that of its parent."""
     text = F.col("text")
-    per_document = elements.groupBy(key, "path").agg(
-        (F.count("*") > F.greatest(F.count_distinct("parent_no"), F.lit(1))).alias("repeats"),
-        F.bool_or(F.size("attributes") > 0).alias("has_attributes"),
-        F.count(text).alias("texts"),
-        *(F.count(read(text)).alias(data_type) for data_type, read in _READERS.items()),
-    )
-    needed = F.greatest(TYPE_MAJORITY * F.sum("texts"), F.lit(1))
-    fitting = [F.when(F.sum(data_type) >= needed, data_type) for data_type in _READERS]
-    paths = per_document.groupBy("path").agg(
-        F.count("*").alias("documents"),
-        F.bool_or("repeats").alias("repeats"),
-        F.bool_or("has_attributes").alias("has_attributes"),
-        F.coalesce(*fitting, F.lit("string")).alias("data_type"),
+    needed = F.greatest(TYPE_MAJORITY * F.count(text), F.lit(1))
+    fitting = [F.when(F.count(read(text)) >= needed, name) for name, read in _READERS.items()]
+    return (
+        elements.where(F.isnotnull("path"))
+        .groupBy("path")
+        .agg(
+            F.count("*").alias("elements"),
+            (F.max("occurrence") > 1).alias("repeats"),
+            F.bool_or(F.size("attributes") > 0).alias("has_attributes"),
+            F.coalesce(*fitting, F.lit("string")).alias("data_type"),
+        )
+        .orderBy(F.size(F.split("path", "/")), F.desc("elements"), "path")
+        .limit(max_paths)
+        .collect()
     )
-    return paths.orderBy(F.desc("documents"), "path").limit(max_paths).collect()
 
 
 def _lay_out(paths: list[Row], key: str) -> list[_Table]:
     parents = {profile.path.rpartition("/")[0] for profile in paths}
-    table_names = {"elements", "malformed"}
+    table_names = {"other_elements", "malformed"}
     tables: dict[str, _Table] = {}
     for profile in paths:
         parent_path, _, tag = profile.path.rpartition("/")
@@ -138,28 +145,19 @@ def _unused_name(wanted: str, taken: set[str]) -> str:
 
 
 def _fill(table: _Table, elements: DataFrame, key: str) -> DataFrame:
-    """Gather each of the table's elements and its single children into one typed row."""
-    path = F.col("path")
-    is_own = path == table.path
-
-    def text_of(value: _Value) -> Column:
-        return F.max(F.when(path == value.path, F.coalesce("text", F.lit(""))))
-
-    columns = {"parent_no": F.max(F.when(is_own, F.col("parent_no")))}
-    if table.has_attributes:
-        columns["attributes"] = F.first(F.when(is_own, F.col("attributes")), ignorenulls=True)
+    columns = [key, "element_no", "parent_no", *(["attributes"] if table.has_attributes else [])]
     for value in table.values:
-        text = columns[value.column] = text_of(value)
+        if value.path == table.path:
+            text = F.coalesce("text", F.lit(""))
+        else:
+            text = F.col("child_texts")[value.path.rpartition("/")[2]]
         if value.untyped_column:
-            typed = columns[value.column] = _READERS[value.data_type](text)
-            columns[value.untyped_column] = F.when(typed.isNull(), text)
-
-    row = F.when(is_own, F.col("element_no")).otherwise(F.col("parent_no"))
-    return (
-        elements.where(path.isin([value.path for value in table.values]))
-        .groupBy(key, row.alias("element_no"))
-        .agg(*(column.alias(name) for name, column in columns.items()))
-    )
+            typed = _READERS[value.data_type](text)
+            untyped = F.when(typed.isNull(), text)
+            columns += [typed.alias(value.column), untyped.alias(value.untyped_column)]
+        else:
+            columns.append(text.alias(value.column))
+    return elements.where(F.col("path") == table.path).select(columns)
 
 
 def _describe(table: _Table, stored: DataFrame) -> DataFrame:
@@ -174,4 +172,5 @@ def _describe(table: _Table, stored: DataFrame) -> DataFrame:
             untyped.alias("untyped"),
         )
 
-    return stored.agg(F.array(*map(entry, table.values)).alias("entries")).select(F.inline("entries"))
+    entries = stored.agg(F.array(*map(entry, table.values)).alias("entries"))
+    return entries.select(F.inline("entries"))

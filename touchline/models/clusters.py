@@ -31,7 +31,8 @@ def player_clusters(players: DataFrame, raw_attributes: DataFrame, clusters: int
         **{f"{name}_centre": F.avg(name) for name in FEATURES},
         **{f"{name}_spread": _spread(name) for name in FEATURES},
     )
-    if not profiles.count:
+    if not any(profiles.metrics[f"{name}_spread"] for name in FEATURES):
+        # MLlib needs at least two different points.
         return profiles.rows.withColumn("cluster", F.lit(0).cast("long"))
 
     scaled = {f"scaled_{name}": _standardised(name, profiles.metrics) for name in FEATURES}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from touchline.functions.periods import season_start_year
 from touchline.operators.components import connected_components
 from touchline.operators.ordered import in_order, total
+from touchline.operators.skew import skew_join
 from touchline.plans.matches import scored_matches
 from touchline.sources.folders import new_folder
 from touchline.sources.keyed_table import KeyedTable
@@ -64,9 +65,9 @@ def _waves(matches: DataFrame, pool_limit: int) -> list[DataFrame]:
     pending = matches.withColumns({"wave": F.lit("w"), "pool": F.col("league_id")})
     fitting = []
     while (oversized := _oversized_pools(pending, pool_limit)).count:
-        large = pending.join(oversized.rows, _POOL)
+        large = skew_join(pending, oversized.rows, _POOL, "inner")
         spans = _halves(large) if fitting else _seasons(large)
-        fitting.append(pending.join(oversized.rows, _POOL, "left_anti"))
+        fitting.append(skew_join(pending, oversized.rows, _POOL, "left_anti"))
         pending = _group_by_opponents(spans.select(*matches.columns, "wave"))
     if not fitting:
         return [pending]
@@ -101,11 +102,9 @@ def _group_by_opponents(matches: DataFrame) -> DataFrame:
         return F.xxhash64("wave", "league_id", team)
 
     groups = connected_components(matches.select(node("home_team_id"), node("away_team_id")))
-    return materialize(
-        matches.withColumn("node", node("home_team_id"))
-        .join(groups, "node", "left")
-        .select(*matches.columns, F.coalesce("component", "node").alias("pool"))
-    )
+    grouped = skew_join(matches.withColumn("node", node("home_team_id")), groups, ["node"], "left")
+    pool = F.coalesce("component", "node")
+    return materialize(grouped.select(*matches.columns, pool.alias("pool")))
 
 
 def _with_standing(wave: DataFrame, ratings: DataFrame | None) -> DataFrame:

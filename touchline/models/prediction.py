@@ -35,7 +35,8 @@ def predict_results(
     is_example = F.col("played_at").cast("date") < F.lit(train_before)
     stored = Scratch(_home_leads(raw_matches, raw_attributes), examples=F.count_if(is_example))
     scores = _fit(stored.rows.where(is_example), stored.metrics["examples"])
-    odds = [F.exp(F.greatest(score - F.greatest(*scores), F.lit(_LOWEST_LOG_ODDS))) for score in scores]
+    highest = F.greatest(*scores)
+    odds = [F.exp(F.greatest(score - highest, F.lit(_LOWEST_LOG_ODDS))) for score in scores]
     all_odds = sum(map(F.col, _CHANCES.values()))
     return (
         stored.rows.where(~is_example)

@@ -9,6 +9,7 @@ analysis", 2020).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import skew_join
 from touchline.sources.scratch import Scratch, materialize
 
 
@@ -16,8 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of ``edges``, two columns of 64-bit ids, as ``node, component``.
 
     A component's label is the id of one of its nodes. A node whose only edges lead to itself has
-    no row. Neighbours are reduced by partial aggregation and never listed, and every join is
-    between stored tables, so adaptive execution can split the partition of a hub.
+    no row. A hub's neighbours are reduced by partial aggregation and never gathered in one task.
     """
     graph = Scratch(_distinct_edges(edges.toDF("a", "b")))
     merges = []
@@ -53,5 +53,5 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(lookup, column, "left")
+    joined = skew_join(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -8,6 +8,7 @@ Spark write and only three numbers leave the cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import skew_join
 from touchline.sources.scratch import Scratch
 
 _CARRIED = ("diagonal", "solution", "residual", "direction", "direction_product")
@@ -60,7 +61,7 @@ def _multiply(state: DataFrame, links: DataFrame) -> Scratch:
     """Store the state with the scaled residual, ``correction``, and its matrix ``product``."""
     correction = F.col("residual") / F.col("diagonal")
     sent = state.select(F.col("id").alias("other"), correction.alias("correction"))
-    pulls = links.join(sent, "other").select(
+    pulls = skew_join(links, sent, ["other"], "inner").select(
         "id", (F.col("weight") * F.col("correction")).alias("pull")
     )
     multiplied = (

@@ -13,12 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import Scratch
+from touchline.operators.skew import split_hot_keys
+from touchline.sources.scratch import materialize
 
-BLOCKS_PER_PARTITION = 4
-SAMPLES_PER_BLOCK = 20
-
-_BLOCK, _ROW, _CUTS = "_block", "_row", "_cuts"
+_BLOCK, _ROW = "_block", "_row"
 
 
 @dataclass(frozen=True)
@@ -98,13 +96,15 @@ class OrderedRows:
         return replace(self, _rows=self._fold(folds, F.desc))
 
     def _fold(self, folds: Mapping[str, Fold], direction: Callable[[str], Column]) -> DataFrame:
-        is_cut = _BLOCK in self._rows.columns
-        block = [*self._keys, _BLOCK] if is_cut else list(self._keys)
+        if taken := folds.keys() & set(self._rows.columns):
+            raise ValueError(f"The rows already have columns named {', '.join(sorted(taken))}")
+        has_blocks = _BLOCK in self._rows.columns
+        block = [*self._keys, _BLOCK] if has_blocks else list(self._keys)
         within = Window.partitionBy(*block).orderBy(*map(direction, self._order))
         rows = self._rows.withColumns(
             {name: fold.preceding(fold.value, within) for name, fold in folds.items()}
         )
-        if not is_cut:
+        if not has_blocks:
             return rows
 
         block_ends = rows.withColumn("_next", F.lead(_ROW).over(within)).where(
@@ -115,7 +115,7 @@ class OrderedRows:
             fold.preceding(fold.combine(F.col(name), fold.value), across).alias(name)
             for name, fold in folds.items()
         ]
-        # One row per block: their number follows the shuffle partitions, not the data.
+        # One row per hot key and block, which makes fewer than two per shuffle partition.
         carried = F.broadcast(block_ends.select(*block, F.struct(*handed_on).alias("_carried")))
         combined = {
             name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()
@@ -124,40 +124,15 @@ class OrderedRows:
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Prepare running calculations per ``keys``, which must not be null, in ascending ``order``.
+    """Prepare running calculations per ``keys``, in ascending ``order``.
 
     The rows are stored first, so pass only the columns that are needed. Rows that tie in ``order``
     get an arbitrary but fixed order among themselves, which lets even a run of copies be cut.
     """
-    stored = Scratch(rows.withColumn(_ROW, F.monotonically_increasing_id()))
-    keys, order = tuple(keys), (*order, _ROW)
-    cuts = Scratch(_cut_points(stored, keys, order), most=F.max(F.size(_CUTS)))
-    if not cuts.count:
-        return OrderedRows(stored.rows, keys, order)
-
-    # The cut points come from a sample of fixed size, which bounds the broadcast.
-    blocks = stored.rows.join(F.broadcast(cuts.rows), list(keys), "left")
-    blocks = blocks.withColumn(_BLOCK, F.when(F.isnotnull(_CUTS), 0))
-    # A row's block is the number of its key's cuts before it, found by binary search.
-    for bit in reversed(range(cuts.metrics["most"].bit_length())):
-        further = F.col(_BLOCK) + 2**bit
-        is_past = F.get(_CUTS, further - 1) < F.struct(*order)
-        blocks = blocks.withColumn(_BLOCK, F.when(is_past, further).otherwise(F.col(_BLOCK)))
-    return OrderedRows(blocks.select(*stored.rows.columns, _BLOCK), keys, order)
-
-
-def _cut_points(stored: Scratch, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each hot key, the places in its order that divide it into blocks of similar size.
-
-    As in a range partitioning, the sample decides only how evenly the work is spread.
-    """
-    partitions = int(stored.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = partitions * BLOCKS_PER_PARTITION * SAMPLES_PER_BLOCK
-    places = F.sort_array(F.collect_list(F.struct(*order)))
-    cuts = F.filter(places, lambda _place, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
-    return (
-        stored.rows.sample(sample_size / max(stored.count, sample_size), seed=0)
-        .groupBy(*keys)
-        .agg(cuts.alias(_CUTS))
-        .where(F.size(_CUTS) > 0)
-    )
+    order = (*order, _ROW)
+    rows, hot = split_hot_keys(rows.withColumn(_ROW, F.monotonically_increasing_id()), keys)
+    if hot is not None:
+        # Range boundaries differ from one evaluation to the next, so the blocks are stored.
+        blocks = hot.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+        rows = rows.unionByName(materialize(blocks), allowMissingColumns=True)
+    return OrderedRows(rows, tuple(keys), order)

@@ -1,27 +1,22 @@
 """Profiles and key checks that work on any table, each in one pass over it."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.gaps import gaps_in_row, gaps_per_column
 from touchline.operators.ranking import first_rows
+from touchline.operators.unions import stack
 
 
-def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Stack tables by column name, with each one's name in a first column called ``label``."""
-    labelled = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), labelled)
-
-
-def column_gaps(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def column_gaps(table: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per column, and group if any: ``column_name, data_type, row_count, null_count``."""
+    by = by or {}
     names, types = zip(*table.dtypes)
     index = F.col("_index")
     return (
-        table.groupBy(*by)
+        table.groupBy(*(group.alias(name) for name, group in by.items()))
         .agg(F.count("*").alias("row_count"), gaps_per_column(table).alias("_gaps"))
         .select(*by, "row_count", F.posexplode("_gaps").alias("_index", "null_count"))
         .select(
@@ -34,6 +29,23 @@ def column_gaps(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def table_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``column_gaps`` of several tables, by ``table_name``."""
+    return stack({name: column_gaps(table) for name, table in tables.items()}, "table_name")
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: ``table_name, row_count``."""
+    counts = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
+    return stack(counts, "table_name")
+
+
+def gap_shares(table: DataFrame, by: Mapping[str, Column]) -> DataFrame:
+    """Per group and column: ``row_count``, ``null_count`` and their ratio, ``null_share``."""
+    gaps = column_gaps(table, by).drop("data_type")
+    return gaps.withColumn("null_share", F.col("null_count") / F.col("row_count"))
+
+
 def gap_ranking(table: DataFrame) -> DataFrame:
     """The columns numbered from fewest gaps to most, and by name on ties."""
     counts = column_gaps(table).select("column_name", "null_count")

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.ordered import in_order, total
+from touchline.operators.skew import skew_join
 from touchline.sources.scratch import materialize
 
 
@@ -23,25 +23,34 @@ def with_rank(rows: DataFrame, group: Sequence[str], scores: Sequence[str], name
     is: only those values are sorted, and their ranks are joined back. No column may be null.
     """
     rows = materialize(rows)
-    higher = (
-        Window.partitionBy(*group)
-        .orderBy(*map(F.desc, scores))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranks = (
-        rows.groupBy(*group, *scores)
-        .agg(F.count("*").alias("_tied"))
-        .select(*group, *scores, (F.zeroifnull(F.sum("_tied").over(higher)) + 1).alias(name))
-    )
-    return rows.join(ranks, [*group, *scores]).select(*rows.columns, name)
+    higher = _rows_ahead(Window.partitionBy(*group).orderBy(*map(F.desc, scores)))
+    ranks = rows.groupBy(*group, *scores).agg((higher + 1).alias(name))
+    return skew_join(rows, ranks, [*group, *scores], "inner").select(*rows.columns, name)
 
 
 def with_position(rows: DataFrame, *order: Column) -> DataFrame:
-    """Add ``position``, numbering a table of any size from 1 by ascending ``order``."""
-    sort_keys = {f"_order_{index}": value for index, value in enumerate(order)}
-    ordered = in_order(rows.withColumns({"_all": F.lit(0), **sort_keys}), ["_all"], list(sort_keys))
-    counted = ordered.before(_ahead=total(F.lit(1))).rows
-    return counted.select(*rows.columns, (F.col("_ahead") + 1).alias("position"))
+    """Add ``position``, numbering a table of any size from 1 in an ``order`` without ties.
+
+    Each range of the sorted table numbers its own rows, and then adds the sizes of those before it.
+    """
+    # Within a partition, the generated ids are consecutive.
+    ranges = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .withColumn("_table", F.lit(0))
+    )
+    earlier = _rows_ahead(Window.partitionBy("_table").orderBy("_range"))
+    shifts = ranges.groupBy("_table", "_range").agg((earlier + 1 - F.min("_id")).alias("_shift"))
+    # One row per shuffle partition.
+    numbered = ranges.join(F.broadcast(shifts), "_range")
+    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias("position"))
+
+
+def _rows_ahead(groups: WindowSpec) -> Column:
+    """In an aggregation: the number of rows in the groups that precede each in the window."""
+    preceding = groups.rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(F.count("*")).over(preceding))
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -64,8 +73,9 @@ def first_per_group(
     Spark applies the limit inside every partition before it shuffles, so a hot group sends no more
     than ``count`` rows from each.
     """
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("long"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    first = rows.withColumn(name, place).where(F.col(name) <= count)
+    return first.withColumn(name, F.col(name).cast("long"))
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -29,6 +29,8 @@ _ELEMENT_FIELDS = [
     ("attributes", pa.map_(pa.string(), pa.string())),
     ("text", pa.string()),
     ("tail", pa.string()),
+    ("occurrence", pa.int64()),
+    ("child_texts", pa.map_(pa.string(), pa.string())),
 ]
 
 
@@ -64,15 +66,19 @@ def count_paths(documents: DataFrame, column: str) -> DataFrame:
 def read_elements(documents: DataFrame, column: str) -> DataFrame:
     """Replace ``column`` by an array of all its elements; null unless it is well-formed.
 
-    Elements are numbered from 1 in document order. ``text`` is what stands before an element's
-    first child and ``tail`` what follows its end tag, both trimmed.
+    Elements are numbered from 1 in document order, and by ``occurrence`` among siblings of their
+    name. ``text`` is what stands before an element's first child and ``tail`` what follows its end
+    tag, both trimmed. ``child_texts`` maps each child's name to its text, empty if it has none.
     """
 
     def elements(top: Element) -> list[tuple]:
-        return [
-            (number, parent, path, element.items(), _trimmed(element.text), _trimmed(element.tail))
-            for number, (parent, path, element) in enumerate(_walk(top), start=1)
-        ]
+        rows, seen = [], Counter()
+        for number, (parent, path, element) in enumerate(_walk(top), start=1):
+            seen[parent, path] += 1
+            content = element.items(), _trimmed(element.text), _trimmed(element.tail)
+            child_texts = {child.tag: _trimmed(child.text) or "" for child in element}
+            rows.append((number, parent, path, *content, seen[parent, path], child_texts))
+        return rows
 
     return _parse_column(documents, column, elements, _ELEMENT_FIELDS)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from touchline.functions.periods import label_start_year
 from touchline.operators.components import connected_components
 from touchline.operators.ordered import in_order, nearest, total
-from touchline.operators.ranking import with_rank
+from touchline.operators.ranking import first_per_group, newest_per_key, with_rank
+from touchline.operators.skew import skew_join
 from touchline.plans.matches import (
     complete_sides,
     dated_sides,
@@ -47,6 +48,23 @@ def player_spells(raw_matches: DataFrame) -> DataFrame:
     )
 
 
+def current_teams(raw_matches: DataFrame, players: DataFrame) -> DataFrame:
+    """The curated players with the team and time of their latest start, null if they have none."""
+    starts = each_starter(team_lineups(dated_sides(raw_matches), "played_at"))
+    latest = newest_per_key(starts, ["player_id"], ["played_at", "match_id", "team_id"])
+    return players.join(latest, "player_id", "left").select(
+        "player_id", "player_name", "team_id", F.col("played_at").alias("last_start_at")
+    )
+
+
+def roster_roles(appearances: DataFrame) -> DataFrame:
+    """Per player, team and season: the most frequent ``slot``, the lowest on ties."""
+    member = ["player_id", "team_id", "season"]
+    slots = appearances.groupBy(*member, "slot").agg(F.count("*").alias("starts_in_slot"))
+    order = [F.desc("starts_in_slot"), F.asc("slot")]
+    return first_per_group(slots, member, order, 1, "preference").drop("preference")
+
+
 def squad_turnover(rosters: DataFrame) -> DataFrame:
     """The players each team kept, gained and lost since the season directly before.
 
@@ -81,21 +99,19 @@ def team_markets(rosters: DataFrame) -> DataFrame:
     linking every pair would.
     """
     memberships = materialize(rosters.select("player_id", "team_id").distinct())
-    movers = materialize(
+    movers = (
         memberships.groupBy("player_id")
         .agg(F.min("team_id").alias("anchor"), F.count("*").alias("teams"))
         .where(F.col("teams") > 1)
     )
-    labels = connected_components(memberships.join(movers, "player_id").select("anchor", "team_id"))
+    links = skew_join(memberships, movers, ["player_id"], "inner").select("anchor", "team_id")
     teams = materialize(
         memberships.select("team_id")
         .distinct()
-        .join(labels, F.col("team_id") == F.col("node"), "left")
+        .join(connected_components(links), F.col("team_id") == F.col("node"), "left")
         .select("team_id", F.coalesce("component", "team_id").alias("label"))
     )
-    markets = materialize(
-        teams.groupBy("label").agg(
-            F.min("team_id").alias("component_id"), F.count("*").alias("component_size")
-        )
+    markets = teams.groupBy("label").agg(
+        F.min("team_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return teams.join(markets, "label").drop("label")
+    return skew_join(teams, markets, ["label"], "inner").drop("label")

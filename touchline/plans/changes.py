@@ -22,6 +22,10 @@ def is_upsert() -> Column:
     return F.col("change_type") == UPSERT
 
 
-def carries_complete_match(changes: DataFrame) -> Column:
-    """Whether a change leaves its match in the curated tables; any other takes it out."""
-    return is_upsert() & ~has_gap(changes, RAW["raw_matches"].names)
+def with_liveness(changes: DataFrame) -> DataFrame:
+    """The ``known_changes`` with ``is_live``: whether one leaves its match in the curated tables.
+
+    A delete takes the match out, and so does an upsert with a gap.
+    """
+    is_live = is_upsert() & ~has_gap(changes, RAW["raw_matches"].names)
+    return known_changes(changes).withColumn("is_live", is_live)

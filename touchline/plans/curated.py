@@ -4,7 +4,7 @@ Every builder drops the raw rows that have a gap in any column, even one it does
 tolerate gaps in a column, such as the goal XML, drop that column from the input.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from touchline.functions.gaps import complete_rows
 from touchline.functions.parsing import strict_time, try_time
 from touchline.plans.matches import complete_sides, match_facts, sides
 from touchline.schemas import CURATED
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import LazyTables, Tables
 
 TimeReader = Callable[[Column], Column]
@@ -94,13 +95,12 @@ def build_appearances(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def in_league(table: DataFrame, league_id: int) -> DataFrame:
-    """The rows of one league."""
-    return table.where(F.col("league_id") == league_id)
+def curated_tables(raw: Tables, league_id: int, reused: Collection[str] = ()) -> Tables:
+    """The six curated tables and the two extracts for one league, as plans over ``raw``.
 
-
-def curated_tables(raw: Tables, league_id: int) -> Tables:
-    """The six curated tables and the two extracts for one league, as plans over ``raw``."""
+    Every use of a plan reads its raw table again, all columns of it. The tables named in ``reused``
+    are therefore computed once, when they are first asked for.
+    """
     builders = {
         "leagues": lambda: build_leagues(raw["raw_leagues"]),
         "teams": lambda: build_teams(tables["matches"], raw["raw_teams"]),
@@ -108,8 +108,12 @@ def curated_tables(raw: Tables, league_id: int) -> Tables:
         "rosters": lambda: build_rosters(raw["raw_matches"]),
         "players": lambda: build_players(raw["raw_players"]),
         "ratings": lambda: build_ratings(raw["raw_player_attributes"]),
-        "league_matches": lambda: in_league(tables["matches"], league_id),
-        "league_teams": lambda: in_league(tables["teams"], league_id),
+        "league_matches": lambda: tables["matches"].where(F.col("league_id") == league_id),
+        "league_teams": lambda: build_teams(tables["league_matches"], raw["raw_teams"]),
     }
-    tables = LazyTables(builders, lambda name: builders[name]())
+
+    def build(name: str) -> DataFrame:
+        return materialize(builders[name]()) if name in reused else builders[name]()
+
+    tables = LazyTables(builders, build)
     return tables

@@ -86,7 +86,7 @@ def top_scorers(raw_matches: DataFrame, raw_players: DataFrame, ranks: int = 3)
 
 
 def goal_score_mismatches(raw_matches: DataFrame) -> DataFrame:
-    """Matches whose XML is ``malformed``, or credits other goals than the score (``count_differs``)."""
+    """Matches whose XML is ``malformed``, or disagrees with the score (``count_differs``)."""
     is_readable = F.isnotnull("events")
 
     def credited_to(team: str) -> Column:

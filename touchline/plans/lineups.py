@@ -8,6 +8,8 @@ from touchline.functions.gaps import complete_rows
 from touchline.operators.as_of import as_of
 from touchline.operators.ordered import in_order, nearest
 from touchline.operators.ranking import first_per_group, with_position
+from touchline.operators.skew import split_hot_keys
+from touchline.operators.unions import union_all
 from touchline.plans.matches import (
     between_two_teams,
     complete_sides,
@@ -33,7 +35,7 @@ def home_lineups(raw_matches: DataFrame, season: str | None = None) -> DataFrame
 def season_home_teams(raw_matches: DataFrame, season: str) -> DataFrame:
     """The teams with a complete home match in ``season``, numbered by id."""
     hosts = home_lineups(raw_matches, season).select(F.col("home_team_api_id").alias("team_id"))
-    return with_position(hosts.distinct(), F.col("team_id"))
+    return with_position(hosts.distinct(), F.asc("team_id"))
 
 
 def lineup_changes(raw_matches: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def lineup_changes(raw_matches: DataFrame) -> DataFrame:
     return (
         in_order(lineups, ["team_id", "season"], ["played_at", "match_id"])
         .before(previous=nearest(F.col("starters")))
-        .rows.select("team_id", "season", "match_id", newcomers.cast("long").alias("players_changed"))
+        .rows.withColumn("players_changed", newcomers.cast("long"))
+        .select("team_id", "season", "match_id", "players_changed")
     )
 
 
@@ -84,15 +87,22 @@ def lineup_strength(
 def teammate_pairs(raw_matches: DataFrame, per_team: int = 3) -> DataFrame:
     """Each team's most frequent pairs of starters, and how often they won together.
 
-    Pairs are formed inside one eleven, so a side gives at most 55 however large the squad is.
+    Pairs are formed inside one eleven, so a side gives at most 55 however large the squad is. An
+    ordinary team's elevens are brought together first, and its pairs never leave that task. Those
+    of a team with a large share of the matches are counted all over the cluster instead.
     """
     eleven = F.sort_array(F.array_distinct("starters")).alias("eleven")
+    match_sides = complete_sides(raw_matches).where(between_two_teams())
+    lineups = match_sides.select("match_id", "team_id", "won", eleven)
+    ordinary, hot = split_hot_keys(lineups, ["team_id"])
+    best = _best_pairs(ordinary.repartition("team_id"), per_team)
+    return best if hot is None else union_all(_best_pairs(hot, per_team), best)
+
+
+def _best_pairs(lineups: DataFrame, per_team: int) -> DataFrame:
     higher_ids = F.slice("eleven", F.col("index") + 2, len(HOME_SLOTS))
     pairs = (
-        complete_sides(raw_matches)
-        .where(between_two_teams())
-        .select("match_id", "team_id", "won", eleven)
-        .distinct()
+        lineups.distinct()
         .select("*", F.posexplode("eleven").alias("index", "player_a"))
         .withColumn("player_b", F.explode(higher_ids))
         .groupBy("team_id", "player_a", "player_b")

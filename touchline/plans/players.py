@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.moments import moments, sample_deviation, variance_order
 from touchline.operators.ranking import rows_at_extreme
+from touchline.operators.skew import skew_join
+from touchline.operators.unions import union_all
 from touchline.plans.matches import in_seasons
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import Tables
@@ -40,10 +42,10 @@ def potential_history(tables: Tables, study: Study) -> DataFrame:
     """
     cohort = materialize(ever_present_players(tables, study))
     ratings = tables["ratings"].select("player_id", "potential", "rated_at")
+    # The test has every date read, so an unreadable one fails the job whoever it belongs to.
     rated = ratings.where(F.isnotnull("rated_at")).select("player_id").distinct()
     unrated = cohort.join(rated, "player_id", "left_anti")
-    history = ratings.join(cohort, "player_id", "left_semi")
-    return history.unionByName(unrated, allowMissingColumns=True)
+    return union_all(unrated, skew_join(ratings, cohort, ["player_id"], "left_semi"))
 
 
 def cohort_variation(tables: Tables, study: Study) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from touchline.functions.football import starter_ids
 from touchline.functions.gaps import complete_rows, has_gap
 from touchline.functions.periods import label_start_year, season_start_year
-from touchline.operators.profile import column_gaps, key_uniqueness, stack
+from touchline.operators.profile import compare_key_sets, key_uniqueness, table_gaps
+from touchline.operators.unions import stack
 from touchline.plans.matches import complete_sides, match_facts, sides
 from touchline.schemas import LINEUP_SLOTS
 from touchline.sources.tables import Tables
@@ -39,15 +40,14 @@ LOSS_REASONS = ("core", "lineup", "goal_xml")
 
 def table_profile(tables: Tables) -> DataFrame:
     """The type and the number of filled cells of every column in ``tables``."""
-    gaps = stack({name: column_gaps(table) for name, table in tables.items()}, "table_name")
     filled = (F.col("row_count") - F.col("null_count")).alias("non_null_count")
-    return gaps.select("table_name", "column_name", "data_type", filled, "row_count")
+    return table_gaps(tables).select("table_name", "column_name", "data_type", filled, "row_count")
 
 
 def key_null_audit(raw: Tables) -> DataFrame:
     """The number of gaps in each of the ``ID_COLUMNS``."""
-    audits = {name: column_gaps(raw[name].select(column)) for name, column in ID_COLUMNS.items()}
-    return stack(audits, "table_name").select("table_name", "column_name", "null_count")
+    ids = {name: raw[name].select(column) for name, column in ID_COLUMNS.items()}
+    return table_gaps(ids).select("table_name", "column_name", "null_count")
 
 
 def candidate_key_check(raw: Tables) -> DataFrame:
@@ -59,6 +59,17 @@ def candidate_key_check(raw: Tables) -> DataFrame:
     return stack(checks, "table_name")
 
 
+def join_key_check(curated: Tables) -> DataFrame:
+    """For each inner join between curated tables: how many keys only one of its sides has."""
+    playing = sides(curated["matches"])
+    joins = {
+        "players,ratings": compare_key_sets(curated["players"], curated["ratings"], ["player_id"]),
+        "players,rosters": compare_key_sets(curated["players"], curated["rosters"], ["player_id"]),
+        "teams,matches": compare_key_sets(curated["teams"], playing, ["team_id"]),
+    }
+    return stack(joins, "tables")
+
+
 def dropped_matches(raw_matches: DataFrame) -> DataFrame:
     """The incomplete rows, each with the first of the ``LOSS_REASONS`` that applies."""
     core = [name for name in raw_matches.columns if name not in (*LINEUP_SLOTS, "goal")]
@@ -141,7 +152,7 @@ def _double_booked(raw_matches: DataFrame) -> DataFrame:
         .agg(F.min("match_id").alias("match_id"), F.max("match_id").alias("last_match_id"))
         .where(F.col("match_id") == F.col("last_match_id"))
     )
-    return bookings.distinct().join(sole, ["team_id", "day", "match_id"], "left_anti").select("match_id")
+    return bookings.distinct().join(sole, bookings.columns, "left_anti").select("match_id")
 
 
 def model_dependency_check(raw_matches: DataFrame) -> DataFrame:

@@ -29,8 +29,9 @@ def league_standings(raw_matches: DataFrame, raw_teams: DataFrame) -> DataFrame:
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .withColumn("difference", F.col("goals_for") - F.col("goals_against"))
     )
+    criteria = ["points", "difference", "goals_for"]
     return (
-        with_rank(records, ["league_id", "season"], ["points", "difference", "goals_for"], "position")
+        with_rank(records, ["league_id", "season"], criteria, "position")
         .join(team_names(raw_teams), "team_id", "left")
         .select("league_id", "season", "team_id", "team_name", *figures, "position")
     )
@@ -65,7 +66,7 @@ def home_advantage(raw_matches: DataFrame) -> DataFrame:
 
 
 def team_form(raw_matches: DataFrame, window: int = 5) -> DataFrame:
-    """Going into each match: a team's record in its last ``window`` matches, and its winning run."""
+    """Going into each match: a team's last ``window`` results, and its winning run."""
     margin = F.col("margin")
     results = sides(scored_matches(raw_matches, "played_at")).select(
         "team_id", "played_at", "match_id", (F.col("goals") - F.col("conceded")).alias("margin")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import AWAY_WIN, HOME_WIN
 from touchline.operators.profile import compare_sides
 from touchline.operators.ranking import rows_at_extreme, with_position
+from touchline.operators.skew import skew_join
 from touchline.plans.matches import in_seasons, sides
 from touchline.plans.players import player_attribute_total
 from touchline.sources.scratch import materialize
@@ -70,13 +71,17 @@ def top_winning_teams(tables: Tables, study: Study) -> DataFrame:
     return rows_at_extreme(_wins(tables, study), "wins")
 
 
+def _rosters_of(chosen_teams: DataFrame, tables: Tables, study: Study) -> DataFrame:
+    rosters = in_seasons(tables["rosters"], study.squad_seasons)
+    # Stored, the teams have a known size. If they are few, Spark drops the other teams' line-ups
+    # before any shuffle.
+    return skew_join(rosters, materialize(chosen_teams.select("team_id")), ["team_id"], "left_semi")
+
+
 def top_team_players(tables: Tables, study: Study) -> DataFrame:
     """The registered players who started for the teams with most wins, in whatever league."""
-    # Once the leaders' size is known, Spark filters the line-ups by them before any shuffle.
-    leaders = materialize(top_winning_teams(tables, study))
     return (
-        in_seasons(tables["rosters"], study.squad_seasons)
-        .join(leaders, "team_id", "left_semi")
+        _rosters_of(top_winning_teams(tables, study), tables, study)
         .select("team_id", "player_id")
         .distinct()
         .join(tables["players"], "player_id")
@@ -88,6 +93,19 @@ def _scoring_sides(tables: Tables, study: Study) -> DataFrame:
     return sides(in_seasons(tables["league_matches"], study.goal_seasons))
 
 
+def goals_by_side(tables: Tables, study: Study) -> DataFrame:
+    """Home goals and away goals per team and season, null for a side without a match."""
+    is_home, goals = F.col("is_home"), F.col("goals")
+    return (
+        _scoring_sides(tables, study)
+        .groupBy("team_id", "season")
+        .agg(
+            F.sum(F.when(is_home, goals)).alias("home_goals"),
+            F.sum(F.when(~is_home, goals)).alias("away_goals"),
+        )
+    )
+
+
 def team_season_goals(tables: Tables, study: Study) -> DataFrame:
     """Goals per team and season."""
     return _add_up_sides(_scoring_sides(tables, study), ["team_id", "season"], "goals", study)
@@ -108,17 +126,16 @@ def mean_season_goals(tables: Tables, study: Study) -> DataFrame:
         F.avg("goals").alias("mean_goals")
     )
     named = tables["league_teams"].select("team_id", "team_name").join(means, "team_id")
-    return with_position(named, -F.col("mean_goals"), F.col("team_id"))
+    return with_position(named, F.desc("mean_goals"), F.asc("team_id"))
 
 
 def team_attribute_total(tables: Tables, study: Study) -> DataFrame:
     """The players' attribute totals summed per team; a player counts once for each season."""
     # Added as decimals, the sum is the same in whatever order the rows arrive.
     exact_sum = F.sum(F.col("attribute_total").cast("decimal(28, 10)"))
+    rosters = _rosters_of(tables["league_teams"], tables, study)
     return (
-        in_seasons(tables["rosters"], study.squad_seasons)
-        .join(tables["league_teams"], "team_id", "left_semi")
-        .join(player_attribute_total(tables), "player_id")
+        skew_join(rosters, player_attribute_total(tables), ["player_id"], "inner")
         .groupBy("team_id")
         .agg(exact_sum.cast("double").alias("attribute_total"))
     )
@@ -157,5 +174,5 @@ def leaders_by_league(tables: Tables, study: Study) -> DataFrame:
         .unpivot(["league_id", "team_id"], ["wins", "mean_goals"], "measure", "value")
     )
     best = figures.groupBy("league_id", "measure").agg(F.max("value").alias("value"))
-    leaders = figures.join(best, best.columns, "left_semi")
+    leaders = skew_join(figures, best, best.columns, "left_semi")
     return leaders.select("league_id", "measure", "team_id", "value")

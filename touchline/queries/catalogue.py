@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from touchline.queries import (
+    careers,
     curation,
+    exploration,
     goals,
     lineups,
     models,
@@ -23,12 +25,14 @@ from touchline.queries import (
 TOPICS = (
     profiling,
     quality,
+    exploration,
     curation,
     updates,
     reports,
     teams,
     players,
     lineups,
+    careers,
     goals,
     results,
     streams,

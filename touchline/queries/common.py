@@ -1,5 +1,7 @@
 """What the queries share: opening their inputs, and the views on which their SQL builds."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.curated import curated_tables
@@ -18,9 +20,14 @@ def raw_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_player_attributes")
 
 
-def curated(spark: SparkSession, data_dir: str, league_id: int = DEFAULT_STUDY.league_id) -> Tables:
+def curated(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: int = DEFAULT_STUDY.league_id,
+    reused: Collection[str] = (),
+) -> Tables:
     """The curated tables, as plans over the raw ones."""
-    return curated_tables(raw_parquet(spark, data_dir), league_id)
+    return curated_tables(raw_parquet(spark, data_dir), league_id, reused)
 
 
 def _ids(slots: tuple[str, ...]) -> str:
@@ -51,7 +58,8 @@ def sides_of(matches: str) -> str:
     """SQL for the home and the away side of each row in a view of raw ``matches``."""
     return " UNION ALL ".join(
         f"""
-        SELECT match_api_id AS match_id, league_id, season, TRY_CAST(date AS TIMESTAMP) AS played_at,
+        SELECT match_api_id AS match_id, league_id, season,
+            TRY_CAST(date AS TIMESTAMP) AS played_at,
             {own == "home"} AS is_home, {own}_team_api_id AS team_id,
             {other}_team_api_id AS opponent_id, {own}_team_goal AS goals,
             {other}_team_goal AS conceded, {ids} AS starters
@@ -68,7 +76,9 @@ _VIEWS = f"""
     scored_sides AS (
         FROM unique_sides WHERE team_id <> opponent_id AND goals + conceded IS NOT NULL
     ),
-    starts AS (SELECT DISTINCT * EXCLUDE (starters), unnest(starters) AS player_id FROM clean_sides),
+    starts AS (
+        SELECT DISTINCT * EXCLUDE (starters), unnest(starters) AS player_id FROM clean_sides
+    ),
     matches AS (SELECT {MATCH_COLUMNS} FROM clean_matches),
     rosters AS (SELECT DISTINCT player_id, team_id, season FROM starts),
     teams AS (

@@ -28,7 +28,8 @@ def build_leagues(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 BUILD_LEAGUES_SQL = """
-    SELECT country_id AS league_id, name AS league_name FROM raw_leagues WHERE COLUMNS(*) IS NOT NULL
+    SELECT country_id AS league_id, name AS league_name
+    FROM raw_leagues WHERE COLUMNS(*) IS NOT NULL
 """
 
 

@@ -1,14 +1,12 @@
-"""Line-ups, and the careers and squads that follow from them."""
+"""Line-ups, match by match."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.gaps import complete_rows
 from touchline.jobs.lineup_store import fetch_lineups, store_lineups
-from touchline.operators.ranking import first_rows
-from touchline.plans import careers, lineups
+from touchline.plans import lineups
 from touchline.plans.curated import dated_ratings
 from touchline.plans.matches import dated_sides
-from touchline.queries.common import curated, over_views, raw_attributes, raw_matches
+from touchline.queries.common import over_views, raw_attributes, raw_matches
 from touchline.sources.folders import new_folder
 from touchline.sources.tables import write_table
 
@@ -17,20 +15,6 @@ LAST_SEASON = "2015/2016"
 _HOME_ELEVEN = "COLUMNS('home_player_')::BIGINT"
 
 
-def preview_complete_matches(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The first few complete matches by id, with their goal XML."""
-    shown = ("match_api_id", "date", "home_team_api_id", "away_team_api_id", "goal")
-    matches = complete_rows(raw_matches(spark, data_dir)).select(*shown)
-    return first_rows(matches, ["match_api_id"], count).select("position", *shown)
-
-
-PREVIEW_COMPLETE_MATCHES_SQL = over_views("""
-    SELECT row_number() OVER (ORDER BY match_api_id) AS position, match_api_id, date,
-        home_team_api_id, away_team_api_id, goal
-    FROM clean_matches QUALIFY position <= 5
-""")
-
-
 def home_lineups(spark: SparkSession, data_dir: str, season: str | None = None) -> DataFrame:
     """The home eleven of every complete match, with its date and both teams."""
     return lineups.home_lineups(raw_matches(spark, data_dir), season)
@@ -98,7 +82,8 @@ def lineup_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINEUP_STRENGTH_SQL = over_views("""
     WITH best AS (
-        SELECT player_id, rated_at, max([potential, sprint_speed]) AS scores FROM ratings GROUP BY ALL
+        SELECT player_id, rated_at, max([potential, sprint_speed]) AS scores
+        FROM ratings GROUP BY ALL
     )
     SELECT match_id, is_home, team_id, goals, count(scores) AS rated_starters,
         avg(scores[1]) AS mean_potential, avg(scores[2]) AS mean_sprint_speed
@@ -133,71 +118,3 @@ def approx_distinct_players(
     sketches = lineups.starter_sketches(raw_matches(spark, data_dir))
     folder = output_dir or new_folder(spark, "sketches")
     return lineups.estimate_starters(write_table(sketches, folder, "starter_sketches"))
-
-
-def player_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players of every league, ranked by the matches their team won with them starting."""
-    return careers.player_wins(raw_matches(spark, data_dir))
-
-
-PLAYER_WINS_SQL = over_views("""
-    SELECT league_id, player_id, count(*) AS starts, count(*) FILTER (goals > conceded) AS wins,
-        rank() OVER (PARTITION BY league_id ORDER BY wins DESC) AS league_rank
-    FROM starts GROUP BY league_id, player_id
-""")
-
-
-def player_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's career as dated spells with teams, which shows their transfers."""
-    return careers.player_spells(raw_matches(spark, data_dir))
-
-
-PLAYER_SPELLS_SQL = over_views("""
-    WITH numbered AS (
-        SELECT *,
-            row_number() OVER (PARTITION BY player_id ORDER BY played_at, match_id, team_id) AS nth,
-            row_number() OVER (PARTITION BY player_id, team_id ORDER BY played_at, match_id) AS own
-        FROM (SELECT DISTINCT player_id, match_id, team_id, played_at FROM starts)
-    )
-    SELECT player_id, row_number() OVER career AS spell_no, team_id,
-        lag(team_id) OVER career AS from_team_id, min(played_at) AS first_at,
-        max(played_at) AS last_at, count(*) AS starts
-    FROM numbered GROUP BY player_id, team_id, nth - own
-    WINDOW career AS (PARTITION BY player_id ORDER BY min(nth))
-""")
-
-
-def squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many players each team kept, gained and lost from one season to the next."""
-    return careers.squad_turnover(curated(spark, data_dir)["rosters"])
-
-
-SQUAD_TURNOVER_SQL = over_views("""
-    WITH squads AS (
-        SELECT team_id, season, list(player_id) AS ids FROM rosters
-        WHERE regexp_full_match(season, '[0-9]{4}/[0-9]{4}')
-            AND TRY_CAST(season[6:] AS INT) = TRY_CAST(season[:4] AS INT) + 1
-        GROUP BY ALL
-    )
-    SELECT this.team_id, this.season, len(this.ids) AS squad_size,
-        if(earlier.ids IS NULL, NULL, len(list_intersect(this.ids, earlier.ids))) AS retained,
-        squad_size - retained AS arrived, len(earlier.ids) - retained AS departed
-    FROM squads AS this LEFT JOIN squads AS earlier
-        ON earlier.team_id = this.team_id AND earlier.season[6:] = this.season[:4]
-""")
-
-
-def team_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Player markets: sets of teams connected by players who started for more than one."""
-    return careers.team_markets(curated(spark, data_dir)["rosters"])
-
-
-TEAM_NETWORK_COMPONENTS_SQL = over_views("""
-    WITH RECURSIVE links AS (
-        SELECT DISTINCT a.team_id AS a, b.team_id AS b
-        FROM rosters AS a JOIN rosters AS b USING (player_id)
-    ), reach(team_id, other) AS (
-        SELECT a, a FROM links UNION SELECT team_id, b FROM reach JOIN links ON a = other
-    )
-    SELECT team_id, min(other) AS component_id, count(*) AS component_size FROM reach GROUP BY ALL
-""")

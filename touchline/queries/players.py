@@ -131,8 +131,8 @@ YEARLY_PLAYER_DEVELOPMENT_SQL = """
     )
     SELECT this.*, this.mean_potential - earlier.mean_potential AS potential_change,
         this.mean_shot_power - earlier.mean_shot_power AS shot_power_change
-    FROM years AS this
-    LEFT JOIN years AS earlier ON earlier.player_id = this.player_id AND earlier.year = this.year - 1
+    FROM years AS this LEFT JOIN years AS earlier
+        ON earlier.player_id = this.player_id AND earlier.year = this.year - 1
 """
 
 

@@ -23,11 +23,19 @@ def _column_gaps_sql(table: str, group: str = "") -> str:
     return f"""
         SELECT * EXCLUDE (gaps), unnest(gaps, recursive := true) FROM (
             SELECT '{table}' AS table_name, count(*) AS row_count, [{", ".join(columns)}] AS gaps,
-                {group}
+                {group or "NULL"} AS label
             FROM {table} GROUP BY ({group}))
     """
 
 
+def _gap_shares_sql(table: str, group: str, name: str) -> str:
+    return f"""
+        SELECT label AS {name}, column_name, row_count, null_count,
+            null_count / row_count AS null_share
+        FROM ({_column_gaps_sql(table, group)})
+    """
+
+
 RAW_COLUMN_GAPS = " UNION ALL ".join(_column_gaps_sql(table) for table in RAW)
 
 
@@ -42,6 +50,15 @@ TABLE_PROFILE_SQL = f"""
 """
 
 
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of gaps in every column of the six raw tables."""
+    gaps = profile.table_gaps(raw_parquet(spark, data_dir))
+    return gaps.select("table_name", "column_name", "null_count")
+
+
+NULL_COUNTS_SQL = f"SELECT table_name, column_name, null_count FROM ({RAW_COLUMN_GAPS})"
+
+
 def key_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in the id columns of four raw tables, before they are used as keys."""
     return quality.key_null_audit(raw_parquet(spark, data_dir))
@@ -66,14 +83,19 @@ NULL_RANKING_SQL = f"""
 
 def match_gaps_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each match column is missing in each season."""
-    gaps = profile.column_gaps(raw_matches(spark, data_dir), by=["season"]).drop("data_type")
-    return gaps.withColumn("null_share", F.col("null_count") / F.col("row_count"))
+    return profile.gap_shares(raw_matches(spark, data_dir), {"season": F.col("season")})
 
 
-MATCH_GAPS_BY_SEASON_SQL = f"""
-    SELECT season, column_name, row_count, null_count, null_count / row_count AS null_share
-    FROM ({_column_gaps_sql("raw_matches", "season")})
-"""
+MATCH_GAPS_BY_SEASON_SQL = _gap_shares_sql("raw_matches", "season", "season")
+
+
+def rating_gaps_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rating column is missing in each year, to see which scores are usable."""
+    year = F.year(strict_time(F.col("date"))).cast("long")
+    return profile.gap_shares(raw_attributes(spark, data_dir), {"year": year})
+
+
+RATING_GAPS_BY_YEAR_SQL = _gap_shares_sql("raw_player_attributes", "year(date::TIMESTAMP)", "year")
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +127,8 @@ def cleanest_period(spark: SparkSession, data_dir: str, years: int = 4) -> DataF
 
 
 CLEANEST_PERIOD_SQL = f"""
-    SELECT year AS first_year, year + 3 AS last_year, (sum(null_count) OVER run)::BIGINT AS null_count
+    SELECT year AS first_year, year + 3 AS last_year,
+        (sum(null_count) OVER run)::BIGINT AS null_count
     FROM ({NULLS_BY_YEAR_SQL})
     WINDOW run AS (ORDER BY year RANGE BETWEEN CURRENT ROW AND 3 FOLLOWING)
     QUALIFY count(*) OVER run = 4 ORDER BY 3, 1 DESC LIMIT 1

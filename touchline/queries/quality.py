@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import quality
-from touchline.queries.common import ALL_IDS, over_views, raw_matches
+from touchline.queries.common import ALL_IDS, curated, over_views, raw_matches
 from touchline.sources.folders import new_folder
 from touchline.sources.tables import raw_parquet, write_table
 
@@ -23,6 +23,27 @@ KEY_IS_UNIQUE_SQL = " UNION ALL ".join(
 )
 
 
+def key_sets_equal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether curated tables that are joined hold the same keys, or the join loses some."""
+    return quality.join_key_check(curated(spark, data_dir, reused=["matches"]))
+
+
+KEY_SETS_EQUAL_SQL = over_views(
+    " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS tables, count(*) FILTER (b.{key} IS NULL) AS only_left,
+            count(*) FILTER (a.{key} IS NULL) AS only_right, only_left + only_right = 0 AS is_equal
+        FROM (SELECT DISTINCT {key} FROM {left}) AS a
+        FULL JOIN (SELECT DISTINCT {key} FROM {right}) AS b USING ({key})"""
+        for name, left, right, key in (
+            ("players,ratings", "players", "ratings", "player_id"),
+            ("players,rosters", "players", "rosters", "player_id"),
+            ("teams,matches", "teams", "clean_sides", "team_id"),
+        )
+    )
+)
+
+
 def cleaning_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many matches each league and season loses to gaps, and why; those rows are set aside."""
     matches = raw_matches(spark, data_dir)
@@ -56,7 +77,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{link}' AS link, used AS missing_id, count(*) AS uses FROM (SELECT {used})  AS t(used)
+    SELECT '{link}' AS link, used AS missing_id, count(*) AS uses FROM (SELECT {used}) AS t(used)
     WHERE used IS NOT NULL AND NOT EXISTS (FROM {register} = used) GROUP BY used"""
     for link, used, register in (
         ("match_league", "league_id FROM raw_matches", "raw_leagues WHERE country_id"),

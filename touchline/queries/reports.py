@@ -1,12 +1,10 @@
 """Reports over the curated tables."""
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import report
 from touchline.jobs.curate import curate
-from touchline.jobs.sql import run_statements, value_table
+from touchline.jobs.sql import run_statements, with_chosen_seasons
 from touchline.queries import players, teams
 from touchline.queries.common import SQUAD_SEASONS, curated, over_views
 from touchline.sources.folders import new_folder
@@ -35,8 +33,14 @@ LEAGUE_REPORT_SQL = f"""
     FROM ({teams.GOALS_VS_ATTRIBUTES_SQL})
 """
 
+# The broadcast table is no longer than the caller's list of seasons.
 SEASON_SUMMARY_STATEMENTS = {
-    "chosen_matches": "SELECT * FROM matches SEMI JOIN chosen_seasons USING (season)",
+    "chosen_matches": """
+        SELECT /*+ BROADCAST(s) */ * FROM matches SEMI JOIN chosen_seasons AS s USING (season)
+    """,
+    "chosen_rosters": """
+        SELECT /*+ BROADCAST(s) */ * FROM rosters SEMI JOIN chosen_seasons AS s USING (season)
+    """,
     "match_counts": """
         SELECT season, count(*) AS matches, sum(home_goals + away_goals) AS goals
         FROM chosen_matches GROUP BY season
@@ -50,8 +54,7 @@ SEASON_SUMMARY_STATEMENTS = {
         FROM playing_teams SEMI JOIN teams USING (team_id) GROUP BY season
     """,
     "player_counts": """
-        SELECT season, count(DISTINCT player_id) AS players
-        FROM rosters SEMI JOIN chosen_seasons USING (season) GROUP BY season
+        SELECT season, count(DISTINCT player_id) AS players FROM chosen_rosters GROUP BY season
     """,
     "summary": """
         SELECT season, zeroifnull(matches) AS matches, zeroifnull(goals) AS goals,
@@ -68,8 +71,7 @@ def sql_season_summary(
     spark: SparkSession, data_dir: str, seasons: tuple[str, ...] = DEFAULT_STUDY.squad_seasons
 ) -> DataFrame:
     """Matches, goals, teams and players of chosen seasons, by chained SQL statements."""
-    chosen = {"chosen_seasons": value_table(spark, "season", seasons)}
-    tables = ChainMap(chosen, curated(spark, data_dir))
+    tables = with_chosen_seasons(spark, curated(spark, data_dir, reused=["matches"]), seasons)
     return run_statements(spark, tables, SEASON_SUMMARY_STATEMENTS)["summary"]
 
 

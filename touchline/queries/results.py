@@ -38,7 +38,8 @@ HOME_ADVANTAGE_TOTALS_SQL = over_views("""
     SELECT CASE grouping(league_id, season) WHEN 0 THEN 'season' WHEN 1 THEN 'league' ELSE 'all' END
             AS level,
         league_id, season, count(*) AS matches, count(*) FILTER (goals > conceded) AS home_wins,
-        count(*) FILTER (goals = conceded) AS draws, count(*) FILTER (goals < conceded) AS away_wins,
+        count(*) FILTER (goals = conceded) AS draws,
+        count(*) FILTER (goals < conceded) AS away_wins,
         avg(goals) AS mean_home_goals, avg(conceded) AS mean_away_goals
     FROM unique_sides WHERE is_home AND league_id || season || goals || conceded IS NOT NULL
     GROUP BY ROLLUP (league_id, season) HAVING count(*) > 0

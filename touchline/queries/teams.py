@@ -12,7 +12,9 @@ _STUDY_VIEWS = f"""
         SELECT team_id, is_home, count(*) AS wins FROM clean_sides
         WHERE league_id = 21518 AND season IN {SQUAD_SEASONS} AND goals > conceded GROUP BY ALL
     ),
-    wins AS (SELECT team_id, sum(wins)::BIGINT AS wins FROM winners GROUP BY ALL HAVING count(*) = 2),
+    wins AS (
+        SELECT team_id, sum(wins)::BIGINT AS wins FROM winners GROUP BY ALL HAVING count(*) = 2
+    ),
     top_teams AS (FROM wins QUALIFY rank() OVER (ORDER BY wins DESC) = 1),
     scoring AS (FROM clean_sides WHERE league_id = 21518 AND season IN {GOAL_SEASONS}),
     season_goals AS (
@@ -117,7 +119,8 @@ def mean_season_goals(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Mean goals per season of each named team, numbered from the highest: a bar chart's data."""
-    return teams.mean_season_goals(curated(spark, data_dir, study.league_id), study)
+    tables = curated(spark, data_dir, study.league_id, reused=["league_matches"])
+    return teams.mean_season_goals(tables, study)
 
 
 MEAN_SEASON_GOALS_SQL = _over_study("""
@@ -141,7 +144,8 @@ def goals_vs_attributes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Each team's summed player attributes beside its goals: a scatter plot's data."""
-    return teams.goals_vs_attributes(curated(spark, data_dir, study.league_id), study)
+    tables = curated(spark, data_dir, study.league_id, reused=["league_matches"])
+    return teams.goals_vs_attributes(tables, study)
 
 
 GOALS_VS_ATTRIBUTES_SQL = _over_study("FROM team_totals JOIN period_goals USING (team_id)")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from touchline.functions.gaps import quoted
-from touchline.functions.parsing import missing_to_null, or_fail, try_read
+from touchline.functions.parsing import missing_to_null, or_fail, try_integer
+from touchline.sources.typed_fields import with_typed_fields
 
 # Spark's defaults would escape quotes with a backslash, trim values and put a T into times.
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -29,13 +30,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**_DIALECT, **_READING, multiLine=True).csv(path, schema=schema)
 
 
-def _typed(name: str, data_type: DataType) -> Column:
-    text = missing_to_null(F.col(quoted(name)))
+def _read_field(text: Column, data_type: DataType) -> Column:
     if data_type == StringType():
-        return text.alias(name)
-    # Exports write large floating-point values, such as line-up ids, with an exponent.
-    value = text.try_cast(data_type) if data_type == DoubleType() else try_read(text, data_type)
-    return or_fail(value, text, name).alias(name)
+        return text
+    value = text.try_cast(data_type)
+    if data_type == LongType():
+        # An integer column with gaps is often exported in the form 123.0.
+        value = F.when(text.contains("."), try_integer(text)).otherwise(value)
+    return or_fail(value, text, data_type.simpleString())
 
 
 def read_export(
@@ -47,9 +49,10 @@ def read_export(
     schema are kept as text, because their gaps count when incomplete rows are dropped. Pass
     ``multiline=False`` if no field holds a line break: Spark can then split large files.
     """
-    texts = spark.read.options(**_DIALECT, **_READING, multiLine=multiline).csv(path)
-    absent = [name for name in schema.names if name not in texts.columns]
-    if absent:
+    export = spark.read.options(**_DIALECT, **_READING, multiLine=multiline).csv(path)
+    if absent := [name for name in schema.names if name not in export.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    declared = {field.name: field.dataType for field in schema}
-    return texts.select([_typed(name, declared.get(name, StringType())) for name in texts.columns])
+    layout = StructType([*schema, *(f for f in export.schema if f.name not in schema.names)])
+    fields = F.transform(F.array(*map(quoted, layout.names)), missing_to_null)
+    records = export.select(fields.alias("_texts"))
+    return with_typed_fields(records, "_texts", layout, _read_field).drop("_texts")

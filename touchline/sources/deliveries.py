@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType
 
 from touchline.functions.csv_text import split_fields, split_records
+from touchline.functions.gaps import quoted
 from touchline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, missing_to_null, try_read
+from touchline.sources.typed_fields import with_typed_fields
 
 RECORDS_PER_CHUNK = 500
 
@@ -23,7 +25,8 @@ def _chunks(drops: DataFrame) -> DataFrame:
     return (
         drops.select("file_id", "received_at", split_records(F.col("body")).alias("records"))
         .withColumns({"header": split_fields(F.get(records, 0)), "runs": runs})
-        .select("file_id", "received_at", "header", F.posexplode_outer("runs").alias("run", "chunk"))
+        .select("*", F.posexplode_outer("runs").alias("run", "chunk"))
+        .drop("records", "runs")
         .repartition("file_id", "run")
     )
 
@@ -39,25 +42,35 @@ def read_deliveries(drops: DataFrame, subject: str, schema: StructType) -> DataF
     ``extra``, a map of the file's other columns; ``record``, the text as delivered; and
     ``problem``, which is null or the first of ``field_count``, ``bad_number`` and ``bad_date``.
     """
+    declared = F.lit(schema.names)
+    places = F.transform(declared, lambda name: F.array_position("header", name).cast("int") - 1)
+    fields = F.when(F.size("fields") == F.size("header"), F.col("fields"))
+    record_no = F.col("run").cast("long") * RECORDS_PER_CHUNK + F.col("offset") + 1
     records = (
         _chunks(drops.where(F.col("subject") == subject))
+        .withColumn("places", places)
         .select("*", F.posexplode("chunk").alias("offset", "record"))
-        .withColumn("record_no", F.col("run").cast("long") * RECORDS_PER_CHUNK + F.col("offset") + 1)
-        .withColumn("fields", _values(F.col("record")))
+        .withColumns({"record_no": record_no, "fields": _values(F.col("record"))})
+        .withColumn("texts", F.transform("places", lambda place: F.get(fields, place)))
     )
-    fits_header = F.size("fields") == F.size("header")
-    cells = F.col("cells")
-    typed = records.select(
-        *ORIGIN, "record", F.when(fits_header, F.map_from_arrays("header", "fields")).alias("cells")
-    ).withColumns({field.name: try_read(cells[field.name], field.dataType) for field in schema})
-
-    problem = F.when(cells.isNull(), "field_count")
-    for kind, label in ((NumericType, "bad_number"), (TimestampNTZType, "bad_date")):
-        for name in (field.name for field in schema if isinstance(field.dataType, kind)):
-            problem = problem.when(F.isnull(name) & cells[name].isNotNull(), label)
-
-    extra = F.map_filter(cells, lambda name, _value: ~name.isin(schema.names))
-    return typed.select(
+
+    def has_unreadable(kind: type) -> Column:
+        tests = [
+            f"(texts[{place}] IS NOT NULL AND {quoted(field.name)} IS NULL)"
+            for place, field in enumerate(schema)
+            if isinstance(field.dataType, kind)
+        ]
+        return F.expr(" OR ".join(tests) or "false")
+
+    problem = (
+        F.when(fields.isNull(), "field_count")
+        .when(has_unreadable(NumericType), "bad_number")
+        .when(has_unreadable(TimestampNTZType), "bad_date")
+    )
+    extra = F.map_filter(
+        F.map_from_arrays("header", fields), lambda name, _text: ~name.isin(schema.names)
+    )
+    return with_typed_fields(records, "texts", schema, try_read).select(
         *ORIGIN, *schema.names, extra.alias("extra"), "record", problem.alias("problem")
     )
 

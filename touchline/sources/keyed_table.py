@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.ranking import newest_per_key
+from touchline.operators.unions import union_all
 from touchline.sources.folders import child_names, is_file
 from touchline.sources.scratch import Scratch
 
@@ -66,7 +67,7 @@ class KeyedTable:
         logged = self.spark.read.parquet(*(part.path for part in changes))
         changed = newest_per_key(logged, self.key, [_COMMIT]).where(~F.col(_REMOVED))
         untouched = rows.join(logged, self.key, "left_anti")
-        return changed.select(rows.columns).unionByName(untouched)
+        return union_all(changed.select(rows.columns), untouched)
 
     def commit(
         self, rows: DataFrame, remove_if: Column | None = None, number: int | None = None

@@ -1,0 +1,35 @@
+"""Turning the text fields of a record into typed columns."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+from touchline.functions.gaps import quoted
+
+
+def with_typed_fields(
+    records: DataFrame, texts: str, schema: StructType, read: Callable[[Column, DataType], Column]
+) -> DataFrame:
+    """Add the columns of ``schema``, each ``read`` from its place in the array column ``texts``.
+
+    All fields of one type go through one loop, because an expression per column makes the generated
+    code of a wide table too long for the JVM to compile. The values come out of a generator, so
+    that a later filter tests them instead of being pushed down to read every field a second time.
+    """
+    places: dict[DataType, list[int]] = {}
+    columns = []
+    for place, field in enumerate(schema):
+        of_type = places.setdefault(field.dataType, [])
+        value = f"_typed.{field.dataType.typeName()}[{len(of_type)}]"
+        columns.append(f"{value} AS {quoted(field.name)}")
+        of_type.append(place)
+
+    def values(data_type: DataType) -> Column:
+        wanted = F.lit(places[data_type])
+        typed = F.transform(wanted, lambda place: read(F.col(texts)[place], data_type))
+        return typed.alias(data_type.typeName())
+
+    typed_records = records.withColumn("_typed", F.explode(F.array(F.struct(*map(values, places)))))
+    return typed_records.selectExpr("*", *columns).drop("_typed")

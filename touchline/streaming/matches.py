@@ -1,5 +1,9 @@
 """Tables kept from the stream of match reports. Reports that share a match id are copies."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +15,28 @@ from touchline.schemas import CURATED
 from touchline.streaming.runner import keep_table, run_stream
 
 
+def _first_reports(matches: DataFrame) -> DataFrame:
+    """Each match once, however far apart its copies arrive. The state is the ids seen so far.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` combines nothing before the shuffle, so a
+    match that is sent over and over would flood one task. Copies are first thinned out in place.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _ids, first_rows = np.unique(batch["match_id"], return_index=True)
+            yield batch.take(first_rows)
+
+    return matches.mapInArrow(thin_out, matches.schema).dropDuplicates(["match_id"])
+
+
 def keep_curated_matches(
     reports: DataFrame, output_dir: str, interval: str | None = None
 ) -> DataFrame:
-    """Append each complete, dated match to the Parquet table ``<output_dir>/table``, once.
-
-    The state is the set of match ids seen so far.
-    """
+    """Append each complete, dated match to the Parquet table ``<output_dir>/table``, once."""
     spark, path = reports.sparkSession, f"{output_dir}/table"
     dated = build_matches(reports, try_time).where(F.isnotnull("played_at"))
-    writer = dated.dropDuplicates(["match_id"]).writeStream.format("parquet").option("path", path)
+    writer = _first_reports(dated).writeStream.format("parquet").option("path", path)
     run_stream(spark, writer, output_dir, interval)
     return spark.read.schema(CURATED["matches"]).parquet(path)
 
@@ -28,11 +44,10 @@ def keep_curated_matches(
 def keep_rosters(reports: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep each player's starts, and first and last match, per team and season."""
     key = CURATED["rosters"].names
-    matches = (
+    matches = _first_reports(
         match_facts(complete_rows(reports))
         .where(F.isnotnull("played_at"))
         .select("match_id", "season", "played_at", *SCORELINE, "home_starters", "away_starters")
-        .dropDuplicates(["match_id"])
     )
     rosters = (
         each_starter(team_lineups(sides(matches), "season", "played_at"))

@@ -34,7 +34,8 @@ def arriving_files(
         # The file source takes only folders and patterns.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)
 
 
 @contextmanager
