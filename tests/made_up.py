@@ -67,12 +67,14 @@ def change(change_id: int, change_type: str, row: dict, day: int = 0) -> dict:
     return {"change_id": change_id, **times, "change_type": change_type, **row}
 
 
-def write_part(folder: Path | str, name: str, rows: list[dict]) -> None:
+def write_part(folder: Path | str, name: str, rows: list[dict]) -> Path:
     """Add one Parquet file to the table ``name`` in ``folder``."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(table, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    file = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
+    pq.write_table(table, file)
+    return file
 
 
 def write_tables(folder: Path | str, tables: dict[str, list[dict]], parts: int = 2) -> str:

@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, frame, read_rows
 from touchline.jobs import ingest
 from touchline.queries import updates
 from touchline.schemas import RATING_SCORES, RAW
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import read_table
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
@@ -82,13 +83,18 @@ def test_every_rating_record_gets_its_status(spark, data_dir):
     assert_same_rows(updates.csv_ingest_ratings(spark, data_dir), expected)
 
 
+def read_player(record):
+    player, name, height, weight = map((record or {}).get, RAW["raw_players"].names)
+    if name and all(NUMBER.fullmatch(text or "") for text in (player, height, weight)):
+        return integer(player), name, float(height), integer(weight)
+    return None
+
+
 def upserted_players(data_dir):
     players = {r["player_api_id"]: (*r.values(), None) for r in read_rows(data_dir, "raw_players")}
     for file_id, record in records_on(data_dir, "players"):
-        player, name, height, weight = map((record or {}).get, RAW["raw_players"].names)
-        if name and all(NUMBER.fullmatch(text or "") for text in (player, height, weight)):
-            player_id = integer(player)
-            players[player_id] = player_id, name, float(height), integer(weight), file_id
+        if player := read_player(record):
+            players[player[0]] = (*player, file_id)
     return players.values()
 
 
@@ -101,6 +107,9 @@ def test_player_files_may_come_twice_and_out_of_order(spark, awkward_dir, tmp_pa
     for batch in ("day(received_at) > 15", "day(received_at) < 17"):
         stored = ingest.upsert_players(players, drops.where(batch), str(tmp_path))
     assert_same_rows(stored, upserted_players(awkward_dir))
+    quarantine = KeyedTable(spark, f"{tmp_path}/quarantined_players", ["file_id", "record_no"])
+    rejected = [(file,) for file, r in records_on(awkward_dir, "players") if not read_player(r)]
+    assert_same_rows(quarantine.read().select("file_id"), rejected)
 
 
 def test_types_are_inferred_per_file(spark, data_dir):

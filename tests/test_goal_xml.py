@@ -92,7 +92,7 @@ def test_the_normalised_tables_hold_every_element(spark, data_dir):
 def reports(spark):
     cards = "".join(f"<card><min>{minute}</min></card>" for minute in range(10))
     texts = [
-        "<r><day>2016-10-16</day><card by='a'><min>?</min><Min>1.5</Min></card><card/></r>",
+        "<r><day>2016-10-16</day><card by='a'><min>?</min><Min>1.5</Min></card><card>red</card></r>",
         f"<r><day/>{cards}loose</r>",
         "<r><cut",
     ]
@@ -104,7 +104,7 @@ def test_an_unknown_layout_becomes_linked_typed_tables(spark, reports, tmp_path)
     assert_same_rows(
         catalogue,
         [
-            ("r", None, "text", "/r", "string", 2, 0),
+            ("r", None, None, "/r", None, 2, 0),
             ("r", None, "day", "/r/day", "timestamp_ntz", 2, 1),
             ("r_card", "r", "text", "/r/card", "string", 12, 0),
             ("r_card", "r", "min", "/r/card/min", "bigint", 11, 1),

@@ -15,7 +15,7 @@ from touchline.jobs.lineup_store import fetch_lineups, store_lineups
 from touchline.jobs.sql import run_statements
 from touchline.queries import curation, lineups, profiling, quality, reports, teams
 from touchline.queries.catalogue import QUERIES, equivalent_sql
-from touchline.queries.common import over_views, raw_matches
+from touchline.queries.common import IS_COMPLETE_MATCH, over_views, raw_matches
 from touchline.schemas import CURATED, RAW
 from touchline.sources.tables import curated_csv, read_table
 
@@ -91,6 +91,18 @@ def test_a_rerun_leaves_nothing_of_an_earlier_or_stopped_run(spark, empty_dir, t
     assert_same_rows(counts, [(name, 0) for name in CURATED])
 
 
+def test_gaps_in_ignored_columns_cost_no_rows(run, raw_dir, awkward_dir, tmp_path):
+    ignored = ("--ignored-columns", "goal", "shot_power")
+    counts = dict(tuples(run("curate", raw_dir, tmp_path, "--league-id", 77, *ignored)))
+    kept = f"""
+        SELECT count(*), count(*) FILTER (league_id = 77),
+            (SELECT count(player_api_id + potential + sprint_speed) FROM raw_player_attributes)
+        FROM (SELECT * EXCLUDE (goal) FROM raw_matches) WHERE {IS_COMPLETE_MATCH}
+    """
+    written = counts["matches"], counts["league_matches"], counts["ratings"]
+    assert [written] == tuples(run_sql(awkward_dir, kept))
+
+
 def test_the_report_writes_its_charts_and_survives_a_failed_check(run, tmp_path, caplog):
     tables = made_up.awkward_tables()
     tables["raw_matches"].append(made_up.match(8, home=55, away=56, score=(1, 0)))
@@ -180,6 +192,12 @@ def test_fetching_every_team_gives_each_stored_line_up_once(spark, awkward_dir,
     assert_same_rows(fetched, expected)
 
 
+def test_one_teams_home_line_ups_can_be_listed_without_a_store(run, awkward_dir):
+    listed = run("query", "home_lineups", awkward_dir, "--season", "2015/2016", "--team-id", 6391)
+    expected = run_sql(awkward_dir, lineups.SPLIT_LINEUPS_BY_TEAM_SQL)
+    assert_same_rows(listed.select(expected.column_names), expected)
+
+
 def test_every_dropped_match_is_quarantined_whole(spark, awkward_dir, tmp_path):
     quality.cleaning_loss(spark, awkward_dir, str(tmp_path))
     dropped = read_table(spark, str(tmp_path), "incomplete_matches")

@@ -1,5 +1,7 @@
 """CSV files, working folders and tables that are updated in commits."""
 
+import csv
+import io
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame
 from tests.made_up import NAMES
 from touchline.schemas import RAW
-from touchline.sources.csv_files import read_export, write_csv
+from touchline.sources.csv_exports import read_export
+from touchline.sources.csv_files import write_csv
 from touchline.sources.folders import new_folder, shared_folder
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.scratch import Scratch
@@ -28,22 +31,30 @@ ROWS = st.tuples(st.none() | TEXTS, IDS, st.floats(allow_nan=False), TIMES)
 @example([(name, 1, 1.0, None) for name in [*NAMES, "NA", "null"]])
 def test_csv_round_trip_changes_nothing(spark, rows):
     table = frame(spark, "name string, id long, height double, time timestamp_ntz", rows)
-    assert_same_rows(write_csv(table, new_folder(spark, "csv")), rows, tolerance=0)
+    assert_same_rows(write_csv(table, new_folder(spark, "csv"), "rows"), rows, tolerance=0)
 
 
-def players_export(spark, tmp_path, text):
-    path = tmp_path / "players.csv"
-    path.write_bytes(text.encode())
-    return read_export(spark, str(path), RAW["raw_players"])
+@pytest.fixture(params=["whole files", "split files"])
+def players_export(spark, configure, tmp_path, request):
+    """Reads the given texts as the part files of an export, in each of the two ways."""
+    configure({"spark.sql.files.maxPartitionBytes": 300})
+    options = {"max_bytes_per_task": 10} if request.param == "split files" else {}
 
+    def read(*texts):
+        for number, text in enumerate(texts):
+            (tmp_path / f"part-{number}.csv").write_bytes(text.encode())
+        return read_export(spark, str(tmp_path), RAW["raw_players"], **options)
 
-def test_an_export_is_bound_by_header_name(spark, tmp_path):
-    text = (
+    return read
+
+
+def test_an_export_is_bound_by_header_name(players_export):
+    export = players_export(
         "\ufeffweight,born.in,height,player_name,player_api_id\r\n"
         '150.0,NA,1.8E2," Two\nLines, ""quoted""",9007199254740993.0\r\n'
-        "NaN,Sur,null,,7\r\n"
+        "\r\n"
+        "NaN,Sur,null,,7"
     )
-    export = players_export(spark, tmp_path, text)
     assert export.columns == [*RAW["raw_players"].names, "born.in"]
     assert_same_rows(
         export,
@@ -51,15 +62,27 @@ def test_an_export_is_bound_by_header_name(spark, tmp_path):
     )
 
 
-def test_a_faulty_export_is_an_error(spark, tmp_path):
+def test_a_field_may_span_many_lines_that_look_like_records(players_export):
+    names = [*NAMES, "\n1,Not a record,2.0,3\n" * 60, '"\n"', "Last"] * 2
+    rows = [(number, name, 1.5, 2) for number, name in enumerate(names)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([RAW["raw_players"].names, *rows])
+    assert_same_rows(players_export(text.getvalue(), text.getvalue()), rows * 2)
+
+
+@pytest.mark.parametrize("name", ["Ana", '"A\nna"'])
+def test_a_faulty_export_is_an_error(players_export, name):
     # These files are deliberately broken.
     header = ",".join(RAW["raw_players"].names)
+    sound = f"{header}\n1,{name},180,150\n"
     with pytest.raises(ValueError, match="lacks the columns height, weight"):
-        players_export(spark, tmp_path, "player_api_id,player_name\n")
+        players_export("player_api_id,player_name\n")
     with pytest.raises(SparkRuntimeException, match="Unreadable bigint: 1.5E7"):
-        players_export(spark, tmp_path, f"{header}\n1.5E7,Ana,180,150\n").collect()
-    with pytest.raises(Exception, match="MALFORMED"):
-        players_export(spark, tmp_path, f"{header}\n1,Ana,Sur,180,150\n").collect()
+        players_export(sound.replace("150", "1.5E7")).collect()
+    with pytest.raises(Exception, match="Malformed CSV record"):
+        players_export(sound.replace("150", "150,Sur")).collect()
+    with pytest.raises(Exception, match="player_name, ?(weight, ?height|height, ?weight)"):
+        players_export(sound, sound.replace("height,weight", "weight,height")).collect()
 
 
 def session_on(master, setting=None):

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the arrival order, and across stops."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -46,6 +48,14 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path
     assert KeyedTable(spark, f"{tmp_path}/table", ["week_start"]).last_commit() == 1
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    write_part(tmp_path, "raw_matches", [match(1)])
+    streams.stream_curated_matches(spark, str(tmp_path), f"{tmp_path}/output")
+    os.utime(write_part(tmp_path, "raw_matches", [match(1), match(2)]), (10**9, 10**9))
+    stored = streams.stream_curated_matches(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same_rows(stored.select("match_id"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("keep", [keep_curated_matches, keep_rosters])
 def test_nothing_has_arrived_yet(spark, tmp_path, keep):
     (tmp_path / "inbox").mkdir()

@@ -25,6 +25,7 @@ JOBS = {
 
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},

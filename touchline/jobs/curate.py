@@ -12,7 +12,7 @@ from touchline.plans.curated import curated_tables
 from touchline.schemas import RAW
 from touchline.sources.csv_files import write_csv
 from touchline.sources.scratch import Scratch
-from touchline.sources.tables import Tables, csv_path, raw_csv
+from touchline.sources.tables import LazyTables, Tables, raw_csv
 from touchline.study import DEFAULT_STUDY
 
 _WRITTEN_ORDER = {"rosters": ("team_id", "season", "player_id")}
@@ -23,7 +23,7 @@ def export_table(tables: Tables, name: str, output_dir: str) -> DataFrame:
     table = tables[name]
     if name in _WRITTEN_ORDER:
         table = table.orderBy(*_WRITTEN_ORDER[name])
-    return write_csv(table, csv_path(output_dir, name))
+    return write_csv(table, output_dir, name)
 
 
 def curate(raw: Tables, output_dir: str, league_id: int) -> Tables:
@@ -44,7 +44,12 @@ def build_curated_tables(
     raw_dir: str,
     output_dir: str,
     league_id: int = DEFAULT_STUDY.league_id,
-    multiline: bool = True,
+    ignored_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Clean the CSV exports, write the eight curated outputs, and count the rows in them."""
-    return row_counts(curate(raw_csv(spark, raw_dir, multiline), output_dir, league_id))
+    """Clean the CSV exports, write the eight curated outputs, and count the rows in them.
+
+    A gap in one of the ``ignored_columns``, which no output may need, does not cost a row.
+    """
+    exports = raw_csv(spark, raw_dir)
+    raw = LazyTables(exports, lambda name: exports[name].drop(*ignored_columns))
+    return row_counts(curate(raw, output_dir, league_id))

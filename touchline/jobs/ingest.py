@@ -17,11 +17,9 @@ from touchline.sources.tables import raw_csv, write_table
 _RECORD_AGE = ("received_at", "file_id", "record_no")
 
 
-def import_exports(
-    spark: SparkSession, raw_dir: str, data_dir: str, multiline: bool = True
-) -> DataFrame:
+def import_exports(spark: SparkSession, raw_dir: str, data_dir: str) -> DataFrame:
     """Store the six CSV exports, typed but uncleaned, as the Parquet tables that queries read."""
-    exports = raw_csv(spark, raw_dir, multiline)
+    exports = raw_csv(spark, raw_dir)
     return row_counts({name: write_table(exports[name], data_dir, name) for name in exports})
 
 
@@ -30,10 +28,9 @@ def _parsed_once(records: DataFrame) -> Scratch:
     return Scratch(records.withColumn("record", F.when(F.isnotnull("problem"), F.col("record"))))
 
 
-def _set_aside(records: DataFrame, output_dir: str, subject: str) -> DataFrame:
-    rejected = records.where(F.isnotnull("problem"))
-    reasons = rejected.select(*ORIGIN, F.col("problem").alias("reason"), "record")
-    return write_table(reasons, output_dir, f"quarantined_{subject}")
+def _rejected(records: DataFrame) -> DataFrame:
+    reasons = records.select(*ORIGIN, F.col("problem").alias("reason"), "record")
+    return reasons.where(F.isnotnull("reason"))
 
 
 def _load(
@@ -42,7 +39,7 @@ def _load(
     with _parsed_once(read_deliveries(drops, subject, schema)) as records:
         readable = records.where(F.isnull("problem")).drop("record", "problem")
         accepted = write_table(readable, output_dir, f"delivered_{subject}")
-        return accepted, _set_aside(records, output_dir, subject)
+        return accepted, write_table(_rejected(records), output_dir, f"quarantined_{subject}")
 
 
 def ingest_matches(drops: DataFrame, output_dir: str) -> DataFrame:
@@ -72,15 +69,17 @@ def ingest_ratings(drops: DataFrame, output_dir: str) -> DataFrame:
 def upsert_players(raw_players: DataFrame, drops: DataFrame, output_dir: str) -> DataFrame:
     """Add and replace players in the stored ``players``, which starts out as ``raw_players``.
 
-    Each stored row remembers its record, so files may be loaded twice or out of order. Returns the
-    table, with ``file_id`` null for players that no delivery has touched.
+    Each stored row remembers its record, so files may be loaded twice or out of order; rejected
+    records collect in ``quarantined_players``. Returns the table, with ``file_id`` null for players
+    that no delivery has touched.
     """
-    schema = RAW["raw_players"]
+    spark, schema = drops.sparkSession, RAW["raw_players"]
     delivered = read_deliveries(drops, "players", schema)
     problem = F.coalesce("problem", F.when(has_gap(delivered, schema.names), "incomplete"))
-    table = KeyedTable(drops.sparkSession, f"{output_dir}/players", ["player_id"])
+    table = KeyedTable(spark, f"{output_dir}/players", ["player_id"])
+    quarantine = KeyedTable(spark, f"{output_dir}/quarantined_players", ["file_id", "record_no"])
     with _parsed_once(delivered.withColumn("problem", problem)) as records:
-        _set_aside(records, output_dir, "players")
+        quarantine.commit(_rejected(records))
         usable = (
             records.where(F.isnull("problem"))
             .select(*schema.names, *ORIGIN)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from touchline.plans.lineups import home_lineups
 from touchline.schemas import HOME_SLOTS
+from touchline.sources.tables import parquet_path
 
 BUCKETS = 32
 
+_TABLE = "home_lineups"
 _TEAM = "home_team_api_id"
 _COLUMNS = [*HOME_SLOTS, _TEAM]
 _SCHEMA = ", ".join(f"{name} bigint" for name in [*_COLUMNS, "bucket"])
@@ -22,7 +24,7 @@ def _bucket(team_id: Column) -> Column:
 
 
 def store_lineups(raw_matches: DataFrame, season: str, folder: str) -> None:
-    """Replace ``folder`` with the home line-ups of all teams in ``season``."""
+    """Replace the table ``home_lineups`` in ``folder`` with those of all teams in ``season``."""
     lineups = (
         home_lineups(raw_matches, season)
         .select(*_COLUMNS, _bucket(F.col(_TEAM)).alias("bucket"))
@@ -31,11 +33,11 @@ def store_lineups(raw_matches: DataFrame, season: str, folder: str) -> None:
         .sortWithinPartitions("bucket", _TEAM)
     )
     writer = lineups.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy="bucket")
+    writer.parquet(parquet_path(folder, _TABLE), mode="overwrite", partitionBy="bucket")
 
 
 def fetch_lineups(spark: SparkSession, folder: str, team_id: int) -> DataFrame:
     """One team's stored line-ups; no rows for a team that has none."""
-    stored = spark.read.schema(_SCHEMA).parquet(folder)
+    stored = spark.read.schema(_SCHEMA).parquet(parquet_path(folder, _TABLE))
     is_team = (F.col("bucket") == _bucket(F.lit(team_id))) & (F.col(_TEAM) == team_id)
     return stored.where(is_team).select(_COLUMNS)

@@ -11,7 +11,7 @@ from touchline.operators.unions import stack
 from touchline.plans import players, teams
 from touchline.sources.csv_files import write_csv
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import Tables, csv_path, curated_csv
+from touchline.sources.tables import Tables, curated_csv
 from touchline.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def league_report(
     tables = curated_csv(spark, curated_dir)
 
     def write(name: str, table: DataFrame) -> DataFrame:
-        return write_csv(table, csv_path(output_dir, name))
+        return write_csv(table, output_dir, name)
 
     parts = run_together(
         spark,

@@ -4,33 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import strict_time
-from touchline.operators.profile import cleanest_period, table_gaps, yearly_gaps
+from touchline.operators.profile import cleanest_period, column_gaps
 from touchline.operators.unions import stack
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import Tables, raw_csv
 
+_RATINGS = "raw_player_attributes"
+
 
 def select_seasons(raw: Tables, years: int) -> DataFrame:
     """``section, item, null_count``: gaps per column, then the span and yearly gaps of the ratings.
 
     The last section, ``chosen_period``, is the run of ``years`` years with fewest rating gaps.
     """
-    yearly = materialize(yearly_gaps(raw["raw_player_attributes"], strict_time(F.col("date"))))
+    # The ratings have the most rows, so one pass over them serves all the sections.
+    time = strict_time(F.col("date"))
+    span = {"first_at": F.min(time), "last_at": F.max(time)}
+    ratings = materialize(column_gaps(raw[_RATINGS], {"year": F.year(time)}, **span))
+    columns = stack(
+        {name: ratings if name == _RATINGS else column_gaps(raw[name]) for name in raw}, "table"
+    )
+    gaps = F.sum("null_count").alias("null_count")
+    yearly = ratings.where(F.isnotnull("year")).groupBy("year").agg(gaps)
     period = F.concat_ws("-", "first_year", "last_year")
     sections = {
-        "column": table_gaps(raw).select(
-            F.concat_ws(".", "table_name", "column_name").alias("item"), "null_count"
-        ),
-        "first_date": yearly.select(F.min("first_at").cast("string").alias("item")),
-        "last_date": yearly.select(F.max("last_at").cast("string").alias("item")),
+        "column": columns.groupBy(F.concat_ws(".", "table", "column_name").alias("item")).agg(gaps),
+        "first_date": ratings.select(F.min("first_at").cast("string").alias("item")),
+        "last_date": ratings.select(F.max("last_at").cast("string").alias("item")),
         "year": yearly.select(F.col("year").cast("string").alias("item"), "null_count"),
         "chosen_period": cleanest_period(yearly, years).select(period.alias("item"), "null_count"),
     }
     return stack(sections, "section").where(F.isnotnull("item"))
 
 
-def season_selection_report(
-    spark: SparkSession, raw_dir: str, years: int = 4, multiline: bool = True
-) -> DataFrame:
+def season_selection_report(spark: SparkSession, raw_dir: str, years: int = 4) -> DataFrame:
     """Count the gaps in the six CSV exports, and choose the years with the cleanest ratings."""
-    return select_seasons(raw_csv(spark, raw_dir, multiline), years)
+    return select_seasons(raw_csv(spark, raw_dir), years)

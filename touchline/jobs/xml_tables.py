@@ -37,12 +37,15 @@ _CATALOGUE = (
 
 @dataclass(frozen=True)
 class _Value:
-    """Where the text of the elements on ``path`` goes. An empty element gives an empty string."""
+    """Where the text of the elements on ``path`` goes, an empty element giving an empty string.
+
+    Elements that have their own rows and never any text need no column.
+    """
 
     path: str
-    data_type: str
-    column: str
-    untyped_column: str | None
+    data_type: str | None = None
+    column: str | None = None
+    untyped_column: str | None = None
 
 
 @dataclass
@@ -102,6 +105,7 @@ def _profile_paths(elements: DataFrame, max_paths: int) -> list[Row]:
         .groupBy("path")
         .agg(
             F.count("*").alias("elements"),
+            (F.count(text) > 0).alias("has_text"),
             (F.max("occurrence") > 1).alias("repeats"),
             F.bool_or(F.size("attributes") > 0).alias("has_attributes"),
             F.coalesce(*fitting, F.lit("string")).alias("data_type"),
@@ -129,7 +133,10 @@ def _lay_out(paths: list[Row], key: str) -> list[_Table]:
             has_attributes=profile.has_attributes,
             column_names={key.lower(), "element_no", "parent_no", "attributes"},
         )
-        table.add_value(profile.path, "text", profile.data_type)
+        if profile.has_text:
+            table.add_value(profile.path, "text", profile.data_type)
+        else:
+            table.values.append(_Value(profile.path))
     return list(tables.values())
 
 
@@ -146,7 +153,7 @@ def _unused_name(wanted: str, taken: set[str]) -> str:
 
 def _fill(table: _Table, elements: DataFrame, key: str) -> DataFrame:
     columns = [key, "element_no", "parent_no", *(["attributes"] if table.has_attributes else [])]
-    for value in table.values:
+    for value in (value for value in table.values if value.column):
         if value.path == table.path:
             text = F.coalesce("text", F.lit(""))
         else:
@@ -165,10 +172,10 @@ def _describe(table: _Table, stored: DataFrame) -> DataFrame:
         untyped = F.count(value.untyped_column or F.lit(None))
         return F.struct(
             F.lit(table.parent).cast("string").alias("parent_table"),
-            F.lit(value.column).alias("column_name"),
+            F.lit(value.column).cast("string").alias("column_name"),
             F.lit(value.path).alias("path"),
-            F.lit(value.data_type).alias("data_type"),
-            (F.count(value.column) + untyped).alias("elements"),
+            F.lit(value.data_type).cast("string").alias("data_type"),
+            (F.count(value.column or "*") + untyped).alias("elements"),
             untyped.alias("untyped"),
         )
 

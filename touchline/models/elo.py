@@ -18,9 +18,8 @@ from touchline.operators.components import connected_components
 from touchline.operators.ordered import in_order, total
 from touchline.operators.skew import skew_join
 from touchline.plans.matches import scored_matches
-from touchline.sources.folders import new_folder
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import Scratch, materialize
+from touchline.sources.scratch import Scratch, ScratchFolder, materialize
 
 INITIAL_RATING = 1500.0
 RATING_SCALE = 400.0
@@ -47,7 +46,7 @@ def elo_ratings(
     matches = scored_matches(raw_matches, "league_id", "played_at").select(
         "league_id", *_MATCH_ORDER, "home_team_id", "away_team_id", outcome.alias("outcome")
     )
-    table = KeyedTable(spark, new_folder(spark, "elo"), ["league_id", "team_id"])
+    table = KeyedTable(spark, ScratchFolder(spark).path, ["league_id", "team_id"])
     ratings = None
     for wave in _waves(materialize(matches), pool_limit):
         table.commit(_replay(_with_standing(wave, ratings), k_factor))

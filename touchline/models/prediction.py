@@ -12,8 +12,8 @@ from touchline.operators.as_of import as_of
 from touchline.operators.ordered import total
 from touchline.plans.curated import dated_ratings
 from touchline.plans.lineups import lineup_strength
-from touchline.plans.matches import dated_sides
-from touchline.sources.scratch import Scratch
+from touchline.plans.matches import dated_sides, side_lineups
+from touchline.sources.scratch import Scratch, materialize
 
 _CHANCES = {HOME_WIN: "p_home", DRAW: "p_draw", AWAY_WIN: "p_away"}
 _FEATURES = ("mean_potential", "mean_sprint_speed", "mean_margin")
@@ -47,11 +47,9 @@ def predict_results(
 
 def _home_leads(raw_matches: DataFrame, raw_attributes: DataFrame) -> DataFrame:
     """One row per match: its result, and for each feature the home value less the away value."""
-    match_sides = Scratch(
-        dated_sides(raw_matches)
-        .select("match_id", "is_home", "team_id", "played_at", "goals", "conceded", "starters")
-        .distinct()
-    ).rows
+    match_sides = materialize(
+        side_lineups(dated_sides(raw_matches), "team_id", "played_at", "goals", "conceded")
+    )
     strength = lineup_strength(match_sides, dated_ratings(raw_attributes), include_kick_off=False)
 
     def on_side(name: str, is_home: bool) -> Column:

@@ -38,7 +38,7 @@ def total(value: Column) -> Fold:
     """The sum of the values that are not null, or 0."""
     return Fold(
         F.zeroifnull(value),
-        lambda values, window: F.zeroifnull(F.sum(values).over(_all_preceding(window))),
+        lambda values, window: F.zeroifnull(F.sum(values).over(all_preceding(window))),
         lambda far, near: F.zeroifnull(far) + near,
     )
 
@@ -47,7 +47,7 @@ def nearest(value: Column) -> Fold:
     """The closest value that is not null."""
     return Fold(
         value,
-        lambda values, window: F.last(values, ignorenulls=True).over(_all_preceding(window)),
+        lambda values, window: F.last(values, ignorenulls=True).over(all_preceding(window)),
         lambda far, near: F.coalesce(near, far),
     )
 
@@ -66,7 +66,8 @@ def recent(value: Column, count: int) -> Fold:
     )
 
 
-def _all_preceding(window: WindowSpec) -> WindowSpec:
+def all_preceding(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

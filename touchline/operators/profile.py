@@ -10,20 +10,25 @@ from touchline.operators.ranking import first_rows
 from touchline.operators.unions import stack
 
 
-def column_gaps(table: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per column, and group if any: ``column_name, data_type, row_count, null_count``."""
-    by = by or {}
+def column_gaps(
+    table: DataFrame, by: Mapping[str, Column] | None = None, **aggregates: Column
+) -> DataFrame:
+    """One row per column, and group if any: ``column_name, data_type, row_count, null_count``.
+
+    Further ``aggregates`` of a group are taken in the same pass and repeated in each of its rows.
+    """
+    by, totals = by or {}, {**aggregates, "row_count": F.count("*")}
     names, types = zip(*table.dtypes)
     index = F.col("_index")
     return (
         table.groupBy(*(group.alias(name) for name, group in by.items()))
-        .agg(F.count("*").alias("row_count"), gaps_per_column(table).alias("_gaps"))
-        .select(*by, "row_count", F.posexplode("_gaps").alias("_index", "null_count"))
+        .agg(gaps_per_column(table).alias("_gaps"), *(totals[name].alias(name) for name in totals))
+        .select(*by, *totals, F.posexplode("_gaps").alias("_index", "null_count"))
         .select(
             *by,
             F.lit(list(names))[index].alias("column_name"),
             F.lit(list(types))[index].alias("data_type"),
-            "row_count",
+            *totals,
             "null_count",
         )
     )
@@ -53,14 +58,9 @@ def gap_ranking(table: DataFrame) -> DataFrame:
 
 
 def yearly_gaps(table: DataFrame, time: Column) -> DataFrame:
-    """Per calendar ``year``: the gaps in all columns, and the first and last time in it."""
-    dated = table.select(time.alias("time"), gaps_in_row(table).alias("gaps"))
-    years = dated.groupBy(F.year("time").cast("long").alias("year")).agg(
-        F.sum("gaps").alias("null_count"),
-        F.min("time").alias("first_at"),
-        F.max("time").alias("last_at"),
-    )
-    return years.where(F.isnotnull("first_at"))
+    """Per calendar ``year`` of ``time``: the gaps in all columns. Undated rows are ignored."""
+    years = table.groupBy(F.year(time).cast("long").alias("year"))
+    return years.agg(F.sum(gaps_in_row(table)).alias("null_count")).where(F.isnotnull("year"))
 
 
 def time_coverage(table: DataFrame, time: Column) -> DataFrame:

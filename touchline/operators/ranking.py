@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchline.operators.ordered import all_preceding
 from touchline.operators.skew import skew_join
 from touchline.sources.scratch import materialize
 
@@ -49,8 +50,7 @@ def with_position(rows: DataFrame, *order: Column) -> DataFrame:
 
 def _rows_ahead(groups: WindowSpec) -> Column:
     """In an aggregation: the number of rows in the groups that precede each in the window."""
-    preceding = groups.rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum(F.count("*")).over(preceding))
+    return F.zeroifnull(F.sum(F.count("*")).over(all_preceding(groups)))
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

@@ -10,24 +10,22 @@ from touchline.operators.ordered import in_order, nearest
 from touchline.operators.ranking import first_per_group, with_position
 from touchline.operators.skew import split_hot_keys
 from touchline.operators.unions import union_all
-from touchline.plans.matches import (
-    between_two_teams,
-    complete_sides,
-    dated_sides,
-    each_starter,
-    side_lineups,
-)
+from touchline.plans.matches import between_two_teams, complete_sides, dated_sides, each_starter
 from touchline.schemas import HOME_SLOTS, LINEUP_SLOTS
 
 # 2^14 registers: a standard error below 1%, in at most 16 KiB per sketch.
 SKETCH_PRECISION = 14
 
 
-def home_lineups(raw_matches: DataFrame, season: str | None = None) -> DataFrame:
-    """The home eleven, date and teams of every complete match, or of those in one season."""
+def home_lineups(
+    raw_matches: DataFrame, season: str | None = None, team_id: int | None = None
+) -> DataFrame:
+    """The home eleven, date and teams of the complete matches, optionally of one season or host."""
     matches = complete_rows(raw_matches)
     if season is not None:
         matches = matches.where(F.col("season") == season)
+    if team_id is not None:
+        matches = matches.where(F.col("home_team_api_id") == team_id)
     slots = [f"CAST({slot} AS BIGINT) AS {slot}" for slot in HOME_SLOTS]
     return matches.selectExpr(*slots, "date", "home_team_api_id", "away_team_api_id")
 
@@ -57,16 +55,16 @@ def lineup_changes(raw_matches: DataFrame) -> DataFrame:
 
 
 def lineup_strength(
-    match_sides: DataFrame, ratings: DataFrame, include_kick_off: bool = True
+    lineups: DataFrame, ratings: DataFrame, include_kick_off: bool = True
 ) -> DataFrame:
-    """Each of the ``dated_sides`` with the mean ratings that its starters held at kick-off.
+    """Each of the ``side_lineups`` with the mean ratings that its starters held at kick-off.
 
     A starter's rating is the latest curated snapshot, however old, and of several at one time the
     highest. ``include_kick_off`` says whether one dated at the very time of the match counts.
     """
     side = ["match_id", "is_home", "team_id", "goals"]
     rated = as_of(
-        each_starter(side_lineups(match_sides, "team_id", "goals", "played_at")),
+        each_starter(lineups.select(*side, "played_at", "starters")),
         ratings.withColumnRenamed("rated_at", "played_at"),
         "player_id",
         "played_at",

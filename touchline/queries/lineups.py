@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.jobs.lineup_store import fetch_lineups, store_lineups
 from touchline.plans import lineups
 from touchline.plans.curated import dated_ratings
-from touchline.plans.matches import dated_sides
+from touchline.plans.matches import dated_sides, side_lineups
 from touchline.queries.common import over_views, raw_attributes, raw_matches
 from touchline.sources.folders import new_folder
 from touchline.sources.tables import write_table
@@ -15,9 +15,11 @@ LAST_SEASON = "2015/2016"
 _HOME_ELEVEN = "COLUMNS('home_player_')::BIGINT"
 
 
-def home_lineups(spark: SparkSession, data_dir: str, season: str | None = None) -> DataFrame:
+def home_lineups(
+    spark: SparkSession, data_dir: str, season: str | None = None, team_id: int | None = None
+) -> DataFrame:
     """The home eleven of every complete match, with its date and both teams."""
-    return lineups.home_lineups(raw_matches(spark, data_dir), season)
+    return lineups.home_lineups(raw_matches(spark, data_dir), season, team_id)
 
 
 HOME_LINEUPS_SQL = over_views(
@@ -44,7 +46,7 @@ def split_lineups_by_team(
     team_id: int = 6391,
 ) -> DataFrame:
     """Store one season's home line-ups by team, then fetch one team's from the store."""
-    folder = f"{output_dir or new_folder(spark, 'lineups')}/home_lineups"
+    folder = output_dir or new_folder(spark, "lineups")
     store_lineups(raw_matches(spark, data_dir), season, folder)
     return fetch_lineups(spark, folder, team_id)
 
@@ -75,9 +77,9 @@ LINEUP_CHANGES_SQL = over_views("""
 
 def lineup_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's goals beside the ratings that its starters held on match day."""
-    return lineups.lineup_strength(
-        dated_sides(raw_matches(spark, data_dir)), dated_ratings(raw_attributes(spark, data_dir))
-    )
+    match_sides = dated_sides(raw_matches(spark, data_dir))
+    elevens = side_lineups(match_sides, "team_id", "goals", "played_at")
+    return lineups.lineup_strength(elevens, dated_ratings(raw_attributes(spark, data_dir)))
 
 
 LINEUP_STRENGTH_SQL = over_views("""

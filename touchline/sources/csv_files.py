@@ -1,58 +1,35 @@
-"""CSV files with headers: the provider's raw exports and the curated outputs."""
+"""CSV outputs with headers, in a form that other tools read and that loses nothing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructType
-
-from touchline.functions.gaps import quoted
-from touchline.functions.parsing import missing_to_null, or_fail, try_integer
-from touchline.sources.typed_fields import with_typed_fields
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 # Spark's defaults would escape quotes with a backslash, trim values and put a T into times.
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _WRITING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Fail on a ragged record, or on a part file with another header, rather than shift values.
-_READING = {"mode": "FAILFAST", "enforceSchema": False}
+_READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
 # A file whose fields may hold line breaks is read by one task, so none is allowed to grow large.
 RECORDS_PER_FILE = 2_000_000
 
 
-def write_csv(table: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV folder at ``path`` with ``table``, and return it as read back from there."""
+def csv_path(folder: str, name: str) -> str:
+    """Where the CSV file, or folder of part files, of a table lies."""
+    return f"{folder}/{name}.csv"
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A strict reader for CSV with a header and doubled quotes."""
+    return spark.read.options(**_DIALECT, **_READING)
+
+
+def write_csv(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the CSV table ``name`` in ``folder``, and return it as read back."""
     writer = table.write.options(**_DIALECT, **_WRITING, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite")
-    return read_csv(table.sparkSession, path, table.schema)
+    writer.csv(csv_path(folder, name), mode="overwrite")
+    return read_csv(table.sparkSession, folder, name, table.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Only an empty field is null, so a name like ``NA`` is kept."""
-    return spark.read.options(**_DIALECT, **_READING, multiLine=True).csv(path, schema=schema)
-
-
-def _read_field(text: Column, data_type: DataType) -> Column:
-    if data_type == StringType():
-        return text
-    value = text.try_cast(data_type)
-    if data_type == LongType():
-        # An integer column with gaps is often exported in the form 123.0.
-        value = F.when(text.contains("."), try_integer(text)).otherwise(value)
-    return or_fail(value, text, data_type.simpleString())
-
-
-def read_export(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
-) -> DataFrame:
-    """Read a provider's CSV file or folder, binding ``schema`` by header name.
-
-    Missing-value markers become null and an unreadable value fails the job. Columns beyond the
-    schema are kept as text, because their gaps count when incomplete rows are dropped. Pass
-    ``multiline=False`` if no field holds a line break: Spark can then split large files.
-    """
-    export = spark.read.options(**_DIALECT, **_READING, multiLine=multiline).csv(path)
-    if absent := [name for name in schema.names if name not in export.columns]:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    layout = StructType([*schema, *(f for f in export.schema if f.name not in schema.names)])
-    fields = F.transform(F.array(*map(quoted, layout.names)), missing_to_null)
-    records = export.select(fields.alias("_texts"))
-    return with_typed_fields(records, "_texts", layout, _read_field).drop("_texts")
+    return csv_reader(spark).csv(csv_path(folder, name), schema=schema)

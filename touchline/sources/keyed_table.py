@@ -14,10 +14,12 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.ranking import newest_per_key
 from touchline.operators.unions import union_all
@@ -61,10 +63,10 @@ class KeyedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after commit ``as_of``, by default after the newest."""
         *changes, snapshot = self._current_parts(as_of)
-        rows = self.spark.read.parquet(snapshot.path)
+        rows = self.spark.read.schema(self._schema).parquet(snapshot.path)
         if not changes:
             return rows
-        logged = self.spark.read.parquet(*(part.path for part in changes))
+        logged = self.spark.read.schema(self._change_schema).parquet(*(part.path for part in changes))
         changed = newest_per_key(logged, self.key, [_COMMIT]).where(~F.col(_REMOVED))
         untouched = rows.join(logged, self.key, "left_anti")
         return union_all(changed.select(rows.columns), untouched)
@@ -85,7 +87,7 @@ class KeyedTable:
         if number <= last:
             return
         changes = rows.withColumns({_REMOVED: is_removal, _COMMIT: F.lit(number).cast("long")})
-        self._write(changes, number, "changes")
+        self._write(changes.to(self._change_schema), number, "changes")
         if len(self._current_parts()) > self.compact_every:
             self._write(self.read(), number, "snapshot")
 
@@ -112,6 +114,14 @@ class KeyedTable:
         with self.newer_rows(rows, version) as newer:
             self.commit(newer.select(rows.columns))
 
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(self._current_parts()[-1].path).schema
+
+    @cached_property
+    def _change_schema(self) -> StructType:
+        return StructType([*self._schema]).add(_REMOVED, "boolean").add(_COMMIT, "long")
+
     def _parts(self, as_of: int | None = None) -> Iterator[_Part]:
         """Complete folders, newest first. A snapshot comes before the changes it has absorbed."""
         for name in sorted(child_names(self.spark, self.folder), reverse=True):

@@ -5,40 +5,51 @@ a true size, so later steps read only the columns they use and Spark can tell wh
 enough to broadcast.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from functools import cached_property
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.folders import hadoop_path, new_folder
 
 
-class Scratch:
-    """Rows computed once and stored in a new folder, which goes when the application ends.
-
-    Attributes:
-        rows: The stored rows.
-        count: Their number.
-        metrics: The values of the named aggregates, which are taken during the write.
-    """
-
-    def __init__(self, rows: DataFrame, *, partition_by: str | None = None, **metrics: Column):
-        spark = rows.sparkSession
-        folder = new_folder(spark, "scratch")
-        observation = Observation()
-        aggregates = [value.alias(name) for name, value in metrics.items()]
-        observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
-        observed.write.parquet(folder, partitionBy=partition_by)
+class ScratchFolder:
+    """A new folder in the shared folder. It is removed when the application ends."""
 
-        self._file_system, self._location = hadoop_path(spark, folder)
+    def __init__(self, spark: SparkSession):
+        self.path = new_folder(spark, "scratch")
+        self._file_system, self._location = hadoop_path(spark, self.path)
+        self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
-        self.rows = spark.read.schema(rows.schema).parquet(folder)
-        self.metrics = observation.get
-        self.count = self.metrics.pop("_count")
 
     def discard(self) -> None:
-        """Free the space now. Nothing may read ``rows`` afterwards."""
+        """Free the space now. Nothing may read from the folder afterwards."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 
+
+class Scratch(ScratchFolder):
+    """Rows that are computed now and read back as ``rows``. A ``with`` block discards them."""
+
+    def __init__(self, rows: DataFrame, *, partition_by: str | None = None, **metrics: Column):
+        super().__init__(rows.sparkSession)
+        self._observation = Observation()
+        aggregates = [value.alias(name) for name, value in metrics.items()]
+        observed = rows.observe(self._observation, F.count("*").alias("_count"), *aggregates)
+        observed.write.parquet(self.path, mode="append", partitionBy=partition_by)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+    @cached_property
+    def metrics(self) -> dict[str, Any]:
+        """The values of the named aggregates, which were taken during the write."""
+        return self._observation.get
+
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return self.metrics["_count"]
+
     def __enter__(self) -> DataFrame:
         return self.rows
 

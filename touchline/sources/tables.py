@@ -5,8 +5,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline import schemas
-from touchline.sources.csv_files import read_csv, read_export
+from touchline.schemas import CURATED, RAW
+from touchline.sources.csv_exports import read_export
+from touchline.sources.csv_files import csv_path, read_csv
 
 Tables = Mapping[str, DataFrame]
 
@@ -35,11 +36,6 @@ def parquet_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def csv_path(folder: str, name: str) -> str:
-    """Where the CSV file, or folder of part files, of a table lies."""
-    return f"{folder}/{name}.csv"
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table, with all the columns and types it was stored with."""
     return spark.read.parquet(parquet_path(folder, name))
@@ -54,19 +50,14 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
 
 def raw_parquet(spark: SparkSession, folder: str) -> Tables:
     """The six raw tables, stored as Parquet."""
-    return LazyTables(schemas.RAW, lambda name: read_table(spark, folder, name))
+    return LazyTables(RAW, lambda name: read_table(spark, folder, name))
 
 
-def raw_csv(spark: SparkSession, folder: str, multiline: bool = True) -> Tables:
+def raw_csv(spark: SparkSession, folder: str) -> Tables:
     """The six raw tables, exported as CSV."""
-    return LazyTables(
-        schemas.RAW,
-        lambda name: read_export(spark, csv_path(folder, name), schemas.RAW[name], multiline),
-    )
+    return LazyTables(RAW, lambda name: read_export(spark, csv_path(folder, name), RAW[name]))
 
 
 def curated_csv(spark: SparkSession, folder: str) -> Tables:
     """The eight outputs of the curation job, with their types."""
-    return LazyTables(
-        schemas.CURATED, lambda name: read_csv(spark, csv_path(folder, name), schemas.CURATED[name])
-    )
+    return LazyTables(CURATED, lambda name: read_csv(spark, folder, name, CURATED[name]))

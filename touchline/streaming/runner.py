@@ -34,8 +34,9 @@ def arriving_files(
         # The file source takes only folders and patterns.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path)
+    # By default Spark skips a new file whose timestamp is a week older than the newest one's.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 @contextmanager
