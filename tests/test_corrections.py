@@ -4,7 +4,7 @@ from tests.helpers import assert_same_rows, frame, run_sql, tuples
 from tests.made_up import change, match
 from touchline.jobs.corrections import CuratedMatches, in_arrival_order, refresh_rosters
 from touchline.queries import curation, updates
-from touchline.queries.common import raw_matches
+from touchline.queries.inputs import raw_matches
 from touchline.schemas import CURATED
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import read_table

@@ -3,9 +3,9 @@
 from bisect import bisect_left, bisect_right
 
 from tests.helpers import run_sql, tuples
-from touchline.queries.common import ALL_IDS
 from touchline.queries.lineups import approx_distinct_players
 from touchline.queries.players import approx_rating_quantiles
+from touchline.queries.sql_views import ALL_IDS
 
 
 def test_distinct_players_are_within_five_percent(spark, data_dir):

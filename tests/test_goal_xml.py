@@ -92,7 +92,7 @@ def test_the_normalised_tables_hold_every_element(spark, data_dir):
 def reports(spark):
     cards = "".join(f"<card><min>{minute}</min></card>" for minute in range(10))
     texts = [
-        "<r><day>2016-10-16</day><card by='a'><min>?</min><Min>1.5</Min></card><card>red</card></r>",
+        "<r><day>2016-10-16</day><card by='a'><min>?</min><Min>1.5</Min></card><card>R</card></r>",
         f"<r><day/>{cards}loose</r>",
         "<r><cut",
     ]

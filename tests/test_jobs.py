@@ -15,7 +15,8 @@ from touchline.jobs.lineup_store import fetch_lineups, store_lineups
 from touchline.jobs.sql import run_statements
 from touchline.queries import curation, lineups, profiling, quality, reports, teams
 from touchline.queries.catalogue import QUERIES, equivalent_sql
-from touchline.queries.common import IS_COMPLETE_MATCH, over_views, raw_matches
+from touchline.queries.inputs import raw_matches
+from touchline.queries.sql_views import IS_COMPLETE_MATCH, over_views
 from touchline.schemas import CURATED, RAW
 from touchline.sources.tables import curated_csv, read_table
 

@@ -15,7 +15,8 @@ from touchline.models.imputation import impute_potential
 from touchline.models.prediction import predict_results
 from touchline.models.trend import with_trend_line
 from touchline.queries import models
-from touchline.queries.common import curated, over_views, raw_attributes, raw_matches
+from touchline.queries.inputs import curated, raw_attributes, raw_matches
+from touchline.queries.sql_views import over_views
 
 RESULTS = ["Ganado", "Empate", "Perdido"]
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame
 from tests.made_up import NAMES
+from touchline.folders import new_folder, shared_folder
 from touchline.schemas import RAW
+from touchline.scratch import Scratch
 from touchline.sources.csv_exports import read_export
 from touchline.sources.csv_files import write_csv
-from touchline.sources.folders import new_folder, shared_folder
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import Scratch
 
 TEXTS = st.text(st.sampled_from('a ,"\\\r\n\t#\ufeff\0') | st.characters(codec="utf-8"), min_size=1)
 TIMES = st.datetimes().map(lambda time: time.replace(microsecond=0))
@@ -77,7 +77,7 @@ def test_a_faulty_export_is_an_error(players_export, name):
     sound = f"{header}\n1,{name},180,150\n"
     with pytest.raises(ValueError, match="lacks the columns height, weight"):
         players_export("player_api_id,player_name\n")
-    with pytest.raises(SparkRuntimeException, match="Unreadable bigint: 1.5E7"):
+    with pytest.raises(SparkRuntimeException, match="Unreadable weight: 1.5E7"):
         players_export(sound.replace("150", "1.5E7")).collect()
     with pytest.raises(Exception, match="Malformed CSV record"):
         players_export(sound.replace("150", "150,Sur")).collect()
@@ -126,6 +126,8 @@ def test_commits_add_replace_and_remove_through_a_compaction(spark, table):
         assert_same_rows(table.read(as_of=number), state.items())
     folders = {Path(file).parent.name[:-33] for file in table.read().inputFiles()}
     assert folders == {"0000000003-snapshot", "0000000004-changes"}
+    with pytest.raises(ValueError, match="at commit 4 and cannot go back to 0"):
+        table.commit(table.read(), number=0)
 
 
 def test_a_failed_or_repeated_commit_leaves_the_table_as_it_was(spark, table):

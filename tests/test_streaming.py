@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, and across stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from tests.helpers import assert_same_rows, read_rows, run_sql
 from tests.made_up import change, match, write_part
 from touchline.queries import streams
 from touchline.queries.catalogue import QUERIES, equivalent_sql
-from touchline.schemas import RAW
+from touchline.schemas import CURATED, RAW
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.matches import keep_curated_matches, keep_rosters
 from touchline.streaming.ratings import keep_weekly_gaps
@@ -56,6 +58,26 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_pat
     assert_same_rows(stored.select("match_id"), [(1,), (2,)])
 
 
+def test_with_an_interval_the_stream_keeps_running_and_can_be_read(spark, tmp_path):
+    write_part(tmp_path, "raw_matches", [match(1)])
+    table = KeyedTable(spark, f"{tmp_path}/output/table", CURATED["rosters"].names)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            streams.stream_rosters, spark, str(tmp_path), f"{tmp_path}/output", "1 second"
+        )
+        while not (table.exists() or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            arrival = write_part(tmp_path / "upload", "raw_matches", [match(1), match(2)])
+            arrival.rename(tmp_path / "raw_matches.parquet" / "late.parquet")
+            while table.last_commit() == 0 and query.isActive:
+                time.sleep(0.1)
+            assert_same_rows(table.read().select("starts"), [(2,)] * 22)
+        finally:
+            query.stop()
+
+
 @pytest.mark.parametrize("keep", [keep_curated_matches, keep_rosters])
 def test_nothing_has_arrived_yet(spark, tmp_path, keep):
     (tmp_path / "inbox").mkdir()

@@ -16,9 +16,14 @@ NUMBER_PATTERN = r"\A-?\d+(?:\.\d+)?\z"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
+def is_present(text: Column) -> Column:
+    """Whether a field holds a value rather than a missing-value marker."""
+    return ~text.isin(*MISSING_MARKERS)
+
+
 def missing_to_null(text: Column) -> Column:
     """Null for a missing-value marker, otherwise the text unchanged."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(is_present(text), text)
 
 
 def try_integer(text: Column) -> Column:

@@ -12,8 +12,8 @@ from touchline.plans.changes import with_liveness
 from touchline.plans.curated import build_matches, build_rosters, label_matches
 from touchline.plans.matches import SCORELINE, complete_sides, match_facts, side_lineups, sides
 from touchline.schemas import CURATED
+from touchline.scratch import materialize
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import materialize
 
 _MATCH_DETAILS = [name for name in CURATED["matches"].names if name != "match_id"]
 _SQUAD = ["team_id", "season"]
@@ -32,7 +32,7 @@ class CuratedMatches:
     def initialise(self, raw_matches: DataFrame) -> None:
         """Store the matches as they were before any change, unless the table exists."""
         untouched = {"change_id": F.lit(None).cast("long"), "is_live": F.lit(True)}
-        self._table.commit(build_matches(raw_matches).distinct().withColumns(untouched), number=0)
+        self._table.initialise(build_matches(raw_matches).distinct().withColumns(untouched))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. An upsert with a gap takes its match out, as a delete does."""
@@ -50,6 +50,8 @@ class CuratedMatches:
 
 def in_arrival_order(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
     """A backlog of changes as up to ``batches`` successive batches of similar size."""
+    if batches < 1:
+        raise ValueError("There must be at least one batch.")
     day = F.unix_date(F.col("received_at").cast("date"))
     shares = [(index + 1) / batches for index in range(batches)]
     last_days = changes.select(day.alias("day")).approxQuantile("day", shares, 0.01)
@@ -79,13 +81,14 @@ def refresh_rosters(raw_matches: DataFrame, changes: DataFrame, output_dir: str)
     """
     key = CURATED["rosters"].names
     table = KeyedTable(raw_matches.sparkSession, f"{output_dir}/rosters", key)
-    table.commit(build_rosters(raw_matches), number=0)
+    table.initialise(build_rosters(raw_matches))
 
     revisions = match_facts(with_liveness(changes)).select(
         "match_id", "change_id", "is_live", "season", *SCORELINE, "home_starters", "away_starters"
     )
     newest = materialize(newest_per_key(revisions, ["match_id"], ["change_id"]))
     originals = _squads(match_facts(raw_matches)).distinct().join(newest, "match_id", "left_semi")
+    # Superseded changes count too, since an earlier run may have applied them.
     affected = materialize(union_all(originals, _squads(revisions)).select(_SQUAD).distinct())
 
     stored = skew_join(table.read(), affected, _SQUAD, "left_semi")

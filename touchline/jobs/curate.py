@@ -10,8 +10,8 @@ from touchline.jobs.parallel import run_together
 from touchline.operators.profile import row_counts
 from touchline.plans.curated import curated_tables
 from touchline.schemas import RAW
+from touchline.scratch import Scratch
 from touchline.sources.csv_files import write_csv
-from touchline.sources.scratch import Scratch
 from touchline.sources.tables import LazyTables, Tables, raw_csv
 from touchline.study import DEFAULT_STUDY
 

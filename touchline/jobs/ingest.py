@@ -8,9 +8,9 @@ from touchline.functions.gaps import has_gap
 from touchline.operators.profile import row_counts
 from touchline.plans.curated import build_players
 from touchline.schemas import CURATED, DELIVERED_MATCHES, DELIVERED_RATINGS, RATING_SCORES, RAW
+from touchline.scratch import Scratch
 from touchline.sources.deliveries import ORIGIN, read_deliveries
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import Scratch
 from touchline.sources.tables import raw_csv, write_table
 
 # Of a player's records the last to arrive counts, then the highest file, then the last in the file.
@@ -85,6 +85,6 @@ def upsert_players(raw_players: DataFrame, drops: DataFrame, output_dir: str) ->
             .select(*schema.names, *ORIGIN)
             .withColumnRenamed("player_api_id", "player_id")
         )
-        table.commit(build_players(raw_players).to(usable.schema), number=0)
+        table.initialise(build_players(raw_players).to(usable.schema))
         table.upsert_newer(usable, _RECORD_AGE)
     return table.read().select(*CURATED["players"].names, "file_id")

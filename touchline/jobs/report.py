@@ -9,8 +9,8 @@ from touchline.jobs.parallel import run_together
 from touchline.operators.profile import compare_key_sets, key_uniqueness
 from touchline.operators.unions import stack
 from touchline.plans import players, teams
+from touchline.scratch import materialize
 from touchline.sources.csv_files import write_csv
-from touchline.sources.scratch import materialize
 from touchline.sources.tables import Tables, curated_csv
 from touchline.study import DEFAULT_STUDY, Study
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import strict_time
-from touchline.operators.profile import cleanest_period, column_gaps
-from touchline.operators.unions import stack
-from touchline.sources.scratch import materialize
+from touchline.operators.profile import cleanest_period, column_gaps, table_gaps
+from touchline.operators.unions import stack, union_all
+from touchline.scratch import materialize
 from touchline.sources.tables import Tables, raw_csv
 
 _RATINGS = "raw_player_attributes"
@@ -18,17 +18,19 @@ def select_seasons(raw: Tables, years: int) -> DataFrame:
     The last section, ``chosen_period``, is the run of ``years`` years with fewest rating gaps.
     """
     # The ratings have the most rows, so one pass over them serves all the sections.
-    time = strict_time(F.col("date"))
-    span = {"first_at": F.min(time), "last_at": F.max(time)}
-    ratings = materialize(column_gaps(raw[_RATINGS], {"year": F.year(time)}, **span))
-    columns = stack(
-        {name: ratings if name == _RATINGS else column_gaps(raw[name]) for name in raw}, "table"
-    )
+    dated = raw[_RATINGS].withColumn("date", strict_time(F.col("date")))
+    span = {"first_at": F.min("date"), "last_at": F.max("date")}
+    ratings = materialize(column_gaps(dated, {"year": F.year("date")}, **span))
+    # Without rows they have no years, so their columns are also listed from an empty copy.
+    columns = union_all(
+        ratings.withColumn("table_name", F.lit(_RATINGS)),
+        table_gaps({**raw, _RATINGS: dated.limit(0)}),
+    ).withColumn("item", F.concat_ws(".", "table_name", "column_name"))
     gaps = F.sum("null_count").alias("null_count")
     yearly = ratings.where(F.isnotnull("year")).groupBy("year").agg(gaps)
     period = F.concat_ws("-", "first_year", "last_year")
     sections = {
-        "column": columns.groupBy(F.concat_ws(".", "table", "column_name").alias("item")).agg(gaps),
+        "column": columns.groupBy("item").agg(gaps),
         "first_date": ratings.select(F.min("first_at").cast("string").alias("item")),
         "last_date": ratings.select(F.max("last_at").cast("string").alias("item")),
         "year": yearly.select(F.col("year").cast("string").alias("item"), "null_count"),

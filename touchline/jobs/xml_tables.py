@@ -17,7 +17,7 @@ from touchline.functions.parsing import INTEGER_PATTERN, try_real, try_time
 from touchline.jobs.parallel import run_together
 from touchline.operators.unions import stack
 from touchline.operators.xml_documents import read_elements
-from touchline.sources.scratch import Scratch
+from touchline.scratch import Scratch
 from touchline.sources.tables import write_table
 
 # A column gets the first of these types that fits this share of its values. The other values, such

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from touchline.functions.gaps import complete_rows
 from touchline.models.training import training_set, with_vector
 from touchline.schemas import RATING_SCORES
-from touchline.sources.scratch import Scratch
+from touchline.scratch import Scratch
 
 FEATURES = ("height", "weight", *(f"mean_{score}" for score in RATING_SCORES))
 

@@ -18,8 +18,8 @@ from touchline.operators.components import connected_components
 from touchline.operators.ordered import in_order, total
 from touchline.operators.skew import skew_join
 from touchline.plans.matches import scored_matches
+from touchline.scratch import Scratch, ScratchFolder, materialize
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import Scratch, ScratchFolder, materialize
 
 INITIAL_RATING = 1500.0
 RATING_SCALE = 400.0

@@ -10,7 +10,7 @@ from touchline.models.training import linear_score, with_vector
 from touchline.operators.as_of import as_of
 from touchline.operators.ordered import nearest, total
 from touchline.plans.ratings import dated_snapshots
-from touchline.sources.scratch import Scratch
+from touchline.scratch import Scratch
 
 _OTHER_SCORES = ("sprint_speed", "shot_power")
 # Just enough to keep the equations solvable when features coincide.

@@ -13,7 +13,7 @@ from touchline.operators.ordered import total
 from touchline.plans.curated import dated_ratings
 from touchline.plans.lineups import lineup_strength
 from touchline.plans.matches import dated_sides, side_lineups
-from touchline.sources.scratch import Scratch, materialize
+from touchline.scratch import Scratch, materialize
 
 _CHANCES = {HOME_WIN: "p_home", DRAW: "p_draw", AWAY_WIN: "p_away"}
 _FEATURES = ("mean_potential", "mean_sprint_speed", "mean_margin")

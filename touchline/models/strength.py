@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.linear_system import solve
 from touchline.plans.matches import scored_matches, sides
-from touchline.sources.scratch import Scratch, materialize
+from touchline.scratch import Scratch, materialize
 
 AVERAGE_STRENGTH = 0.5
 

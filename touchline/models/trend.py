@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import Scratch
+from touchline.scratch import Scratch
 
 
 def with_trend_line(points: DataFrame, x: str, y: str) -> DataFrame:

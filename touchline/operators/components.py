@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import skew_join
-from touchline.sources.scratch import Scratch, materialize
+from touchline.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

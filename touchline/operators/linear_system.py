@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import skew_join
-from touchline.sources.scratch import Scratch
+from touchline.scratch import Scratch
 
 _CARRIED = ("diagonal", "solution", "residual", "direction", "direction_product")
 

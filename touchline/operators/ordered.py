@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import split_hot_keys
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 
 _BLOCK, _ROW = "_block", "_row"
 

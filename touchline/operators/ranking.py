@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.ordered import all_preceding
 from touchline.operators.skew import skew_join
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 
 
 def rows_at_extreme(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import Scratch
+from touchline.scratch import Scratch
 
 SAMPLES_PER_PARTITION = 500
 

@@ -15,7 +15,7 @@ from touchline.plans.matches import (
     side_lineups,
     team_lineups,
 )
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 
 
 def player_wins(raw_matches: DataFrame) -> DataFrame:

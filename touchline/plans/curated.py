@@ -14,7 +14,7 @@ from touchline.functions.gaps import complete_rows
 from touchline.functions.parsing import strict_time, try_time
 from touchline.plans.matches import complete_sides, match_facts, sides
 from touchline.schemas import CURATED
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.tables import LazyTables, Tables
 
 TimeReader = Callable[[Column], Column]

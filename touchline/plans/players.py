@@ -14,7 +14,7 @@ from touchline.operators.ranking import rows_at_extreme
 from touchline.operators.skew import skew_join
 from touchline.operators.unions import union_all
 from touchline.plans.matches import in_seasons
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.tables import Tables
 from touchline.study import Study
 

@@ -12,7 +12,7 @@ from touchline.operators.ranking import rows_at_extreme, with_position
 from touchline.operators.skew import skew_join
 from touchline.plans.matches import in_seasons, sides
 from touchline.plans.players import player_attribute_total
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.tables import Tables
 from touchline.study import Study
 

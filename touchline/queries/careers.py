@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import careers
 from touchline.plans.curated import build_appearances
-from touchline.queries.common import curated, over_views, raw_matches
 from touchline.queries.curation import BUILD_APPEARANCES_SQL
+from touchline.queries.inputs import curated, raw_matches
+from touchline.queries.sql_views import over_views
 
 
 def player_wins(spark: SparkSession, data_dir: str) -> DataFrame:

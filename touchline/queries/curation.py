@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.folders import new_folder
 from touchline.jobs.curate import export_table
 from touchline.plans import curated as builders
 from touchline.plans import ratings
-from touchline.queries.common import curated, over_views, raw_attributes, raw_matches
-from touchline.sources.folders import new_folder
+from touchline.queries.inputs import curated, raw_attributes, raw_matches
+from touchline.queries.sql_views import over_views
 from touchline.sources.tables import write_table
 from touchline.study import DEFAULT_STUDY
 

@@ -6,7 +6,8 @@ from touchline.functions.gaps import complete_rows
 from touchline.operators.ranking import first_rows
 from touchline.plans import teams
 from touchline.plans.matches import sides
-from touchline.queries.common import GOAL_SEASONS, curated, over_views, raw_attributes, raw_matches
+from touchline.queries.inputs import curated, raw_attributes, raw_matches
+from touchline.queries.sql_views import GOAL_SEASONS, over_views
 from touchline.study import DEFAULT_STUDY, Study
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.folders import new_folder
 from touchline.jobs.xml_tables import normalise_xml
 from touchline.plans import goals
-from touchline.queries.common import over_views, raw_matches
-from touchline.sources.folders import new_folder
+from touchline.queries.inputs import raw_matches
+from touchline.queries.sql_views import over_views
 from touchline.sources.tables import read_table, write_table
 
 

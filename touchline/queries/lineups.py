@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.folders import new_folder
 from touchline.jobs.lineup_store import fetch_lineups, store_lineups
 from touchline.plans import lineups
 from touchline.plans.curated import dated_ratings
 from touchline.plans.matches import dated_sides, side_lineups
-from touchline.queries.common import over_views, raw_attributes, raw_matches
-from touchline.sources.folders import new_folder
+from touchline.queries.inputs import raw_attributes, raw_matches
+from touchline.queries.sql_views import over_views
 from touchline.sources.tables import write_table
 
 LAST_SEASON = "2015/2016"

@@ -9,7 +9,7 @@ from touchline.models.imputation import impute_potential
 from touchline.models.prediction import predict_results
 from touchline.models.trend import with_trend_line
 from touchline.queries import teams
-from touchline.queries.common import curated, raw_attributes, raw_matches
+from touchline.queries.inputs import curated, raw_attributes, raw_matches
 from touchline.study import DEFAULT_STUDY, Study
 
 

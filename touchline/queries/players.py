@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import players, ratings
-from touchline.queries.common import GOAL_SEASONS, curated, over_views, raw_attributes
+from touchline.queries.inputs import curated, raw_attributes
+from touchline.queries.sql_views import GOAL_SEASONS, POTENTIAL_DEVIATION, over_views
 from touchline.study import DEFAULT_STUDY, Study
 
 ATTRIBUTE_TOTALS = """
@@ -20,9 +21,7 @@ _COHORT = """
 """
 
 _VARIATION = f"""
-    SELECT player_id, sqrt(
-        (count(*) * sum(potential * potential) - sum(potential) * sum(potential))
-        / (count(*) * (count(*) - 1))) AS variation
+    SELECT player_id, {POTENTIAL_DEVIATION} AS variation
     FROM ratings SEMI JOIN ({_COHORT}) USING (player_id) GROUP BY player_id HAVING count(*) > 1
 """
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from touchline.functions.parsing import strict_time
 from touchline.operators import profile
 from touchline.plans import quality
-from touchline.queries.common import RATING_GAPS, raw_attributes, raw_matches
+from touchline.queries.inputs import raw_attributes, raw_matches
+from touchline.queries.sql_views import RATING_GAPS
 from touchline.schemas import RAW
 from touchline.sources.tables import raw_parquet
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.folders import new_folder
 from touchline.plans import quality
-from touchline.queries.common import ALL_IDS, curated, over_views, raw_matches
-from touchline.sources.folders import new_folder
+from touchline.queries.inputs import curated, raw_matches
+from touchline.queries.sql_views import ALL_IDS, over_views
 from touchline.sources.tables import raw_parquet, write_table
 
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.folders import new_folder
 from touchline.jobs import report
 from touchline.jobs.curate import curate
 from touchline.jobs.sql import run_statements, with_chosen_seasons
 from touchline.queries import players, teams
-from touchline.queries.common import SQUAD_SEASONS, curated, over_views
-from touchline.sources.folders import new_folder
+from touchline.queries.inputs import curated
+from touchline.queries.sql_views import SQUAD_SEASONS, over_views
 from touchline.sources.tables import raw_parquet
 from touchline.study import DEFAULT_STUDY, Study
 

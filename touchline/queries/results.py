@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import results
-from touchline.queries.common import over_views, raw_matches
+from touchline.queries.inputs import raw_matches
+from touchline.queries.sql_views import over_views
 from touchline.sources.tables import read_table
 
 

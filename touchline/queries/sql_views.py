@@ -1,33 +1,6 @@
-"""What the queries share: opening their inputs, and the views on which their SQL builds."""
+"""The views and fragments, in DuckDB's dialect, on which the queries' equivalent SQL builds."""
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
-
-from touchline.plans.curated import curated_tables
 from touchline.schemas import AWAY_SLOTS, HOME_SLOTS, LINEUP_SLOTS
-from touchline.sources.tables import Tables, raw_parquet, read_table
-from touchline.study import DEFAULT_STUDY
-
-
-def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider's match reports."""
-    return read_table(spark, data_dir, "raw_matches")
-
-
-def raw_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider's rating snapshots."""
-    return read_table(spark, data_dir, "raw_player_attributes")
-
-
-def curated(
-    spark: SparkSession,
-    data_dir: str,
-    league_id: int = DEFAULT_STUDY.league_id,
-    reused: Collection[str] = (),
-) -> Tables:
-    """The curated tables, as plans over the raw ones."""
-    return curated_tables(raw_parquet(spark, data_dir), league_id, reused)
 
 
 def _ids(slots: tuple[str, ...]) -> str:
@@ -48,6 +21,11 @@ MATCH_COLUMNS = """
     league_id, home_team_goal AS home_goals, away_team_goal AS away_goals
 """
 
+POTENTIAL_DEVIATION = """
+    sqrt((count(*) * sum(potential * potential) - sum(potential) * sum(potential))
+        / nullif(count(*) * (count(*) - 1), 0))
+"""
+
 RATING_GAPS = """
     (player_api_id IS NULL)::INT + (date IS NULL)::INT + (potential IS NULL)::INT
     + (sprint_speed IS NULL)::INT + (shot_power IS NULL)::INT

@@ -6,9 +6,10 @@ Each works off the files that have arrived and returns its stored table. Called
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.queries.common import RATING_GAPS, over_views, raw_matches, sides_of
+from touchline.folders import new_folder
+from touchline.queries.inputs import raw_matches
+from touchline.queries.sql_views import POTENTIAL_DEVIATION, RATING_GAPS, over_views, sides_of
 from touchline.schemas import MATCH_CHANGES, RAW
-from touchline.sources.folders import new_folder
 from touchline.sources.tables import parquet_path
 from touchline.streaming.matches import keep_curated_matches, keep_rosters
 from touchline.streaming.ratings import keep_latest_ratings, keep_weekly_gaps
@@ -73,11 +74,10 @@ def stream_latest_ratings(
     return keep_latest_ratings(snapshots, output_dir or new_folder(spark, "stream"), interval)
 
 
-STREAM_LATEST_RATINGS_SQL = over_views("""
-    SELECT player_id, rated_at, potential, sprint_speed, count(*) OVER player AS snapshots,
-        stddev_samp(potential) OVER player AS variation
-    FROM ratings WINDOW player AS (PARTITION BY player_id)
-    QUALIFY row_number() OVER (player ORDER BY rated_at DESC, potential DESC, sprint_speed DESC) = 1
+STREAM_LATEST_RATINGS_SQL = over_views(f"""
+    SELECT player_id, unnest(max(struct_pack(rated_at, potential, sprint_speed))),
+        count(*) AS snapshots, {POTENTIAL_DEVIATION} AS variation
+    FROM ratings GROUP BY player_id
 """)
 
 

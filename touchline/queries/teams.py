@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import teams
-from touchline.queries.common import GOAL_SEASONS, SQUAD_SEASONS, curated, over_views
+from touchline.queries.inputs import curated
 from touchline.queries.players import ATTRIBUTE_TOTALS
+from touchline.queries.sql_views import GOAL_SEASONS, SQUAD_SEASONS, over_views
 from touchline.study import DEFAULT_STUDY, Study
 
 _STUDY_VIEWS = f"""

@@ -2,16 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.folders import new_folder
 from touchline.jobs import corrections, ingest
-from touchline.queries.common import (
-    IS_COMPLETE_MATCH,
-    MATCH_COLUMNS,
-    over_views,
-    raw_matches,
-    sides_of,
-)
+from touchline.queries.inputs import raw_matches
+from touchline.queries.sql_views import IS_COMPLETE_MATCH, MATCH_COLUMNS, over_views, sides_of
 from touchline.sources.deliveries import infer_types
-from touchline.sources.folders import new_folder
 from touchline.sources.tables import read_table
 
 

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.sources.folders import hadoop_path, new_folder
+from touchline.folders import hadoop_path, new_folder
 
 
 class ScratchFolder:

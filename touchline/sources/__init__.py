@@ -1 +1 @@
-"""Reading and writing: raw tables, CSV files, deliveries, scratch space and updated tables."""
+"""Reading and writing: raw tables, CSV files, deliveries and tables updated in commits."""

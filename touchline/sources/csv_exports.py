@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
-from touchline.functions.csv_text import split_fields
+from touchline.folders import has_file_larger_than
+from touchline.functions.csv_text import count_quotes
 from touchline.functions.gaps import quoted
-from touchline.functions.parsing import missing_to_null, or_fail, try_integer
+from touchline.functions.parsing import is_present, or_fail, try_integer
 from touchline.operators.ordered import all_preceding, in_order, total
+from touchline.scratch import Scratch, materialize
 from touchline.sources.csv_files import csv_reader
-from touchline.sources.folders import has_file_larger_than
-from touchline.sources.scratch import Scratch, materialize
-from touchline.sources.typed_fields import with_typed_fields
 
 MAX_BYTES_PER_TASK = 2**30
 
@@ -34,38 +33,35 @@ def read_export(
     if absent := [name for name in schema.names if name not in export.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     if has_file_larger_than(spark, path, max_bytes_per_task):
-        records = _read_in_splits(spark, path, export.columns)
-    else:
-        records = _as_fields(export)
+        export = _read_in_splits(spark, path, export.columns)
 
-    layout = StructType([schema[f.name] if f.name in schema.names else f for f in export.schema])
-    texts = records.select(F.transform("fields", missing_to_null).alias("_texts"))
-    columns = dict.fromkeys([*schema.names, *export.columns])
-    return with_typed_fields(texts, "_texts", layout, _read_field).selectExpr(*map(quoted, columns))
+    types = {field.name: field.dataType for field in schema}
+    types |= {name: StringType() for name in export.columns if name not in types}
+    record = F.struct(*(_read_column(name, data_type) for name, data_type in types.items()))
+    # Passing through a generator keeps later filters from being pushed down, where they would read
+    # every field again.
+    return export.select(record.alias("record")).select(F.inline(F.array("record")))
 
 
-def _read_field(text: Column, data_type: DataType) -> Column:
-    if data_type == StringType():
-        return text
-    value = text.try_cast(data_type)
-    if data_type == LongType():
-        # An integer column with gaps is often exported in the form 123.0.
-        value = F.when(text.contains("."), try_integer(text)).otherwise(value)
-    return or_fail(value, text, data_type.simpleString())
-
-
-def _as_fields(texts: DataFrame) -> DataFrame:
-    return texts.select(F.array("*").alias("fields"))
+def _read_column(name: str, data_type: DataType) -> Column:
+    value = text = F.col(quoted(name))
+    if data_type != StringType():
+        value = text.try_cast(data_type)
+        if data_type == LongType():
+            # An integer column with gaps is often exported in the form 123.0.
+            value = F.when(text.contains("."), try_integer(text)).otherwise(value)
+        value = or_fail(value, text, name)
+    return F.when(is_present(text), value).alias(name)
 
 
 def _read_in_splits(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """The ``fields`` of every record, with each file divided among many tasks."""
+    """Every record as text columns, with each file divided among many tasks."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+        (count_quotes(F.col("value")) % 2).alias("odd"),
     )
     earlier_splits = all_preceding(Window.partitionBy("file").orderBy("split"))
     splits = Scratch(
@@ -76,7 +72,7 @@ def _read_in_splits(spark: SparkSession, path: str, header: list[str]) -> DataFr
         odd_lines=F.sum("odd_lines"),
     )
     if not splits.metrics["odd_lines"]:
-        return _as_fields(csv_reader(spark).csv(path, multiLine=False))
+        return csv_reader(spark).csv(path, multiLine=False)
 
     earlier_lines = all_preceding(Window.partitionBy("file", "split").orderBy("line"))
     odd_so_far = F.col("odd_before") + F.zeroifnull(F.sum("odd").over(earlier_lines))
@@ -104,15 +100,12 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
 
 
 def _split_into_fields(records: DataFrame, header: list[str]) -> DataFrame:
-    text, fields, is_header = F.col("text"), F.col("fields"), F.col("is_header")
-    # As a generator, the test runs on the header too, although that gives no row.
-    checked = (
-        F.when(is_header & (fields == F.lit(header)), F.array())
-        .when(~is_header & (F.size(fields) == len(header)), F.array(fields))
-        .otherwise(F.raise_error(F.concat(F.lit("Malformed CSV record: "), text)))
-    )
-    return (
-        records.where(~text.isin("", "\r"))
-        .withColumn("fields", split_fields(F.rtrim(text, F.lit("\r"))))
-        .select(F.explode(checked).alias("fields"))
+    text = F.col("text")
+    layout = ", ".join(f"{quoted(name)} string" for name in header)
+    fields = F.from_csv(F.rtrim(text, F.lit("\r")), layout, {"escape": '"', "mode": "FAILFAST"})
+    is_record = (
+        F.when(~F.col("is_header"), ~text.isin("", "\r"))
+        .when(fields == F.struct(*(F.lit(name).alias(name) for name in header)), False)
+        .otherwise(F.raise_error(F.concat(F.lit("A part file has another header: "), text)))
     )
+    return records.where(is_record).select(F.inline(F.array(fields)))

@@ -7,7 +7,6 @@ from pyspark.sql.types import NumericType, StructType, TimestampNTZType
 from touchline.functions.csv_text import split_fields, split_records
 from touchline.functions.gaps import quoted
 from touchline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, missing_to_null, try_read
-from touchline.sources.typed_fields import with_typed_fields
 
 RECORDS_PER_CHUNK = 500
 
@@ -70,8 +69,12 @@ def read_deliveries(drops: DataFrame, subject: str, schema: StructType) -> DataF
     extra = F.map_filter(
         F.map_from_arrays("header", fields), lambda name, _text: ~name.isin(schema.names)
     )
-    return with_typed_fields(records, "texts", schema, try_read).select(
-        *ORIGIN, *schema.names, extra.alias("extra"), "record", problem.alias("problem")
+    typed = {
+        field.name: try_read(F.col("texts")[place], field.dataType)
+        for place, field in enumerate(schema)
+    }
+    return records.withColumns({**typed, "extra": extra}).select(
+        *ORIGIN, *schema.names, "extra", "record", problem.alias("problem")
     )
 
 

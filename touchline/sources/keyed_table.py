@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.folders import child_names, is_file
 from touchline.operators.ranking import newest_per_key
 from touchline.operators.unions import union_all
-from touchline.sources.folders import child_names, is_file
-from touchline.sources.scratch import Scratch
+from touchline.scratch import Scratch
 
 _COMMIT, _REMOVED = "_commit", "_removed"
 _FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)-\w+")
@@ -55,10 +55,19 @@ class KeyedTable:
         """The number of the newest commit; ``None`` before the first."""
         return next((part.number for part in self._parts()), None)
 
-    def has_commit(self, number: int) -> bool:
-        """Whether the table has reached commit ``number``."""
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.last_commit() is not None
+
+    def is_repeat(self, number: int) -> bool:
+        """Whether commit ``number`` has been made already, as when a stream reruns its last batch.
+
+        A lower number means that the stream has lost its checkpoint, and is an error.
+        """
         last = self.last_commit()
-        return last is not None and last >= number
+        if last is not None and number < last:
+            raise ValueError(f"{self.folder} is at commit {last} and cannot go back to {number}.")
+        return number == last
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after commit ``as_of``, by default after the newest."""
@@ -66,17 +75,23 @@ class KeyedTable:
         rows = self.spark.read.schema(self._schema).parquet(snapshot.path)
         if not changes:
             return rows
-        logged = self.spark.read.schema(self._change_schema).parquet(*(part.path for part in changes))
+        paths = [part.path for part in changes]
+        logged = self.spark.read.schema(self._change_schema).parquet(*paths)
         changed = newest_per_key(logged, self.key, [_COMMIT]).where(~F.col(_REMOVED))
         untouched = rows.join(logged, self.key, "left_anti")
         return union_all(changed.select(rows.columns), untouched)
 
+    def initialise(self, rows: DataFrame) -> None:
+        """Store ``rows`` as commit 0, unless the table exists."""
+        if not self.exists():
+            self.commit(rows)
+
     def commit(
         self, rows: DataFrame, remove_if: Column | None = None, number: int | None = None
     ) -> None:
         """Store ``rows``, at most one per key; those that meet ``remove_if`` remove their key.
 
-        A ``number`` that the table has reached is skipped, which makes a repeated batch harmless.
+        The ``number`` is by default the next one. A repeat of the last commit is skipped.
         """
         is_removal = F.lit(False) if remove_if is None else remove_if
         last = self.last_commit()
@@ -84,7 +99,7 @@ class KeyedTable:
             self._write(rows.where(~is_removal), number or 0, "snapshot")
             return
         number = last + 1 if number is None else number
-        if number <= last:
+        if self.is_repeat(number):
             return
         changes = rows.withColumns({_REMOVED: is_removal, _COMMIT: F.lit(number).cast("long")})
         self._write(changes.to(self._change_schema), number, "changes")
@@ -104,6 +119,7 @@ class KeyedTable:
         with Scratch(newest_per_key(rows, self.key, version)) as offered:
             stored = self.read(as_of).join(offered, self.key, "left_semi")
             replaced = stored.select(*self.key, F.struct("*").alias("replaced"))
+            # For a new key this is a struct of nulls, which sorts before any version.
             stored_version = F.struct(*(f"replaced.{name}" for name in version))
             yield offered.join(replaced, self.key, "left").where(
                 F.struct(*version) > stored_version

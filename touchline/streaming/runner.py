@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from touchline.sources.folders import is_file
+from touchline.folders import is_file
 from touchline.sources.keyed_table import KeyedTable
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -77,7 +77,7 @@ def keep_table(
     table = KeyedTable(spark, f"{output_dir}/table", key)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        if table.has_commit(batch_id):
+        if table.is_repeat(batch_id):
             # The rows are stored already, but Spark saves a batch's state only by running it.
             changed.write.format("noop").mode("append").save()
         else:
@@ -85,4 +85,4 @@ def keep_table(
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     run_stream(spark, writer, output_dir, interval)
-    return table.read() if table.has_commit(0) else spark.createDataFrame([], aggregate.schema)
+    return table.read() if table.exists() else spark.createDataFrame([], aggregate.schema)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from touchline.functions.gaps import complete_rows
 from touchline.plans.changes import is_upsert, known_changes
 from touchline.plans.matches import SCORELINE, between_two_teams, match_facts, scored_matches, sides
+from touchline.scratch import Scratch
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import Scratch
 from touchline.streaming.runner import run_stream
 
 _KEY = ["league_id", "season", "team_id"]
@@ -30,16 +30,15 @@ def keep_team_totals(
     spark = changes.sparkSession
     versions = KeyedTable(spark, f"{output_dir}/versions", ["match_id"])
     totals = KeyedTable(spark, f"{output_dir}/table", _KEY)
-    if not totals.has_commit(0):
-        originals = scored_matches(raw_matches, "league_id", "season")
-        versions.commit(originals.withColumn("change_id", F.lit(None).cast("long")), number=0)
-        totals.commit(_add_up(_contributions(versions.read(), 1)), number=0)
+    originals = scored_matches(raw_matches, "league_id", "season")
+    versions.initialise(originals.withColumn("change_id", F.lit(None).cast("long")))
+    totals.initialise(_add_up(_contributions(versions.read(), 1)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Both tables are read as they were before this batch, so that it can be repeated after a
         # stop between its two commits.
         number = batch_id + 1
-        if totals.has_commit(number):
+        if totals.is_repeat(number):
             return
         details = [F.when(is_upsert(), F.col(name)).alias(name) for name in _DETAILS]
         offered = match_facts(known_changes(batch)).select("match_id", *details, "change_id")
