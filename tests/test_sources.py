@@ -62,7 +62,15 @@ def test_an_export_is_bound_by_header_name(players_export):
     )
 
 
-def test_a_field_may_span_many_lines_that_look_like_records(players_export):
+def test_a_field_may_span_many_lines_that_look_like_records(players_export, configure, monkeypatch):
+    store = Scratch.__init__
+
+    def store_then_resize(scratch, rows, **options):
+        """Spark sizes its splits by the number of cores, which changes as executors come and go."""
+        store(scratch, rows, **options)
+        configure({"spark.sql.files.maxPartitionBytes": 470})
+
+    monkeypatch.setattr(Scratch, "__init__", store_then_resize)
     names = [*NAMES, "\n1,Not a record,2.0,3\n" * 60, '"\n"', "Last"] * 2
     rows = [(number, name, 1.5, 2) for number, name in enumerate(names)]
     text = io.StringIO()

@@ -14,7 +14,7 @@ from touchline.functions.csv_text import count_quotes
 from touchline.functions.gaps import quoted
 from touchline.functions.parsing import is_present, or_fail, try_integer
 from touchline.operators.ordered import all_preceding, in_order, total
-from touchline.scratch import Scratch, materialize
+from touchline.scratch import materialize
 from touchline.sources.csv_files import csv_reader
 
 MAX_BYTES_PER_TASK = 2**30
@@ -63,25 +63,31 @@ def _read_in_splits(spark: SparkSession, path: str, header: list[str]) -> DataFr
         F.col("value").alias("text"),
         (count_quotes(F.col("value")) % 2).alias("odd"),
     )
-    earlier_splits = all_preceding(Window.partitionBy("file").orderBy("split"))
-    splits = Scratch(
-        lines.groupBy("file", "split").agg(
-            F.sum("odd").alias("odd_lines"),
-            F.zeroifnull(F.sum(F.sum("odd")).over(earlier_splits)).alias("odd_before"),
-        ),
-        odd_lines=F.sum("odd_lines"),
-    )
-    if not splits.metrics["odd_lines"]:
+    if lines.select("odd").where(F.col("odd") == 1).isEmpty():
         return csv_reader(spark).csv(path, multiLine=False)
+    return _split_into_fields(_join_continued_lines(_mark_record_starts(lines)), header)
+
+
+def _mark_record_starts(lines: DataFrame) -> DataFrame:
+    """Add ``is_header`` and ``starts_record``, counting quotes within each split and then across.
 
+    The lines are stored with their splits, since another scan might divide the files differently.
+    """
     earlier_lines = all_preceding(Window.partitionBy("file", "split").orderBy("line"))
-    odd_so_far = F.col("odd_before") + F.zeroifnull(F.sum("odd").over(earlier_lines))
-    marked = lines.join(splits.rows, ["file", "split"]).select(
-        *lines.columns,
-        (odd_so_far % 2 == 0).alias("starts_record"),
-        ((F.col("split") == 0) & (F.count("*").over(earlier_lines) == 0)).alias("is_header"),
+    earlier_splits = all_preceding(Window.partitionBy("file").orderBy("split"))
+    within_split = {
+        "odd_before": F.zeroifnull(F.sum("odd").over(earlier_lines)),
+        "is_header": (F.col("split") == 0) & (F.count("*").over(earlier_lines) == 0),
+    }
+    lines = materialize(lines.withColumns(within_split))
+    splits_inside_a_field = materialize(
+        lines.groupBy("file", "split")
+        .agg((F.sum(F.sum("odd")).over(earlier_splits) % 2).alias("carried"))
+        .where(F.col("carried") == 1)
+    )
+    return lines.join(splits_inside_a_field, ["file", "split"], "left").withColumn(
+        "starts_record", (F.col("odd_before") + F.zeroifnull("carried")) % 2 == 0
     )
-    return _split_into_fields(_join_continued_lines(materialize(marked)), header)
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
