@@ -5,11 +5,18 @@ one product with the matrix and one set of sums per iteration, so that an iterat
 Spark write and only three numbers leave the cluster.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import skew_join
+from touchline.operators.skew import skew_join, split_hot_keys
 from touchline.scratch import Scratch
+from touchline.session import shuffle_partitions
+
+MIN_LINKS_PER_PARTITION = 100_000
 
 _CARRIED = ("diagonal", "solution", "residual", "direction", "direction_product")
 
@@ -21,9 +28,8 @@ def solve(
 
     Args:
         equations: ``id, diagonal, target``, one row per unknown.
-        links: ``id, other, weight``, each pair in both directions. It is read in every iteration,
-            so it should be a stored table. The matrix must be positive definite, as it is when
-            every diagonal exceeds the sum of its weights.
+        links: ``id, other, weight``, each pair in both directions. The matrix must be positive
+            definite, as it is when every diagonal exceeds the sum of its weights.
         max_residual: How far the two sides of any one equation may still differ.
         max_iterations: The job fails beyond this number rather than return a rough answer.
     """
@@ -31,19 +37,44 @@ def solve(
     start = equations.withColumn("residual", F.col("target").cast("double")).withColumns(
         {"solution": zero, "direction": zero, "direction_product": zero}
     )
-    state = _multiply(start, links)
-    step = norm = None
-    for _ in range(max_iterations):
-        if not state.count or state.metrics["worst"] <= max_residual:
-            return state.rows.select("id", "solution")
-        previous_norm, norm, curvature = norm, state.metrics["norm"], state.metrics["curvature"]
-        momentum = norm / previous_norm if step else 0.0
-        step = norm / (curvature - momentum * norm / step if step else curvature)
-        previous, state = state, _multiply(_advance(state.rows, step, momentum), links)
-        previous.discard()
+    with _laid_out(links) as join_links:
+        state = _multiply(start, join_links)
+        # An infinite earlier norm gives the first iteration no momentum.
+        step, norm = 1.0, math.inf
+        for _ in range(max_iterations):
+            sums = state.metrics
+            if not state.count or sums["worst"] <= max_residual:
+                return state.rows.select("id", "solution")
+            momentum, norm = sums["norm"] / norm, sums["norm"]
+            step = norm / (sums["curvature"] - momentum * norm / step)
+            previous, state = state, _multiply(_advance(state.rows, step, momentum), join_links)
+            previous.discard()
     raise ArithmeticError(f"No solution within {max_residual} after {max_iterations} iterations.")
 
 
+@contextmanager
+def _laid_out(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins a table to the links on ``other``, for use in every iteration.
+
+    The links are partitioned, sorted and cached once. Only a hub's stay spread out.
+    """
+    ordinary, hubs = split_hot_keys(links, ["other"])
+    wanted = ordinary.count() // MIN_LINKS_PER_PARTITION + 1
+    partitions = min(wanted, shuffle_partitions(links.sparkSession))
+    ordinary = ordinary.repartition(partitions, "other").sortWithinPartitions("other").persist()
+
+    def join_links(values: DataFrame) -> DataFrame:
+        joined = ordinary.join(values, "other")
+        if hubs is None:
+            return joined
+        return joined.unionByName(skew_join(hubs, values, ["other"], "inner"))
+
+    try:
+        yield join_links
+    finally:
+        ordinary.unpersist()
+
+
 def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
     direction = F.col("correction") + momentum * F.col("direction")
     direction_product = F.col("product") + momentum * F.col("direction_product")
@@ -57,13 +88,11 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
     )
 
 
-def _multiply(state: DataFrame, links: DataFrame) -> Scratch:
+def _multiply(state: DataFrame, join_links: Callable[[DataFrame], DataFrame]) -> Scratch:
     """Store the state with the scaled residual, ``correction``, and its matrix ``product``."""
     correction = F.col("residual") / F.col("diagonal")
     sent = state.select(F.col("id").alias("other"), correction.alias("correction"))
-    pulls = skew_join(links, sent, ["other"], "inner").select(
-        "id", (F.col("weight") * F.col("correction")).alias("pull")
-    )
+    pulls = join_links(sent).select("id", (F.col("weight") * F.col("correction")).alias("pull"))
     multiplied = (
         state.select("id", *_CARRIED)
         .unionByName(pulls, allowMissingColumns=True)

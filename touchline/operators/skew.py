@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.scratch import Scratch
+from touchline.session import shuffle_partitions
 
 SAMPLES_PER_PARTITION = 500
 
@@ -18,7 +19,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     keys are counted in a sample, which decides only where a row goes: each is in exactly one part.
     """
     stored = Scratch(rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sample_size = min(stored.count, partitions * SAMPLES_PER_PARTITION)
     hot = Scratch(
         stored.rows.sample(sample_size / max(stored.count, 1), seed=0)

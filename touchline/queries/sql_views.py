@@ -10,6 +10,8 @@ def _ids(slots: tuple[str, ...]) -> str:
 HOME_IDS, AWAY_IDS, ALL_IDS = _ids(HOME_SLOTS), _ids(AWAY_SLOTS), _ids(LINEUP_SLOTS)
 
 IS_COMPLETE_MATCH = "COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS('_player_'))"
+
+# The default study's two season lists.
 SQUAD_SEASONS = "('2011/2012', '2012/2013', '2014/2015', '2015/2016')"
 GOAL_SEASONS = "('2011/2012', '2012/2013', '2013/2014', '2014/2015')"
 
