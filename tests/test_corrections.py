@@ -52,3 +52,19 @@ def test_stored_rosters_equal_a_rebuild_after_successive_runs(spark, awkward_dir
     original = set(tuples(run_sql(awkward_dir, curation.BUILD_ROSTERS_SQL)))
     stored = KeyedTable(spark, f"{tmp_path}/rosters", CURATED["rosters"].names).read()
     assert_same_rows(stored, original ^ {row[:3] for row in expected})
+
+
+def test_a_roster_row_goes_only_with_the_last_match_that_backs_it(spark, tmp_path):
+    matches = [match(1, home_player_1=7.0), match(2, home_player_1=8.0), match(3, 5, 6)]
+    changes = [
+        change(1, "upsert", match(1, 3, 4)),
+        change(2, "upsert", match(1, home_player_1=9.0)),
+        change(3, "DELETE", {"match_api_id": 3}),
+    ]
+    raw = frame(spark, "raw_matches", matches)
+    for so_far in (changes[:1], changes):
+        reported = refresh_rosters(raw, frame(spark, "match_changes", so_far), str(tmp_path))
+
+    assert_same_rows(reported.drop("season"), [(7, 1, "removed"), (9, 1, "added")])
+    stored = KeyedTable(spark, f"{tmp_path}/rosters", CURATED["rosters"].names).read()
+    assert_same_rows(stored.groupBy("team_id").count(), [(1, 12), (2, 11), (5, 11), (6, 11)])

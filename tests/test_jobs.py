@@ -169,13 +169,16 @@ def test_sql_scripts_build_on_each_other(run, curated_dir, awkward_dir, tmp_path
     assert_same_rows(summary, [min(expected), ("it's", 0, 0, 0, 0)])
 
 
-def test_statements_leave_the_sessions_own_views_alone(spark):
+def test_statements_leave_the_sessions_own_views_and_caches_alone(spark):
     spark.range(1).createOrReplaceTempView("numbers")
     statements = {
         "marked": "WITH odd AS (SELECT id FROM NUMBERS WHERE id % 2 = 1) SELECT *, '{x}' FROM odd",
         "sorted": "SELECT * FROM marked SEMI JOIN marked b USING (id) ORDER BY id DESC -- 3, 1",
     }
-    results = run_statements(spark, {"numbers": spark.range(4)}, statements)
+    numbers = spark.range(4).persist()
+    results = run_statements(spark, {"numbers": numbers}, statements)
+    assert numbers.storageLevel.useMemory
+    numbers.unpersist()
     assert tuples(results["sorted"]) == [(3, "{x}"), (1, "{x}")]
     assert spark.table("numbers").count() == 1
     assert spark.catalog.dropTempView("numbers") and not spark.catalog.dropTempView("marked")

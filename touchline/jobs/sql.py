@@ -62,7 +62,8 @@ def run_statements(
 
 @contextmanager
 def _temporary_view(name: str, table: DataFrame) -> Iterator[None]:
-    spark = table.sparkSession
+    # Dropping a view uncaches its plan, so the view gets one that differs from the caller's.
+    spark, table = table.sparkSession, table.where("true")
     try:
         table.createTempView(quoted(name))
         hidden = None
