@@ -5,6 +5,9 @@ a true size, so later steps read only the columns they use and Spark can tell wh
 enough to broadcast.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
@@ -13,15 +16,46 @@ from pyspark.sql import functions as F
 
 from touchline.folders import hadoop_path, new_folder
 
+_SCOPE: ContextVar["Scope | None"] = ContextVar("scratch_scope", default=None)
+
+
+class Scope:
+    """The scratch folders that were made in one ``scratch_scope``."""
+
+    def __init__(self, outer: "Scope | None"):
+        self._outer = outer
+        self.folders: list[ScratchFolder] = []
+
+    def keep(self, folder: "ScratchFolder") -> None:
+        """Let a folder outlive this scope. It passes to the enclosing one, if any."""
+        self.folders.remove(folder)
+        if self._outer:
+            self._outer.folders.append(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Free the scratch folders made in the block when it ends. Write or collect results inside."""
+    scope = Scope(_SCOPE.get())
+    token = _SCOPE.set(scope)
+    try:
+        yield scope
+    finally:
+        _SCOPE.reset(token)
+        for folder in scope.folders:
+            folder.discard()
+
 
 class ScratchFolder:
-    """A new folder in the shared folder. It is removed when the application ends."""
+    """A new folder in the shared folder. It goes with its ``scratch_scope`` or the application."""
 
     def __init__(self, spark: SparkSession):
         self.path = new_folder(spark, "scratch")
         self._file_system, self._location = hadoop_path(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
+        if scope := _SCOPE.get():
+            scope.folders.append(self)
 
     def discard(self) -> None:
         """Free the space now. Nothing may read from the folder afterwards."""
