@@ -20,12 +20,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the file at ``path``, or one in the folder at ``path``, exceeds ``size`` bytes."""
-    file_system, location = hadoop_path(spark, path)
-    if file_system.getContentSummary(location).getLength() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below ``folder``."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

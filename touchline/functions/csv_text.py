@@ -30,8 +30,3 @@ def split_fields(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     with_quoting = F.transform(fields, _unquote)
     return F.when(record.contains('"'), with_quoting).otherwise(F.split(record, ","))
-
-
-def count_quotes(text: Column) -> Column:
-    """The number of double quotes in a text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))

@@ -4,6 +4,8 @@ Spark's own casts accept far more than the provider's formats (``2016``, ``1e3``
 is guarded by a pattern. None depends on the session's time zone or ANSI mode.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, TimestampNTZType
@@ -11,19 +13,39 @@ from pyspark.sql.types import DataType, DoubleType, LongType, TimestampNTZType
 # The ways in which the provider's CSV files spell a missing value.
 MISSING_MARKERS = ("", "NA", "NaN", "null")
 
+# Those that spreadsheets, databases and C libraries commonly write.
+USUAL_MARKERS = (
+    *("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "null", "NULL", "None", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 INTEGER_PATTERN = r"\A-?\d+\z"
 NUMBER_PATTERN = r"\A-?\d+(?:\.\d+)?\z"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
-def is_present(text: Column) -> Column:
+def is_present(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Whether a field holds a value rather than a missing-value marker."""
-    return ~text.isin(*MISSING_MARKERS)
+    return ~text.isin(*markers)
 
 
-def missing_to_null(text: Column) -> Column:
+def missing_to_null(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Null for a missing-value marker, otherwise the text unchanged."""
-    return F.when(is_present(text), text)
+    return F.when(is_present(text, markers), text)
+
+
+def narrowest_type(text: Column, cells: Column) -> Column:
+    """Aggregate: the name of the narrowest type for a column of so many ``cells``.
+
+    Integers with gaps count as ``double``, which is how they reach a data frame without nullable
+    integers.
+    """
+    integers = F.count(F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")))
+    return (
+        F.when(integers == cells, "bigint")
+        .when(F.count_if(text.rlike(NUMBER_PATTERN)) == F.count(text), "double")
+        .otherwise("string")
+    )
 
 
 def try_integer(text: Column) -> Column:

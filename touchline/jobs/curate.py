@@ -1,16 +1,18 @@
 """The curation job: five raw tables in, six curated tables and two league extracts out."""
 
 from collections import ChainMap
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.gaps import complete_rows
 from touchline.jobs.parallel import run_together
 from touchline.operators.profile import row_counts
-from touchline.plans.curated import curated_tables
-from touchline.schemas import RAW
+from touchline.plans.curated import cleaned_matches, curated_tables
+from touchline.schemas import CURATED
 from touchline.scratch import Scratch
+from touchline.sources.csv_exports import DEFAULT_FORMAT, ExportFormat
 from touchline.sources.csv_files import write_csv
 from touchline.sources.tables import LazyTables, Tables, raw_csv
 from touchline.study import DEFAULT_STUDY
@@ -22,20 +24,19 @@ def export_table(tables: Tables, name: str, output_dir: str) -> DataFrame:
     """Replace one curated table's CSV output, and return it as read back."""
     table = tables[name]
     if name in _WRITTEN_ORDER:
-        table = table.orderBy(*_WRITTEN_ORDER[name])
+        table = table.orderBy(*map(F.asc_nulls_last, _WRITTEN_ORDER[name]))
     return write_csv(table, output_dir, name)
 
 
-def curate(raw: Tables, output_dir: str, league_id: int) -> Tables:
-    """Write all eight outputs and return them as read back.
+def curate(raw: Tables, output_dir: str, league_id: int, names: Collection[str] = CURATED) -> Tables:
+    """Write the named outputs, by default all eight, and return them as read back.
 
     Each output is replaced whole, so a stopped run is repaired by running again.
     """
     # Five outputs come from the matches. They are read and cleaned once, and the XML left behind.
-    used = [name for name in RAW["raw_matches"].names if name != "goal"]
-    with Scratch(complete_rows(raw["raw_matches"]).select(used)) as matches:
+    with Scratch(cleaned_matches(raw["raw_matches"])) as matches:
         tables = curated_tables(ChainMap({"raw_matches": matches}, raw), league_id)
-        exports = {name: partial(export_table, tables, name, output_dir) for name in tables}
+        exports = {name: partial(export_table, tables, name, output_dir) for name in names}
         return run_together(matches.sparkSession, exports)
 
 
@@ -45,11 +46,12 @@ def build_curated_tables(
     output_dir: str,
     league_id: int = DEFAULT_STUDY.league_id,
     ignored_columns: tuple[str, ...] = (),
+    form: ExportFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Clean the CSV exports, write the eight curated outputs, and count the rows in them.
 
     A gap in one of the ``ignored_columns``, which no output may need, does not cost a row.
     """
-    exports = raw_csv(spark, raw_dir)
+    exports = raw_csv(spark, raw_dir, form)
     raw = LazyTables(exports, lambda name: exports[name].drop(*ignored_columns))
     return row_counts(curate(raw, output_dir, league_id))

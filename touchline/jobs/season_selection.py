@@ -7,6 +7,7 @@ from touchline.functions.parsing import strict_time
 from touchline.operators.profile import cleanest_period, column_gaps, table_gaps
 from touchline.operators.unions import stack, union_all
 from touchline.scratch import materialize
+from touchline.sources.csv_exports import DEFAULT_FORMAT, ExportFormat
 from touchline.sources.tables import Tables, raw_csv
 
 _RATINGS = "raw_player_attributes"
@@ -39,6 +40,8 @@ def select_seasons(raw: Tables, years: int) -> DataFrame:
     return stack(sections, "section").where(F.isnotnull("item"))
 
 
-def season_selection_report(spark: SparkSession, raw_dir: str, years: int = 4) -> DataFrame:
+def season_selection_report(
+    spark: SparkSession, raw_dir: str, years: int = 4, form: ExportFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Count the gaps in the six CSV exports, and choose the years with the cleanest ratings."""
-    return select_seasons(raw_csv(spark, raw_dir), years)
+    return select_seasons(raw_csv(spark, raw_dir, form), years)

@@ -13,7 +13,7 @@ from touchline.functions.football import result_label
 from touchline.functions.gaps import complete_rows
 from touchline.functions.parsing import strict_time, try_time
 from touchline.plans.matches import complete_sides, match_facts, sides
-from touchline.schemas import CURATED
+from touchline.schemas import CURATED, RAW
 from touchline.scratch import materialize
 from touchline.sources.tables import LazyTables, Tables
 
@@ -48,6 +48,12 @@ def dated_ratings(raw_attributes: DataFrame) -> DataFrame:
     return build_ratings(raw_attributes, try_time).where(F.isnotnull("rated_at"))
 
 
+def cleaned_matches(raw_matches: DataFrame) -> DataFrame:
+    """The complete raw matches without their XML: what to store if several builders need them."""
+    used = [name for name in RAW["raw_matches"].names if name != "goal"]
+    return complete_rows(raw_matches).select(used)
+
+
 def label_matches(raw_matches: DataFrame, read_time: TimeReader = strict_time) -> DataFrame:
     """All raw rows, with the columns of the curated matches added."""
     return match_facts(raw_matches).withColumns(

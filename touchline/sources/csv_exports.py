@@ -1,49 +1,112 @@
 """The provider's raw exports: one CSV file, or a folder of them, per table.
 
-Fields may hold line breaks, and Spark reads such a file in one task because it cannot tell from the
-middle of it where a record starts. That suits small files. For a large one the answer is worked out
-in parallel: a line break lies inside a field if an odd number of quotes comes before it.
+All go through Spark's CSV reader, whatever their size or content. If fields may hold line breaks, a
+file is parsed by one task, because the middle of it does not show where a record starts. The files
+of a table that is declared to have none are split over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
-from touchline.folders import has_file_larger_than
-from touchline.functions.csv_text import count_quotes
 from touchline.functions.gaps import quoted
-from touchline.functions.parsing import is_present, or_fail, try_integer
-from touchline.operators.ordered import all_preceding, in_order, total
-from touchline.scratch import materialize
+from touchline.functions.parsing import (
+    MISSING_MARKERS,
+    USUAL_MARKERS,
+    is_present,
+    missing_to_null,
+    narrowest_type,
+    or_fail,
+    try_integer,
+)
+from touchline.session import shuffle_partitions
 from touchline.sources.csv_files import csv_reader
 
-MAX_BYTES_PER_TASK = 2**30
+_RAGGED = "_ragged_record"
+
+
+@dataclass(frozen=True)
+class ExportFormat:
+    """What the caller knows about a folder of exports.
+
+    Attributes:
+        missing_markers: The texts that stand for a missing value.
+        single_line_tables: The tables in which no field holds a line break.
+        spread: Whether to deal the records of the other tables out to all tasks after parsing.
+            That costs a shuffle, and pays if they come as a few large files.
+    """
+
+    missing_markers: tuple[str, ...] = MISSING_MARKERS
+    single_line_tables: tuple[str, ...] = ("raw_player_attributes",)
+    spread: bool = False
+
+
+DEFAULT_FORMAT = ExportFormat()
 
 
 def read_export(
-    spark: SparkSession, path: str, schema: StructType, max_bytes_per_task: int = MAX_BYTES_PER_TASK
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    missing_markers: tuple[str, ...] = MISSING_MARKERS,
+    single_line: bool = False,
+    spread: bool = False,
 ) -> DataFrame:
     """Read an export, binding ``schema`` by header name.
 
-    Missing-value markers become null. An unreadable value, a ragged record or a part file with
-    another header fails the job. Columns beyond the schema are kept as text, because their gaps
-    count when incomplete rows are dropped.
+    Records end in LF or CRLF, in any mixture, so a record's last field cannot itself end in a
+    carriage return. Blank lines are skipped. Empty fields and ``missing_markers`` become null. An
+    unreadable value, a ragged record or a part file with another header fails the job. Columns
+    beyond the schema are kept as text, because their gaps count when incomplete rows are dropped.
     """
-    export = csv_reader(spark).csv(path)
+    export = _read_texts(spark, path, single_line)
     if absent := [name for name in schema.names if name not in export.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    if has_file_larger_than(spark, path, max_bytes_per_task):
-        export = _read_in_splits(spark, path, export.columns)
-
+    if spread and not single_line:
+        export = export.repartition(shuffle_partitions(spark))
     types = {field.name: field.dataType for field in schema}
     types |= {name: StringType() for name in export.columns if name not in types}
-    record = F.struct(*(_read_column(name, data_type) for name, data_type in types.items()))
-    # Passing through a generator keeps later filters from being pushed down, where they would read
-    # every field again.
-    return export.select(record.alias("record")).select(F.inline(F.array("record")))
+    return _computed_once(export, [_read_column(*item, missing_markers) for item in types.items()])
+
+
+def read_without_schema(
+    spark: SparkSession,
+    path: str,
+    missing_markers: tuple[str, ...] = USUAL_MARKERS,
+    single_line: bool = False,
+) -> DataFrame:
+    """Read any CSV table, each column as bigint, double or string, whichever holds all of it."""
+    export = _read_texts(spark, path, single_line)
+    texts = {name: missing_to_null(F.col(quoted(name)), missing_markers) for name in export.columns}
+    types = export.agg(*(narrowest_type(text, F.count("*")) for text in texts.values())).first()
+    return export.select(*(texts[name].cast(kind).alias(name) for name, kind in zip(texts, types)))
 
 
-def _read_column(name: str, data_type: DataType) -> Column:
+def _read_texts(spark: SparkSession, path: str, single_line: bool) -> DataFrame:
+    # If it is left to detect CRLF, the parser also rewrites the line breaks inside quoted fields.
+    # So records are cut at LF, and the CR comes off the last field.
+    reader = csv_reader(spark).options(multiLine=not single_line, lineSep="\n")
+    header = reader.csv(path).columns
+    layout = ", ".join(f"{quoted(name)} string" for name in [*header, _RAGGED])
+    records = reader.csv(path, layout, mode="PERMISSIVE", columnNameOfCorruptRecord=_RAGGED)
+
+    *fields, last = (F.col(quoted(name)) for name in header)
+    last = F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last)
+    fields.append(F.nullif(last, F.lit("")).alias(header[-1].removesuffix("\r")))
+    ragged = F.col(_RAGGED)
+    failure = F.raise_error(F.concat(F.lit("Malformed CSV record: "), ragged))
+    is_record = F.when(ragged.isNull(), True).when(ragged.rlike(r"\S"), failure).otherwise(False)
+    return _computed_once(records, [*fields, ragged]).where(is_record).drop(_RAGGED)
+
+
+def _computed_once(records: DataFrame, columns: list[Column]) -> DataFrame:
+    """Select through a generator, below which filters and column pruning are not pushed."""
+    return records.select(F.struct(*columns).alias("record")).select(F.inline(F.array("record")))
+
+
+def _read_column(name: str, data_type: DataType, missing_markers: tuple[str, ...]) -> Column:
     value = text = F.col(quoted(name))
     if data_type != StringType():
         value = text.try_cast(data_type)
@@ -51,67 +114,4 @@ def _read_column(name: str, data_type: DataType) -> Column:
             # An integer column with gaps is often exported in the form 123.0.
             value = F.when(text.contains("."), try_integer(text)).otherwise(value)
         value = or_fail(value, text, name)
-    return F.when(is_present(text), value).alias(name)
-
-
-def _read_in_splits(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Every record as text columns, with each file divided among many tasks."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        (count_quotes(F.col("value")) % 2).alias("odd"),
-    )
-    if lines.select("odd").where(F.col("odd") == 1).isEmpty():
-        return csv_reader(spark).csv(path, multiLine=False)
-    return _split_into_fields(_join_continued_lines(_mark_record_starts(lines)), header)
-
-
-def _mark_record_starts(lines: DataFrame) -> DataFrame:
-    """Add ``is_header`` and ``starts_record``, counting quotes within each split and then across.
-
-    The lines are stored with their splits, since another scan might divide the files differently.
-    """
-    earlier_lines = all_preceding(Window.partitionBy("file", "split").orderBy("line"))
-    earlier_splits = all_preceding(Window.partitionBy("file").orderBy("split"))
-    within_split = {
-        "odd_before": F.zeroifnull(F.sum("odd").over(earlier_lines)),
-        "is_header": (F.col("split") == 0) & (F.count("*").over(earlier_lines) == 0),
-    }
-    lines = materialize(lines.withColumns(within_split))
-    splits_inside_a_field = materialize(
-        lines.groupBy("file", "split")
-        .agg((F.sum(F.sum("odd")).over(earlier_splits) % 2).alias("carried"))
-        .where(F.col("carried") == 1)
-    )
-    return lines.join(splits_inside_a_field, ["file", "split"], "left").withColumn(
-        "starts_record", (F.col("odd_before") + F.zeroifnull("carried")) % 2 == 0
-    )
-
-
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """``is_header, text`` per record. Only those that span several lines are shuffled again."""
-    is_whole_record = F.col("starts_record") & (F.col("odd") == 0)
-    starts = F.col("starts_record").cast("long")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
-    joined = (
-        in_order(lines.where(~is_whole_record), ["file"], ["split", "line"])
-        .before(earlier_records=total(starts))
-        .rows.groupBy("file", F.col("earlier_records") + starts)
-        .agg(F.max("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("text"))
-    )
-    whole = lines.where(is_whole_record).select("is_header", "text")
-    return whole.unionByName(joined.select(whole.columns))
-
-
-def _split_into_fields(records: DataFrame, header: list[str]) -> DataFrame:
-    text = F.col("text")
-    layout = ", ".join(f"{quoted(name)} string" for name in header)
-    fields = F.from_csv(F.rtrim(text, F.lit("\r")), layout, {"escape": '"', "mode": "FAILFAST"})
-    is_record = (
-        F.when(~F.col("is_header"), ~text.isin("", "\r"))
-        .when(fields == F.struct(*(F.lit(name).alias(name) for name in header)), False)
-        .otherwise(F.raise_error(F.concat(F.lit("A part file has another header: "), text)))
-    )
-    return records.where(is_record).select(F.inline(F.array(fields)))
+    return F.when(is_present(text, missing_markers), value).alias(name)

@@ -1,7 +1,7 @@
 """CSV outputs with headers, in a form that other tools read and that loses nothing."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Spark's defaults would escape quotes with a backslash, trim values and put a T into times.
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -32,4 +32,6 @@ def write_csv(table: DataFrame, folder: str, name: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Only an empty field is null, so a name like ``NA`` is kept."""
-    return csv_reader(spark).csv(csv_path(folder, name), schema=schema)
+    # Only text can hold a line break. The files of other tables can be split over many tasks.
+    has_text = any(field.dataType == StringType() for field in schema)
+    return csv_reader(spark).csv(csv_path(folder, name), schema=schema, multiLine=has_text)

@@ -1,12 +1,20 @@
 """Delivered CSV files, which arrive as rows of ``file_id, subject, received_at, body``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType
 
 from touchline.functions.csv_text import split_fields, split_records
 from touchline.functions.gaps import quoted
-from touchline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, missing_to_null, try_read
+from touchline.functions.parsing import (
+    INTEGER_PATTERN,
+    MISSING_MARKERS,
+    NUMBER_PATTERN,
+    missing_to_null,
+    try_read,
+)
 
 RECORDS_PER_CHUNK = 500
 
@@ -22,7 +30,8 @@ def _chunks(drops: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(2), F.greatest(F.size(records), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
     runs = F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_CHUNK))
     return (
-        drops.select("file_id", "received_at", split_records(F.col("body")).alias("records"))
+        drops.withColumn("records", split_records(F.col("body")))
+        .select("file_id", "subject", "received_at", "records")
         .withColumns({"header": split_fields(F.get(records, 0)), "runs": runs})
         .select("*", F.posexplode_outer("runs").alias("run", "chunk"))
         .drop("records", "runs")
@@ -30,8 +39,31 @@ def _chunks(drops: DataFrame) -> DataFrame:
     )
 
 
-def _values(record: Column) -> Column:
-    return F.transform(split_fields(record), missing_to_null)
+def _values(record: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    return F.transform(split_fields(record), lambda field: missing_to_null(field, markers))
+
+
+def _record_no() -> Column:
+    return F.col("run").cast("long") * RECORDS_PER_CHUNK + F.col("offset") + 1
+
+
+def read_any_deliveries(drops: DataFrame, markers: Sequence[str]) -> DataFrame:
+    """One row per record, and for each file without any: ``subject, file_id, record_no, header``.
+
+    ``cells`` maps the header's names to the record's texts. If their numbers differ, it is null and
+    ``record`` has the text as delivered.
+    """
+    fits = F.size("fields") == F.size("header")
+    return (
+        _chunks(drops)
+        .select("*", F.posexplode_outer("chunk").alias("offset", "record"))
+        .withColumns({"record_no": _record_no(), "fields": _values(F.col("record"), markers)})
+        .select(
+            *("subject", "file_id", "record_no", "header"),
+            F.when(fits, F.map_from_arrays("header", "fields")).alias("cells"),
+            F.when(~fits, F.col("record")).alias("record"),
+        )
+    )
 
 
 def read_deliveries(drops: DataFrame, subject: str, schema: StructType) -> DataFrame:
@@ -44,12 +76,11 @@ def read_deliveries(drops: DataFrame, subject: str, schema: StructType) -> DataF
     declared = F.lit(schema.names)
     places = F.transform(declared, lambda name: F.array_position("header", name).cast("int") - 1)
     fields = F.when(F.size("fields") == F.size("header"), F.col("fields"))
-    record_no = F.col("run").cast("long") * RECORDS_PER_CHUNK + F.col("offset") + 1
     records = (
         _chunks(drops.where(F.col("subject") == subject))
         .withColumn("places", places)
         .select("*", F.posexplode("chunk").alias("offset", "record"))
-        .withColumns({"record_no": record_no, "fields": _values(F.col("record"))})
+        .withColumns({"record_no": _record_no(), "fields": _values(F.col("record"))})
         .withColumn("texts", F.transform("places", lambda place: F.get(fields, place)))
     )
 
@@ -84,7 +115,8 @@ def infer_types(drops: DataFrame) -> DataFrame:
     Integers with gaps count as ``double``, which is how they reach a data frame without nullable
     integers. Records with the wrong number of fields are skipped.
     """
-    rows = F.filter(F.transform("chunk", _values), lambda row: F.size(row) == F.size("header"))
+    records = F.transform("chunk", lambda record: _values(record))
+    rows = F.filter(records, lambda row: F.size(row) == F.size("header"))
     columns = F.transform(
         "header",
         lambda name, index: F.struct(

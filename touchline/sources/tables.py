@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from touchline.schemas import CURATED, RAW
-from touchline.sources.csv_exports import read_export
+from touchline.sources.csv_exports import DEFAULT_FORMAT, ExportFormat, read_export
 from touchline.sources.csv_files import csv_path, read_csv
 
 Tables = Mapping[str, DataFrame]
@@ -48,14 +51,26 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], layout: str) -> DataFrame:
+    """A few rows as a table. Passed as Arrow, they need no Python workers to be read."""
+    schema = StructType.fromDDL(layout)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def raw_parquet(spark: SparkSession, folder: str) -> Tables:
     """The six raw tables, stored as Parquet."""
     return LazyTables(RAW, lambda name: read_table(spark, folder, name))
 
 
-def raw_csv(spark: SparkSession, folder: str) -> Tables:
+def raw_csv(spark: SparkSession, folder: str, form: ExportFormat = DEFAULT_FORMAT) -> Tables:
     """The six raw tables, exported as CSV."""
-    return LazyTables(RAW, lambda name: read_export(spark, csv_path(folder, name), RAW[name]))
+
+    def read(name: str) -> DataFrame:
+        path, single_line = csv_path(folder, name), name in form.single_line_tables
+        return read_export(spark, path, RAW[name], form.missing_markers, single_line, form.spread)
+
+    return LazyTables(RAW, read)
 
 
 def curated_csv(spark: SparkSession, folder: str) -> Tables:
