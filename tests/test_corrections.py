@@ -1,11 +1,17 @@
 """Stored tables end up the same however the corrections are batched, ordered or repeated."""
 
+import pytest
+
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
 from tests.made_up import change, match
-from touchline.jobs.corrections import CuratedMatches, in_arrival_order, refresh_rosters
+from touchline.jobs.corrections import (
+    CuratedMatches,
+    StoredRosters,
+    in_arrival_order,
+    refresh_rosters,
+)
 from touchline.queries import curation, updates
 from touchline.queries.inputs import raw_matches
-from touchline.schemas import CURATED
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import read_table
 
@@ -27,19 +33,59 @@ def test_a_backlog_is_divided_by_arrival_without_loss(spark, awkward_dir):
     assert [batch.count() for batch in in_arrival_order(changes, 1)] == [changes.count()]
 
 
-def test_a_merge_writes_only_what_is_new(spark, tmp_path):
+def test_a_merge_writes_only_its_batch_and_reads_no_stored_row(spark, tmp_path, monkeypatch):
     table = CuratedMatches(spark, str(tmp_path))
     table.initialise(frame(spark, "raw_matches", [match(1), match(2), match(3)]))
     batches = [
         [change(5, "delete", {"match_api_id": 1}), change(6, "upsert", match(2, goal=None))],
         [change(4, "upsert", match(1)), change(7, "upsert", match(2, score=(0, 3)))],
     ]
+    scanned, write = [], KeyedTable._write
+
+    def watched(stored, rows, *place):
+        scanned.extend(rows.inputFiles())
+        return write(stored, rows, *place)
+
+    monkeypatch.setattr(KeyedTable, "_write", watched)
     for batch in batches:
         table.merge(frame(spark, "match_changes", batch))
 
+    assert scanned == []
     assert_same_rows(table.read().select("match_id", "result"), [(2, "Perdido"), (3, "Ganado")])
     [last_commit] = tmp_path.glob("*2-changes-*")
-    assert_same_rows(spark.read.parquet(str(last_commit)).select("change_id"), [(7,)])
+    assert_same_rows(spark.read.parquet(str(last_commit)).select("change_id"), [(4,), (7,)])
+
+
+def test_an_unreadable_date_fails_a_merge_even_in_an_incomplete_upsert(spark, tmp_path):
+    table = CuratedMatches(spark, str(tmp_path))
+    table.initialise(frame(spark, "raw_matches", [match(1)]))
+    faulty = change(1, "upsert", match(1, date="2012-02-30 00:00:00", goal=None))
+    with pytest.raises(Exception, match="Unreadable date"):
+        table.merge(frame(spark, "match_changes", [faulty]))
+    assert table.read().count() == 1
+
+
+def test_rosters_catch_up_after_a_stop_and_redo_only_new_changes(spark, tmp_path, monkeypatch):
+    rosters = StoredRosters(spark, str(tmp_path))
+    rosters.initialise(frame(spark, "raw_matches", [match(1), match(2, 3, 4)]))
+    changes = [change(1, "upsert", match(1, home_player_1=7.0))]
+    commit = KeyedTable.commit
+
+    def stop_before_the_rosters(table, *arguments):
+        if table.folder.endswith("/rosters"):
+            raise OSError("stopped")
+        commit(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(KeyedTable, "commit", stop_before_the_rosters)
+        rosters.merge(frame(spark, "match_changes", changes))
+    changes.append(change(2, "upsert", match(2, 3, 4, away_player_1=8.0)))
+    rosters.merge(frame(spark, "match_changes", changes))
+
+    expected = [(7, "added"), (101, "removed"), (8, "added"), (401, "removed")]
+    assert_same_rows(rosters.differences().select("player_id", "change"), expected)
+    [last_commit] = tmp_path.glob("rosters/*2-changes-*")
+    assert_same_rows(spark.read.parquet(str(last_commit)).select("player_id"), [(8,), (401,)])
 
 
 def test_stored_rosters_equal_a_rebuild_after_successive_runs(spark, awkward_dir, tmp_path):
@@ -50,7 +96,7 @@ def test_stored_rosters_equal_a_rebuild_after_successive_runs(spark, awkward_dir
     expected = tuples(run_sql(awkward_dir, updates.REFRESH_CHANGED_ROSTERS_SQL))
     assert_same_rows(reported, expected)
     original = set(tuples(run_sql(awkward_dir, curation.BUILD_ROSTERS_SQL)))
-    stored = KeyedTable(spark, f"{tmp_path}/rosters", CURATED["rosters"].names).read()
+    stored = StoredRosters(spark, str(tmp_path)).read()
     assert_same_rows(stored, original ^ {row[:3] for row in expected})
 
 
@@ -66,5 +112,5 @@ def test_a_roster_row_goes_only_with_the_last_match_that_backs_it(spark, tmp_pat
         reported = refresh_rosters(raw, frame(spark, "match_changes", so_far), str(tmp_path))
 
     assert_same_rows(reported.drop("season"), [(7, 1, "removed"), (9, 1, "added")])
-    stored = KeyedTable(spark, f"{tmp_path}/rosters", CURATED["rosters"].names).read()
+    stored = StoredRosters(spark, str(tmp_path)).read()
     assert_same_rows(stored.groupBy("team_id").count(), [(1, 12), (2, 11), (5, 11), (6, 11)])

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame
 from tests.made_up import NAMES
 from touchline.folders import new_folder, shared_folder
+from touchline.jobs.parallel import run_together
 from touchline.schemas import RAW
-from touchline.scratch import Scratch
+from touchline.scratch import Scratch, materialize, scratch_scope
 from touchline.sources.csv_exports import read_export
 from touchline.sources.csv_files import write_csv
 from touchline.sources.keyed_table import KeyedTable
@@ -34,13 +35,12 @@ def test_csv_round_trip_changes_nothing(spark, rows):
     assert_same_rows(write_csv(table, new_folder(spark, "csv"), "rows"), rows, tolerance=0)
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def players_export(spark, configure, tmp_path, request):
-    """Reads the given texts as the part files of an export, in each of the two ways."""
+@pytest.fixture
+def players_export(spark, configure, tmp_path):
+    """Reads the given texts as the part files of an export."""
     configure({"spark.sql.files.maxPartitionBytes": 300})
-    options = {"max_bytes_per_task": 10} if request.param == "split files" else {}
 
-    def read(*texts):
+    def read(*texts, **options):
         for number, text in enumerate(texts):
             (tmp_path / f"part-{number}.csv").write_bytes(text.encode())
         return read_export(spark, str(tmp_path), RAW["raw_players"], **options)
@@ -48,6 +48,34 @@ def players_export(spark, configure, tmp_path, request):
     return read
 
 
+@pytest.mark.parametrize(
+    ("before", "after", "name"),
+    [
+        ("", '\r\n1,2,3,"A\r\nB"\r\n', "A\r\nB"),
+        ("", "\n1,2,3,Al\r\n", "Al"),
+        ("", "\r\n1,2,3,Al\n", "Al"),
+        ("", '\n1,2,3,"A\rB"\n', "A\rB"),
+        ("", '\n1,2,3,Al 5" X\n', 'Al 5" X'),
+        ("\n", '\n1,2,3,"A\nB"\n', "A\nB"),
+        ("", "\n   \n1,2,3, Al \n", " Al "),
+        ("", "\r\n1,2,3,\r\n\r\n", None),
+    ],
+)
+def test_line_endings_and_quotes_change_no_value(players_export, before, after, name):
+    text = f"{before}player_api_id,height,weight,player_name{after}"
+    for single_line in {False, "\n" not in (name or "")}:
+        assert_same_rows(players_export(text, single_line=single_line), [(1, name, 2.0, 3)])
+
+
+@pytest.mark.parametrize("option", ["single_line", "spread"])
+def test_one_file_can_keep_many_tasks_busy(players_export, option):
+    rows = [(number, "N/A", 1.5, None) for number in range(100)]
+    lines = [",".join(RAW["raw_players"].names), *(f"{row[0]},N/A,1.5,-" for row in rows)]
+    export = players_export("\r\n".join(lines), missing_markers=("-",), **{option: True})
+    assert_same_rows(export, rows)
+    assert export.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_an_export_is_bound_by_header_name(players_export):
     export = players_export(
         "\ufeffweight,born.in,height,player_name,player_api_id\r\n"
@@ -62,15 +90,7 @@ def test_an_export_is_bound_by_header_name(players_export):
     )
 
 
-def test_a_field_may_span_many_lines_that_look_like_records(players_export, configure, monkeypatch):
-    store = Scratch.__init__
-
-    def store_then_resize(scratch, rows, **options):
-        """Spark sizes its splits by the number of cores, which changes as executors come and go."""
-        store(scratch, rows, **options)
-        configure({"spark.sql.files.maxPartitionBytes": 470})
-
-    monkeypatch.setattr(Scratch, "__init__", store_then_resize)
+def test_a_field_may_span_many_lines_that_look_like_records(players_export):
     names = [*NAMES, "\n1,Not a record,2.0,3\n" * 60, '"\n"', "Last"] * 2
     rows = [(number, name, 1.5, 2) for number, name in enumerate(names)]
     text = io.StringIO()
@@ -87,8 +107,9 @@ def test_a_faulty_export_is_an_error(players_export, name):
         players_export("player_api_id,player_name\n")
     with pytest.raises(SparkRuntimeException, match="Unreadable weight: 1.5E7"):
         players_export(sound.replace("150", "1.5E7")).collect()
-    with pytest.raises(Exception, match="Malformed CSV record"):
-        players_export(sound.replace("150", "150,Sur")).collect()
+    for ragged in (sound.replace("150", "150,Sur"), sound.replace(",150\n", "")):
+        with pytest.raises(Exception, match="Malformed CSV record"):
+            players_export(ragged).collect()
     with pytest.raises(Exception, match="player_name, ?(weight, ?height|height, ?weight)"):
         players_export(sound, sound.replace("height,weight", "weight,height")).collect()
 
@@ -118,6 +139,35 @@ def test_scratch_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_scope_frees_what_was_made_in_it_by_any_thread(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    with scratch_scope():
+        with scratch_scope() as inner:
+            [made] = run_together(spark, {"one": lambda: materialize(spark.range(1))}).values()
+            inner.keep(kept := Scratch(spark.range(1)))
+        assert exists(kept.rows) and not exists(made)
+    assert not exists(kept.rows)
+
+
+def test_small_batches_touch_few_files_and_never_rewrite_the_snapshot(spark, as_if_large, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"], ranged_by="id").commit(
+        spark.range(50_000).withColumn("value", F.col("id"))
+    )
+    table = KeyedTable(spark, str(tmp_path), ["id"], ranged_by="id", compact_every=2, keep_commits=1)
+    for row in [(7, -1), (8, None), (7, -3), (9, -4)]:
+        table.commit(frame(spark, "id long, value long", [row]), F.isnull("value"))
+
+    found = table.lookup(frame(spark, "id long", [(-5,), (6,), (7,), (8,), (9,), (10**6,)]))
+    assert_same_rows(found, [(6, 6), (7, -3), (9, -4)])
+    assert sum("snapshot" in file for file in found.inputFiles()) == 1
+    assert sum("snapshot" in file for file in table.read().inputFiles()) == 8
+    assert_same_rows(table.read(as_of=3).where("id BETWEEN 7 AND 9"), [(7, -3), (9, 9)])
+    folders = sorted(folder.name[9:-33] for folder in tmp_path.iterdir())
+    assert folders == ["0-snapshot", "3-merged", "4-changes", "4-merged"]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path / "table"), ["key"], compact_every=3)

@@ -42,6 +42,14 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     assert_same_rows(stored, run_sql(awkward_dir, equivalent_sql(name)))
 
 
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, awkward_dir, tmp_path, name):
+    QUERIES[name](spark, awkward_dir, str(tmp_path))
+    (tmp_path / "checkpoint").rename(tmp_path / "lost")
+    with pytest.raises(ValueError, match="written by another stream"):
+        QUERIES[name](spark, awkward_dir, str(tmp_path))
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path):
     name = "raw_player_attributes"
     feed = arriving_files(spark, f"{awkward_dir}/{name}.parquet", RAW[name], bytes_per_batch=1)

@@ -5,18 +5,17 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.ranking import newest_per_key
-from touchline.operators.skew import skew_join
+from touchline.functions.gaps import complete_rows
 from touchline.operators.unions import union_all
-from touchline.plans.changes import with_liveness
-from touchline.plans.curated import build_matches, build_rosters, label_matches
-from touchline.plans.matches import SCORELINE, complete_sides, match_facts, side_lineups, sides
+from touchline.plans.changes import is_upsert, with_liveness
+from touchline.plans.curated import build_matches, label_matches
+from touchline.plans.matches import SCORELINE, match_facts, sides
 from touchline.schemas import CURATED
-from touchline.scratch import materialize
+from touchline.scratch import Scratch
 from touchline.sources.keyed_table import KeyedTable
 
-_MATCH_DETAILS = [name for name in CURATED["matches"].names if name != "match_id"]
-_SQUAD = ["team_id", "season"]
+_ROSTER = CURATED["rosters"].names
+_LINEUPS = ("season", *SCORELINE, "home_starters", "away_starters")
 
 
 class CuratedMatches:
@@ -27,7 +26,7 @@ class CuratedMatches:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, ["match_id"])
+        self._table = KeyedTable(spark, folder, ["match_id"], version=["change_id"])
 
     def initialise(self, raw_matches: DataFrame) -> None:
         """Store the matches as they were before any change, unless the table exists."""
@@ -35,13 +34,13 @@ class CuratedMatches:
         self._table.initialise(build_matches(raw_matches).distinct().withColumns(untouched))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes. An upsert with a gap takes its match out, as a delete does."""
-        is_live = F.col("is_live")
-        # Only the date of a match that stays has to be readable.
-        known = with_liveness(changes).withColumn("date", F.when(is_live, F.col("date")))
-        details = [F.when(is_live, F.col(name)).alias(name) for name in _MATCH_DETAILS]
-        versions = label_matches(known).select("match_id", *details, "change_id", "is_live")
-        self._table.upsert_newer(versions, ["change_id"])
+        """Apply a batch of changes. An upsert with a gap takes its match out, as a delete does.
+
+        The stored table is not read. An unreadable date in any upsert fails the whole batch.
+        """
+        known = with_liveness(changes).withColumn("date", F.when(is_upsert(), F.col("date")))
+        columns = *CURATED["matches"].names, "change_id", "is_live"
+        self._table.upsert(label_matches(known).select(*columns))
 
     def read(self) -> DataFrame:
         """The current matches."""
@@ -73,55 +72,86 @@ def merge_match_changes(
     return table.read()
 
 
-def refresh_rosters(raw_matches: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
-    """Bring the stored ``rosters`` in line with all ``changes`` so far.
+class StoredRosters:
+    """The rosters in ``folder``, kept current by merging changes.
 
-    Only the squads that a changed match belongs or belonged to are worked out again. Returns the
-    roster rows that the changes have ``added`` or ``removed``, compared with ``raw_matches``.
+    A roster row counts the starts that back it, and each match's current line-ups are stored beside
+    the rosters. So a batch adds its line-ups and takes back those they replace, and reads only the
+    files that hold its matches and teams.
     """
-    key = CURATED["rosters"].names
-    table = KeyedTable(raw_matches.sparkSession, f"{output_dir}/rosters", key)
-    table.initialise(build_rosters(raw_matches))
 
-    revisions = match_facts(with_liveness(changes)).select(
-        "match_id", "change_id", "is_live", "season", *SCORELINE, "home_starters", "away_starters"
-    )
-    newest = materialize(newest_per_key(revisions, ["match_id"], ["change_id"]))
-    originals = _squads(match_facts(raw_matches)).distinct().join(newest, "match_id", "left_semi")
-    # Superseded changes count too, since an earlier run may have applied them.
-    affected = materialize(union_all(originals, _squads(revisions)).select(_SQUAD).distinct())
-
-    stored = skew_join(table.read(), affected, _SQUAD, "left_semi")
-    before, after, is_stored = F.col("before"), F.col("after"), F.col("stored")
-    differences = materialize(
-        union_all(
-            stored.withColumn("stored", F.lit(True)),
-            _starts_before_and_after(raw_matches, newest, affected),
+    def __init__(self, spark: SparkSession, folder: str):
+        self._rosters = KeyedTable(spark, f"{folder}/rosters", _ROSTER, ranged_by="team_id")
+        self._matches = KeyedTable(
+            spark, f"{folder}/lineups", ["match_id"], version=["change_id"], ranged_by="match_id"
         )
-        .groupBy(*key)
-        .agg(*((F.count_if(flag) > 0).alias(flag) for flag in ("before", "after", "stored")))
-        .where((after != before) | (after != is_stored))
-    )
-    table.commit(differences.where(after != is_stored), remove_if=~after)
-    change = F.when(after, "added").otherwise("removed")
-    return differences.where(after != before).select(*key, change.alias("change"))
 
+    def initialise(self, raw_matches: DataFrame) -> None:
+        """Store the rosters as they were before any change, unless they exist."""
+        lineups = F.struct(*_LINEUPS)
+        self._matches.initialise(
+            match_facts(complete_rows(raw_matches))
+            .select("match_id", *_LINEUPS)
+            .distinct()
+            .select(
+                "match_id",
+                F.lit(None).cast("long").alias("change_id"),
+                lineups.alias("lineups"),
+                F.when(F.lit(False), lineups).alias("earlier"),
+            )
+        )
+        starts = _starts(self._matches.read(), "lineups", 1)
+        self._rosters.initialise(_add_up(starts.withColumn("is_original", F.lit(True))))
 
-def _squads(matches: DataFrame) -> DataFrame:
-    team = F.explode(F.array("home_team_id", "away_team_id"))
-    return matches.select("match_id", team.alias("team_id"), "season")
+    def merge(self, changes: DataFrame) -> None:
+        """Apply a batch of changes; those that were applied or superseded before have no effect."""
+        self._catch_up()
+        lineups = F.when(F.col("is_live"), F.struct(*_LINEUPS)).alias("lineups")
+        offered = match_facts(with_liveness(changes)).select("match_id", "change_id", lineups)
+        with self._matches.newer_rows(offered) as newer:
+            self._matches.commit(newer.withColumn("earlier", F.col("replaced.lineups")))
+        self._catch_up()
 
+    def read(self) -> DataFrame:
+        """The current rosters."""
+        return self._rosters.read().where("starts > 0").select(_ROSTER)
+
+    def differences(self) -> DataFrame:
+        """The rows that all changes so far have ``added`` or ``removed``."""
+        change = F.when(F.col("is_original"), "removed").otherwise("added").alias("change")
+        return self._rosters.read().where("NOT is_original OR starts = 0").select(*_ROSTER, change)
+
+    def _catch_up(self) -> None:
+        """Carry the last commit of line-ups over to the rosters, unless that has been done."""
+        number = self._matches.last_commit()
+        if self._rosters.is_repeat(number):
+            return
+        changed = self._matches.committed_rows(number)
+        moves = union_all(_starts(changed, "lineups", 1), _starts(changed, "earlier", -1))
+        with Scratch(_add_up(moves).where("starts != 0")) as net:
+            updated = _add_up(union_all(net, self._rosters.lookup(net)))
+            self._rosters.commit(updated, F.expr("starts = 0 AND NOT is_original"), number)
 
-def _starts_before_and_after(
-    raw_matches: DataFrame, newest: DataFrame, affected: DataFrame
-) -> DataFrame:
-    """The starts in the affected squads, flagged by whether they count before and after."""
-    lineups = side_lineups(complete_sides(raw_matches), *_SQUAD)
-    original = (
-        skew_join(lineups, affected, _SQUAD, "left_semi")
-        .join(newest.select("match_id", "change_id"), "match_id", "left")
-        .withColumns({"before": F.lit(True), "after": F.isnull("change_id")})
+
+def refresh_rosters(raw_matches: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
+    """Merge ``changes`` into the stored rosters, and return how those differ from the original."""
+    rosters = StoredRosters(raw_matches.sparkSession, output_dir)
+    rosters.initialise(raw_matches)
+    rosters.merge(changes)
+    return rosters.differences()
+
+
+def _starts(matches: DataFrame, lineups: str, sign: int) -> DataFrame:
+    return sides(matches.select(f"{lineups}.*")).select(
+        F.explode("starters").alias("player_id"),
+        "team_id",
+        "season",
+        F.lit(sign).alias("starts"),
+        F.lit(False).alias("is_original"),
+    )
+
+
+def _add_up(starts: DataFrame) -> DataFrame:
+    return starts.groupBy(*_ROSTER).agg(
+        F.sum("starts").alias("starts"), F.bool_or("is_original").alias("is_original")
     )
-    revised = sides(newest.where("is_live")).withColumn("after", F.lit(True))
-    player = F.explode("starters").alias("player_id")
-    return union_all(revised, original).select(player, *_SQUAD, "before", "after")

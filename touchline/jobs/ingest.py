@@ -9,6 +9,7 @@ from touchline.operators.profile import row_counts
 from touchline.plans.curated import build_players
 from touchline.schemas import CURATED, DELIVERED_MATCHES, DELIVERED_RATINGS, RATING_SCORES, RAW
 from touchline.scratch import Scratch
+from touchline.sources.csv_exports import DEFAULT_FORMAT, ExportFormat
 from touchline.sources.deliveries import ORIGIN, read_deliveries
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import raw_csv, write_table
@@ -17,9 +18,11 @@ from touchline.sources.tables import raw_csv, write_table
 _RECORD_AGE = ("received_at", "file_id", "record_no")
 
 
-def import_exports(spark: SparkSession, raw_dir: str, data_dir: str) -> DataFrame:
+def import_exports(
+    spark: SparkSession, raw_dir: str, data_dir: str, form: ExportFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Store the six CSV exports, typed but uncleaned, as the Parquet tables that queries read."""
-    exports = raw_csv(spark, raw_dir)
+    exports = raw_csv(spark, raw_dir, form)
     return row_counts({name: write_table(exports[name], data_dir, name) for name in exports})
 
 
@@ -76,7 +79,7 @@ def upsert_players(raw_players: DataFrame, drops: DataFrame, output_dir: str) ->
     spark, schema = drops.sparkSession, RAW["raw_players"]
     delivered = read_deliveries(drops, "players", schema)
     problem = F.coalesce("problem", F.when(has_gap(delivered, schema.names), "incomplete"))
-    table = KeyedTable(spark, f"{output_dir}/players", ["player_id"])
+    table = KeyedTable(spark, f"{output_dir}/players", ["player_id"], version=_RECORD_AGE)
     quarantine = KeyedTable(spark, f"{output_dir}/quarantined_players", ["file_id", "record_no"])
     with _parsed_once(delivered.withColumn("problem", problem)) as records:
         quarantine.commit(_rejected(records))
@@ -86,5 +89,5 @@ def upsert_players(raw_players: DataFrame, drops: DataFrame, output_dir: str) ->
             .withColumnRenamed("player_api_id", "player_id")
         )
         table.initialise(build_players(raw_players).to(usable.schema))
-        table.upsert_newer(usable, _RECORD_AGE)
+        table.upsert(usable)
     return table.read().select(*CURATED["players"].names, "file_id")

@@ -2,6 +2,7 @@
 
 Each works off the files that have arrived and returns its stored table. Called again with the same
 ``output_dir``, it takes in only the new files. With an ``interval`` it keeps running instead.
+With ``keep_commits``, it deletes the versions of its table that it wrote more batches ago than that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,16 @@ STREAM_CURATED_MATCHES_SQL = over_views("SELECT DISTINCT * FROM matches")
 
 
 def stream_rosters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep season rosters current, with each player's starts and first and last match."""
     reports = _feed(spark, data_dir, "raw_matches")
-    return keep_rosters(reports, output_dir or new_folder(spark, "stream"), interval)
+    folder = output_dir or new_folder(spark, "stream")
+    return keep_rosters(reports, folder, interval, keep_commits)
 
 
 STREAM_ROSTERS_SQL = over_views("""
@@ -50,11 +56,16 @@ STREAM_ROSTERS_SQL = over_views("""
 
 
 def stream_team_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep wins and goals per team and season current while corrections arrive out of order."""
     matches, changes = raw_matches(spark, data_dir), _feed(spark, data_dir, "match_changes")
-    return keep_team_totals(matches, changes, output_dir or new_folder(spark, "stream"), interval)
+    folder = output_dir or new_folder(spark, "stream")
+    return keep_team_totals(matches, changes, folder, interval, keep_commits)
 
 
 STREAM_TEAM_TOTALS_SQL = over_views(f"""
@@ -67,11 +78,16 @@ STREAM_TEAM_TOTALS_SQL = over_views(f"""
 
 
 def stream_latest_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep each player's current rating and running variation in potential."""
     snapshots = _feed(spark, data_dir, "raw_player_attributes")
-    return keep_latest_ratings(snapshots, output_dir or new_folder(spark, "stream"), interval)
+    folder = output_dir or new_folder(spark, "stream")
+    return keep_latest_ratings(snapshots, folder, interval, keep_commits)
 
 
 STREAM_LATEST_RATINGS_SQL = over_views(f"""
@@ -82,11 +98,16 @@ STREAM_LATEST_RATINGS_SQL = over_views(f"""
 
 
 def stream_gap_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Watch the gaps in the rating feed week by week."""
     snapshots = _feed(spark, data_dir, "raw_player_attributes")
-    return keep_weekly_gaps(snapshots, output_dir or new_folder(spark, "stream"), interval)
+    folder = output_dir or new_folder(spark, "stream")
+    return keep_weekly_gaps(snapshots, folder, interval, keep_commits)
 
 
 STREAM_GAP_MONITOR_SQL = f"""

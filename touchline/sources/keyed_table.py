@@ -1,12 +1,13 @@
 """A stored Parquet table with one row per key, updated in numbered commits.
 
 Plain Parquet cannot be changed in place, and rewriting a table for every batch costs as much as
-rebuilding it. So a commit writes only the rows it changes, to a new folder::
+rebuilding it. So a commit writes only its own rows, to a new folder, and reads none::
 
     0000000000-snapshot-<id>/    the whole table
     0000000001-changes-<id>/     rows that replace, add or remove their key
+    0000000064-merged-<id>/      all changes since the snapshot, one per key
 
-A folder counts once Spark has marked it complete, and is never touched again. A job that stops
+A folder counts once Spark has marked it complete, and is never changed again. A job that stops
 midway therefore leaves the table as it was, and readers are not disturbed by a running writer.
 """
 
@@ -21,35 +22,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.folders import child_names, is_file
+from touchline.folders import child_names, folder_size, hadoop_path, is_file
 from touchline.operators.ranking import newest_per_key
 from touchline.operators.unions import union_all
 from touchline.scratch import Scratch
+from touchline.sources.key_ranges import files_holding, in_key_ranges
 
 _COMMIT, _REMOVED = "_commit", "_removed"
-_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)-\w+")
+_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|merged|changes)-\w+")
+
+# Changes are folded into a new snapshot only once they are this share of its size.
+_REWRITE_SHARE = 0.5
 
 
 class _Part(NamedTuple):
     number: int
-    is_snapshot: bool
+    kind: str
     path: str
 
 
 class KeyedTable:
     """A table in ``folder`` whose ``key`` columns are never null. One job writes it at a time.
 
-    After ``compact_every`` commits the changes are folded into a new snapshot, which bounds the
-    work of reading. Folders before the newest snapshot are left to the site's retention policy.
+    Args:
+        version: Columns by which a key's highest row counts, whenever it was committed; null is the
+            oldest. Without them, the last commit counts.
+        ranged_by: An integer key column by whose ranges snapshots are laid out, so that ``lookup``
+            opens only the files that it needs.
+        compact_every: The number of change folders at which they are merged into one.
+        keep_commits: If given, folders that this object wrote are deleted once they are not needed
+            to read the table as of that many commits ago. Those of earlier runs are never deleted.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], compact_every: int = 64
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        ranged_by: str | None = None,
+        compact_every: int = 64,
+        keep_commits: int | None = None,
     ):
+        if keep_commits is not None and keep_commits < 1:
+            raise ValueError("One earlier commit must stay readable, to repeat a stopped batch.")
         self.spark = spark
         self.folder = folder
         self.key = list(key)
+        self.version = list(version)
+        self.ranged_by = ranged_by
         self.compact_every = compact_every
+        self.keep_commits = keep_commits
+        self._complete: set[str] = set()
+        self._written: set[str] = set()
 
     def last_commit(self) -> int | None:
         """The number of the newest commit; ``None`` before the first."""
@@ -60,26 +85,33 @@ class KeyedTable:
         return self.last_commit() is not None
 
     def is_repeat(self, number: int) -> bool:
-        """Whether commit ``number`` has been made already, as when a stream reruns its last batch.
-
-        A lower number means that the stream has lost its checkpoint, and is an error.
-        """
-        last = self.last_commit()
-        if last is not None and number < last:
-            raise ValueError(f"{self.folder} is at commit {last} and cannot go back to {number}.")
-        return number == last
+        """Whether commit ``number`` is the last one, as when a stream reruns its last batch."""
+        return number == self.last_commit()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after commit ``as_of``, by default after the newest."""
-        *changes, snapshot = self._current_parts(as_of)
-        rows = self.spark.read.schema(self._schema).parquet(snapshot.path)
+        *changes, snapshot = self._required_parts(as_of)
+        rows = self._scan([snapshot.path])
         if not changes:
-            return rows
-        paths = [part.path for part in changes]
-        logged = self.spark.read.schema(self._change_schema).parquet(*paths)
-        changed = newest_per_key(logged, self.key, [_COMMIT]).where(~F.col(_REMOVED))
-        untouched = rows.join(logged, self.key, "left_anti")
-        return union_all(changed.select(rows.columns), untouched)
+            return rows.drop(_REMOVED, _COMMIT)
+        rivals = logged = self._scan([part.path for part in changes])
+        if self.version:
+            rivals = union_all(logged, rows.join(logged, self.key, "left_semi"))
+        untouched = rows.join(logged, self.key, "left_anti").drop(_REMOVED, _COMMIT)
+        return union_all(self._resolve(rivals), untouched)
+
+    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows of ``read`` that have one of the ``keys``, which should be stored rows."""
+        paths = []
+        for part in self._required_parts(as_of):
+            is_ranged = self.ranged_by and part.kind != "changes"
+            paths += files_holding(part.path, keys, self.ranged_by) if is_ranged else [part.path]
+        return self._resolve(self._scan(paths).join(keys, self.key, "left_semi"))
+
+    def committed_rows(self, number: int) -> DataFrame:
+        """The rows that were given to a commit after the first."""
+        paths = [part.path for part in self._parts() if part[:2] == (number, "changes")]
+        return self.spark.read.parquet(*paths).drop(_REMOVED, _COMMIT)
 
     def initialise(self, rows: DataFrame) -> None:
         """Store ``rows`` as commit 0, unless the table exists."""
@@ -94,67 +126,102 @@ class KeyedTable:
         The ``number`` is by default the next one. A repeat of the last commit is skipped.
         """
         is_removal = F.lit(False) if remove_if is None else remove_if
-        last = self.last_commit()
-        if last is None:
+        parts = self._current_parts()
+        if not parts:
             self._write(rows.where(~is_removal), number or 0, "snapshot")
             return
+        last = parts[0].number
         number = last + 1 if number is None else number
-        if self.is_repeat(number):
+        if number < last:
+            raise ValueError(f"{self.folder} is at commit {last} and cannot go back to {number}.")
+        if number == last:
             return
         changes = rows.withColumns({_REMOVED: is_removal, _COMMIT: F.lit(number).cast("long")})
-        self._write(changes.to(self._change_schema), number, "changes")
-        if len(self._current_parts()) > self.compact_every:
-            self._write(self.read(), number, "snapshot")
+        written = self._write(changes.to(self._change_schema), number, "changes")
+        if len(parts) >= self.compact_every:
+            self._compact([written, *(part.path for part in parts)], number)
+        if self.keep_commits is not None:
+            for path in self._written.intersection(self.superseded(number - self.keep_commits)):
+                file_system, location = hadoop_path(self.spark, path)
+                file_system.delete(location, True)
+                self._written.remove(path)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Commit each key's highest version. Repeating or reordering calls changes nothing."""
+        self.commit(newest_per_key(rows, self.key, self.version))
 
     @contextmanager
-    def newer_rows(
-        self, rows: DataFrame, version: Sequence[str], as_of: int | None = None
-    ) -> Iterator[DataFrame]:
-        """Each key's row with the highest ``version``, unless the stored row is as new.
-
-        The stored row comes along as the struct ``replaced``. A null version is the oldest. The
-        offered rows are put in scratch space for the length of the ``with`` block: where they are
-        few, Spark then filters the table by them instead of shuffling it.
+    def newer_rows(self, rows: DataFrame, as_of: int | None = None) -> Iterator[DataFrame]:
+        """Each key's row with the highest version, unless the stored row is as new.
+
+        The stored row comes along as the struct ``replaced``. The result can be used for the length
+        of the ``with`` block.
         """
-        with Scratch(newest_per_key(rows, self.key, version)) as offered:
-            stored = self.read(as_of).join(offered, self.key, "left_semi")
-            replaced = stored.select(*self.key, F.struct("*").alias("replaced"))
+        with Scratch(newest_per_key(rows, self.key, self.version)) as offered:
+            replaced = self.lookup(offered, as_of).select(*self.key, F.struct("*").alias("replaced"))
             # For a new key this is a struct of nulls, which sorts before any version.
-            stored_version = F.struct(*(f"replaced.{name}" for name in version))
+            stored_version = F.struct(*(f"replaced.{name}" for name in self.version))
             yield offered.join(replaced, self.key, "left").where(
-                F.struct(*version) > stored_version
+                F.struct(*self.version) > stored_version
             )
 
-    def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
-        """Commit the ``newer_rows``. Repeating or reordering calls does not change the outcome."""
-        with self.newer_rows(rows, version) as newer:
-            self.commit(newer.select(rows.columns))
+    def superseded(self, as_of: int | None = None) -> list[str]:
+        """The folders that no read as of that commit, or of a later one, will open."""
+        needed = self._current_parts(as_of)
+        return [part.path for part in self._parts(as_of) if part not in needed]
+
+    def _compact(self, paths: list[str], number: int) -> None:
+        *logged, stored = (folder_size(self.spark, path) for path in paths)
+        if sum(logged) >= _REWRITE_SHARE * stored:
+            self._write(self.read(), number, "snapshot")
+        else:
+            self._write(self._newest(self._scan(paths[:-1])), number, "merged")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._change_schema).parquet(*paths)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self.key, [*self.version, _COMMIT])
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).where(f"{_REMOVED} IS NOT TRUE").select(self._schema.names)
 
     @cached_property
     def _schema(self) -> StructType:
-        return self.spark.read.parquet(self._current_parts()[-1].path).schema
+        return self.spark.read.parquet(self._required_parts()[-1].path).schema
 
     @cached_property
     def _change_schema(self) -> StructType:
         return StructType([*self._schema]).add(_REMOVED, "boolean").add(_COMMIT, "long")
 
     def _parts(self, as_of: int | None = None) -> Iterator[_Part]:
-        """Complete folders, newest first. A snapshot comes before the changes it has absorbed."""
+        """Complete folders, newest first. A compaction comes before the changes it has absorbed."""
         for name in sorted(child_names(self.spark, self.folder), reverse=True):
             found = _FOLDER_NAME.fullmatch(name)
             path = f"{self.folder}/{name}"
             wanted = found and (as_of is None or int(found[1]) <= as_of)
-            if wanted and is_file(self.spark, f"{path}/_SUCCESS"):
-                yield _Part(int(found[1]), found[2] == "snapshot", path)
+            if wanted and (path in self._complete or is_file(self.spark, f"{path}/_SUCCESS")):
+                self._complete.add(path)
+                yield _Part(int(found[1]), found[2], path)
 
     def _current_parts(self, as_of: int | None = None) -> list[_Part]:
         parts = []
         for part in self._parts(as_of):
-            parts.append(part)
-            if part.is_snapshot:
-                return parts
+            if part.kind == "snapshot":
+                return [*parts, part]
+            if not parts or parts[-1].kind != "merged":
+                parts.append(part)
+        return []
+
+    def _required_parts(self, as_of: int | None = None) -> list[_Part]:
+        if parts := self._current_parts(as_of):
+            return parts
         raise FileNotFoundError(f"No table has been committed in {self.folder}")
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex}")
+    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
+        if self.ranged_by and kind != "changes":
+            rows = in_key_ranges(rows, self.ranged_by)
+        path = f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._written.add(path)
+        return path

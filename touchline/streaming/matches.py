@@ -41,7 +41,12 @@ def keep_curated_matches(
     return spark.read.schema(CURATED["matches"]).parquet(path)
 
 
-def keep_rosters(reports: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
+def keep_rosters(
+    reports: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    keep_commits: int | None = None,
+) -> DataFrame:
     """Keep each player's starts, and first and last match, per team and season."""
     key = CURATED["rosters"].names
     matches = _first_reports(
@@ -58,4 +63,4 @@ def keep_rosters(reports: DataFrame, output_dir: str, interval: str | None = Non
             F.max("played_at").alias("last_at"),
         )
     )
-    return keep_table(rosters, key, output_dir, interval)
+    return keep_table(rosters, key, output_dir, interval, keep_commits)

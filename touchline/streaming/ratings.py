@@ -16,7 +16,10 @@ from touchline.streaming.runner import keep_table
 
 
 def keep_latest_ratings(
-    snapshots: DataFrame, output_dir: str, interval: str | None = None
+    snapshots: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep each player's latest rating by date, number of snapshots and variation in potential."""
     summary = F.col("summary")
@@ -34,11 +37,14 @@ def keep_latest_ratings(
             sample_deviation(summary).alias("variation"),
         )
     )
-    return keep_table(current, ["player_id"], output_dir, interval)
+    return keep_table(current, ["player_id"], output_dir, interval, keep_commits)
 
 
 def keep_weekly_gaps(
-    snapshots: DataFrame, output_dir: str, interval: str | None = None
+    snapshots: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep the rows, incomplete rows and missing cells of each week; late rows revise theirs."""
     week = week_start(try_time(F.col("date"))).alias("week_start")
@@ -52,4 +58,4 @@ def keep_weekly_gaps(
             F.sum("gaps").alias("null_count"),
         )
     )
-    return keep_table(weeks, ["week_start"], output_dir, interval)
+    return keep_table(weeks, ["week_start"], output_dir, interval, keep_commits)

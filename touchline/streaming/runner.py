@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from touchline.folders import is_file
+from touchline.folders import child_names, hadoop_path, is_file
 from touchline.sources.keyed_table import KeyedTable
 
 BYTES_PER_BATCH = 64 * 2**30
 
+_OWNER = "_stream-"
+
 # State that is never evicted belongs on disk, and a batch should upload only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,26 +57,45 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
 ) -> None:
-    """Start a stream and wait until it ends; a failure of the stream is raised here."""
+    """Start a stream and wait until it ends; a failure of the stream is raised here.
+
+    The stream's id is recorded in ``<output_dir>/table``. A stream with another checkpoint would
+    number its batches anew, and they would pass for repeats, so it is refused.
+    """
+    table, checkpoint = f"{output_dir}/table", f"{output_dir}/checkpoint"
+    owners = [name for name in child_names(spark, table) if name.startswith(_OWNER)]
+    if owners and owners != [f"{_OWNER}{_stream_id(spark, checkpoint)}"]:
+        raise ValueError(f"{table} was written by another stream than the one in {checkpoint}.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     with _state_on_disk(spark):
         query = writer.start()
     try:
+        file_system, marker = hadoop_path(spark, f"{table}/{_OWNER}{query.id}")
+        file_system.createNewFile(marker)
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    path = f"{checkpoint}/metadata"
+    return spark.read.json(path, "id string").first().id if is_file(spark, path) else None
+
+
 def keep_table(
-    aggregate: DataFrame, key: list[str], output_dir: str, interval: str | None
+    aggregate: DataFrame,
+    key: list[str],
+    output_dir: str,
+    interval: str | None,
+    keep_commits: int | None,
 ) -> DataFrame:
     """Keep a streaming aggregate in the ``KeyedTable`` ``<output_dir>/table``, and return it.
 
     A batch writes only the keys it changed, under its own number, so its repetition is skipped.
     """
     spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{output_dir}/table", key)
+    table = KeyedTable(spark, f"{output_dir}/table", key, keep_commits=keep_commits)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         if table.is_repeat(batch_id):

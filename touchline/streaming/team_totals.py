@@ -2,9 +2,11 @@
 
 A correction has to take back what the version before it contributed, which a streaming aggregate
 cannot do. So the current version of each match is stored beside the totals, and a batch adds the
-new versions and subtracts those they replace.
+new versions and subtracts those they replace. It reads only the files that hold its matches and teams.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,20 @@ _DETAILS = ("league_id", "season", *SCORELINE)
 
 
 def keep_team_totals(
-    raw_matches: DataFrame, changes: DataFrame, output_dir: str, interval: str | None = None
+    raw_matches: DataFrame,
+    changes: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    keep_commits: int | None = None,
 ) -> DataFrame:
     """Keep matches played, wins and goals per league, season and team in ``<output_dir>/table``.
 
     The totals start from ``raw_matches`` on the first run and then follow the ``changes`` stream.
     """
     spark = changes.sparkSession
-    versions = KeyedTable(spark, f"{output_dir}/versions", ["match_id"])
-    totals = KeyedTable(spark, f"{output_dir}/table", _KEY)
+    stored = partial(KeyedTable, spark, keep_commits=keep_commits)
+    versions = stored(f"{output_dir}/versions", ["match_id"], ["change_id"], ranged_by="match_id")
+    totals = stored(f"{output_dir}/table", _KEY, ranged_by="team_id")
     originals = scored_matches(raw_matches, "league_id", "season")
     versions.initialise(originals.withColumn("change_id", F.lit(None).cast("long")))
     totals.initialise(_add_up(_contributions(versions.read(), 1)))
@@ -42,10 +49,10 @@ def keep_team_totals(
             return
         details = [F.when(is_upsert(), F.col(name)).alias(name) for name in _DETAILS]
         offered = match_facts(known_changes(batch)).select("match_id", *details, "change_id")
-        with versions.newer_rows(offered, ["change_id"], batch_id) as newer, Scratch(newer) as new:
+        with versions.newer_rows(offered, batch_id) as newer, Scratch(newer) as new:
             versions.commit(new.drop("replaced"), number=number)
             moves = _contributions(new, 1).unionByName(_contributions(new.select("replaced.*"), -1))
-            touched = totals.read(batch_id).join(moves, _KEY, "left_semi")
+            touched = totals.lookup(moves, batch_id)
             totals.commit(_add_up(moves.unionByName(touched)), F.col("played") == 0, number)
 
     run_stream(spark, changes.writeStream.foreachBatch(apply), output_dir, interval)
