@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, frame, read_rows
 from tests.made_up import match
-from touchline.jobs.xml_tables import normalise_xml
+from touchline.jobs.xml_tables import normalise_xml, read_xml_table
 from touchline.plans.goals import goal_events, goal_score_mismatches
 from touchline.queries import goals
 from touchline.sources.tables import read_table
@@ -46,6 +46,8 @@ def test_a_goal_takes_the_first_direct_child_of_each_name(spark):
         "<Team>4</Team>": None,
         "<team side='home'><![CDATA[1]]><!-- or -->&#50;</team>": 12,
         "<team>-1</team>": None,
+        "<team>1<x>9</x>2</team>": 12,
+        "<team><x/>10</team>": 10,
         f"<team>{'9' * 18}</team>": 10**18 - 1,
         f"<team>{'1' * 19}</team>": None,
         f"<comment>{'⚽' * 60_000}</comment><team>007</team>": 7,
@@ -56,6 +58,12 @@ def test_a_goal_takes_the_first_direct_child_of_each_name(spark):
     assert_same_rows(events.select("goal_no", "team_id"), enumerate(values.values(), start=1))
 
 
+def test_a_goal_is_credited_to_a_team_with_any_64_bit_id(spark):
+    text = f"<goal><value><team>{2**62 + 1}</team></value></goal>"
+    matches = frame(spark, "raw_matches", [match(1, home_team_api_id=2**62 + 1, goal=text)])
+    assert goal_score_mismatches(matches).count() == 0
+
+
 def path_counts(data_dir) -> dict[str, list[int]]:
     """For each path, its number of elements in every match that has it."""
 
@@ -107,28 +115,31 @@ def test_an_unknown_layout_becomes_linked_typed_tables(spark, reports, tmp_path)
             ("r", None, None, "/r", None, 2, 0),
             ("r", None, "day", "/r/day", "timestamp_ntz", 2, 1),
             ("r_card", "r", "text", "/r/card", "string", 12, 0),
-            ("r_card", "r", "min", "/r/card/min", "bigint", 11, 1),
-            ("r_card", "r", "min_2", "/r/card/Min", "double", 1, 0),
+            ("r_card", "r", "min__2", "/r/card/min", "bigint", 11, 1),
+            ("r_card", "r", "min", "/r/card/Min", "double", 1, 0),
         ],
     )
-    roots, cards, other, malformed = (
-        read_table(spark, str(tmp_path), name)
-        for name in ("r", "r_card", "other_elements", "malformed")
-    )
+    roots, cards = (read_xml_table(spark, str(tmp_path), name) for name in ("r", "r_card"))
     assert_same_rows(
-        roots.select("id", "element_no", "day", "day_untyped"),
-        [(0, 1, datetime(2016, 10, 16), None), (1, 1, None, "")],
+        roots.select("id", "element_no", "day", "day__text"),
+        [(0, 1, datetime(2016, 10, 16), "2016-10-16"), (1, 1, None, "")],
     )
     assert_same_rows(
-        cards.where("id = 0").select("element_no", "parent_no", "attributes.by", "min_untyped"),
+        cards.where("id = 0").select("element_no", "parent_no", "attributes.by", "min__2__text"),
         [(3, 1, "a", "?"), (6, 1, None, None)],
     )
-    assert_same_rows(other.select("path", "tail"), [("/r/card", "loose")])
-    assert_same_rows(malformed, [(2,)])
+    tails = read_table(spark, str(tmp_path), "tables").select("table_name", "cells.text.tail")
+    assert_same_rows(tails.dropna(), [("r_card", "loose")])
+    assert_same_rows(read_table(spark, str(tmp_path), "malformed"), [(2,)])
 
 
-def test_paths_beyond_the_limit_are_kept_as_plain_elements(spark, reports, tmp_path):
-    catalogue = normalise_xml(reports, "id", "xml", str(tmp_path), max_paths=4)
-    assert catalogue.count() == 4
-    other = read_table(spark, str(tmp_path), "other_elements").where("tail IS NULL")
-    assert_same_rows(other.select("parent_no", "path", "text"), [(3, "/r/card/Min", "1.5")])
+def test_any_number_of_paths_is_typed_and_no_spelling_is_lost(spark, tmp_path):
+    many = "".join(f"<c{number}>{number}</c{number}>" for number in range(1100))
+    texts = [f"<r><x>1.5</x><n>007</n><m>{many}</m></r>", "<r><x>9007199254740993</x><n>8</n></r>"]
+    documents = frame(spark, "id long, xml string", enumerate(texts))
+    catalogue = normalise_xml(documents, "id", "xml", str(tmp_path))
+    assert catalogue.where("table_name = 'r_m' AND data_type = 'bigint'").count() == 1100
+    assert_same_rows(
+        read_xml_table(spark, str(tmp_path), "r").select("x", "x__text", "n", "n__text"),
+        [(1.5, None, 7, "007"), (2.0**53, "9007199254740993", 8, None)],
+    )

@@ -4,24 +4,23 @@ The layout is first profiled over all elements. The root, and every element that
 children or attributes, then gets a table of its own. Any other element becomes a column of its
 parent's table. A row is identified by the document's key and its ``element_no``, and points to its
 parent's row by ``parent_no``.
-"""
 
-import re
-from dataclasses import dataclass, field
-from functools import partial
+Nothing limits the number of paths, so the layout is itself a table, and all rows are written at
+once, in a partition per table with a map of typed ``cells``. ``read_xml_table`` opens one of them
+with a plain column for each cell.
+"""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import INTEGER_PATTERN, try_real, try_time
-from touchline.jobs.parallel import run_together
-from touchline.operators.unions import stack
+from touchline.operators.ranking import first_per_group
+from touchline.operators.skew import skew_join
 from touchline.operators.xml_documents import read_elements
-from touchline.scratch import Scratch
-from touchline.sources.tables import write_table
+from touchline.scratch import materialize, scratch_scope
+from touchline.sources.tables import parquet_path, read_table, write_table
 
-# A column gets the first of these types that fits this share of its values. The other values, such
-# as "unknown" among ids, are kept as text in a second column.
+# A column gets the first of these types that fits this share of its values.
 TYPE_MAJORITY = 0.9
 _READERS = {
     "bigint": lambda text: F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")),
@@ -29,155 +28,128 @@ _READERS = {
     "timestamp_ntz": try_time,
 }
 
-_CATALOGUE = (
-    "table_name string, parent_table string, column_name string, path string, data_type string, "
-    "elements bigint, untyped bigint"
-)
+_LINKS = ("element_no", "parent_no", "attributes")
+_LONGEST_NAME = 100
+
 
+def normalise_xml(documents: DataFrame, key: str, column: str, output_dir: str) -> DataFrame:
+    """Replace ``tables``, ``catalogue`` and ``malformed``, and return the catalogue.
 
-@dataclass(frozen=True)
-class _Value:
-    """Where the text of the elements on ``path`` goes, an empty element giving an empty string.
+    Documents with the same ``key`` are copies. The catalogue has a row per element path, with counts
+    read back from the tables; ``malformed`` has the keys of the documents that are not well-formed.
 
-    Elements that have their own rows and never any text need no column.
+    Every element is one cell, with its number, its typed value and the loose text that follows it.
+    Its text is kept as well wherever the typed value does not spell it, as with ``007``.
     """
+    unique = first_per_group(documents.select(key, column), [key], [F.col(key)], 1, "_copy")
+    parsed = read_elements(unique.drop("_copy"), column)
+    with scratch_scope():
+        elements = materialize(parsed.select(key, F.inline_outer(column)))
+        write_table(elements.where(F.isnull("path")).select(key), output_dir, "malformed")
+        layout = materialize(_lay_out(_profile_paths(elements), key))
+        rows = _table_rows(skew_join(elements, layout, ["path"], "inner"), key)
+        path = parquet_path(output_dir, "tables")
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "table_name")
+        stored = documents.sparkSession.read.schema(rows.schema).parquet(path)
+        return write_table(_describe(layout, stored), output_dir, "catalogue")
+
+
+def read_xml_table(spark: SparkSession, output_dir: str, table_name: str) -> DataFrame:
+    """One table of normalised XML, with a typed column for each of its element paths.
+
+    Beside each number and time stands ``<column>__text``: the text, where the value differs from it.
+    """
+    is_wanted = F.col("table_name") == table_name
+    entries = read_table(spark, output_dir, "catalogue").where(is_wanted).orderBy("path").collect()
+    if not entries:
+        raise ValueError(f"{output_dir} has no table {table_name}")
+    columns = []
+    for entry in entries:
+        name, cell = entry.column_name, F.col("cells")[entry.column_name]
+        if entry.data_type in _READERS:
+            columns += cell[entry.data_type].alias(name), cell["text"].alias(f"{name}__text")
+        elif entry.data_type:
+            columns.append(cell["text"].alias(name))
+    folder = f"{parquet_path(output_dir, 'tables')}/table_name={table_name}"
+    rows = spark.read.parquet(folder)
+    return rows.select(*(name for name in rows.columns if name != "cells"), *columns)
+
+
+def _profile_paths(elements: DataFrame) -> DataFrame:
+    """Per ``path``: whether it ``is_table``, and the ``data_type`` of its text, if it has any."""
+    text = F.col("text")
+    needed = F.greatest(TYPE_MAJORITY * F.count(text), F.lit(1))
+    fitting = [F.when(F.count(read(text)) >= needed, name) for name, read in _READERS.items()]
+    is_table = F.bool_or(
+        F.expr("parent_no IS NULL OR has_children OR occurrence > 1 OR size(attributes) > 0")
+    )
+    plain = F.when(~is_table | (F.count(text) > 0), "string")
+    return (
+        elements.where(F.isnotnull("path"))
+        .groupBy("path")
+        .agg(is_table.alias("is_table"), F.coalesce(*fitting, plain).alias("data_type"))
+    )
 
-    path: str
-    data_type: str | None = None
-    column: str | None = None
-    untyped_column: str | None = None
 
+def _lay_out(paths: DataFrame, key: str) -> DataFrame:
+    """Add each path's ``table_name``, ``parent_table`` and ``column_name``."""
+    path, is_table = F.col("path"), F.col("is_table")
+    tables = paths.where(is_table).select("path", _unique_name(path).alias("name"))
+    tag = F.when(is_table, "text").otherwise(F.substring_index(path, "/", -1))
+    placed = (
+        paths.withColumn("table_path", F.when(is_table, path).otherwise(_parent(path)))
+        .withColumn("parent_path", _parent(F.col("table_path")))
+        .withColumn("column_name", _unique_name(tag, "table_path", taken=(key.lower(), *_LINKS)))
+    )
+    named = placed.join(tables.toDF("table_path", "table_name"), "table_path")
+    linked = named.join(tables.toDF("parent_path", "parent_table"), "parent_path", "left")
+    return linked.drop("table_path", "parent_path")
 
-@dataclass
-class _Table:
-    """The table of the elements on ``path``."""
 
-    path: str
-    name: str
-    parent: str | None
-    has_attributes: bool
-    column_names: set[str]
-    values: list[_Value] = field(default_factory=list)
+def _parent(path: Column) -> Column:
+    return F.regexp_replace(path, r"/[^/]*\z", "")
 
-    def add_value(self, path: str, name: str, data_type: str) -> None:
-        column = _unused_name(name, self.column_names)
-        is_text = data_type == "string"
-        untyped = None if is_text else _unused_name(f"{column}_untyped", self.column_names)
-        self.values.append(_Value(path, data_type, column, untyped))
 
+def _unique_name(wanted: Column, *scope: str, taken: tuple[str, ...] = ()) -> Column:
+    """A plain, short identifier. Namesakes are numbered after two underscores, which no stem has."""
+    plain = F.right(F.regexp_replace(F.lower(wanted), "[^a-z0-9]+", "_"), F.lit(_LONGEST_NAME))
+    stem = F.coalesce(F.nullif(F.btrim(plain, F.lit("_")), F.lit("")), F.lit("element"))
+    number = F.row_number().over(Window.partitionBy(*scope, stem).orderBy("path"))
+    return F.when((number > 1) | stem.isin(*taken), F.concat_ws("__", stem, number)).otherwise(stem)
 
-def normalise_xml(
-    documents: DataFrame, key: str, column: str, output_dir: str, max_paths: int = 1000
-) -> DataFrame:
-    """Write the tables for the XML in ``column``, and return a catalogue of what they hold.
 
-    The catalogue has a row per element path, with counts read back from the tables. Two more tables
-    take what those cannot: ``malformed`` has the keys of documents that are not well-formed, and
-    ``other_elements`` has, as plain rows, the elements that are followed by loose text and those
-    beyond the ``max_paths`` outermost and most frequent paths.
-    """
-    spark = documents.sparkSession
-    parsed = read_elements(documents.select(key, column).distinct(), column)
-    with Scratch(parsed.select(key, F.inline_outer(column))) as elements:
-        layout = _lay_out(_profile_paths(elements, max_paths), key)
-        is_placed = F.col("path").isin([value.path for table in layout for value in table.values])
-        other = elements.where(F.isnotnull("path") & (~is_placed | F.isnotnull("tail")))
-        outputs = {
-            **{table.name: _fill(table, elements, key) for table in layout},
-            "other_elements": other.drop("occurrence", "child_texts"),
-            "malformed": elements.where(F.isnull("path")).select(key),
-        }
-        writes = {name: partial(write_table, outputs[name], output_dir, name) for name in outputs}
-        stored = run_together(spark, writes)
-    if not layout:
-        return spark.createDataFrame([], _CATALOGUE)
-    descriptions = {table.name: _describe(table, stored[table.name]) for table in layout}
-    return stack(descriptions, "table_name")
-
-
-def _profile_paths(elements: DataFrame, max_paths: int) -> list[Row]:
-    """What the elements on each path are like, with every path after that of its parent."""
-    text = F.col("text")
-    needed = F.greatest(TYPE_MAJORITY * F.count(text), F.lit(1))
-    fitting = [F.when(F.count(read(text)) >= needed, name) for name, read in _READERS.items()]
+def _table_rows(elements: DataFrame, key: str) -> DataFrame:
+    text, is_table = F.coalesce("text", F.lit("")), F.col("is_table")
+    typed = {name: F.when(F.col("data_type") == name, read(text)) for name, read in _READERS.items()}
+    spelled = F.coalesce(*(F.col(name).cast("string") for name in typed))
+    kept_text = F.when(~spelled.eqNullSafe(text), text).alias("text")
+    cell = F.struct("column_name", F.struct("element_no", *typed, kept_text, "tail"))
+    row_no = F.when(is_table, F.col("element_no")).otherwise(F.col("parent_no")).alias("row_no")
     return (
-        elements.where(F.isnotnull("path"))
-        .groupBy("path")
+        elements.withColumns(typed)
+        .groupBy(key, row_no, "table_name")
         .agg(
-            F.count("*").alias("elements"),
-            (F.count(text) > 0).alias("has_text"),
-            (F.max("occurrence") > 1).alias("repeats"),
-            F.bool_or(F.size("attributes") > 0).alias("has_attributes"),
-            F.coalesce(*fitting, F.lit("string")).alias("data_type"),
+            *(F.first(F.when(is_table, F.col(name)), True).alias(name) for name in _LINKS),
+            F.map_from_entries(F.sort_array(F.collect_list(cell))).alias("cells"),
         )
-        .orderBy(F.size(F.split("path", "/")), F.desc("elements"), "path")
-        .limit(max_paths)
-        .collect()
+        .drop("row_no")
     )
 
 
-def _lay_out(paths: list[Row], key: str) -> list[_Table]:
-    parents = {profile.path.rpartition("/")[0] for profile in paths}
-    table_names = {"other_elements", "malformed"}
-    tables: dict[str, _Table] = {}
-    for profile in paths:
-        parent_path, _, tag = profile.path.rpartition("/")
-        parent = tables.get(parent_path)
-        if parent and not (profile.repeats or profile.has_attributes or profile.path in parents):
-            parent.add_value(profile.path, tag, profile.data_type)
-            continue
-        table = tables[profile.path] = _Table(
-            path=profile.path,
-            name=_unused_name(profile.path, table_names),
-            parent=parent and parent.name,
-            has_attributes=profile.has_attributes,
-            column_names={key.lower(), "element_no", "parent_no", "attributes"},
-        )
-        if profile.has_text:
-            table.add_value(profile.path, "text", profile.data_type)
-        else:
-            table.values.append(_Value(profile.path))
-    return list(tables.values())
-
-
-def _unused_name(wanted: str, taken: set[str]) -> str:
-    """A plain, short identifier for ``wanted``, numbered if need be, which is then also taken."""
-    stem = re.sub(r"[^a-z0-9]+", "_", wanted.lower())[-100:].strip("_") or "element"
-    name, number = stem, 1
-    while name in taken:
-        number += 1
-        name = f"{stem}_{number}"
-    taken.add(name)
-    return name
-
-
-def _fill(table: _Table, elements: DataFrame, key: str) -> DataFrame:
-    columns = [key, "element_no", "parent_no", *(["attributes"] if table.has_attributes else [])]
-    for value in (value for value in table.values if value.column):
-        if value.path == table.path:
-            text = F.coalesce("text", F.lit(""))
-        else:
-            text = F.col("child_texts")[value.path.rpartition("/")[2]]
-        if value.untyped_column:
-            typed = _READERS[value.data_type](text)
-            untyped = F.when(typed.isNull(), text)
-            columns += [typed.alias(value.column), untyped.alias(value.untyped_column)]
-        else:
-            columns.append(text.alias(value.column))
-    return elements.where(F.col("path") == table.path).select(columns)
-
-
-def _describe(table: _Table, stored: DataFrame) -> DataFrame:
-    def entry(value: _Value) -> Column:
-        untyped = F.count(value.untyped_column or F.lit(None))
-        return F.struct(
-            F.lit(table.parent).cast("string").alias("parent_table"),
-            F.lit(value.column).cast("string").alias("column_name"),
-            F.lit(value.path).alias("path"),
-            F.lit(value.data_type).cast("string").alias("data_type"),
-            (F.count(value.column or "*") + untyped).alias("elements"),
-            untyped.alias("untyped"),
-        )
-
-    entries = stored.agg(F.array(*map(entry, table.values)).alias("entries"))
-    return entries.select(F.inline("entries"))
+def _describe(layout: DataFrame, stored: DataFrame) -> DataFrame:
+    typed = sum(F.count(F.col("cell")[name]) for name in _READERS)
+    counts = (
+        stored.select("table_name", F.explode("cells").alias("column_name", "cell"))
+        .groupBy("table_name", "column_name")
+        .agg(F.count("*").alias("elements"), typed.alias("typed"))
+    )
+    untyped = F.when(F.col("data_type").isin(*_READERS), F.col("elements") - F.col("typed"))
+    return layout.join(counts, ["table_name", "column_name"]).select(
+        "table_name",
+        "parent_table",
+        F.when(F.isnotnull("data_type"), F.col("column_name")).alias("column_name"),
+        "path",
+        "data_type",
+        "elements",
+        F.zeroifnull(untyped).alias("untyped"),
+    )

@@ -30,7 +30,7 @@ _ELEMENT_FIELDS = [
     ("text", pa.string()),
     ("tail", pa.string()),
     ("occurrence", pa.int64()),
-    ("child_texts", pa.map_(pa.string(), pa.string())),
+    ("has_children", pa.bool_()),
 ]
 
 
@@ -40,14 +40,15 @@ def read_records(
     """Replace ``column`` by an array with a struct for each ``record`` child of the ``root``.
 
     A field is the trimmed text of the record's first child of that name, null if there is none.
-    The array is null unless the text is well-formed and has that root.
+    Text inside that child's own children is left out. The array is null unless the text is
+    well-formed and has that root.
     """
 
     def records(top: Element) -> list[tuple] | None:
         if top.tag != root:
             return None
         children = top.findall(record)
-        return [tuple(_trimmed(child.findtext(name)) for name in fields) for child in children]
+        return [tuple(_own_text(child.find(name)) for name in fields) for child in children]
 
     return _parse_column(documents, column, records, [(name, pa.string()) for name in fields])
 
@@ -68,7 +69,7 @@ def read_elements(documents: DataFrame, column: str) -> DataFrame:
 
     Elements are numbered from 1 in document order, and by ``occurrence`` among siblings of their
     name. ``text`` is what stands before an element's first child and ``tail`` what follows its end
-    tag, both trimmed. ``child_texts`` maps each child's name to its text, empty if it has none.
+    tag, both trimmed.
     """
 
     def elements(top: Element) -> list[tuple]:
@@ -76,8 +77,7 @@ def read_elements(documents: DataFrame, column: str) -> DataFrame:
         for number, (parent, path, element) in enumerate(_walk(top), start=1):
             seen[parent, path] += 1
             content = element.items(), _trimmed(element.text), _trimmed(element.tail)
-            child_texts = {child.tag: _trimmed(child.text) or "" for child in element}
-            rows.append((number, parent, path, *content, seen[parent, path], child_texts))
+            rows.append((number, parent, path, *content, seen[parent, path], len(element) > 0))
         return rows
 
     return _parse_column(documents, column, elements, _ELEMENT_FIELDS)
@@ -128,5 +128,11 @@ def _walk(top: Element) -> Iterator[tuple[int | None, str, Element]]:
         pending.extend((number, f"{path}/{child.tag}", child) for child in reversed(element))
 
 
+def _own_text(element: Element | None) -> str | None:
+    if element is None:
+        return None
+    return _trimmed("".join([element.text or "", *[child.tail or "" for child in element]]))
+
+
 def _trimmed(text: str | None) -> str | None:
     return (text or "").strip(_WHITE_SPACE) or None

@@ -4,11 +4,13 @@ These use all matches, complete or not, and each once. Text that is cut off or o
 well-formed gives no goals and no error.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.gaps import complete_rows
-from touchline.operators.ranking import with_rank
+from touchline.functions.parsing import INTEGER_PATTERN
 from touchline.operators.xml_documents import count_paths, read_records
 from touchline.plans.matches import SCORELINE, between_two_teams, match_facts
 
@@ -37,13 +39,18 @@ def goal_texts(raw_matches: DataFrame, *required: str) -> DataFrame:
     return complete_rows(match_facts(raw_matches).select("match_id", *required, "goal"))
 
 
-def _goal_lists(texts: DataFrame) -> DataFrame:
+def _credited_team(goal: Column) -> Column:
+    """The goal's team as any 64-bit id, since it is only compared with those of the match."""
+    return F.when(goal["team"].rlike(INTEGER_PATTERN), goal["team"].try_cast("bigint"))
+
+
+def _goal_lists(texts: DataFrame, read_goal: Callable[[Column], Column] = _typed_goal) -> DataFrame:
     """Each match once, with ``goal`` replaced by an array of ``events``, null if it is malformed.
 
     Parsing comes before the removal of repeats, so the XML, most of the bytes, is never shuffled.
     """
     parsed = read_records(texts, "goal", _ROOT, _GOAL, _FIELDS)
-    return parsed.withColumn("events", F.transform("goal", _typed_goal)).drop("goal").distinct()
+    return parsed.withColumn("events", F.transform("goal", read_goal)).drop("goal").distinct()
 
 
 def goal_events(raw_matches: DataFrame, *required: str) -> DataFrame:
@@ -77,9 +84,12 @@ def top_scorers(raw_matches: DataFrame, raw_players: DataFrame, ranks: int = 3)
         .agg(F.count("*").alias("goals"))
     )
     names = raw_players.select(F.col("player_api_id").alias("player_id"), "player_name")
+    # Spark applies the limit on the rank in every partition, before it gathers a league's season.
+    scorer_rank = F.rank().over(Window.partitionBy("league_id", "season").orderBy(F.desc("goals")))
     return (
-        with_rank(tallies, ["league_id", "season"], ["goals"], "scorer_rank")
+        tallies.withColumn("scorer_rank", scorer_rank)
         .where(F.col("scorer_rank") <= ranks)
+        .withColumn("scorer_rank", F.col("scorer_rank").cast("long"))
         .join(names, "player_id", "left")
         .select("league_id", "season", "player_id", "player_name", "goals", "scorer_rank")
     )
@@ -90,14 +100,14 @@ def goal_score_mismatches(raw_matches: DataFrame) -> DataFrame:
     is_readable = F.isnotnull("events")
 
     def credited_to(team: str) -> Column:
-        goals = F.filter("events", lambda event: event["team_id"] == F.col(team))
+        goals = F.filter("events", lambda credited: credited == F.col(team))
         return F.when(is_readable, F.size(goals).cast("long"))
 
     counts = ["xml_home_goals", "xml_away_goals", "xml_other_goals"]
     home, away, other = map(F.col, counts)
     differs = (home != F.col("home_goals")) | (away != F.col("away_goals")) | (other > 0)
     return (
-        _goal_lists(goal_texts(raw_matches, *SCORELINE).where(between_two_teams()))
+        _goal_lists(goal_texts(raw_matches, *SCORELINE).where(between_two_teams()), _credited_team)
         .withColumn("xml_home_goals", credited_to("home_team_id"))
         .withColumn("xml_away_goals", credited_to("away_team_id"))
         .withColumn("xml_other_goals", F.size("events") - home - away)

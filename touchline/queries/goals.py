@@ -29,7 +29,8 @@ _GOAL_VIEWS = rf"""
     goal_rows AS (
         SELECT match_api_id AS match_id, goal_no, {_child_number("team")} AS team_id,
             {_child_number("player1")} AS player_id, {_child_number("elapsed")} AS minute,
-            {_child_text("goal_type")} AS goal_type
+            {_child_text("goal_type")} AS goal_type,
+            TRY_CAST(regexp_extract({_child_text("team")}, '^-?[0-9]+$') AS BIGINT) AS credited
         FROM (
             SELECT match_api_id, unnest(elements) AS element,
                 generate_subscripts(elements, 1) AS goal_no
@@ -49,7 +50,7 @@ def goal_events(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(events, output_dir or new_folder(spark, "goals"), "goals")
 
 
-GOAL_EVENTS_SQL = _over_goals("FROM goal_rows")
+GOAL_EVENTS_SQL = _over_goals("SELECT * EXCLUDE (credited) FROM goal_rows")
 
 
 def player_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,8 @@ def goal_score_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 GOAL_SCORE_MISMATCHES_SQL = _over_goals("""
     SELECT match_api_id AS match_id, if(is_whole, 'count_differs', 'malformed') AS problem,
         home_team_goal AS home_goals, away_team_goal AS away_goals,
-        if(is_whole, count(*) FILTER (team_id = home_team_api_id), NULL) AS xml_home_goals,
-        if(is_whole, count(*) FILTER (team_id = away_team_api_id), NULL) AS xml_away_goals,
+        if(is_whole, count(*) FILTER (credited = home_team_api_id), NULL) AS xml_home_goals,
+        if(is_whole, count(*) FILTER (credited = away_team_api_id), NULL) AS xml_away_goals,
         count(goal_no) - xml_home_goals - xml_away_goals AS xml_other_goals
     FROM documents LEFT JOIN goal_rows ON goal_rows.match_id = match_api_id
     WHERE home_team_api_id <> away_team_api_id
