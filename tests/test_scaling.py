@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.helpers import assert_same_rows, final_plan, run_sql
+from tests.made_up import match, write_tables
 from touchline.queries.catalogue import QUERIES, equivalent_sql
+from touchline.scratch import scratch_scope
 
 # Each of these orders rows within a key, or numbers or ranks them.
 ORDERING = [
@@ -54,3 +56,11 @@ def test_a_fetch_opens_one_folder_of_line_ups(spark, awkward_dir):
 
 def test_the_hot_players_history_is_split_over_tasks(spark, as_if_skewed, awkward_dir):
     assert "skew=true" in final_plan(QUERIES["potential_history"](spark, awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["lineup_strength", "player_spells"])
+def test_without_a_hot_player_no_row_per_starter_is_stored(spark, tmp_path, name):
+    matches = [match(number, number + 1, number + 2) for number in range(100)]
+    with scratch_scope() as scope:
+        QUERIES[name](spark, write_tables(tmp_path, {"raw_matches": matches}))
+    assert sum(stored.count for stored in scope.folders) == 2 * len(matches)

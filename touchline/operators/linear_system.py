@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import skew_join, split_hot_keys
-from touchline.scratch import Scratch
+from touchline.scratch import Scratch, materialize
 from touchline.session import shuffle_partitions
 
 MIN_LINKS_PER_PARTITION = 100_000
@@ -58,7 +58,7 @@ def _laid_out(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     The links are partitioned, sorted and cached once. Only a hub's stay spread out.
     """
-    ordinary, hubs = split_hot_keys(links, ["other"])
+    ordinary, hubs = split_hot_keys(materialize(links), ["other"])
     wanted = ordinary.count() // MIN_LINKS_PER_PARTITION + 1
     partitions = min(wanted, shuffle_partitions(links.sparkSession))
     ordinary = ordinary.repartition(partitions, "other").sortWithinPartitions("other").persist()

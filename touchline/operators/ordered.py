@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import split_hot_keys
-from touchline.scratch import materialize
+from touchline.scratch import Scratch, materialize
 
 _BLOCK, _ROW = "_block", "_row"
 
@@ -127,13 +127,16 @@ class OrderedRows:
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
     """Prepare running calculations per ``keys``, in ascending ``order``.
 
-    The rows are stored first, so pass only the columns that are needed. Rows that tie in ``order``
-    get an arbitrary but fixed order among themselves, which lets even a run of copies be cut.
+    The keys are read once more to find the hot ones, and only the rows of those are stored. Rows
+    that tie in ``order`` get an arbitrary but fixed order, which lets even a run of copies be cut.
     """
     order = (*order, _ROW)
-    rows, hot = split_hot_keys(rows.withColumn(_ROW, F.monotonically_increasing_id()), keys)
+    rows, hot = split_hot_keys(rows, keys)
+    rows = rows.withColumn(_ROW, F.monotonically_increasing_id())
     if hot is not None:
-        # Range boundaries differ from one evaluation to the next, so the blocks are stored.
-        blocks = hot.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-        rows = rows.unionByName(materialize(blocks), allowMissingColumns=True)
+        # Row numbers and range boundaries differ from one evaluation to the next.
+        with Scratch(hot.withColumn(_ROW, F.monotonically_increasing_id())) as numbered:
+            ranges = numbered.repartitionByRange(*keys, *order)
+            blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        rows = rows.unionByName(blocks, allowMissingColumns=True)
     return OrderedRows(rows, tuple(keys), order)

@@ -8,32 +8,22 @@ from pyspark.sql import functions as F
 from touchline.scratch import Scratch
 from touchline.session import shuffle_partitions
 
-SAMPLES_PER_PARTITION = 500
-
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Store ``rows`` and divide them into those of ordinary keys and, if any, those of hot keys.
+    """Divide ``rows`` into those of ordinary keys and, if there are any, those of hot keys.
 
     A key is hot if it alone would fill more than an average shuffle partition. So there are fewer
-    hot keys than partitions, and their list can be broadcast whatever the size of the table. The
-    keys are counted in a sample, which decides only where a row goes: each is in exactly one part.
+    hot keys than partitions, and their list can be broadcast whatever the size of the table. Only
+    that list is stored; finding it takes an extra pass over the key columns.
     """
-    stored = Scratch(rows)
-    partitions = shuffle_partitions(rows.sparkSession)
-    sample_size = min(stored.count, partitions * SAMPLES_PER_PARTITION)
-    hot = Scratch(
-        stored.rows.sample(sample_size / max(stored.count, 1), seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_sampled"))
-        .where(F.col("_sampled") > sample_size / partitions)
-    )
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    average = sizes.agg(F.sum("_rows") / shuffle_partitions(rows.sparkSession)).scalar()
+    hot = Scratch(sizes.where(F.col("_rows") > average))
     if not hot.count:
-        return stored.rows, None
+        hot.discard()
+        return rows, None
     hot_keys = F.broadcast(hot.rows)
-    return (
-        stored.rows.join(hot_keys, list(keys), "left_anti"),
-        stored.rows.join(hot_keys, list(keys), "left_semi"),
-    )
+    return rows.join(hot_keys, list(keys), "left_anti"), rows.join(hot_keys, list(keys), "left_semi")
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

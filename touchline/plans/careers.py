@@ -32,9 +32,9 @@ def player_spells(raw_matches: DataFrame) -> DataFrame:
     """Careers as numbered runs of consecutive starts for one team. A return is a new spell."""
     team, from_team = F.col("team_id"), F.col("from_team_id")
     opens_spell = ~team.eqNullSafe(from_team)
-    starts = each_starter(team_lineups(dated_sides(raw_matches), "played_at").distinct())
+    lineups = materialize(team_lineups(dated_sides(raw_matches), "played_at").distinct())
     return (
-        in_order(starts, ["player_id"], ["played_at", "match_id", "team_id"])
+        in_order(each_starter(lineups), ["player_id"], ["played_at", "match_id", "team_id"])
         .before(from_team_id=nearest(team))
         .before(earlier_spells=total(opens_spell.cast("long")))
         .rows.withColumn("spell_no", F.col("earlier_spells") + opens_spell.cast("long"))

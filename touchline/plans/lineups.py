@@ -12,6 +12,7 @@ from touchline.operators.skew import split_hot_keys
 from touchline.operators.unions import union_all
 from touchline.plans.matches import between_two_teams, complete_sides, dated_sides, each_starter
 from touchline.schemas import HOME_SLOTS, LINEUP_SLOTS
+from touchline.scratch import materialize
 
 # 2^14 registers: a standard error below 1%, in at most 16 KiB per sketch.
 SKETCH_PRECISION = 14
@@ -91,7 +92,7 @@ def teammate_pairs(raw_matches: DataFrame, per_team: int = 3) -> DataFrame:
     """
     eleven = F.sort_array(F.array_distinct("starters")).alias("eleven")
     match_sides = complete_sides(raw_matches).where(between_two_teams())
-    lineups = match_sides.select("match_id", "team_id", "won", eleven)
+    lineups = materialize(match_sides.select("match_id", "team_id", "won", eleven))
     ordinary, hot = split_hot_keys(lineups, ["team_id"])
     best = _best_pairs(ordinary.repartition("team_id"), per_team)
     return best if hot is None else union_all(_best_pairs(hot, per_team), best)

@@ -9,6 +9,7 @@ from touchline.plans.curated import dated_ratings
 from touchline.plans.matches import dated_sides, side_lineups
 from touchline.queries.inputs import raw_attributes, raw_matches
 from touchline.queries.sql_views import over_views
+from touchline.scratch import materialize
 from touchline.sources.tables import write_table
 
 LAST_SEASON = "2015/2016"
@@ -79,7 +80,7 @@ LINEUP_CHANGES_SQL = over_views("""
 def lineup_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's goals beside the ratings that its starters held on match day."""
     match_sides = dated_sides(raw_matches(spark, data_dir))
-    elevens = side_lineups(match_sides, "team_id", "goals", "played_at")
+    elevens = materialize(side_lineups(match_sides, "team_id", "goals", "played_at"))
     return lineups.lineup_strength(elevens, dated_ratings(raw_attributes(spark, data_dir)))
 
 
