@@ -1,6 +1,7 @@
 """The league report: four questions, answered from the stored curated tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from touchline.jobs.parallel import run_together
 from touchline.operators.profile import compare_key_sets, key_uniqueness
 from touchline.operators.unions import stack
 from touchline.plans import players, teams
-from touchline.scratch import materialize
+from touchline.scratch import materialize, scratch_scope
 from touchline.sources.csv_files import write_csv
 from touchline.sources.tables import Tables, curated_csv
 from touchline.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)
 
+INPUTS = ("league_matches", "league_teams", "players", "ratings", "rosters")
+
 
 def win_checks(tables: Tables, study: Study) -> DataFrame:
     """``check, passed`` for the conditions under which home and away wins simply add up."""
@@ -37,8 +40,19 @@ def league_report(
     the data of the two charts as CSV, and returns the answers as ``answer, entity_id, name, value,
     goals``. A failed check is logged and does not stop the job.
     """
-    tables = curated_csv(spark, curated_dir)
+    with scratch_scope():
+        return _answer(spark, _parsed_once(spark, curated_dir), output_dir, study)
+
+
+def _parsed_once(spark: SparkSession, curated_dir: str) -> Tables:
+    """The ``INPUTS`` in scratch space, the ratings reduced to a row per player."""
+    files = curated_csv(spark, curated_dir)
+    tables = {name: files[name] for name in INPUTS if name != "ratings"}
+    tables["rating_summaries"] = players.rating_summaries(files)
+    return run_together(spark, {name: partial(materialize, tables[name]) for name in tables})
+
 
+def _answer(spark: SparkSession, tables: Tables, output_dir: str, study: Study) -> DataFrame:
     def write(name: str, table: DataFrame) -> DataFrame:
         return write_csv(table, output_dir, name)
 

@@ -48,13 +48,23 @@ def potential_history(tables: Tables, study: Study) -> DataFrame:
     return union_all(unrated, skew_join(ratings, cohort, ["player_id"], "left_semi"))
 
 
+def rating_summaries(tables: Tables) -> DataFrame:
+    """Per player: the moments of potential as ``summary``, and the sum of all ``scores``.
+
+    A job that needs both stores this, and passes it on among the tables under the same name.
+    """
+    if "rating_summaries" in tables:
+        return tables["rating_summaries"]
+    scores = F.sum("potential") + F.sum("sprint_speed")
+    per_player = tables["ratings"].groupBy("player_id")
+    return per_player.agg(moments(F.col("potential")).alias("summary"), scores.alias("scores"))
+
+
 def cohort_variation(tables: Tables, study: Study) -> DataFrame:
     """``player_id, variation, exact_order`` for the ever-present players rated at least twice."""
     summary = F.col("summary")
     return (
-        tables["ratings"]
-        .groupBy("player_id")
-        .agg(moments(F.col("potential")).alias("summary"))
+        rating_summaries(tables)
         .where(summary["n"] > 1)
         .join(ever_present_players(tables, study), "player_id")
         .select(
@@ -111,12 +121,9 @@ def potential_range(tables: Tables, study: Study, start: date, end: date) -> Dat
 
 def player_attribute_total(tables: Tables) -> DataFrame:
     """Height and weight plus the potential and sprint speed of all of a player's snapshots."""
-    rated = tables["ratings"].groupBy("player_id").agg(
-        (F.sum("potential") + F.sum("sprint_speed")).alias("scores")
-    )
     attribute_total = F.col("height") + F.col("weight") + F.col("scores")
     return (
         tables["players"]
-        .join(rated, "player_id")
+        .join(rating_summaries(tables), "player_id")
         .select("player_id", attribute_total.alias("attribute_total"))
     )

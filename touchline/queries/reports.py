@@ -18,7 +18,7 @@ def league_report(
 ) -> DataFrame:
     """Curate the raw tables, then answer the four league questions from the stored files."""
     folder = output_dir or new_folder(spark, "report")
-    curate(raw_parquet(spark, data_dir), f"{folder}/curated", study.league_id)
+    curate(raw_parquet(spark, data_dir), f"{folder}/curated", study.league_id, report.INPUTS)
     return report.league_report(spark, f"{folder}/curated", f"{folder}/report", study)
 
 
