@@ -68,6 +68,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(actual, expected)
 
 
+def initial_plan(table: DataFrame) -> str:
+    """The physical plan that adaptive execution starts from."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(table: DataFrame) -> str:
     """The physical plan as it ran, without the plans that adaptive execution started from."""
     table.collect()

@@ -3,12 +3,15 @@
 import csv
 import io
 import re
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
 
 from tests.helpers import assert_same_rows, frame, read_rows
+from touchline.functions.parsing import USUAL_MARKERS
 from touchline.jobs import ingest
+from touchline.jobs.untyped_load import load_without_schema
 from touchline.queries import updates
 from touchline.schemas import RATING_SCORES, RAW
 from touchline.sources.keyed_table import KeyedTable
@@ -18,10 +21,9 @@ NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 TEXT_COLUMNS = ("season", "date", "goal")
 
 
-def parse(drop):
+def parse(drop, missing=("", "NA", "NaN", "null")):
     text = io.StringIO(drop["body"].removeprefix("\ufeff"), newline="")
     header, *records = (record for record in csv.reader(text) if record)
-    missing = ("", "NA", "NaN", "null")
     return header, [[None if field in missing else field for field in r] for r in records]
 
 
@@ -159,3 +161,43 @@ def test_only_real_days_and_plain_numbers_are_readable(spark, configure, tmp_pat
         + [("bad_number", None, None)] * len(bad_numbers)
         + [("incomplete", 0, "1582-10-10 00:00:00")],
     )
+
+
+def typed_cells(drops):
+    names, accepted = defaultdict(set), defaultdict(dict)
+    for drop in drops:
+        header, records = parse(drop, USUAL_MARKERS)
+        names[drop["subject"]].update(header)
+        for number, record in enumerate(records, 1):
+            if len(record) == len(header):
+                accepted[drop["subject"]][drop["file_id"], number] = dict(zip(header, record))
+    for subject, name in ((subject, name) for subject in names for name in names[subject]):
+        cells = {place: record.get(name) for place, record in accepted[subject].items()}
+        kind = "double" if all(NUMBER.fullmatch(c) for c in cells.values() if c) else "string"
+        if kind == "double" and all(c and "." not in c and abs(int(c)) < 2**63 for c in cells.values()):
+            kind = "bigint"
+        readers = {"bigint": int, "double": float, "string": str}
+        for place, cell in cells.items():
+            values = (read(cell) if cell and own == kind else None for own, read in readers.items())
+            yield subject, *place, name, kind, *values
+
+
+def test_files_load_without_a_schema(spark, data_dir):
+    expected = typed_cells(read_rows(data_dir, "csv_drops"))
+    assert_same_rows(updates.csv_load_without_schema(spark, data_dir), expected, tolerance=0)
+
+
+def test_subjects_and_names_that_differ_only_in_case_stay_apart(spark, tmp_path):
+    bodies = [
+        ("a/b", f"x,X,file_id,big,a.b\n1,N/A,7,{2**63},None\nragged\n2,3,8,1, t\n"),
+        ("a/b", "only_named\n"),
+        ("A B", "x\nword\n"),
+        ("", "x\n1,2\n"),
+    ]
+    drops = [{"file_id": n, "subject": s, "body": body} for n, (s, body) in enumerate(bodies)]
+    cells = load_without_schema(frame(spark, "csv_drops", drops), str(tmp_path))
+    assert_same_rows(cells, typed_cells(drops))
+    assert_same_rows(
+        read_table(spark, str(tmp_path), "quarantine"),
+        [("a/b", 0, 2, "field_count", "ragged"), ("", 3, 1, "field_count", "1,2")],
+    )

@@ -2,14 +2,25 @@
 
 import csv
 import logging
+import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import made_up
-from tests.helpers import assert_same_rows, assert_same_table, read_rows, run_sql, tuples
+from tests.helpers import (
+    assert_same_rows,
+    assert_same_table,
+    initial_plan,
+    read_rows,
+    run_sql,
+    tuples,
+)
 from touchline.cli import build_parser, main
+from touchline.jobs import report
 from touchline.jobs.curate import build_curated_tables
 from touchline.jobs.lineup_store import fetch_lineups, store_lineups
 from touchline.jobs.sql import run_statements
@@ -133,6 +144,38 @@ def test_the_report_takes_other_seasons(run, curated_dir, awkward_dir, tmp_path)
     )
 
 
+def test_the_report_parses_each_file_once(spark, configure, curated_dir, tmp_path, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    scans = Counter()
+
+    def watched(table):
+        scans.update(re.findall(rf"{curated_dir}/(\w+)\.csv", initial_plan(table)))
+        return DataFrameWriter(table)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(watched))
+    report.league_report(spark, curated_dir, str(tmp_path))
+    assert scans == dict.fromkeys(report.INPUTS, 1)
+
+
+def test_the_curated_folder_is_profiled(run, curated_dir, awkward_dir):
+    expected = run_sql(awkward_dir, equivalent_sql("profile_curated_tables"))
+    assert_same_table(run("profile", curated_dir), expected)
+
+
+def test_any_csv_is_read_with_inferred_types(run, tmp_path):
+    (tmp_path / "any.csv").write_text("id,score,full.name\n1,N/A,Ana\n2,7,None\n")
+    table = run("read-csv", tmp_path / "any.csv")
+    assert list(map(str, table.schema.types)) == ["int64", "double", "string"]
+    assert_same_rows(table, [(1, None, "Ana"), (2, 7.0, None)])
+
+
+def test_missing_value_markers_are_an_option(spark, run, empty_dir, tmp_path):
+    raw_dir = export_as_csv(empty_dir, tmp_path)
+    (tmp_path / "raw_countries.csv").write_text("id,name\nN/A,NA\n")
+    run("import", raw_dir, tmp_path / "data", "--missing-markers", "N/A")
+    assert_same_rows(read_table(spark, f"{tmp_path}/data", "raw_countries"), [(None, "NA")])
+
+
 def test_season_selection(run, raw_dir, awkward_dir):
     columns, years, [span] = (
         tuples(run_sql(awkward_dir, equivalent_sql(name)))

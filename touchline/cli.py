@@ -4,16 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from touchline.jobs import curate, ingest, report, season_selection, sql
+from touchline.jobs import curate, ingest, report, review, season_selection, sql, xml_tables
 from touchline.queries.catalogue import QUERIES
+from touchline.scratch import scratch_scope
 from touchline.session import build_session
-from touchline.study import Study
+from touchline.sources.csv_exports import read_without_schema
 
 JOBS = {
     "select-seasons": season_selection.season_selection_report,
@@ -21,6 +22,9 @@ JOBS = {
     "report": report.league_report,
     "sql": sql.run_scripts,
     "import": ingest.import_exports,
+    "profile": review.profile_curated,
+    "read-csv": read_without_schema,
+    "read-xml-table": xml_tables.read_xml_table,
 }
 
 _OPTION_KINDS = {
@@ -56,8 +60,8 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(function=function)
     for parameter in _parameters(function):
-        if parameter.annotation is Study:
-            for field in fields(Study):
+        if is_dataclass(parameter.annotation):
+            for field in fields(parameter.annotation):
                 _add_argument(parser, field.name, field.type, field.default)
         else:
             _add_argument(parser, parameter.name, parameter.annotation, parameter.default)
@@ -81,14 +85,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
 
     def value(name: str, kind: Any) -> Any:
-        if kind is Study:
-            return Study(**{field.name: value(field.name, field.type) for field in fields(Study)})
+        if is_dataclass(kind):
+            return kind(**{field.name: value(field.name, field.type) for field in fields(kind)})
         given = getattr(options, name)
         return tuple(given) if isinstance(given, list) else given
 
     values = {p.name: value(p.name, p.annotation) for p in _parameters(options.function)}
-    result = options.function(build_session(options.master), **values)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows, truncate=60)
+    with scratch_scope():
+        result = options.function(build_session(options.master), **values)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.rows, truncate=60)

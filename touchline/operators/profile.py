@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.gaps import gaps_in_row, gaps_per_column
+from touchline.functions.gaps import gaps_in_row, gaps_per_column, has_gap, quoted
 from touchline.operators.ranking import first_rows
 from touchline.operators.unions import stack
 
@@ -39,6 +39,23 @@ def table_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: column_gaps(table) for name, table in tables.items()}, "table_name")
 
 
+def column_values(table: DataFrame) -> DataFrame:
+    """Per column: ``data_type, row_count, non_null_count`` and the exact ``distinct_count``."""
+
+    def described(name: str, data_type: str) -> Column:
+        value = F.when(~has_gap(table, [name]), F.col(quoted(name)))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(value).alias("non_null_count"),
+            F.count_distinct(value).alias("distinct_count"),
+        )
+
+    columns = F.array(*(described(*column) for column in table.dtypes))
+    return table.agg(columns.alias("_columns")).select(F.inline("_columns"))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name, row_count``."""
     counts = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}

@@ -54,10 +54,11 @@ def _rows_ahead(groups: WindowSpec) -> Column:
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows by ascending ``order``, with their ``position``."""
-    entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))
+    """The first ``count`` rows by ascending ``order`` with gaps last, and their ``position``."""
+    gaps_last = [part for name in order for part in (F.isnull(name), F.col(name))]
+    entry = F.struct(F.struct(*gaps_last).alias("order"), F.struct("*").alias("row"))
     return (
-        rows.orderBy(*order)
+        rows.orderBy(*map(F.asc_nulls_last, order))
         .limit(count)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.posexplode("entries").alias("index", "entry"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import points
 from touchline.functions.gaps import complete_rows
 from touchline.operators.ordered import in_order, nearest, recent, total
-from touchline.operators.ranking import with_rank
+from touchline.operators.ranking import with_position, with_rank
 from touchline.plans.curated import team_names
 from touchline.plans.matches import match_facts, scored_matches, sides
 
@@ -65,6 +65,14 @@ def home_advantage(raw_matches: DataFrame) -> DataFrame:
     )
 
 
+def match_calendar(raw_matches: DataFrame) -> DataFrame:
+    """Every match once, complete or not, with its ``position`` in one order that has gaps last."""
+    columns = ("match_id", "league_id", "season", "played_at", "home_team_id", "away_team_id")
+    order = map(F.asc_nulls_last, ("league_id", "season", "played_at", "match_id"))
+    matches = match_facts(raw_matches).select(*columns).distinct()
+    return with_position(matches, *order).select("position", *columns)
+
+
 def team_form(raw_matches: DataFrame, window: int = 5) -> DataFrame:
     """Going into each match: a team's last ``window`` results, and its winning run."""
     margin = F.col("margin")

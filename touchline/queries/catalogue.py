@@ -14,6 +14,7 @@ from touchline.queries import (
     models,
     players,
     profiling,
+    publishing,
     quality,
     reports,
     results,
@@ -27,6 +28,7 @@ TOPICS = (
     quality,
     exploration,
     curation,
+    publishing,
     updates,
     reports,
     teams,

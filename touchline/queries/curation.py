@@ -100,6 +100,18 @@ def league_teams(
 LEAGUE_TEAMS_SQL = over_views("FROM teams WHERE league_id = 21518")
 
 
+CURATED_TABLES_SQL = {
+    "leagues": BUILD_LEAGUES_SQL,
+    "teams": BUILD_TEAMS_SQL,
+    "matches": BUILD_MATCHES_SQL,
+    "rosters": BUILD_ROSTERS_SQL,
+    "players": BUILD_PLAYERS_SQL,
+    "ratings": BUILD_RATINGS_SQL,
+    "league_matches": LEAGUE_MATCHES_SQL,
+    "league_teams": LEAGUE_TEAMS_SQL,
+}
+
+
 def build_appearances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

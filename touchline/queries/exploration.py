@@ -34,16 +34,15 @@ FIRST_COMPLETE_ROW_SQL = over_views("FROM clean_matches ORDER BY match_api_id LI
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The first few rating snapshots by player and date, gaps in their scores included."""
-    snapshots = complete_rows(raw_attributes(spark, data_dir), ["player_api_id"])
+    """The first few rating snapshots by player, date and scores, with gaps last."""
+    snapshots = raw_attributes(spark, data_dir)
     return first_rows(snapshots, snapshots.columns, count)
 
 
 PREVIEW_ROWS_SQL = """
     SELECT *, row_number() OVER (
-        ORDER BY player_api_id, date, potential NULLS FIRST, sprint_speed NULLS FIRST,
-            shot_power NULLS FIRST) AS position
-    FROM raw_player_attributes WHERE player_api_id IS NOT NULL QUALIFY position <= 5
+        ORDER BY player_api_id, date, potential, sprint_speed, shot_power) AS position
+    FROM raw_player_attributes QUALIFY position <= 5
 """
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.folders import new_folder
+from touchline.functions.parsing import USUAL_MARKERS
 from touchline.jobs import corrections, ingest
+from touchline.jobs.untyped_load import load_without_schema
 from touchline.queries.inputs import raw_matches
 from touchline.queries.sql_views import IS_COMPLETE_MATCH, MATCH_COLUMNS, over_views, sides_of
 from touchline.sources.deliveries import infer_types
@@ -39,6 +41,17 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(read_table(spark, data_dir, "csv_drops"))
 
 
+def csv_load_without_schema(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    missing_markers: tuple[str, ...] = USUAL_MARKERS,
+) -> DataFrame:
+    """Load the delivered files into a typed table per subject, and list the stored cells."""
+    drops, folder = read_table(spark, data_dir, "csv_drops"), output_dir or new_folder(spark, "load")
+    return load_without_schema(drops, folder, missing_markers)
+
+
 def merge_match_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
