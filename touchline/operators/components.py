@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import skew_join
-from touchline.scratch import Scratch, materialize
+from touchline.scratch import Scratch, in_few_files, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,10 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = Scratch(_distinct_edges(edges.toDF("a", "b")))
     merges = []
     while graph.count or not merges:
-        merged = materialize(_lowest_neighbours(graph.rows, seed=len(merges)))
+        lowest = _lowest_neighbours(graph.rows, seed=len(merges))
+        merged = materialize(in_few_files(lowest, 2 * graph.count))
         merges.append(merged)
         contracted = _relabel(_relabel(graph.rows, "a", merged), "b", merged)
-        previous, graph = graph, Scratch(_distinct_edges(contracted))
+        previous, graph = graph, Scratch(in_few_files(_distinct_edges(contracted), graph.count))
         previous.discard()
 
     labels = merges.pop()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.folders import hadoop_path, new_folder
 
+_ROWS_PER_FILE = 100_000
 _SCOPE: ContextVar["Scope | None"] = ContextVar("scratch_scope", default=None)
 
 
@@ -91,6 +92,15 @@ class Scratch(ScratchFolder):
         self.discard()
 
 
+def in_few_files(rows: DataFrame, at_most: int) -> DataFrame:
+    """``rows``, of which there are ``at_most`` so many, in no more partitions than they can fill.
+
+    An iteration over a small or shrinking table would otherwise write a file per shuffle partition
+    in every step.
+    """
+    return rows.coalesce(at_most // _ROWS_PER_FILE + 1)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, so that several later steps can share the work."""
     return Scratch(rows).rows
