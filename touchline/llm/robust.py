@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from touchline.llm.frames import let, store
 from touchline.operators.skew import skew_join
 from touchline.operators.unions import union_all
+from touchline.scratch import Scratch, in_few_files
 
 _SHELLS_PER_DOUBLING = 16
+_USUAL_SHELLS = 10 * _SHELLS_PER_DOUBLING
 _REFIT_COVERAGE = 0.975
 
 
@@ -65,20 +67,25 @@ def fit_mcd(
     determinant by less than ``tolerance``; the determinant has a floor, so all starts do.
     """
     step = _Concentration(points, dimensions, min_spread)
-    with store(step.starts()) as starts:
-        estimates = store(step.nearest_share(starts, support), gain=F.max("gain"))
+    first = store(step.starts())
+
+    def stored(rows: DataFrame) -> Scratch:
+        return store(in_few_files(rows, first.count * _USUAL_SHELLS), gain=F.max("gain"))
+
+    with first as starts:
+        estimates = stored(step.nearest_share(starts, support))
     while (estimates.metrics["gain"] or 0) >= tolerance:
         with estimates as previous:
             moving = F.col("gain") >= tolerance
             refitted = step.nearest_share(previous.where(moving), support)
-            estimates = store(union_all(refitted, previous.where(~moving)), gain=F.max("gain"))
+            estimates = stored(union_all(refitted, previous.where(~moving)))
 
     with estimates as settled:
         best = settled.groupBy("group").agg(
             F.min_by(F.struct("*"), F.struct("log_determinant", "start")).alias("best")
         )
         refitted = step.within_coverage(best.select("best.*"))
-        return store(refitted.select("group", "size", "centre", "precision")).rows
+        return stored(refitted).rows.select("group", "size", "centre", "precision")
 
 
 class _Concentration:
