@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import date
 from typing import Any
@@ -40,16 +40,22 @@ _OPTION_KINDS = {
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job, and below ``query`` one per ready-made query."""
     parser = argparse.ArgumentParser("touchline", description="Football league analytics on Spark.")
-    jobs = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in JOBS.items():
-        _add_command(jobs, name, job)
+    jobs = add_commands(parser, JOBS, "COMMAND")
     query = jobs.add_parser("query", help="Run a ready-made query over raw Parquet tables.")
-    queries = query.add_subparsers(required=True, metavar="QUERY")
-    for name, function in QUERIES.items():
-        _add_command(queries, name, function)
+    add_commands(query, QUERIES, "QUERY")
     return parser
 
 
+def add_commands(
+    parser: argparse.ArgumentParser, functions: Mapping[str, Callable[..., DataFrame]], label: str
+):
+    """Give ``parser`` a subcommand for each function of a session, and return their group."""
+    commands = parser.add_subparsers(required=True, metavar=label)
+    for name, function in functions.items():
+        _add_command(commands, name, function)
+    return commands
+
+
 def _parameters(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     _spark, *parameters = inspect.signature(function).parameters.values()
     return parameters
@@ -81,7 +87,11 @@ def _add_argument(parser: argparse.ArgumentParser, name: str, kind: Any, default
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print or save its result."""
-    options = build_parser().parse_args(arguments)
+    run(build_parser().parse_args(arguments))
+
+
+def run(options: argparse.Namespace) -> None:
+    """Run a parsed command. Its intermediate tables are freed once the result is out."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
 
     def value(name: str, kind: Any) -> Any:

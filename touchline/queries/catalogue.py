@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -41,12 +42,18 @@ TOPICS = (
     models,
 )
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for topic in TOPICS
-    for name, member in vars(topic).items()
-    if inspect.isfunction(member) and inspect.getmodule(member) is topic and name[0] != "_"
-}
+
+def queries_of(*topics: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: member
+        for topic in topics
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is topic and name[0] != "_"
+    }
+
+
+QUERIES = queries_of(*TOPICS)
 
 
 def equivalent_sql(name: str) -> str | None:

@@ -1,7 +1,11 @@
 """A Spark session with the settings that suit this library's jobs."""
 
+import shutil
 from collections.abc import Mapping
+from pathlib import Path
+from threading import Lock
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -14,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHIPPING = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +34,13 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Spark send this package to the executors' Python workers, unless it has done so."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHIPPING:
+        is_shipped = any(name.endswith(f"/{package.name}.zip") for name in context.listFiles)
+        if package.is_dir() and not is_shipped:
+            archive = Path(SparkFiles.getRootDirectory(), "outgoing", package.name)
+            context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
