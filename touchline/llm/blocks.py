@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import as_lists, bounds, from_lists, run_starts
 from touchline.llm.frames import LAST_ID
+from touchline.session import ship_library
 
 BLOCK_BYTES = 6 * 2**20
 _ROW_BYTES = 64
@@ -58,6 +59,7 @@ class Blocks:
         size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
         cores = documents.sparkSession.sparkContext.defaultParallelism
         self.count = max(math.ceil((size or 0) / block_bytes), cores)
+        ship_library(documents.sparkSession)
         self._groups = documents.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int").alias("block"),
             F.col("doc_id").cast("long").alias("doc_id"),

@@ -24,6 +24,7 @@ from touchline.llm.arrays import as_lists, portions
 from touchline.llm.frames import or_empty, row_key, store, without
 from touchline.llm.templates import LITERAL, NAME, Tokens, readings
 from touchline.operators.skew import skew_join
+from touchline.session import ship_library
 
 _WINDOWS = "reading int, hash long, start int, n_tokens int, kinds array<byte>, values array<long>"
 _MOST_FILTER_WORDS = 2**22
@@ -80,6 +81,7 @@ def drop_contaminated(
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The best alignment of each ``document`` and ``item_id`` that is a leak."""
+    ship_library(documents.sparkSession)
     text = or_empty("text").alias("text")
     item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
     items = benchmark.select(item, text).distinct()

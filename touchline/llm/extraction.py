@@ -26,6 +26,7 @@ from touchline.llm.frames import id_order, or_empty, store
 from touchline.llm.markup import PROSE_TAGS, Line, page_lines
 from touchline.operators.ranking import with_position
 from touchline.operators.skew import skew_join
+from touchline.session import ship_library
 
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
 _NEIGHBOURS = 2
@@ -46,6 +47,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     other out; equally near pages are taken in URL order. A page without a host or without neighbours
     is cleaned by its markup alone. Ids may be null or repeat. Other columns are ignored.
     """
+    ship_library(pages.sparkSession)
     key = F.struct(id_order("page_id").alias("id"), F.xxhash64("url", "html").alias("digest"))
     keyed = pages.select(
         key.alias("page"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounds
 from touchline.llm.frames import unwrap
-from touchline.session import shuffle_partitions
+from touchline.session import ship_library, shuffle_partitions
 
 _SOURCES_PER_PARTITION = 4
 
@@ -47,6 +47,7 @@ def shuffle_into_shards(
         sources = _SOURCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     if shards < 1 or sources < 1 or not 0 <= seed < 2**32:
         raise ValueError("Shards and sources must be positive, and the seed fit 32 unsigned bits.")
+    ship_library(rows.sparkSession)
     digest = F.xxhash64(*key, *map(F.isnull, key))
     keyed = rows.select(F.struct("*").alias("row"), digest.alias("digest")).withColumn(
         "source", F.pmod("digest", F.lit(sources))

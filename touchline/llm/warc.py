@@ -23,6 +23,7 @@ from touchline.folders import child_names, hadoop_path
 from touchline.llm.frames import id_order, let, or_empty, store, unwrap
 from touchline.operators.skew import skew_join
 from touchline.operators.unions import union_all
+from touchline.session import ship_library
 
 RECORD = pa.schema(
     {
@@ -172,9 +173,10 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 1)
                 values = [_gzip_line(_serialize(record), compression_level) for record in some]
                 yield pa.record_batch({"value": pa.array(values, pa.binary())})
 
+    spark = records.sparkSession
+    ship_library(spark)
     lines = records.select(*RECORD.names).mapInArrow(members, "value binary")
     lines.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
-    spark = records.sparkSession
     for name in child_names(spark, folder):
         if name.endswith(".txt"):
             file_system, written = hadoop_path(spark, f"{folder}/{name}")
@@ -195,6 +197,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for some in batched(_parse(lines), _RECORDS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), RECORD)
 
+    ship_library(spark)
     lines = spark.read.text(folder, lineSep=_LINE_END.decode(), pathGlobFilter="*.warc.gz")
     raw = lines.select(F.col("value").cast("binary").alias("value"))
     return raw.mapInArrow(records, from_arrow_schema(RECORD))
