@@ -26,6 +26,7 @@ FEATURES = {
     "asin(sqrt(n_marks / word_chars))": 0.05,
     "asin(sqrt(n_dup_lines / n_lines))": 0.2,
     "asin(sqrt(n_repeat_words / n_words))": 0.2,
+    "asin(sqrt(n_doubled / n_words))": 0.1,
 }
 
 _SPREAD_UNITS = 100
@@ -117,7 +118,7 @@ def _groups() -> Column:
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of the ``COUNTS`` of a text, and of ``n_lines``, ``n_capitals`` and ``n_marks``."""
+    """A struct of the ``COUNTS`` of a text and of the other counts that the ``FEATURES`` use."""
 
     def counts(words: Column, lines: Column) -> Column:
         values = {
@@ -127,6 +128,7 @@ def text_statistics(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(_may_repeat(words), _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
+            "n_doubled": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_marks": F.regexp_count(text, F.lit(r"[\p{P}\p{S}]")),
         }
