@@ -49,9 +49,10 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<nav><ul><li>a<li>b</ul></nav><p>c<span class=ad>d</span>e<form>f</form>", ["ce"]),
         ("<header>a</header><article><header>b</header><div id=comments>c</div>", ["b"]),
         ("<div class='has-sidebar'><p class=notice>a<p>b<p hidden>c", ["b"]),
+        ("<form>a<main><h2 id='related-work'>b</h2><div id=related>c</div></main>d", ["b"]),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_visible_blocks(page, lines):
     assert [line.text for line in page_lines(page) if not line.is_furniture] == lines
@@ -78,7 +79,9 @@ def test_templates_without_telling_markup_are_subtracted(spark, as_if_large):
                 expected.append((len(rows), "\n".join(article)))
                 rows.append((len(rows), url, page))
     rows.append((-1, "http://alone.example/", "<nav>Home</nav><div>Latest from b.example</div>"))
-    assert extracted(spark, rows) == bag([*expected, (-1, "Latest from b.example")])
+    rows.append((-2, None, "<h1>Title</h1><p>Buy now</p><div id=post><p>The whole story</p></div>"))
+    expected += (-1, "Latest from b.example"), (-2, "Title\nThe whole story")
+    assert extracted(spark, rows) == bag(expected)
 
 
 @pytest.mark.parametrize("texts", [awkward_rows(), []], ids=["awkward", "empty"])

@@ -163,9 +163,10 @@ def _main_lines(lines: list[Line], shared: set[int]) -> list[str]:
         first.setdefault((line.parent, line.tag), at)
         last[line.parent, line.tag] = at
     article = max(sizes, key=lambda number: sizes[number] * (2 if number else 1), default=0)
+    content_lead = sum(len(line.text) * (1 if line.in_content else -1) for line in own.values())
 
     def belongs(at: int, line: Line) -> bool:
-        if article and line.article != article:
+        if line.article != article if article else content_lead > 0 and not line.in_content:
             return at in own and line.tag == "h1" and not line.article
         siblings = line.parent, line.tag
         enclosed = first.get(siblings, at) < at < last.get(siblings, at)

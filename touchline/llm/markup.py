@@ -6,7 +6,7 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# HTML's elements by role, and the words by which sites name what is not the article.
+# HTML's elements by role, and the words by which sites name their furniture and their content.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre
@@ -23,6 +23,7 @@ FURNITURE_NAMES = frozenset(
     nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing
     side sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -45,6 +46,7 @@ class Line(NamedTuple):
     tag: str
     parent: int
     article: int
+    in_content: bool
     is_furniture: bool
     is_links: bool
 
@@ -55,6 +57,7 @@ class _Element(NamedTuple):
     block: str = "body"
     parent: int = 0
     article: int = 0
+    in_content: bool = False
     is_furniture: bool = False
     is_link: bool = False
 
@@ -73,7 +76,7 @@ def page_lines(html: str) -> list[Line]:
             element = parts[0][1]
             linked = sum(len(text) for text, holder in parts if holder.is_link)
             text = _WHITE_SPACE.sub(" ", whole).strip(" ")
-            place = element.block, element.parent, element.article
+            place = element.block, element.parent, element.article, element.in_content
             lines.append(Line(text, *place, element.is_furniture, 2 * linked > len(text)))
         pending.clear()
 
@@ -107,24 +110,29 @@ def page_lines(html: str) -> list[Line]:
 
 
 def _opened(tag: str, attributes: str, number: int, outer: _Element) -> _Element:
-    is_furniture, is_header, is_article = _role(tag, "" if tag == "a" else attributes)
+    is_furniture, is_header, is_article, is_content = _role(tag, "" if tag == "a" else attributes)
     is_block = tag in BLOCK_TAGS
+    # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+    in_furniture = outer.is_furniture and tag != "main"
     return _Element(
         tag,
         number if is_block else outer.number,
         tag if is_block else outer.block,
         outer.number if is_block else outer.parent,
         outer.article or (number if is_article else 0),
-        outer.is_furniture or is_furniture or (is_header and not outer.article),
+        outer.in_content or is_content,
+        in_furniture or is_furniture or (is_header and not outer.article),
         outer.is_link or (tag == "a" and "href" in attributes.lower()),
     )
 
 
 @lru_cache(maxsize=4096)
-def _role(tag: str, attributes: str) -> tuple[bool, bool, bool]:
-    """Whether an element is furniture, a header, and an article."""
+def _role(tag: str, attributes: str) -> tuple[bool, bool, bool, bool]:
+    """Whether an element is furniture, a header, an article, and named as the page's content."""
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    # The id of a heading or paragraph is an anchor made from its words.
+    naming = ("class", "role") if tag in PROSE_TAGS else ("class", "role", "id")
+    labels = " ".join(values.get(name, "") for name in naming).split()
     names = {
         word
         for label in labels
@@ -136,4 +144,5 @@ def _role(tag: str, attributes: str) -> tuple[bool, bool, bool]:
         hidden or tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_NAMES),
         tag == "header" or "header" in names,
         tag == "article" or values.get("itemprop") == "articlebody",
+        tag == "main" or not names.isdisjoint(CONTENT_NAMES),
     )
