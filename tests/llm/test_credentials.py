@@ -62,9 +62,11 @@ def test_ownership_separates_live_keys_from_examples(documents, as_if_skewed):
 @pytest.mark.parametrize("count", [300, 0], ids=["awkward", "empty"])
 def test_awkward_tables(documents, count):
     rng = random.Random(2)
-    parts = ["Token", "API_KEY", "secret", "=", " : ", '"', "AKIA", "B7" * 7, "0f" * 4, "\U0001f600"]
+    parts = ["Token", "API_KEY", "secret", "=", " : ", '"', "AKIA", "B7" * 7, "0f" * 4, "😀"]
     rows = [(i, "".join(rng.choices(parts, k=40))) for i in range(count)]
     rows += rows[:5] + [(None, text) for _, text in rows[:5]] + awkward_rows()[:count]
     scanned = scan_secrets(with_clashing_columns(documents(rows))).collect()
-    found = bag((r.doc_id, *((f.kind, f.start, f.end) for f in r.findings if f.base)) for r in scanned)
+    found = bag(
+        (row.doc_id, *((f.kind, f.start, f.end) for f in row.findings if f.base)) for row in scanned
+    )
     assert found == bag((doc_id, *base_spans(text)) for doc_id, text in rows)

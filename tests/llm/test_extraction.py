@@ -33,7 +33,8 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     def longest(i, j):
         if i == len(own) or j == len(other):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (own[i] == other[j]))
+        paired = longest(i + 1, j + 1) + (own[i] == other[j])
+        return max(longest(i + 1, j), longest(i, j + 1), paired)
 
     places, rest = common_subsequence(own, other), iter(other)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)

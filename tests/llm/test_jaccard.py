@@ -58,7 +58,7 @@ def test_linked_sets_share_a_signature_within_reach(percent, class_limits):
     texts = [text for _, text in edited_families(percent, 10, 25)]
     block = SimpleNamespace(texts=[t.encode() for t in texts], doc_ids=pa.array(range(len(texts))))
     counts = Counter(similarity.all_shingles(block).tolist())
-    described = similarity.describe(block, lambda keys: np.array([counts[k] for k in keys.tolist()]))
+    described = similarity.describe(block, lambda keys: np.array([counts[k] for k in keys]))
     entries = [
         (shingles(text, 2), dict(zip(row["signatures"] or (), row["reaches"] or ())))
         for text, row in zip(texts, described.to_pylist())

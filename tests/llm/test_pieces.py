@@ -35,7 +35,8 @@ def assert_encodes_like_the_library(table, rows, model):
 def test_the_sample_gets_the_library_s_ids_and_decodes(spark, sample_dir, sample_texts, model):
     library = SentencePieceProcessor(model_proto=model.serialized)
     encoded = token_ids(spark, sample_dir).toArrow().to_pylist()
-    assert {r["doc_id"]: r["ids"] for r in encoded} == {i: library.encode(t) for i, t in sample_texts}
+    expected = {doc_id: library.encode(text) for doc_id, text in sample_texts}
+    assert {row["doc_id"]: row["ids"] for row in encoded} == expected
     assert all(row["round_trip"] and row["n_tokens"] == len(row["ids"]) for row in encoded)
 
 

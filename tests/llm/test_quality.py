@@ -85,7 +85,8 @@ def test_each_source_has_its_own_norm_and_copies_do_not_set_it(documents):
 @pytest.mark.parametrize("count", [25, 0], ids=["awkward", "empty"])
 def test_awkward_tables_get_the_fixed_rules_alone(documents, count):
     rng = random.Random(2)
-    repetitive = ("".join(rng.choices(["a ", "b ", "#\n"], [9, 5, 1], k=3 * i)) for i in range(count))
+    parts = ["a ", "b ", "#\n"]
+    repetitive = ("".join(rng.choices(parts, [9, 5, 1], k=3 * i)) for i in range(count))
     rows = [*enumerate(repetitive), *awkward_rows()[:count]]
     assessed = assess_quality(with_clashing_columns(documents(rows))).collect()
     assert_statistics(assessed, rows)

@@ -15,7 +15,7 @@ from touchline.llm.queries import archived_pages
 PAGES = "page_id long, url string, html string"
 
 # Made up for the test: payloads that look like the archive's own framing.
-TRICKY = ["\r\n", "\r\n\r\n", "a\r", "a\r\n\r", "WARC/1.1\r\nContent-Length: 1\r\n\r\nx\r\n\r\n\r\n"]
+TRICKY = ["\r\n", "\r\n" * 2, "a\r", "a\r\n\r", "WARC/1.1\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"]
 
 
 def members(path):

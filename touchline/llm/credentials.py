@@ -1,9 +1,10 @@
-"""Finding secrets, and telling live ones from copied examples by who holds them. No Python in tasks.
+"""Finding secrets, and telling live ones from copied examples by who holds them. All in SQL.
 
-A key from a tutorial turns up under many owners; a leaked key turns up under one. So every candidate
-is hashed, and the distinct repositories and owners of each hash are counted over the whole corpus.
-The base patterns are always reported. Wider ones, which alone would raise many false alarms, add a
-span only where the value looks random and belongs to few. Only hashes and offsets leave the scan.
+A key from a tutorial turns up under many owners; a leaked key turns up under one. So every
+candidate is hashed, and the distinct repositories and owners of each hash are counted over the
+whole corpus. The base patterns are always reported. Wider ones, which alone would raise many false
+alarms, add a span only where the value looks random and belongs to few. Only hashes and offsets
+leave the scan.
 """
 
 from dataclasses import dataclass

@@ -36,9 +36,9 @@ class LeakRules:
     """What counts as a leak.
 
     A window has ``window`` tokens, at least half of them literal words. An alignment must cover
-    ``min_tokens`` of the item or ``min_share`` of it, and ``min_consistency`` of its slots must agree
-    with the most frequent replacement of their value. An item shorter than a window must match
-    whole. Items under ``min_item_tokens`` are everyday phrases and are not searched for.
+    ``min_tokens`` of the item or ``min_share`` of it, and ``min_consistency`` of its slots must
+    agree with the most frequent replacement of their value. An item shorter than a window must
+    match whole. Items under ``min_item_tokens`` are everyday phrases and are not searched for.
     """
 
     window: int = 8

@@ -1,12 +1,12 @@
 """The main text of web pages, by subtracting the pages that are nearest by URL.
 
-Pages with neighbouring paths on one host come from one template. Their lines are aligned by a longest
-common subsequence, and the lines that a page shares with its neighbours are deleted. Two things
-differencing cannot know come from the markup: furniture that changes on every page, such as adverts
-and comments, and prose that two articles happen to have in common.
+Pages with neighbouring paths on one host come from one template. Their lines are aligned by a
+longest common subsequence, and the lines that a page shares with its neighbours are deleted. Two
+things differencing cannot know come from the markup: furniture that changes on every page, such as
+adverts and comments, and prose that two articles happen to have in common.
 
-Neighbours are found by numbering all pages in URL order, range by range, so a host is never gathered
-in one task. Only line hashes are paired; the pages themselves are shuffled once.
+Neighbours are found by numbering all pages in URL order, range by range, so a host is never
+gathered in one task. Only line hashes are paired; the pages themselves are shuffled once.
 """
 
 from collections import Counter
@@ -39,13 +39,14 @@ _RESULT = pa.schema(
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """A row per input row: ``page_id``, ``url``, ``text`` and ``n_shared_lines``.
 
-    The text has character references decoded, one space for each run of white space, and a line feed
-    between blocks. It is empty if the page has none, as with a null html. Pages are parsed whole.
+    The text has character references decoded, one space for each run of white space, and a line
+    feed between blocks. It is empty if the page has none, as with a null html. Pages are parsed
+    whole.
 
     A line is shared if it aligns with both of the two nearest pages, or with the only other one.
     Pages of a host with the very same lines count as one, so repeats and mirrors do not cancel each
-    other out; equally near pages are taken in URL order. A page without a host or without neighbours
-    is cleaned by its markup alone. Ids may be null or repeat. Other columns are ignored.
+    other out; equally near pages are taken in URL order. A page without a host or without
+    neighbours is cleaned by its markup alone. Ids may be null or repeat. Other columns are ignored.
     """
     ship_library(pages.sparkSession)
     key = F.struct(id_order("page_id").alias("id"), F.xxhash64("url", "html").alias("digest"))

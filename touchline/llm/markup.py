@@ -20,8 +20,8 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    side sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
+    nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -40,7 +40,7 @@ _SELF_ENDING_TAGS = frozenset("dd dt li p td th tr".split())
 
 
 class Line(NamedTuple):
-    """A block of text. ``parent`` and ``article`` number elements of the page; 0 stands for none."""
+    """A block of text. ``parent`` and ``article`` number elements of the page, or are 0."""
 
     text: str
     tag: str
@@ -63,7 +63,7 @@ class _Element(NamedTuple):
 
 
 def page_lines(html: str) -> list[Line]:
-    """The non-empty blocks in page order. Any input is accepted, however badly nested or cut off."""
+    """The non-empty blocks in page order. The markup may be badly nested or cut off."""
     lines: list[Line] = []
     stack, open_tags = [_Element()], Counter()
     pending: list[tuple[str, _Element]] = []

@@ -4,8 +4,9 @@ A unigram piece has a log-probability and may follow anything. The scores of a B
 ranks, and the path with the best sum of ranks is not what BPE produces. There, every piece costs
 nothing but may follow only certain others. Piece ``left + right`` forms at the end of a prefix
 exactly if the shorter prefix before ``right`` ends in ``left`` when that merge has its turn: if its
-last piece is ``left``, or grew out of ``left`` by a later merge. Numbering the pieces along the tree
-of their right halves makes these predecessors one interval. The longest piece that forms is last.
+last piece is ``left``, or grew out of ``left`` by a later merge. Numbering the pieces along the
+tree of their right halves makes these predecessors one interval. The longest piece that forms is
+last.
 """
 
 import os
@@ -35,9 +36,9 @@ _EDGE = pa.schema(
 class PieceModel:
     """What tasks need of a model. Pieces are spelled with a plain space for the space mark.
 
-    ``edges`` has a row per usable piece: its ``text``, ``number`` and ``score``, and the numbers from
-    ``low`` to ``high`` that the best path may have ``back`` characters before its end. Of two pieces
-    that end alike, the longer has the lower number. ``ids`` maps numbers to the model's ids.
+    ``edges`` has a row per usable piece: its ``text``, ``number`` and ``score``, and the numbers
+    from ``low`` to ``high`` that the best path may have ``back`` characters before its end. Of two
+    pieces that end alike, the longer has the lower number. ``ids`` maps numbers to the model's ids.
     ``joinable`` tells for two bytes whether any piece has them side by side. ``byte_ids`` is empty
     without byte fallback, and ``surfaces`` holds the bytes that each id decodes to.
     """

@@ -62,9 +62,9 @@ def fit_mcd(
 ) -> DataFrame:
     """``group``, ``size``, ``centre`` and ``precision`` for rows of ``group`` and ``point``.
 
-    ``min_spread`` squared is added to every variance, so a coordinate in which most points are equal
-    leaves the covariance invertible. A start has settled when a step lowers the logarithm of its
-    determinant by less than ``tolerance``; the determinant has a floor, so all starts do.
+    ``min_spread`` squared is added to every variance, so a coordinate in which most points are
+    equal leaves the covariance invertible. A start has settled when a step lowers the logarithm of
+    its determinant by less than ``tolerance``; the determinant has a floor, so all starts do.
     """
     step = _Concentration(points, dimensions, min_spread)
     first = store(step.starts())

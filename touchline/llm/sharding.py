@@ -36,8 +36,8 @@ def shuffle_into_shards(
     """Add ``shard`` and ``slot`` (gapless from 0). The shards' row counts differ by at most one.
 
     The result depends only on the values in the ``key`` columns, the ``seed`` and the number of
-    ``sources``, by default a small multiple of the shuffle partitions. It does not depend on how the
-    input is laid out, so a task that runs again repeats its choices.
+    ``sources``, by default a small multiple of the shuffle partitions. It does not depend on how
+    the input is laid out, so a task that runs again repeats its choices.
 
     Every row gets a place of its own, whatever its nulls, length or repeats; among rows that are
     equal in ``key``, it is left open which gets which. With fewer rows than shards, the last shards

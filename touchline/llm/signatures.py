@@ -3,7 +3,8 @@
 All sets are ordered alike, rarest shingle first. Two sets that overlap enough must share something
 near the front of both. Rare shingles are indexed singly. Frequent ones would make huge buckets, so
 they are indexed as combinations of two, and the most frequent as combinations of three, drawn from
-one small *cell* of their class (Wang et al., "Local similarity search for unstructured text", 2016).
+one small *cell* of their class (Wang et al., "Local similarity search for unstructured text",
+2016).
 
 A set that shares no k-combination of a cell lacks all but k - 1 of the cell's shingles. So every
 shingle that completes a combination proves one more missing, and the prefix is extended until more

@@ -58,7 +58,7 @@ def remove_repeated_passages(
 
 @cache
 def difference_cover(period: int) -> tuple[int, ...]:
-    """Residues whose differences give all residues: the fewest, or about twice the period's root."""
+    """Residues with every difference: the fewest, or for long periods about twice their root."""
     if period > _LONGEST_SEARCHED_PERIOD:
         step = isqrt(period - 1) + 1
         return tuple(sorted({*range(step), *(step * k % period for k in range(step + 1))}))

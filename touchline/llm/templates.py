@@ -22,8 +22,8 @@ UNIT_WORDS = """mm cm km meter metre centimeter centimetre kilometer kilometre i
     dollar cent euro yen rupee usd eur gbp watt volt joule byte kb mb gb""".split()
 SHORT_UNITS = "m g l s h".split()
 COMMON_WORDS = """a an the i he she it we you they his her its their this that these those there if
-    when while after before then so and but or in on at by for from of to with as each every how what
-    which who why where is are was were do does did can will find calculate compute""".split()
+    when while after before then so and but or in on at by for from of to with as each every how
+    what which who why where is are was were do does did can will find calculate compute""".split()
 
 _LETTER, _CAPITAL, _DIGIT, _BREAK = range(4)
 
@@ -80,8 +80,8 @@ def readings(texts: Sequence[str]) -> Iterator[Tokens]:
 
     Words are runs of letters and digits, so case, punctuation, currency signs and spacing do not
     matter. A word is a number if it starts with a digit, and a name if it starts with a capital.
-    Neighbouring words of one kind, such as ``1,250.50`` or ``Mary Ann``, fill one placeholder. Names
-    depend on case, which is why a copy in other case needs the first reading.
+    Neighbouring words of one kind, such as ``1,250.50`` or ``Mary Ann``, fill one placeholder.
+    Names depend on case, which is why a copy in other case needs the first reading.
     """
     codes = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
     table = np.zeros((2, codes.max() + 1), np.uint32)

@@ -75,20 +75,19 @@ def page_responses(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
         "url",
         F.col("page_id").cast("long").alias("page_id"),
         F.concat(F.lit("sha1:"), _base32(F.unhex(F.sha1(payload)))).alias("payload_digest"),
-        *(F.lit(None).cast("string").alias(f"original_{name}") for name in ("id", "url", "date")),
         headers.cast("binary").alias("http_headers"),
         payload.alias("payload"),
     )
     record_id = _record_id("page_id", "url", "date", "payload_digest")
-    return records.withColumn("record_id", record_id).select(*RECORD.names)
+    return records.withColumns({"record_id": record_id, **_unlinked()}).select(*RECORD.names)
 
 
 def deduplicate(responses: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     """Turn all but the first of the responses with one payload into revisits, with new record ids.
 
     The first has the smallest ``page_id`` (null comes last), then date, then record id. Repeats of
-    that very record stay responses, as do payloads under ``min_payload_bytes``. For archives that hold
-    revisits already, see ``rewrite_archives``.
+    that very record stay responses, as do payloads under ``min_payload_bytes``. For archives that
+    hold revisits already, see ``rewrite_archives``.
     """
     headers = store(
         responses.where(F.length("payload") >= min_payload_bytes).select(
@@ -122,9 +121,9 @@ def deduplicate(responses: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
 def resolve_revisits(records: DataFrame, inherited: Iterable[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``inherited`` columns of the response that holds its payload.
 
-    Adds ``refers_to``, the page id of that response; of several, the first counts. A revisit without
-    a response keeps its row, with nulls. Other records are unchanged. ``records`` is read three
-    times, so store it first, without the payload if that is not inherited.
+    Adds ``refers_to``, the page id of that response; of several, the first counts. A revisit
+    without a response keeps its row, with nulls. Other records are unchanged. ``records`` is read
+    three times, so store it first, without the payload if that is not inherited.
     """
     inherited = list(inherited)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -152,9 +151,8 @@ def rewrite_archives(spark: SparkSession, folders: Iterable[str], target: str) -
     with store(union_all(*(read_archives(spark, folder) for folder in folders))) as records:
         resolved = store(resolve_revisits(records).select(*RECORD.names))
     with resolved as records:
-        unlinked = {f"original_{name}": F.lit(None).cast("string") for name in ("id", "url", "date")}
         responses = records.where(F.col("payload").isNotNull()).withColumns(
-            {"record_type": F.lit("response"), **unlinked}
+            {"record_type": F.lit("response"), **_unlinked()}
         )
         orphans = records.where(F.col("payload").isNull())
         write_archives(union_all(deduplicate(responses), orphans), target)
@@ -188,8 +186,8 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 1)
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of the ``.warc.gz`` files in ``folder``, a task per file.
 
-    A revisit's payload is null. The digest of a response is computed from its payload. A record that
-    is cut off or contradicts its block digest is an error.
+    A revisit's payload is null. The digest of a response is computed from its payload. A record
+    that is cut off or contradicts its block digest is an error.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +201,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return raw.mapInArrow(records, from_arrow_schema(RECORD))
 
 
+def _unlinked() -> dict[str, Column]:
+    return {f"original_{name}": F.lit(None).cast("string") for name in ("id", "url", "date")}
+
+
 def _base32(digest: Column) -> Column:
     """A 20-byte digest in base 32. ``conv`` has other digits, and takes five bytes at a time."""
 
