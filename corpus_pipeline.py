@@ -1,8 +1,8 @@
 """From raw documents to token ids, in five stages.
 
-Each stage takes a session, the documents that the stage before kept, and the folder of input tables.
-All but the last return the columns of the documents. Nulls, repeats and extra columns are treated as
-the operator of each stage describes; null and empty texts go in the first.
+Each stage takes a session, the documents that the stage before kept, and the folder of input
+tables. All but the last return the columns of the documents. Nulls, repeats and extra columns are
+treated as the operator of each stage describes; null and empty texts go in the first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from touchline.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or outliers of their language and source."""
+    """Drop documents that are short, repetitive, or outliers of their language and source."""
     return keep_good_documents(docs)
 
 
