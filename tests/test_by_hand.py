@@ -104,7 +104,8 @@ def test_teams_level_on_points_difference_and_goals_share_a_position(run):
 
 def test_ties_make_more_than_three_top_scorers(run):
     scorers = [(1, "n")] * 4 + [(2, "p")] * 3 + [(3, "n"), (4, "n")] * 2 + [(5, "n"), (5, "o")]
-    values = (f"<value><player1>{p}</player1><goal_type>{t}</goal_type></value>" for p, t in scorers)
+    value = "<value><player1>{}</player1><goal_type>{}</goal_type></value>"
+    values = (value.format(*scorer) for scorer in scorers)
     matches = [on(1, goal=f"<goal>{''.join(values)}</goal>")] * 2
     best = run("top_scorers", matches, raw_players=[player(1)]).drop("league_id", "season")
     assert_same_rows(best, [(1, "P1", 4, 1), (2, None, 3, 2), (3, None, 2, 3), (4, None, 2, 3)])
@@ -127,9 +128,10 @@ def test_each_rule_finds_its_match(run):
 
 
 def test_every_use_of_an_unknown_id_counts(run):
+    repeated = on(1, home_player_1=7.0, home_player_2=7.0, home_player_3=None)
     orphans = run(
         "orphan_references",
-        [on(1, home_player_1=7.0, home_player_2=7.0, home_player_3=None)] * 2 + [on(2, league_id=5)],
+        [repeated, repeated, on(2, league_id=5)],
         raw_players=[player(team + slot) for team in (100, 200) for slot in range(1, 12)],
         raw_teams=[{"team_api_id": 1}],
         raw_leagues=[{"country_id": LEAGUE, "name": "First"}],
@@ -159,7 +161,8 @@ def test_a_move_between_seasons_breaks_only_the_timeless_assumptions(run):
 
 def test_the_current_team_is_that_of_the_latest_start(run):
     late = on(1, 3, date=str(september(20)), home_player_1=7.0)
-    teams = run("current_teams", [late, on(2, home_player_1=7.0)], raw_players=[*map(player, (7, 8))])
+    matches = [late, on(2, home_player_1=7.0)]
+    teams = run("current_teams", matches, raw_players=[player(7), player(8)])
     assert_same_rows(teams, [(7, "P7", 3, september(20)), (8, "P8", None, None)])
 
 

@@ -174,7 +174,8 @@ def typed_cells(drops):
     for subject, name in ((subject, name) for subject in names for name in names[subject]):
         cells = {place: record.get(name) for place, record in accepted[subject].items()}
         kind = "double" if all(NUMBER.fullmatch(c) for c in cells.values() if c) else "string"
-        if kind == "double" and all(c and "." not in c and abs(int(c)) < 2**63 for c in cells.values()):
+        whole = (c and "." not in c and abs(int(c)) < 2**63 for c in cells.values())
+        if kind == "double" and all(whole):
             kind = "bigint"
         readers = {"bigint": int, "double": float, "string": str}
         for place, cell in cells.items():

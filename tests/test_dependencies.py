@@ -21,6 +21,9 @@ def by_trial(names, rows):
         places = [names.index(name) for name in columns]
         return len({tuple(row[place] for place in places) for row in rows})
 
+    def determines(columns, name):
+        return variety(*columns) == variety(*sorted([*columns, name]))
+
     def minimal(holds):
         sets = (c for size in range(len(names) + 1) for c in combinations(sorted(names), size))
         valid = [columns for columns in sets if holds(columns)]
@@ -32,7 +35,7 @@ def by_trial(names, rows):
     return [
         (columns, name, columns in keys, columns not in keys and all(name not in k for k in keys))
         for name in names
-        for columns in minimal(lambda c: name not in c and variety(*c) == variety(*sorted([*c, name])))
+        for columns in minimal(lambda c: name not in c and determines(c, name))
     ]
 
 
@@ -62,5 +65,6 @@ def test_validation_names_each_broken_rule(spark):
         return frame(spark, layout, [[one] * len(columns) for one in ids])
 
     tables = {name: table(name, 1) for name in KEYS} | {"players": table("players", 1, 1, 2)}
-    with pytest.raises(ValueError, match="^players has a repeated key; players.team_id is not in teams$"):
+    faults = "^players has a repeated key; players.team_id is not in teams$"
+    with pytest.raises(ValueError, match=faults):
         validate(tables)

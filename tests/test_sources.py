@@ -155,7 +155,9 @@ def test_small_batches_touch_few_files_and_never_rewrite_the_snapshot(spark, as_
     KeyedTable(spark, str(tmp_path), ["id"], ranged_by="id").commit(
         spark.range(50_000).withColumn("value", F.col("id"))
     )
-    table = KeyedTable(spark, str(tmp_path), ["id"], ranged_by="id", compact_every=2, keep_commits=1)
+    table = KeyedTable(
+        spark, str(tmp_path), ["id"], ranged_by="id", compact_every=2, keep_commits=1
+    )
     for row in [(7, -1), (8, None), (7, -3), (9, -4)]:
         table.commit(frame(spark, "id long, value long", [row]), F.isnull("value"))
 

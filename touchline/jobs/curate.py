@@ -28,7 +28,9 @@ def export_table(tables: Tables, name: str, output_dir: str) -> DataFrame:
     return write_csv(table, output_dir, name)
 
 
-def curate(raw: Tables, output_dir: str, league_id: int, names: Collection[str] = CURATED) -> Tables:
+def curate(
+    raw: Tables, output_dir: str, league_id: int, names: Collection[str] = CURATED
+) -> Tables:
     """Write the named outputs, by default all eight, and return them as read back.
 
     Each output is replaced whole, so a stopped run is repaired by running again.

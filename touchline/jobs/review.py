@@ -10,7 +10,9 @@ from touchline.operators.profile import column_values
 from touchline.operators.unions import stack
 from touchline.sources.tables import Tables, curated_csv, local_table
 
-_REVIEW = "table_name string, determinant string, dependent string, is_key boolean, breaks_3nf boolean"
+_REVIEW = (
+    "table_name string, determinant string, dependent string, is_key boolean, breaks_3nf boolean"
+)
 
 
 def profile_curated(spark: SparkSession, curated_dir: str) -> DataFrame:
@@ -20,7 +22,7 @@ def profile_curated(spark: SparkSession, curated_dir: str) -> DataFrame:
 
 
 def review_normal_form(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Every minimal functional dependency in ``tables``, and whether it breaks third normal form."""
+    """Every minimal dependency in ``tables``, and whether it breaks third normal form."""
     searches = {name: partial(minimal_dependencies, table) for name, table in tables.items()}
     rows = [
         (name, ",".join(found.determinant), found.dependent, found.is_key, found.breaks_3nf)

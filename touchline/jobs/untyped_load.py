@@ -21,7 +21,9 @@ from touchline.sources.tables import local_table, write_table
 
 _RECORD = ("file_id", "record_no")
 _TYPES = ("bigint", "double", "string")
-_LAYOUT = "subject string, table_name string, column_name string, stored_as string, data_type string"
+_LAYOUT = (
+    "subject string, table_name string, column_name string, stored_as string, data_type string"
+)
 _CELLS = (
     "subject string, file_id bigint, record_no bigint, column_name string, data_type string, "
     "bigint_value bigint, double_value double, string_value string"
@@ -45,15 +47,17 @@ def load_without_schema(
 
         def load(subject: str) -> DataFrame:
             own = (F.col("part") == F.xxhash64(F.lit(subject))) & (F.col("subject") == subject)
-            columns = [(name, stored_as[subject][name], kind) for name, kind in types[subject].items()]
+            aliases = stored_as[subject]
+            columns = [(name, aliases[name], kind) for name, kind in types[subject].items()]
             typed = (F.col("cells")[name].cast(kind).alias(alias) for name, alias, kind in columns)
             table = records.where(own & F.isnotnull("cells")).select(*_RECORD, *typed)
             stored = write_table(table, f"{output_dir}/tables", tables[subject])
             return _cells(stored, columns).withColumn("subject", F.lit(subject))
 
         loaded = run_together(spark, {subject: partial(load, subject) for subject in types})
-        rejected = records.where(F.isnotnull("record")).withColumn("reason", F.lit("field_count"))
-        write_table(rejected.select("subject", *_RECORD, "reason", "record"), output_dir, "quarantine")
+        reason = F.lit("field_count").alias("reason")
+        rejected = records.select("subject", *_RECORD, reason, "record").dropna(subset="record")
+        write_table(rejected, output_dir, "quarantine")
 
     layout = [
         (subject, tables[subject], name, stored_as[subject][name], kind)

@@ -35,8 +35,9 @@ _LONGEST_NAME = 100
 def normalise_xml(documents: DataFrame, key: str, column: str, output_dir: str) -> DataFrame:
     """Replace ``tables``, ``catalogue`` and ``malformed``, and return the catalogue.
 
-    Documents with the same ``key`` are copies. The catalogue has a row per element path, with counts
-    read back from the tables; ``malformed`` has the keys of the documents that are not well-formed.
+    Documents with the same ``key`` are copies. The catalogue has a row per element path, with
+    counts read back from the tables; ``malformed`` has the keys of the documents that are not
+    well-formed.
 
     Every element is one cell, with its number, its typed value and the loose text that follows it.
     Its text is kept as well wherever the typed value does not spell it, as with ``007``.
@@ -49,7 +50,8 @@ def normalise_xml(documents: DataFrame, key: str, column: str, output_dir: str)
         layout = materialize(_lay_out(_profile_paths(elements), key))
         rows = _table_rows(skew_join(elements, layout, ["path"], "inner"), key)
         path = parquet_path(output_dir, "tables")
-        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "table_name")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy="table_name")
         stored = documents.sparkSession.read.schema(rows.schema).parquet(path)
         return write_table(_describe(layout, stored), output_dir, "catalogue")
 
@@ -57,7 +59,8 @@ def normalise_xml(documents: DataFrame, key: str, column: str, output_dir: str)
 def read_xml_table(spark: SparkSession, output_dir: str, table_name: str) -> DataFrame:
     """One table of normalised XML, with a typed column for each of its element paths.
 
-    Beside each number and time stands ``<column>__text``: the text, where the value differs from it.
+    Beside each number and time stands ``<column>__text``: the text, where the value differs from
+    it.
     """
     is_wanted = F.col("table_name") == table_name
     entries = read_table(spark, output_dir, "catalogue").where(is_wanted).orderBy("path").collect()
@@ -111,7 +114,7 @@ def _parent(path: Column) -> Column:
 
 
 def _unique_name(wanted: Column, *scope: str, taken: tuple[str, ...] = ()) -> Column:
-    """A plain, short identifier. Namesakes are numbered after two underscores, which no stem has."""
+    """A plain, short identifier. Namesakes get a number after ``__``, which no stem has."""
     plain = F.right(F.regexp_replace(F.lower(wanted), "[^a-z0-9]+", "_"), F.lit(_LONGEST_NAME))
     stem = F.coalesce(F.nullif(F.btrim(plain, F.lit("_")), F.lit("")), F.lit("element"))
     number = F.row_number().over(Window.partitionBy(*scope, stem).orderBy("path"))
@@ -120,7 +123,8 @@ def _unique_name(wanted: Column, *scope: str, taken: tuple[str, ...] = ()) -> Co
 
 def _table_rows(elements: DataFrame, key: str) -> DataFrame:
     text, is_table = F.coalesce("text", F.lit("")), F.col("is_table")
-    typed = {name: F.when(F.col("data_type") == name, read(text)) for name, read in _READERS.items()}
+    data_type = F.col("data_type")
+    typed = {name: F.when(data_type == name, read(text)) for name, read in _READERS.items()}
     spelled = F.coalesce(*(F.col(name).cast("string") for name in typed))
     kept_text = F.when(~spelled.eqNullSafe(text), text).alias("text")
     cell = F.struct("column_name", F.struct("element_no", *typed, kept_text, "tail"))

@@ -23,7 +23,8 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
         hot.discard()
         return rows, None
     hot_keys = F.broadcast(hot.rows)
-    return rows.join(hot_keys, list(keys), "left_anti"), rows.join(hot_keys, list(keys), "left_semi")
+    ordinary = rows.join(hot_keys, list(keys), "left_anti")
+    return ordinary, rows.join(hot_keys, list(keys), "left_semi")
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

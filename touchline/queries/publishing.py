@@ -46,7 +46,8 @@ BUILD_RELATIONAL_MODEL_SQL = over_views("""
     ),
     team_ids AS (
         SELECT team_id AS id, count(DISTINCT league_id) AS n,
-            last(league_id ORDER BY played_at, match_id) IN (SELECT id FROM league_ids WHERE ok) AS ok
+            last(league_id ORDER BY played_at, match_id)
+                IN (SELECT id FROM league_ids WHERE ok) AS ok
         FROM clean_sides SEMI JOIN teams USING (team_id) GROUP BY team_id
     ),
     kept_teams AS (SELECT id FROM team_ids WHERE ok),
@@ -93,7 +94,7 @@ PROFILE_CURATED_TABLES_SQL = " UNION ALL ".join(
 
 
 def normal_form_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minimal functional dependencies of the curated tables, and which break third normal form."""
+    """The minimal dependencies in the curated tables, and which break third normal form."""
     tables = curated(spark, data_dir)
     reviewed = ("teams", "leagues", "matches", "rosters", "players", "ratings")
     return review.review_normal_form(spark, {name: tables[name] for name in reviewed})

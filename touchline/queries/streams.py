@@ -1,8 +1,8 @@
 """Streams over the raw tables.
 
 Each works off the files that have arrived and returns its stored table. Called again with the same
-``output_dir``, it takes in only the new files. With an ``interval`` it keeps running instead.
-With ``keep_commits``, it deletes the versions of its table that it wrote more batches ago than that.
+``output_dir``, it takes in only the new files. With an ``interval`` it keeps running instead. With
+``keep_commits``, it deletes the versions of its table that it wrote more batches ago than that.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -48,8 +48,8 @@ def csv_load_without_schema(
     missing_markers: tuple[str, ...] = USUAL_MARKERS,
 ) -> DataFrame:
     """Load the delivered files into a typed table per subject, and list the stored cells."""
-    drops, folder = read_table(spark, data_dir, "csv_drops"), output_dir or new_folder(spark, "load")
-    return load_without_schema(drops, folder, missing_markers)
+    drops = read_table(spark, data_dir, "csv_drops")
+    return load_without_schema(drops, output_dir or new_folder(spark, "load"), missing_markers)
 
 
 def merge_match_changes(

@@ -42,5 +42,5 @@ def ship_library(spark: SparkSession) -> None:
     with _SHIPPING:
         is_shipped = any(name.endswith(f"/{package.name}.zip") for name in context.listFiles)
         if package.is_dir() and not is_shipped:
-            archive = Path(SparkFiles.getRootDirectory(), "outgoing", package.name)
-            context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+            archive = f"{SparkFiles.getRootDirectory()}/outgoing/{package.name}"
+            context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))

@@ -158,7 +158,8 @@ class KeyedTable:
         of the ``with`` block.
         """
         with Scratch(newest_per_key(rows, self.key, self.version)) as offered:
-            replaced = self.lookup(offered, as_of).select(*self.key, F.struct("*").alias("replaced"))
+            stored = self.lookup(offered, as_of)
+            replaced = stored.select(*self.key, F.struct("*").alias("replaced"))
             # For a new key this is a struct of nulls, which sorts before any version.
             stored_version = F.struct(*(f"replaced.{name}" for name in self.version))
             yield offered.join(replaced, self.key, "left").where(

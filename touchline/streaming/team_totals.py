@@ -2,7 +2,8 @@
 
 A correction has to take back what the version before it contributed, which a streaming aggregate
 cannot do. So the current version of each match is stored beside the totals, and a batch adds the
-new versions and subtracts those they replace. It reads only the files that hold its matches and teams.
+new versions and subtracts those they replace. It reads only the files that hold its matches and
+teams.
 """
 
 from functools import partial
