@@ -57,7 +57,8 @@ class Blocks:
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
         size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
-        cores = documents.sparkSession.sparkContext.defaultParallelism
+        self.spark = documents.sparkSession
+        cores = self.spark.sparkContext.defaultParallelism
         self.count = max(math.ceil((size or 0) / block_bytes), cores)
         ship_library(documents.sparkSession)
         self._groups = documents.select(

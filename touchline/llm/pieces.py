@@ -5,7 +5,7 @@ spaces, but also around digits, most punctuation and most ideographs. Each disti
 is segmented once, on a relational lattice, and the blocks of documents that use it are told its ids.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -27,6 +27,7 @@ from touchline.scratch import Scratch
 
 _BLOCK_BYTES = 12 * 2**20
 _CHARACTERS_PER_TASK = 400_000
+_TOKENS_AT_ONCE = 2**16
 
 
 def encode(documents: DataFrame, model: PieceModel, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
@@ -37,21 +38,13 @@ def encode(documents: DataFrame, model: PieceModel, block_bytes: int = _BLOCK_BY
     Texts and words of any length are encoded whole. Ids may be null or repeat. Other columns are
     ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    blocks = Blocks(documents, block_bytes)
 
-    def ask(block: Block) -> pa.Table:
-        vocabulary = _words(block, shared.value)[0].dictionary.cast(pa.string())
-        return block.table(slot=np.arange(len(vocabulary), dtype=np.int32), word=vocabulary)
+    def with_texts(block: Block, ids: pa.ChunkedArray, _: PieceModel) -> pa.Table:
+        texts = pa.array(block.texts, pa.string(), mask=block.is_null)
+        return pa.table({"doc_id": block.doc_ids, "text": texts, "ids": ids})
 
-    with store(blocks.apply(ask, "block int, slot int, word string")) as asked:
-        with _lexicon(asked.select("word").distinct(), shared) as lexicon:
-            answers = store(skew_join(asked, lexicon, ["word"], "inner").drop("word")).rows
-    return blocks.apply_with(
-        answers,
-        lambda block, own: _assemble(block, own, shared.value),
-        "doc_id long, text string, ids array<int>",
-    )
+    schema = "doc_id long, text string, ids array<int>"
+    return _encode(Blocks(documents, block_bytes), model, with_texts, schema)
 
 
 def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
@@ -63,20 +56,52 @@ def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     def texts(lists: pa.Array) -> pa.Array:
-        return pa.array(_decoded(lists, shared.value), pa.string(), size=len(lists))
+        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE)
+        spelled = (text for part in parts for text in _spell(lists[part], shared.value))
+        decoded = [text.decode(errors="replace") for text in spelled]
+        return pa.array(decoded, pa.string(), mask=lists.is_null().to_numpy(False))
 
     return F.arrow_udf(texts, "string")(ids)
 
 
 def encode_and_verify(documents: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and ``round_trip``: whether the ids decode to the text."""
-    decoded = decode(documents.sparkSession, F.col("ids"), model)
-    return encode(documents, model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (decoded == or_empty("text")).alias("round_trip"),
-    )
+
+    def verified(block: Block, ids: pa.ChunkedArray, model: PieceModel) -> pa.Table:
+        decoded = (text for chunk in ids.chunks for text in _spell(chunk, model))
+        return pa.table(
+            {
+                "doc_id": block.doc_ids,
+                "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+                "ids": ids,
+                "round_trip": [text == original for text, original in zip(decoded, block.texts)],
+            }
+        )
+
+    schema = "doc_id long, n_tokens long, ids array<int>, round_trip boolean"
+    return _encode(Blocks(documents, _BLOCK_BYTES), model, verified, schema)
+
+
+def _encode(
+    blocks: Blocks,
+    model: PieceModel,
+    finish: Callable[[Block, pa.ChunkedArray, PieceModel], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``finish`` makes of each block and the ids of its documents."""
+    shared = blocks.spark.sparkContext.broadcast(model)
+
+    def ask(block: Block) -> pa.Table:
+        vocabulary = _words(block, shared.value)[0].dictionary.cast(pa.string())
+        return block.table(slot=np.arange(len(vocabulary), dtype=np.int32), word=vocabulary)
+
+    def assemble(block: Block, answers: pa.Table) -> pa.Table:
+        return finish(block, _assemble(block, answers, shared.value), shared.value)
+
+    with store(blocks.apply(ask, "block int, slot int, word string")) as asked:
+        with _lexicon(asked.select("word").distinct(), shared) as lexicon:
+            answers = store(skew_join(asked, lexicon, ["word"], "inner").drop("word")).rows
+    return blocks.apply_with(answers, assemble, schema)
 
 
 def _lexicon(words: DataFrame, shared: Broadcast) -> Scratch:
@@ -137,11 +162,11 @@ def _trace_back(words: pa.Array, endings: pa.Array, model: PieceModel) -> pa.Arr
     return pa.array(lists, pa.list_(pa.int32()))
 
 
-def _assemble(block: Block, answers: pa.Table, model: PieceModel) -> pa.Table:
+def _assemble(block: Block, answers: pa.Table, model: PieceModel) -> pa.ChunkedArray:
     words, first = _words(block, model)
     lexicon = answers.sort_by("slot")["ids"].combine_chunks()
     chunks = []
-    for part in portions(np.diff(first), 2**18):
+    for part in portions(np.diff(first), _TOKENS_AT_ONCE):
         own = first[part.start : part.stop + 1]
         ids, counts = from_lists(lexicon.take(words.indices[own[0] : own[-1]]))
         edges = bounds(counts)[own - own[0]]
@@ -151,18 +176,17 @@ def _assemble(block: Block, answers: pa.Table, model: PieceModel) -> pa.Table:
             kept[edges] = True
             ids, edges = ids[kept[:-1]], bounds(kept)[edges]
         chunks.append(as_lists(ids, edges))
-    texts = pa.array(block.texts, pa.string(), mask=block.is_null)
-    return pa.table({"doc_id": block.doc_ids, "text": texts, "ids": pa.chunked_array(chunks)})
-
-
-def _decoded(lists: pa.Array, model: PieceModel) -> Iterator[str | None]:
-    lengths = pc.binary_length(model.surfaces).to_numpy()
-    for ids in lists:
-        if not ids.is_valid:
-            yield None
-            continue
-        spelled = model.surfaces.take(ids.values)
-        text = pc.binary_join(as_lists(spelled, [0, len(spelled)]), b"")[0].as_py()
-        opener = next((piece for piece in ids.values.to_numpy() if lengths[piece]), None)
-        skipped = opener is not None and model.has_dummy_prefix[opener]
-        yield text[int(skipped) :].decode(errors="replace")
+    return pa.chunked_array(chunks)
+
+
+def _spell(lists: pa.Array, model: PieceModel) -> list[bytes]:
+    """The bytes that each list of ids stands for, without the space that normalising put first."""
+    ids, counts = from_lists(lists)
+    spelled = model.surfaces.take(ids)
+    offsets = bounds(pc.binary_length(spelled).to_numpy())
+    edges = offsets[bounds(counts)]
+    starts, filled = edges[:-1].copy(), np.diff(edges) > 0
+    openers = ids[np.searchsorted(offsets, starts[filled], side="right") - 1]
+    starts[filled] += model.has_dummy_prefix[openers]
+    data = bytes(spelled.buffers()[2] or b"")
+    return [data[start:end] for start, end in zip(starts.tolist(), edges[1:].tolist())]
