@@ -22,12 +22,12 @@ from touchline.llm.blocks import Block, Blocks
 from touchline.llm.frames import or_empty, store
 from touchline.llm.lattice import UNKNOWN, best_endings
 from touchline.llm.piece_model import SPACE_MARK, PieceModel
-from touchline.operators.skew import skew_join
 from touchline.scratch import Scratch
 
 _BLOCK_BYTES = 12 * 2**20
 _CHARACTERS_PER_TASK = 400_000
 _TOKENS_AT_ONCE = 2**16
+_IDS = pa.list_(pa.int32())
 
 
 def encode(documents: DataFrame, model: PieceModel, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
@@ -100,8 +100,19 @@ def _encode(
 
     with store(blocks.apply(ask, "block int, slot int, word string")) as asked:
         with _lexicon(asked.select("word").distinct(), shared) as lexicon:
-            answers = store(skew_join(asked, lexicon, ["word"], "inner").drop("word")).rows
-    return blocks.apply_with(answers, assemble, schema)
+            answered = store(asked.join(lexicon, "word").drop("word"))
+    with answered as answers:
+        packed = store(answers.groupBy("block").applyInArrow(_pack, "block int, lexicon binary"))
+    return blocks.apply_with(packed.rows, assemble, schema)
+
+
+def _pack(answers: pa.Table) -> pa.Table:
+    """A block's answers as one compressed value, so they take little room beside the texts."""
+    stream, lexicon = pa.BufferOutputStream(), answers.sort_by("slot").select(["ids"])
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(stream, lexicon.schema, options=options) as writer:
+        writer.write_table(lexicon)
+    return pa.table({"block": answers["block"][:1], "lexicon": [stream.getvalue().to_pybytes()]})
 
 
 def _lexicon(words: DataFrame, shared: Broadcast) -> Scratch:
@@ -159,12 +170,14 @@ def _trace_back(words: pa.Array, endings: pa.Array, model: PieceModel) -> pa.Arr
             else:
                 backwards.append(model.unknown_id)
         lists.append(backwards[::-1])
-    return pa.array(lists, pa.list_(pa.int32()))
+    return pa.array(lists, _IDS)
 
 
 def _assemble(block: Block, answers: pa.Table, model: PieceModel) -> pa.ChunkedArray:
     words, first = _words(block, model)
-    lexicon = answers.sort_by("slot")["ids"].combine_chunks()
+    streams = map(pa.ipc.open_stream, answers["lexicon"].to_pylist())
+    lists = [batch["ids"].cast(_IDS) for stream in streams for batch in stream]
+    lexicon = pa.chunked_array(lists, _IDS).combine_chunks()
     chunks = []
     for part in portions(np.diff(first), _TOKENS_AT_ONCE):
         own = first[part.start : part.stop + 1]
