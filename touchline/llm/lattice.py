@@ -11,6 +11,7 @@ from touchline.llm.piece_model import MOST_PIECES, PieceModel
 UNKNOWN = MOST_PIECES
 
 _EDGES_PER_STRETCH = 2048
+_INDEX_BITS = 28
 
 
 def best_endings(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -37,15 +38,23 @@ def best_endings(words: DataFrame, model: PieceModel) -> DataFrame:
     edge = F.when(F.isnull("number"), fallback).otherwise(
         F.struct(end, "number", "score", "back", "low", "high")
     )
+    turn = end.cast("long") * longest - length
     return (
         substrings.join(pieces, "text", "left")
         .where(F.col("number").isNotNull() | (length == 1))
         .groupBy(word)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select(word, let(F.col("edges"), lambda edges: _viterbi(edges, longest)).alias("endings"))
+        .agg(F.collect_list(edge).alias("edges"), F.collect_list(turn).alias("turns"))
+        .select(word, let(_in_turn(), lambda edges: _viterbi(edges, longest)).alias("endings"))
     )
 
 
+def _in_turn() -> Column:
+    """``edges`` in the order of their ``turns``. Numbers sort many times faster than structs."""
+    keys = F.transform("turns", lambda turn, at: F.shiftleft(turn, _INDEX_BITS) + at)
+    places = F.transform(F.sort_array(keys), lambda key: key % 2**_INDEX_BITS)
+    return let(F.col("edges"), lambda edges: F.transform(places, lambda at: edges[at]))
+
+
 def _edge(end: Column, number: Column, score: Column) -> Column:
     """An edge of one character that may follow anything."""
     free = {"back": 1, "low": 0, "high": MOST_PIECES}
