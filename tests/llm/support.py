@@ -43,7 +43,7 @@ def awkward_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
         " \t\r\n\n\x0b\x0c ",
         "one",
         "\U0001f600 café au lait \x00 İẞ 漢字\r\n",
-        "ab" * 15_000,
+        "ab" * 100_000,
         prose(rng, 30_000),
     ]
     return [

@@ -14,21 +14,26 @@ _EDGES_PER_STRETCH = 2048
 _INDEX_BITS = 28
 
 
-def best_endings(words: DataFrame, model: PieceModel) -> DataFrame:
+def best_endings(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
     """For distinct, non-empty ``word`` values: the last piece of the best path to each position.
 
     ``endings`` has a piece number per character, or ``UNKNOWN`` for a character that is no piece.
-    Following them back from the last gives the word's pieces. If ``words`` are partitioned by word,
-    their edges never leave the task.
+    Following them back from the last gives the word's pieces. The words are dealt out to so many
+    ``tasks``, which their edges never leave.
     """
     word, end, length = F.col("word"), F.col("end"), F.col("length")
     longest = model.longest_piece
     # Finding an offset in a string means scanning it, so each end takes its last characters along.
     padded = F.concat(F.lit(" " * (longest - 1)), word)
     tails = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{longest}}}))."), 1)
+    # Edges name their word by a 128-bit hash, and only the first carries it, however long it is.
+    key = {"hash": F.xxhash64(word), "check": F.xxhash64(F.lit(1), word)}
     substrings = (
-        words.select(word, F.posexplode(tails).alias("before", "tail"))
-        .withColumn("end", F.col("before") + 1)
+        words.withColumns(key)
+        .repartition(tasks, *key)
+        .select(*key, tails.alias("tail"), F.array(word).alias("word"))
+        .select(*key, F.posexplode(F.arrays_zip("tail", "word")).alias("before", "character"))
+        .select(*key, "character.*", (F.col("before") + 1).alias("end"))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
         .withColumn("text", F.substr("tail", longest + 1 - length))
     )
@@ -42,8 +47,13 @@ def best_endings(words: DataFrame, model: PieceModel) -> DataFrame:
     return (
         substrings.join(pieces, "text", "left")
         .where(F.col("number").isNotNull() | (length == 1))
-        .groupBy(word)
-        .agg(F.collect_list(edge).alias("edges"), F.collect_list(turn).alias("turns"))
+        .select(*key, word, edge.alias("edge"), turn.alias("turn"))
+        .groupBy(*key)
+        .agg(
+            F.first(word, ignorenulls=True).alias("word"),
+            F.collect_list("edge").alias("edges"),
+            F.collect_list("turn").alias("turns"),
+        )
         .select(word, let(_in_turn(), lambda edges: _viterbi(edges, longest)).alias("endings"))
     )
 

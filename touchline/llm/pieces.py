@@ -127,7 +127,7 @@ def _lexicon(words: DataFrame, shared: Broadcast) -> Scratch:
     tasks = (distinct.metrics["characters"] or 0) // _CHARACTERS_PER_TASK
     tasks += words.sparkSession.sparkContext.defaultParallelism
     with distinct as rows:
-        endings = best_endings(rows.repartition(tasks, "word"), shared.value)
+        endings = best_endings(rows, shared.value, tasks)
         return store(endings.mapInArrow(trace, "word string, ids array<int>"))
 
 
