@@ -6,8 +6,8 @@ edit distance is verified, and the later line goes.
 
 A line has a variant per character, and nearly all of them match nothing. They are ruled out a
 stretch at a time: the line is covered by a few overlapping *stretches*, and two lines that differ
-by one edit agree in all that surrounds one of these. Variants are emitted for every stretch whose
-surroundings some other line shares, which loses no match.
+by one edit agree in all that surrounds one of these. A stretch whose surroundings another line shares
+is narrowed once more in the same way, and those that are left emit their variants. No match is lost.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,7 @@ from touchline.operators.skew import skew_join
 
 _STEPS_PER_LINE = 3
 _LONGEST_STEP_BITS = 11
+_FINE_STEP = 8
 
 
 def remove_repeated_lines(
@@ -121,12 +122,8 @@ def _surroundings(line: Column, stretch: Column) -> Column:
 def _lines_with_shared_surroundings(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """``place``, ``line`` and the numbers of the ``shared`` stretches, for lines that have any."""
     stretches = firsts.select("key", F.posexplode("surroundings").alias("stretch", "hash"))
-    common = stretches.groupBy("hash").count().where("count > 1").select("hash")
-    shared = (
-        skew_join(stretches, common, ["hash"], "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set("stretch").alias("shared"))
-    )
+    shared = _with_shared_hash(stretches).groupBy("key")
+    shared = shared.agg(F.collect_set("stretch").alias("shared"))
     per_document = (
         firsts.join(shared, "key")
         .groupBy("place.document")
@@ -140,25 +137,52 @@ def _lines_with_shared_surroundings(texts: DataFrame, firsts: DataFrame) -> Data
         return store(texts.join(wanted, "document").select(F.inline(with_lines))).rows
 
 
-def _variants(lines: DataFrame, min_length: int) -> DataFrame:
-    """Each shared stretch unchanged (``deleted`` is 0) and without each of its characters."""
-    line, text, deleted = F.col("line"), F.col("text"), F.col("deleted")
+def _shared_stretches(lines: DataFrame, min_length: int) -> DataFrame:
+    """``place``, and the ``hash`` of the surroundings and the ``text`` of each shared stretch."""
+    line = F.col("line")
     shared = F.filter(_stretches(line, min_length), lambda _, at: F.array_contains("shared", at))
     stretches = F.transform(
         shared,
         lambda stretch: F.struct(
-            _surroundings(line, stretch).alias("surroundings"),
+            _surroundings(line, stretch).alias("hash"),
             F.substr(line, stretch["start"] + 1, stretch["length"]).alias("text"),
         ),
     )
-    rest = F.concat(F.substr(text, F.lit(1), deleted - 1), F.substr(text, deleted + 1))
+    return lines.select("place", F.inline(stretches))
+
+
+def _narrowed(stretches: DataFrame) -> DataFrame:
+    """Cover each stretch in the same way by stretches of a few characters."""
+    text = F.col("text")
+    steps = (f"greatest((length(text) - {less}) div {_FINE_STEP} - 1, 0)" for less in (0, 1))
+    narrow = F.struct(
+        F.expr(f"int(step * {_FINE_STEP}) AS start"),
+        F.expr(f"int(length(text) - steps * {_FINE_STEP}) AS length"),
+    )
     return (
-        lines.select("place", F.inline(stretches))
-        .withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(F.xxhash64("surroundings", rest).alias("variant"), "deleted", "place")
+        stretches.withColumn("steps", F.explode(F.array_distinct(F.array(*map(F.expr, steps)))))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "steps")))
+        .select(
+            "place",
+            F.xxhash64("hash", _surroundings(text, narrow)).alias("hash"),
+            F.substr(text, narrow["start"] + 1, narrow["length"]).alias("text"),
+        )
     )
 
 
+def _with_shared_hash(stretches: DataFrame) -> DataFrame:
+    common = stretches.groupBy("hash").count().where("count > 1").select("hash")
+    return stretches.join(store(common).rows, "hash", "left_semi")
+
+
+def _variants(stretches: DataFrame) -> DataFrame:
+    """Each stretch unchanged (``deleted`` is 0) and without each of its characters."""
+    text, deleted = F.col("text"), F.col("deleted")
+    rest = F.concat(F.substr(text, F.lit(1), deleted - 1), F.substr(text, deleted + 1))
+    each = stretches.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return each.select(F.xxhash64("hash", rest).alias("variant"), "deleted", "place")
+
+
 def _edited_repeats(lines: DataFrame, min_length: int) -> DataFrame:
     """The ``place`` of each of the distinct ``lines`` that is one edit from an earlier one.
 
@@ -175,10 +199,8 @@ def _edited_repeats(lines: DataFrame, min_length: int) -> DataFrame:
             F.min(place).over(Window.partitionBy("variant", "deleted")),
         )
     )
-    variants = _variants(lines, min_length)
-    common = variants.groupBy("variant").count().where("count > 1").select("variant")
     candidates = (
-        variants.join(common.hint("shuffle_hash"), "variant", "left_semi")
+        _variants(_with_shared_hash(_narrowed(_shared_stretches(lines, min_length))))
         .select(place, partner.alias("earlier"))
         .where(F.col("earlier") < place)
         .distinct()
