@@ -66,7 +66,7 @@ def _deduplicated(documents: DataFrame, max_edits: int, min_edited_length: int)
         edited = _edited_repeats(_lines_with_shared_surroundings(texts, firsts), min_edited_length)
         kept = kept.join(edited, "place", "left_anti")
     numbers = kept.groupBy("place.document").agg(F.collect_list("place.number").alias("kept"))
-    return _rebuild(keyed.join(store(numbers).rows, "document", "left"))
+    return _rebuild(keyed.join(_hashed(store(numbers).rows), "document", "left"))
 
 
 def _first_occurrences(texts: DataFrame, min_length: int) -> DataFrame:
@@ -134,7 +134,12 @@ def _lines_with_shared_surroundings(texts: DataFrame, firsts: DataFrame) -> Data
         lambda lines: F.transform("wanted", lambda w: w.withField("line", lines[w.place.number])),
     )
     with store(per_document) as wanted:
-        return store(texts.join(wanted, "document").select(F.inline(with_lines))).rows
+        return store(texts.join(_hashed(wanted), "document").select(F.inline(with_lines))).rows
+
+
+def _hashed(lookup: DataFrame) -> DataFrame:
+    """A lookup grows with the corpus but is the far smaller side, so the other need not be sorted."""
+    return lookup.hint("shuffle_hash")
 
 
 def _shared_stretches(lines: DataFrame, min_length: int) -> DataFrame:
@@ -172,7 +177,7 @@ def _narrowed(stretches: DataFrame) -> DataFrame:
 
 def _with_shared_hash(stretches: DataFrame) -> DataFrame:
     common = stretches.groupBy("hash").count().where("count > 1").select("hash")
-    return stretches.join(store(common).rows, "hash", "left_semi")
+    return stretches.join(_hashed(store(common).rows), "hash", "left_semi")
 
 
 def _variants(stretches: DataFrame) -> DataFrame:
