@@ -55,6 +55,13 @@ def test_every_kind_of_edit_at_every_place_and_length(documents, as_if_large):
     assert bag(cleaned.select(*RESULT).collect()) == all_pairs_result(rows, 3)
 
 
+def test_huge_lines_one_edit_apart(documents):
+    line = " ".join(map(str, range(100_000)))
+    rows = [(1, line), (2, line.replace(" 50000 ", " 5000 ")), (3, line.replace(" 777 ", " 7 "))]
+    removed = remove_repeated_lines(documents(rows)).select("doc_id", "n_removed_lines")
+    assert dict(removed.collect()) == {1: 0, 2: 1, 3: 0}
+
+
 def test_stripping_keeps_the_columns_and_drops_emptied_documents(spark):
     line = "a line that is long enough"
     rows = [(1, line, 0), (2, f"{line}\n{line}!", 0), (3, f"{line}\n", 0), (4, None, 0), (5, "", 0)]

@@ -143,13 +143,14 @@ def _hashed(lookup: DataFrame) -> DataFrame:
 
 
 def _shared_stretches(lines: DataFrame, min_length: int) -> DataFrame:
-    """``place``, and the ``hash`` of the surroundings and the ``text`` of each shared stretch."""
+    """``place``, ``start``, ``text`` and the ``hash`` of the surroundings of each shared stretch."""
     line = F.col("line")
     shared = F.filter(_stretches(line, min_length), lambda _, at: F.array_contains("shared", at))
     stretches = F.transform(
         shared,
         lambda stretch: F.struct(
             _surroundings(line, stretch).alias("hash"),
+            stretch["start"].alias("start"),
             F.substr(line, stretch["start"] + 1, stretch["length"]).alias("text"),
         ),
     )
@@ -170,6 +171,7 @@ def _narrowed(stretches: DataFrame) -> DataFrame:
         .select(
             "place",
             F.xxhash64("hash", _surroundings(text, narrow)).alias("hash"),
+            (F.col("start") + narrow["start"]).alias("start"),
             F.substr(text, narrow["start"] + 1, narrow["length"]).alias("text"),
         )
     )
@@ -185,7 +187,7 @@ def _variants(stretches: DataFrame) -> DataFrame:
     text, deleted = F.col("text"), F.col("deleted")
     rest = F.concat(F.substr(text, F.lit(1), deleted - 1), F.substr(text, deleted + 1))
     each = stretches.withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return each.select(F.xxhash64("hash", rest).alias("variant"), "deleted", "place")
+    return each.select(F.xxhash64("hash", rest).alias("variant"), "deleted", "place", "start")
 
 
 def _edited_repeats(lines: DataFrame, min_length: int) -> DataFrame:
@@ -206,13 +208,25 @@ def _edited_repeats(lines: DataFrame, min_length: int) -> DataFrame:
     )
     candidates = (
         _variants(_with_shared_hash(_narrowed(_shared_stretches(lines, min_length))))
-        .select(place, partner.alias("earlier"))
+        .select(place, "start", partner.alias("earlier"))
         .where(F.col("earlier") < place)
-        .distinct()
+        .groupBy(place, "earlier")
+        .agg(F.min("start").alias("start"))
     )
     earlier_lines = lines.select(place.alias("earlier"), F.col("line").alias("earlier_line"))
     pairs = skew_join(candidates.join(lines, "place"), earlier_lines, ["earlier"], "inner")
-    return pairs.where(F.levenshtein("line", "earlier_line", 1) >= 0).select("place")
+    return pairs.where(_one_edit_apart("line", "earlier_line", F.col("start"))).select("place")
+
+
+def _one_edit_apart(first: str, second: str, start: Column) -> Column:
+    """Whether two lines are equal but for one edit shortly after ``start``, in linear time."""
+    after = F.greatest(F.least(*map(F.length, (first, second))) - start - 2 * _FINE_STEP, F.lit(0))
+    middles = (F.substr(one, start + 1, F.length(one) - start - after) for one in (first, second))
+    return (
+        (F.left(first, start) == F.left(second, start))
+        & (F.right(first, after) == F.right(second, after))
+        & (F.levenshtein(*middles) <= 1)
+    )
 
 
 def _rebuild(rows: DataFrame) -> DataFrame:
