@@ -10,7 +10,7 @@ from touchline.llm.piece_model import MOST_PIECES, PieceModel
 
 UNKNOWN = MOST_PIECES
 
-_EDGES_PER_STRETCH = 2048
+_EDGES_PER_STRETCH = 512
 _INDEX_BITS = 28
 
 
@@ -50,7 +50,7 @@ def best_endings(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
         .select(*key, word, edge.alias("edge"), turn.alias("turn"))
         .groupBy(*key)
         .agg(
-            F.first(word, ignorenulls=True).alias("word"),
+            F.collect_list(word)[0].alias("word"),
             F.collect_list("edge").alias("edges"),
             F.collect_list("turn").alias("turns"),
         )
@@ -76,8 +76,12 @@ def _edge(end: Column, number: Column, score: Column) -> Column:
     )
 
 
+def _ending(end: Column, number: Column, score: Column) -> Column:
+    return F.struct(end.alias("end"), number.alias("number"), score.alias("score"))
+
+
 def _relax(best: Column, edge: Column) -> Column:
-    """Offer an edge to ``best``, which holds the winning edge and path score of each position.
+    """Offer an edge to ``best``, which holds the last piece and path score of each position.
 
     Edges come by end and then longest first, and the first of equal scores stays.
     """
@@ -86,7 +90,7 @@ def _relax(best: Column, edge: Column) -> Column:
     def offered(before: Column, to_beat: Column, earlier: Column) -> Column:
         total = before.score + edge.score
         wins = (total > to_beat) & before.number.between(edge.low, edge.high)
-        taken = F.concat(earlier, F.array(edge.withField("score", total)))
+        taken = F.array_append(earlier, _ending(edge.end, edge.number, total))
         return F.when(wins, taken).otherwise(best)
 
     first = offered(F.element_at(best, -edge.back), F.lit(-math.inf), best)
@@ -99,14 +103,21 @@ def _relax(best: Column, edge: Column) -> Column:
 def _viterbi(edges: Column, longest: int) -> Column:
     """Fold the edges stretch by stretch, so a huge word does not copy its whole state per edge."""
 
-    def fold_stretch(best: Column, start: Column) -> Column:
-        settled = F.greatest(F.size(best) - longest - 1, F.lit(0))
-        recent = F.slice(best, settled + 1, longest + 1)
-        stretch = F.slice(edges, start, _EDGES_PER_STRETCH)
-        return F.concat(F.slice(best, 1, settled), F.aggregate(stretch, recent, _relax))
+    def state(settled: Column, best: Column) -> Column:
+        return F.struct(settled.alias("settled"), best.alias("best"))
+
+    def fold_stretch(so_far: Column, start: Column) -> Column:
+        passed = F.greatest(F.size(so_far.best) - longest - 1, F.lit(0))
+        recent = F.slice(so_far.best, passed + 1, longest + 1)
+        return state(
+            F.concat(so_far.settled, F.slice(so_far.best.number, 1, passed)),
+            F.aggregate(F.slice(edges, start, _EDGES_PER_STRETCH), recent, _relax),
+        )
+
+    def numbers(last: Column) -> Column:
+        everything = F.concat(last.settled, last.best.number)
+        return F.slice(everything, 2, F.size(edges))
 
     starts = F.sequence(F.lit(1), F.size(edges), F.lit(_EDGES_PER_STRETCH))
-    origin = F.array(_edge(F.lit(0), F.lit(UNKNOWN), F.lit(0.0)))
-    return F.aggregate(
-        starts, origin, fold_stretch, lambda best: F.slice(best.number, 2, F.size(best))
-    )
+    origin = F.array(_ending(F.lit(0), F.lit(UNKNOWN), F.lit(0.0)))
+    return F.aggregate(starts, state(F.array().cast("array<int>"), origin), fold_stretch, numbers)
