@@ -52,7 +52,8 @@ def test_each_stage_drops_its_planted_case_and_nothing_else(spark, run):
 
     ids = [{row[0] for row in rows} for rows in [*given.values(), result]]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
-    assert dropped == [{100, *range(9000, 9006)}, {101}, {102}, {103}, set()]
+    # The awkward row without an id is a copy of one that has an id.
+    assert dropped == [{100, *range(9000, 9006)}, {101, None}, {102}, {103}, set()]
     library = SentencePieceProcessor(model_proto=load_model(spark).serialized)
     texts = {row.doc_id: library.decode(row.ids) for row in result}
     assert [texts[doc_id] for doc_id in [*range(80), 104]] == [*clean, own]

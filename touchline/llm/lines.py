@@ -6,8 +6,9 @@ edit distance is verified, and the later line goes.
 
 A line has a variant per character, and nearly all of them match nothing. They are ruled out a
 stretch at a time: the line is covered by a few overlapping *stretches*, and two lines that differ
-by one edit agree in all that surrounds one of these. A stretch whose surroundings another line shares
-is narrowed once more in the same way, and those that are left emit their variants. No match is lost.
+by one edit agree in all that surrounds one of these. A stretch whose surroundings another line
+shares is narrowed once more in the same way, and those that are left emit their variants. No match
+is lost.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,15 +27,15 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete each line that is within ``max_edits`` (0 or 1) characters of an earlier line.
 
-    Lines end at a line feed, and are ordered by ``doc_id`` and then by their place in the text. They
-    are judged on the input, so a deleted line still counts as an earlier one. Lines of fewer than
-    ``min_edited_length`` characters match only if equal, since one edit changes what they say.
+    Lines end at a line feed, and are ordered by ``doc_id`` and then by their place in the text.
+    They are judged on the input, so a deleted line still counts as an earlier one. Lines of fewer
+    than ``min_edited_length`` characters match only if equal, since one edit changes what they say.
 
-    Returns every row with its new ``text``, ``n_lines`` and ``n_removed_lines``; these replace their
-    namesakes, and other columns are kept. Lines without a word are neither counted nor deleted, so
-    null and empty texts stay as they are. Lines of any length are compared whole. Rows without an
-    id come last. Rows equal in id and text are one document and get the same result; different
-    texts under one id are ordered by their hash.
+    Returns every row with its new ``text``, ``n_lines`` and ``n_removed_lines``; these replace
+    their namesakes, and other columns are kept. Lines without a word are neither counted nor
+    deleted, so null and empty texts stay as they are. Lines of any length are compared whole. Rows
+    without an id come last. Rows equal in id and text are one document and get the same result;
+    different texts under one id are ordered by their hash.
     """
     rows = _deduplicated(documents, max_edits, min_edited_length)
     return unwrap(rows, **{name: F.col(name) for name in ("text", "n_lines", "n_removed_lines")})
@@ -55,7 +56,7 @@ def strip_repeated_lines(
 
 
 def _deduplicated(documents: DataFrame, max_edits: int, min_edited_length: int) -> DataFrame:
-    """Each input ``row`` as a struct, with its new ``text``, ``n_lines`` and ``n_removed_lines``."""
+    """Each input ``row``, with its new ``text``, ``n_lines`` and ``n_removed_lines``."""
     if max_edits not in (0, 1) or min_edited_length < _STEPS_PER_LINE:
         raise ValueError("The edit bound must be 0 or 1, and edited lines 3 characters or longer.")
     keyed = documents.select(F.struct("*").alias("row"), row_key("text").alias("document"))
@@ -138,12 +139,12 @@ def _lines_with_shared_surroundings(texts: DataFrame, firsts: DataFrame) -> Data
 
 
 def _hashed(lookup: DataFrame) -> DataFrame:
-    """A lookup grows with the corpus but is the far smaller side, so the other need not be sorted."""
+    """A lookup grows with the corpus, but is small enough to spare the other side a sort."""
     return lookup.hint("shuffle_hash")
 
 
 def _shared_stretches(lines: DataFrame, min_length: int) -> DataFrame:
-    """``place``, ``start``, ``text`` and the ``hash`` of the surroundings of each shared stretch."""
+    """Each shared stretch's ``place``, ``start``, ``text`` and ``hash`` of its surroundings."""
     line = F.col("line")
     shared = F.filter(_stretches(line, min_length), lambda _, at: F.array_contains("shared", at))
     stretches = F.transform(

@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding, with the same ids as the SentencePiece library gives.
 
 A text is normalised and cut into *words* wherever no piece of the model could span the cut: before
-spaces, but also around digits, most punctuation and most ideographs. Each distinct word of the corpus
-is segmented once, on a relational lattice, and the blocks of documents that use it are told its ids.
+spaces, but also around digits, most punctuation and most ideographs. Each distinct word of the
+corpus is segmented once, on a relational lattice, and the blocks of documents that use it are told
+its ids.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,10 +34,10 @@ _IDS = pa.list_(pa.int32())
 def encode(documents: DataFrame, model: PieceModel, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """A row per input row: ``doc_id``, ``text`` and its ``ids``, without start or end marks.
 
-    Null and empty texts have no ids. Characters that the model lacks become bytes, or its unknown id
-    if it has no byte fallback. Of paths with equal scores, the one with the longer last piece wins.
-    Texts and words of any length are encoded whole. Ids may be null or repeat. Other columns are
-    ignored.
+    Null and empty texts have no ids. Characters that the model lacks become bytes, or its unknown
+    id if it has no byte fallback. Of paths with equal scores, the one with the longer last piece
+    wins. Texts and words of any length are encoded whole. Ids may be null or repeat. Other columns
+    are ignored.
     """
 
     def with_texts(block: Block, ids: pa.ChunkedArray, _: PieceModel) -> pa.Table:
