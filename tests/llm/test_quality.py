@@ -91,3 +91,11 @@ def test_awkward_tables_get_the_fixed_rules_alone(documents, count):
     assessed = assess_quality(with_clashing_columns(documents(rows))).collect()
     assert_statistics(assessed, rows)
     assert all(row.kept != row.base_failed and row.distance is None for row in assessed)
+
+
+def test_filtering_keeps_awkward_rows_whole_and_shuffles_no_text(documents, configure):
+    rows = [*awkward_rows(), *((i, f"too short {i}") for i in range(5000))]
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    kept = keep_good_documents(documents(rows)).select("doc_id", "text")
+    assert bag(kept.collect()) == bag(row for row in rows if not plain_statistics(*row)[-1])
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()

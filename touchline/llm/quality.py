@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import WORD, let, or_empty, row_key, store, without
+from touchline.llm.frames import WORD, let, or_empty, store, unwrap
 from touchline.llm.robust import chi_square_quantile, fit_mcd, squared_distance
 from touchline.operators.skew import skew_join
 
@@ -31,7 +31,6 @@ FEATURES = {
 
 _SPREAD_UNITS = 100
 _REPEAT_WINDOW = 8
-_IDENTITY = ("text", "lang", "source")
 
 
 @dataclass(frozen=True)
@@ -58,31 +57,40 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     other. Texts are measured whole. Repeated rows get equal verdicts, and equal vectors count once
     in an estimate, so a flood of copies cannot become the norm. Other columns are ignored.
     """
-    return _verdicts(documents, rules).drop("key")
+    measured = store(_measured(documents, F.col("doc_id"), rules)).rows
+    return _judged(measured, rules).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 
 
 def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows, with all their columns, that ``assess_quality`` keeps."""
-    rejected = store(_verdicts(documents, rules).where("not kept").select("key")).rows
-    return without(documents, row_key(*_IDENTITY), rejected)
+    """The rows, with all their columns, that ``assess_quality`` keeps.
+
+    Each row is stored beside its vector, and is joined only to the estimate of its language and
+    source. A list of rejects would grow with the corpus, and joining it would shuffle every text.
+    """
+    measured = _measured(documents, F.struct("*").alias("row"), rules).where("not base_failed")
+    candidates = store(measured.select("row", "origin", "base_failed", "point")).rows
+    return unwrap(_judged(candidates, rules).where("kept"))
 
 
-def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
+def _measured(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    """Each row's ``carried`` column, ``origin``, counts, ``base_failed`` and vector, ``point``."""
     failed = (F.col("n_words") < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     units = (F.round(F.expr(sql) * (_SPREAD_UNITS / spread)) for sql, spread in FEATURES.items())
-    measured = store(
+    return (
         documents.select(
-            "doc_id",
-            row_key(*_IDENTITY).alias("key"),
+            carried,
             F.struct("lang", "source").alias("origin"),
             F.inline(F.array(text_statistics(or_empty("text")))),
         )
         .withColumn("base_failed", failed)
         .withColumn("point", F.when(~failed, F.array(*units).cast("array<int>")))
-    ).rows
+    )
+
 
+def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The stored ``measured`` rows, with their ``distance`` and whether they are ``kept``."""
     distinct = measured.where("not base_failed").select("origin", "point").distinct()
     with store(distinct) as vectors:
         points = vectors.select(F.explode(_groups()).alias("group"), "point")
@@ -97,13 +105,8 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
     distance = squared_distance(len(FEATURES))
     ordinary = F.zeroifnull(distance) <= chi_square_quantile(rules.coverage, len(FEATURES))
-    return skew_join(measured, narrowest, ["origin"], "left").select(
-        "key",
-        "doc_id",
-        *COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & ordinary).alias("kept"),
-        distance.alias("distance"),
+    return skew_join(measured, narrowest, ["origin"], "left").withColumns(
+        {"kept": ~F.col("base_failed") & ordinary, "distance": distance}
     )
 
 
