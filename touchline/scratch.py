@@ -67,12 +67,19 @@ class ScratchFolder:
 class Scratch(ScratchFolder):
     """Rows that are computed now and read back as ``rows``. A ``with`` block discards them."""
 
-    def __init__(self, rows: DataFrame, *, partition_by: str | None = None, **metrics: Column):
+    def __init__(
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: str | None = None,
+        compression: str | None = None,
+        **metrics: Column,
+    ):
         super().__init__(rows.sparkSession)
         self._observation = Observation()
         aggregates = [value.alias(name) for name, value in metrics.items()]
         observed = rows.observe(self._observation, F.count("*").alias("_count"), *aggregates)
-        observed.write.parquet(self.path, mode="append", partitionBy=partition_by)
+        observed.write.parquet(self.path, "append", partition_by, compression)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
     @cached_property
