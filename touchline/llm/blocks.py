@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import as_lists, bounds, from_lists, run_starts
-from touchline.llm.frames import LAST_ID
+from touchline.llm.frames import LAST_ID, text_bytes
 from touchline.session import ship_library
 
 BLOCK_BYTES = 6 * 2**20
-_ROW_BYTES = 64
 
 
 def compressed(text: Column) -> Column:
@@ -56,10 +55,9 @@ class Blocks:
     """The ``doc_id`` and ``text`` of documents, in as many blocks as their size calls for."""
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
-        size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
         self.spark = documents.sparkSession
         cores = self.spark.sparkContext.defaultParallelism
-        self.count = max(math.ceil((size or 0) / block_bytes), cores)
+        self.count = max(math.ceil(text_bytes(documents) / block_bytes), cores)
         ship_library(documents.sparkSession)
         self._groups = documents.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int").alias("block"),
@@ -83,12 +81,14 @@ class Blocks:
         keys_of: Callable[[Block], np.ndarray],
         function: Callable[[Block, Callable[[np.ndarray], np.ndarray]], pa.Table],
         schema: str,
+        least: int = 2,
     ) -> DataFrame:
         """Count the 64-bit hashes ``keys_of`` all blocks, then apply ``function(block, count_of)``.
 
         ``count_of`` gives the corpus-wide counts of the block's keys, the same in every block. Keys
         are told apart by a bucket and 32 bits. There is a bucket per block, so at any corpus size
-        about one count in 4,000 includes that of another key. No count is too low.
+        about one count in 4,000 includes that of another key. No count is too low, except that
+        those under ``least`` are not sent back and read as 1.
         """
         buckets = self.count
 
@@ -117,7 +117,8 @@ class Blocks:
             return function(block, count_of)
 
         messages = "block int, bucket int, keys array<int>, counts array<int>"
-        totals = self.apply(ask, messages).groupBy("bucket").applyInArrow(_add_up, messages)
+        asked = self.apply(ask, messages).groupBy("bucket")
+        totals = asked.applyInArrow(lambda rows: _add_up(rows, least), messages)
         return self.apply_with(totals, finish, schema)
 
 
@@ -125,12 +126,12 @@ def _cells(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * buckets >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
 
-def _add_up(messages: pa.Table) -> pa.Table:
-    """Answer each block's message with the totals of those of its keys that occur repeatedly."""
+def _add_up(messages: pa.Table, least: int) -> pa.Table:
+    """Answer each block's message with those totals of its keys that reach ``least``."""
     keys, sizes = from_lists(messages["keys"])
     _, groups = np.unique(keys, return_inverse=True)
     totals = np.bincount(groups, from_lists(messages["counts"])[0])[groups]
-    repeated = totals > 1
+    repeated = totals >= least
     edges = bounds(repeated)[bounds(sizes)]
     counts = np.minimum(totals[repeated], np.iinfo(np.int32).max).astype(np.int32)
     answers = messages.select(["block", "bucket"])

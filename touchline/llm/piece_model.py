@@ -9,7 +9,6 @@ tree of their right halves makes these predecessors one interval. The longest pi
 last.
 """
 
-import os
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from touchline.llm.model_files import read_model_file
+
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\u2581"
 MOST_PIECES = 2**20
@@ -56,15 +57,8 @@ class PieceModel:
 
 
 def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
-    """Read a model from any file system; by default, ``DEFAULT_MODEL`` in ``TOKENIZER_DIR``.
-
-    A path without a scheme is local to this process. Executors need no copy of the file.
-    """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    if "://" in path:
-        return parse_model(bytes(spark.read.format("binaryFile").load(path).first()["content"]))
-    with open(path, "rb") as file:
-        return parse_model(file.read())
+    """Read a model from any file system; by default, ``DEFAULT_MODEL`` in ``TOKENIZER_DIR``."""
+    return parse_model(read_model_file(spark, path, DEFAULT_MODEL))
 
 
 @lru_cache(maxsize=2)
