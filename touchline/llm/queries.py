@@ -1,14 +1,16 @@
 """Each operator, with its production settings, over a folder of Parquet tables.
 
-The folder holds ``documents``, ``pages`` and ``benchmark``. The queries return counts and digests
-by which a run can be audited; the operators themselves return the texts, spans and files.
+The folder holds ``documents``, ``pages``, ``benchmark`` and ``embeddings``. The queries return
+counts and digests by which a run can be audited; the operators themselves return the texts, spans
+and files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.folders import new_folder
-from touchline.llm import pieces, warc
+from touchline.llm import pieces, warc, whitening
+from touchline.llm.collocations import mine_collocations
 from touchline.llm.credentials import DETECTORS, scan_secrets
 from touchline.llm.decontamination import find_leaks
 from touchline.llm.extraction import extract_main_text
@@ -19,9 +21,11 @@ from touchline.llm.piece_model import load_model
 from touchline.llm.quality import assess_quality
 from touchline.llm.sharding import shuffle_into_shards
 from touchline.llm.substrings import remove_repeated_passages
+from touchline.llm.token_files import read_token_files, write_token_files
 from touchline.sources.tables import read_table
 
 _ID_BYTES = 8
+_GRID_STEPS, _GRID_ORIGIN = 64, 1_000_000
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +131,105 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     length = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", length, "n_shared_lines")
+
+
+def binary_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_path: str | None = None,
+    end_id: int = 2,
+) -> DataFrame:
+    """Write the documents as flat files of token ids, and list each one as it reads back."""
+    folder = output_dir or new_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, end_id, tokenizer_path)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Each embedding's whitened coordinates, after rounding it to a grid of whole numbers.
+
+    ``deviation`` is its exact squared distance from the mean, times n squared, and null if that
+    passes 64 bits. A vector with an entry beyond a 64-bit grid is left out like an infinite one.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = _GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + _GRID_ORIGIN)
+
+    x = F.transform("embedding", on_grid).alias("x")
+    points = read_table(spark, data_dir, "embeddings").select("vec_id", x)
+    model = whitening.fit_whitening(points, "x", components)
+    points = points.where(whitening.is_usable(F.col("x"), len(model.mean)))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whitening.whiten(points, model, "x")
+        .select("vec_id", _deviation(points, model.count).alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, "index").alias("explained"),
+            F.lit(whitening.identity_error(points, model, "x")).alias("identity_error"),
+        )
+    )
+
+
+def _deviation(points: DataFrame, count: int) -> Column:
+    """The sum of (n x - S) squared over the axes of ``x``, where S is the sum over all points."""
+    entries = points.select(F.posexplode(F.col("x").cast("array<decimal(28)>")))
+    sums = [str(total) for _, total in sorted(entries.groupBy("pos").sum("col").collect())]
+    offsets = F.zip_with(
+        "x",
+        F.lit(sums).cast("array<decimal(38)>"),
+        lambda entry, total: (entry.cast("decimal(19)") * count - total).try_cast("long"),
+    )
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, more: F.try_add(total, more))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases that occur 100 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM worded GROUP BY lang
+), grams AS (
+    SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM (SELECT *, unnest(range(1, 6)) AS size FROM worded)
+), frequent AS (
+    SELECT lang, words, count(*) AS a FROM grams GROUP BY ALL HAVING a >= 100
+), inner_parts AS (
+    SELECT lang, a,
+        unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM (SELECT *, unnest(range(2, len(words))) AS size FROM frequent)
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM frequent f
+    WHERE NOT EXISTS (
+        SELECT 1 FROM inner_parts p WHERE p.lang = f.lang AND p.words = f.words AND p.a >= f.a)
+), weakest AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, x.a AS l, y.a AS r, n,
+        (1000::HUGEINT * c.a * n // (x.a::HUGEINT * y.a))::BIGINT AS score
+    FROM cuts c
+    JOIN frequent x ON x.lang = c.lang AND x.words = c.words[1:k]
+    JOIN frequent y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    JOIN totals t ON t.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""
