@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
-from tests.made_up import change, match
+from tests.made_up import change, match, write_tables
 from touchline.jobs.corrections import (
     CuratedMatches,
     StoredRosters,
@@ -11,6 +11,7 @@ from touchline.jobs.corrections import (
     refresh_rosters,
 )
 from touchline.queries import curation, updates
+from touchline.queries.catalogue import QUERIES, equivalent_sql
 from touchline.queries.inputs import raw_matches
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import read_table
@@ -114,3 +115,13 @@ def test_a_roster_row_goes_only_with_the_last_match_that_backs_it(spark, tmp_pat
     assert_same_rows(reported.drop("season"), [(7, 1, "removed"), (9, 1, "added")])
     stored = StoredRosters(spark, str(tmp_path)).read()
     assert_same_rows(stored.groupBy("team_id").count(), [(1, 12), (2, 11), (5, 11), (6, 11)])
+
+
+@pytest.mark.parametrize("name", ["stream_team_totals", "refresh_changed_rosters"])
+def test_a_team_whose_rows_span_files_is_updated_whole(spark, tmp_path, configure, name):
+    configure({"spark.sql.files.maxRecordsPerFile": 3})
+    matches = [match(i, season=f"{2008 + i // 2}/{2009 + i // 2}") for i in range(10)]
+    changes = [change(1, "delete", {"match_api_id": 0})]
+    folder = write_tables(tmp_path, {"raw_matches": matches, "match_changes": changes})
+    updated = QUERIES[name](spark, folder, f"{tmp_path}/output")
+    assert_same_rows(updated, run_sql(folder, equivalent_sql(name)))

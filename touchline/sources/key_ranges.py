@@ -1,6 +1,7 @@
 """Parquet folders in which each file holds one range of an integer column.
 
-There are no more such files than shuffle partitions, so their list is small at any table size.
+There is a file per shuffle partition, or several where the session limits the rows of a file. A
+value's rows may then span files, whose ranges overlap in that value.
 """
 
 from collections.abc import Iterator
@@ -35,10 +36,9 @@ def files_holding(folder: str, keys: DataFrame, column: str) -> list[str]:
 
     def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch[column].to_numpy()
-            numbers = np.searchsorted(lows, values, side="right") - 1
-            inside = (numbers >= 0) & (values <= highs[numbers])
-            yield pa.record_batch({"number": np.unique(numbers[inside])})
+            values = np.sort(batch[column].drop_null().to_numpy())
+            holds_one = np.searchsorted(values, lows) < np.searchsorted(values, highs, "right")
+            yield pa.record_batch({"number": np.flatnonzero(holds_one)})
 
     numbers = keys.select(column).mapInArrow(touched, "number long").distinct().collect()
     return [f"{folder}/{names[row.number]}" for row in numbers]
