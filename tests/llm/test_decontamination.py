@@ -1,13 +1,21 @@
-"""Benchmark leaks: verbatim ones against a substring search, and re-parameterised ones by hand.
+"""Benchmark leaks against a substring search, a brute-force template matcher and cases by hand.
 
 The questions here are made up for the tests.
 """
 
+import random
+import re
+from collections import Counter
+from itertools import groupby
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import awkward_rows, bag, with_clashing_columns
-from touchline.llm.decontamination import drop_contaminated, find_leaks
+from tests.llm.support import awkward_rows, bag, made_up_words, with_clashing_columns
+from touchline.llm import templates
+from touchline.llm.decontamination import _excerpts, _seed_hits, drop_contaminated, find_leaks
+from touchline.llm.leak_index import LeakIndex
+from touchline.llm.leak_rules import LeakRules
 from touchline.llm.queries import benchmark_leaks
 
 BENCHMARK = "item_id long, text string"
@@ -16,6 +24,100 @@ QUESTION = (
     " How far did they walk in total?"
 )
 ORIGINAL = QUESTION.format("Ana", 3, "km", "Bo", "Ana", "Bo", 5, "km")
+STEM = "which of the following statements best describes the main idea"
+LONG_STEM = f"read the passage below and then say {STEM}"
+VALUES = {
+    "name": ["Ana", "Bob", "Cy", "Mary Ann", "O'Neil", "Zoë"],
+    "number": ["3", "12", "1,250.5", "ten", "2 million"],
+    "unit": ["kg", "miles", "dollars", "hours"],
+}
+SURROUNDINGS = ["", "Question: ", "We live in Paris. ", "Yesterday ", "Task 7\n", "so 4 ", "x y "]
+
+
+def plain_readings(text):
+    """Both readings of a text, as lists of kind and words."""
+    words, slots, end = [], [], 0
+    for found in re.finditer(r"[^\W_]+", text):
+        word, last = found[0].lower(), slots[-1][0] if slots else None
+        kind = "number" if word[0].isdigit() or word in templates.NUMBER_WORDS else "word"
+        if word in templates.UNIT_WORDS or word.removesuffix("s") in templates.UNIT_WORDS:
+            kind = "unit"
+        elif kind == "word" and found[0][0].isupper() and word not in templates.COMMON_WORDS:
+            kind = "name"
+        joined = re.fullmatch(r".[ '-]+.|\d.\d", text[end - 1 : found.start() + 1])
+        before = slots.pop()[1] if kind == last != "word" and joined else ()
+        slots.append((kind, (*before, word)))
+        words.append(("word", (word,)))
+        end = found.end()
+    return words, slots
+
+
+def is_plain_leak(pairs, item_length):
+    words = [own[0] for (kind, own), _ in pairs if kind == "word"]
+    edges = [at for at in (0, len(pairs) - 1) if len(pairs[at][1][1]) > 1]
+    slots = [pair for at, pair in enumerate(pairs) if pair[0][0] != "word" and at not in edges]
+    mapping = {}
+    for (own, found), _ in Counter(slots).most_common():
+        if own[0] != "name" or found not in mapping.values():
+            mapping.setdefault(own, found)
+    return (
+        len(pairs) >= min(13, 0.7 * item_length)
+        and sum(mapping.get(own) == found for own, found in slots) >= 0.85 * len(slots)
+        and (len(pairs) >= 5 and len(words) >= 3 or len("".join(words).encode()) >= 20)
+    )
+
+
+def plain_alignments(item, text):
+    """The pairs of tokens in each alignment, at every offset of the item."""
+    padded = [(None, None)] * len(item) + text
+    for offset in range(len(padded)):
+        aligned, gap = [[]], 0
+        pairs = zip(item, padded[offset:])
+        for equal, run in groupby(pairs, lambda p: p[0] == p[1] or p[0][0] == p[1][0] != "word"):
+            run = list(run)
+            if equal and len(run) >= min(8, len(item)):
+                aligned += [run] if gap > 8 else [aligned.pop() + run]
+                gap = 0
+            else:
+                gap += len(run)
+        yield from filter(None, aligned)
+
+
+def plain_leaks(rows, items):
+    read = [(item_id, plain_readings(text)) for item_id, text in items]
+    return {
+        doc_id: {
+            item_id
+            for item_id, own in read
+            for item, tokens in zip(own, both)
+            if any(is_plain_leak(pairs, len(item)) for pairs in plain_alignments(item, tokens))
+        }
+        for doc_id, both in ((doc_id, plain_readings(text)) for doc_id, text in rows)
+    }
+
+
+def generated_questions(seed, stems, items_per_template):
+    """Documents and items from random templates, some with slips, edits or their start cut off."""
+    rng, rows, items = random.Random(seed), [], []
+
+    def filled(template, slips):
+        values = {kind: rng.sample(own, 2) for kind, own in VALUES.items()}
+        words = [word or values[kind][n ^ (rng.random() < slips)] for word, kind, n in template]
+        return [word + (", " if at % 7 == 3 else " ") for at, word in enumerate(words)]
+
+    for _ in range(24):
+        slot_share, length = rng.choice([0.2, 0.4, 0.7]), rng.choice([3, 6, 9, 14, 22, 40])
+        words = [rng.random() > slot_share and word + "q" for word in made_up_words(rng, length)]
+        words = rng.choice(stems).split() + words
+        template = [(word, rng.choice(list(VALUES)), rng.randrange(2)) for word in words]
+        items += ("".join(filled(template, 0.1)) for _ in range(items_per_template))
+        for _ in range(8):
+            words = filled(template, rng.choice([0, 0, 0.3]))
+            for _ in range(rng.choice([0, 0, 1, 2])):
+                words[rng.randrange(len(words))] = "other "
+            before, after = rng.choices(SURROUNDINGS, k=2)
+            rows.append(before + "".join(words[rng.choice([0, 0, 0, 5, 12]) :]) + after)
+    return list(enumerate(rows + items[::5])), list(enumerate(items))
 
 
 def test_the_sample_agrees_with_a_substring_search(spark, sample_dir, sample_texts):
@@ -58,6 +160,52 @@ def test_changed_parameters_are_caught_only_if_the_slots_stay_consistent(spark,
     assert found == {0: [(1, 0)], 1: [(1, 0)], 2: [(1, 8)], 3: [(1, 8)], 7: [(2, 1)]}
 
 
+@pytest.mark.parametrize("stems, items_per_template", [([""], 1), (["", STEM, LONG_STEM], 3)])
+def test_generated_questions_agree_with_brute_force(spark, documents, stems, items_per_template):
+    rows, items = generated_questions(1, stems, items_per_template)
+    leaks = find_leaks(documents(rows), spark.createDataFrame(items, BENCHMARK))
+    expected = plain_leaks(rows, items)
+    assert 0.2 < sum(map(bool, expected.values())) / len(rows) < 0.8
+    for row in leaks.collect():
+        item_ids, listed = expected[row.doc_id], {leak.item_id for leak in row.leaks}
+        assert row.contaminated == bool(item_ids)
+        assert items_per_template > 1 or listed == item_ids
+        # A passage of several items is listed under the first of them only.
+        assert not item_ids or min(item_ids) in listed
+        assert all(leak.item_id in item_ids or leak.shared_by > 1 for leak in row.leaks)
+
+
+def test_short_items_many_slots_and_names_before_the_question(spark, documents):
+    paying = "{} pays {} {} for {} {} and {} pays {} {} for {} {}. Who pays less?"
+    buying = "{0} buys {1} red apples at the market and eats {2} of them. How many does {0} have?"
+    items = [
+        "Define Kolmogorov-Smirnov statistic.",
+        paying.format("Tom", 5, "dollars", 3, "kg", "Ann", 9, "dollars", 4, "kg"),
+        buying.format("Ana", 12, 5),
+        "why not?",
+        "12 + 7 = ?",
+    ]
+    texts = [
+        "First, define Kolmogorov-Smirnov statistic and go on.",
+        paying.format("Lee", 8, "euros", 2, "lb", "Mo", 11, "euros", 6, "lb"),
+        *(before + buying.format("Bob", 30, 7) for before in SURROUNDINGS),
+        "so why not add 12 + 7, or 3 + 4?",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), BENCHMARK)
+    leaks = find_leaks(documents(enumerate(texts)), benchmark).orderBy("doc_id")
+    found = leaks.select("contaminated", "leaks.item_id", "weak_matches.item_id").collect()
+    caught = [(True, [item_id], []) for item_id in (0, 1, *[2] * len(SURROUNDINGS))]
+    assert [tuple(row) for row in found] == [*caught, (False, [], [3, 4])]
+
+
+@pytest.mark.parametrize("stem, hits_each", [(STEM, 0), (LONG_STEM, 2 * 10)], ids=["short", "long"])
+def test_a_shared_stem_is_joined_once_however_many_items_have_it(spark, documents, stem, hits_each):
+    items = [(i, stem + f" item{i}" * 9) for i in range(300)]
+    index = LeakIndex(spark.createDataFrame(items, BENCHMARK), LeakRules())
+    excerpts = _excerpts(documents((i, f"{stem} text{i}") for i in range(200)), index, 8)
+    assert _seed_hits(excerpts, index).count() == 200 * hits_each
+
+
 @pytest.mark.parametrize("n_rows, n_items", [(99, 99), (99, 0), (0, 99)])
 def test_awkward_tables(spark, documents, n_rows, n_items):
     clean = awkward_rows()[:n_rows]

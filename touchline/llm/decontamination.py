@@ -1,212 +1,158 @@
 """Finding benchmark items in documents, also after their numbers, names and units were changed.
 
-Items and documents are read as templates (see ``templates``), and joined on the hashes of their
-windows. Windows that lie at the same offset from each other form an *alignment*. It is a leak if it
-is long enough and its slots are consistent: where the item repeats a value, the document repeats
-one too, and different names stay different.
+1. Items and documents are read as templates (see ``templates``).
+2. A bit filter of the benchmark's windows reduces each document to a few *excerpts*.
+3. The excerpts' windows are hash-joined with the benchmark's seeds (see ``leak_index``).
+4. Each hit is extended over its whole passage, and the length and the slots of the alignment are
+   checked (see ``leak_rules``).
 
-A bit filter of bounded size, set from the benchmark's windows, keeps nearly all of the corpus's
-windows out of the join. A benchmark that outgrows it only lets more of them through.
+The texts are not shuffled, and the join does not grow with the number of items that share a stem.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from touchline.llm.arrays import as_lists, portions
+from touchline.llm.arrays import as_lists, bounds, portions, ranges, run_starts
 from touchline.llm.frames import or_empty, row_key, store, without
-from touchline.llm.templates import LITERAL, NAME, Tokens, readings
+from touchline.llm.leak_index import LeakIndex, WindowFilter
+from touchline.llm.leak_rules import LeakRules, Match, SideBySide
+from touchline.llm.templates import Tokens, readings
 from touchline.operators.skew import skew_join
 from touchline.session import ship_library
 
-_WINDOWS = "reading int, hash long, start int, n_tokens int, kinds array<byte>, values array<long>"
-_MOST_FILTER_WORDS = 2**22
-_FILTER_BIT_SHIFTS = (40, 46, 52, 58)
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """What counts as a leak.
-
-    A window has ``window`` tokens, at least half of them literal words. An alignment must cover
-    ``min_tokens`` of the item or ``min_share`` of it, and ``min_consistency`` of its slots must
-    agree with the most frequent replacement of their value. An item shorter than a window must
-    match whole. Items under ``min_item_tokens`` are everyday phrases and are not searched for.
-    """
-
-    window: int = 8
-    min_tokens: int = 13
-    min_share: float = 0.7
-    min_consistency: float = 0.85
-    min_item_tokens: int = 5
+_EXCERPTS = """first_token long, found_kinds array<byte>, found_values array<long>,
+    hashes array<long>, starts array<int>, reading int"""
+_EXCERPT_KEY = ["document", "reading", "first_token"]
+_MATCH = pa.struct(zip(Match._fields, (pa.bool_(), pa.int64(), pa.int64())))
 
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """A row per input row: ``doc_id``, ``contaminated`` and its ``leaks``, by item.
+    """A row per input row: ``doc_id``, ``contaminated``, its ``leaks`` and its ``weak_matches``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A leak has the ``item_id``, and of its longest
-    alignment the ``n_tokens`` and ``n_changed_slots``, which is 0 for a verbatim copy.
+    ``benchmark`` has ``item_id`` and ``text``, and every item with a word is searched for. Weak
+    matches are those that may be everyday phrases; they do not make a document contaminated. Both
+    lists go by ``item_id``, with the ``n_tokens`` and ``n_changed_slots`` of the longest match. A
+    passage that is ``shared_by`` several items is judged on its own, and listed once, under the
+    smallest of their ids.
 
-    Null and empty texts, on either side, match nothing, and an empty benchmark leaves all documents
-    clean. Texts are searched whole. Repeated rows get the same result, and null or repeated ids do
-    not mix up different texts. Other columns are ignored.
+    Null and empty texts, on either side, match nothing. An empty benchmark leaves all documents
+    clean, and no documents give no rows. Texts are searched whole. Repeated rows get the same
+    result, and null or repeated ids do not mix up different texts. Other columns are ignored.
     """
-    leak = F.struct("item_id", "n_tokens", "n_changed_slots")
-    leaks = _leaks(documents, benchmark, rules).groupBy("document")
-    leaks = leaks.agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    everyone = documents.select("doc_id", row_key("text").alias("document"))
-    return everyone.join(leaks, "document", "left").select(
-        "doc_id",
-        F.col("leaks").isNotNull().alias("contaminated"),
-        F.coalesce("leaks", F.array()).alias("leaks"),
+
+    def listed(condition: Column) -> Column:
+        match = F.struct("item_id", "n_tokens", "n_changed_slots", "shared_by")
+        return F.sort_array(F.collect_list(F.when(condition, match)))
+
+    is_leak = F.col("is_distinctive")
+    merit = F.struct(is_leak, "n_tokens", -F.col("n_changed_slots"), -F.col("shared_by"))
+    found = (
+        _matches(documents, benchmark, rules)
+        .repartition("document")
+        .groupBy("document", "item_id")
+        .agg(F.max_by(F.struct(*Match._fields, "shared_by"), merit).alias("best"))
+        .select("document", "item_id", "best.*")
+        .groupBy("document")
+        .agg(listed(is_leak).alias("leaks"), listed(~is_leak).alias("weak_matches"))
     )
+    everyone = documents.select("doc_id", row_key("text").alias("document"))
+    leaks, weak = (F.coalesce(name, F.array()).alias(name) for name in ("leaks", "weak_matches"))
+    contaminated = (F.size(leaks) > 0).alias("contaminated")
+    return everyone.join(found, "document", "left").select("doc_id", contaminated, leaks, weak)
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """The rows, with all their columns, in which ``find_leaks`` finds none."""
-    contaminated = store(_leaks(documents, benchmark, rules).select("document")).rows
-    return without(documents, row_key("text"), contaminated)
+    """The rows, with all their columns, in which ``find_leaks`` finds no leak."""
+    leaks = _matches(documents, benchmark, rules).where("is_distinctive")
+    return without(documents, row_key("text"), store(leaks.select("document")).rows)
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The best alignment of each ``document`` and ``item_id`` that is a leak."""
-    ship_library(documents.sparkSession)
-    text = or_empty("text").alias("text")
-    item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
-    items = benchmark.select(item, text).distinct()
-    lengths = range(min(rules.min_item_tokens, rules.window), rules.window + 1)
-    length = F.size("kinds")
-    wanted = store(
-        _windows(items, lengths).where(length == F.least("n_tokens", F.lit(rules.window))),
-        lengths=F.collect_set(length),
-    )
-    bit_filter = documents.sparkSession.sparkContext.broadcast(_filter(wanted.rows, wanted.count))
-    texts = documents.select(row_key("text").alias("document"), text)
-    found = _windows(texts, list(wanted.metrics["lengths"]), bit_filter).select(
-        "document", "hash", F.col("start").alias("found_at"), F.col("values").alias("found")
-    )
-    token = F.posexplode(F.arrays_zip("kinds", "values", "found")).alias("step", "token")
-    aligned = (
-        skew_join(found, wanted.rows, ["hash"], "inner")
-        .select("*", token)
-        .select(
-            F.struct(
-                "document",
-                "item",
-                "reading",
-                F.col("n_tokens").alias("item_tokens"),
-                (F.col("found_at") - F.col("start")).alias("offset"),
-            ).alias("alignment"),
-            (F.col("start") + F.col("step")).alias("position"),
-            F.col("token.kinds").alias("kind"),
-            F.col("token.values").alias("value"),
-            F.col("token.found").alias("found"),
-        )
-        .distinct()
-    )
-    return _judge(aligned, rules)
-
-
-def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
-    """Check length and slot consistency. An alignment has no more rows than its item has tokens."""
-
-    def is_usual(side: str) -> Column:
-        pairings = Window.partitionBy("alignment", "kind", side)
-        return F.row_number().over(pairings.orderBy(F.desc("count"), "value", "found")) == 1
-
-    def tokens(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    is_slot = F.col("kind") != LITERAL
-    alignments = (
-        aligned.repartition("alignment")
-        .groupBy("alignment", "kind", "value", "found")
-        .count()
-        .withColumn("agrees", is_usual("value") & ((F.col("kind") != NAME) | is_usual("found")))
-        .groupBy("alignment")
-        .agg(
-            F.sum("count").alias("n_tokens"),
-            tokens(is_slot).alias("n_slots"),
-            tokens(is_slot & F.col("agrees")).alias("n_consistent"),
-            tokens(F.col("value") != F.col("found")).alias("n_changed_slots"),
-        )
-    )
-    enough = F.least(F.lit(rules.min_tokens), F.col("alignment.item_tokens") * rules.min_share)
-    return (
-        alignments.where(F.col("n_tokens") >= enough)
-        .where(F.col("n_consistent") >= F.col("n_slots") * rules.min_consistency)
-        .groupBy("alignment.document", "alignment.item.item_id")
-        .agg(
-            F.max("n_tokens").alias("n_tokens"),
-            F.min(F.struct(-F.col("n_tokens"), "n_changed_slots")).n_changed_slots.alias(
-                "n_changed_slots"
-            ),
-        )
-    )
-
-
-def _filter(windows: DataFrame, count: int) -> np.ndarray:
-    """A Bloom filter of at most 32 MiB, in which a hash sets a few bits of one 64-bit word."""
-    size = min(1 << (4 * count).bit_length(), _MOST_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in _FILTER_BIT_SHIFTS)
-    words = windows.groupBy(F.col("hash").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits)))
-    places, values = (column.to_numpy() for column in words.toArrow().columns)
-    bit_filter = np.zeros(size, np.uint64)
-    bit_filter[places] = values.view(np.uint64)
-    return bit_filter
+def _matches(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """``document``, ``item_id``, ``shared_by`` and the ``Match`` of each hit that has one."""
 
+    def judge(pairs: pa.Array, windows: pa.Array, needs: pa.Array) -> pa.Array:
+        sides = (SideBySide(*(part.values.to_numpy() for part in one.values())) for one in pairs)
+        matches = map(rules.best_match, sides, windows.to_pylist(), needs.to_pylist())
+        return pa.array([[match] if match else [] for match in matches], pa.list_(_MATCH))
 
-def _passing(hashes: np.ndarray, bit_filter: np.ndarray) -> np.ndarray:
-    words = bit_filter.take(hashes.view(np.int64) & (len(bit_filter) - 1))
-    passing = np.flatnonzero(words)
-    for shift in _FILTER_BIT_SHIFTS:
-        passing = passing[words[passing] >> (hashes[passing] >> shift & 63) & 1 == 1]
-    return passing
-
-
-def _windows(
-    texts: DataFrame, lengths: Sequence[int], bit_filter: Broadcast | None = None
-) -> DataFrame:
-    """The windows of both readings of rows of a key and a ``text``, or those the filter passes."""
-    key = texts.schema[0]
-
-    def rows(keys: pa.Array, reading: int, tokens: Tokens, length: int) -> pa.RecordBatch:
-        starts, hashes = tokens.windows(length, (length + 1) // 2)
-        if bit_filter is not None:
-            passing = _passing(hashes, bit_filter.value)
-            starts, hashes = starts[passing], hashes[passing]
-        owners = tokens.texts[starts]
-        first, after = (np.searchsorted(tokens.texts, owners, side) for side in ("left", "right"))
-        inside = (starts[:, None] + np.arange(length)).ravel()
-        edges = np.arange(len(starts) + 1) * length
-        return pa.record_batch(
-            {
-                "reading": np.full(len(starts), reading, np.int32),
-                "hash": hashes.view(np.int64),
-                "start": (starts - first).astype(np.int32),
-                "n_tokens": (after - first).astype(np.int32),
-                "kinds": as_lists(tokens.kinds[inside], edges),
-                "values": as_lists(tokens.values[inside].view(np.int64), edges),
-                key.name: keys.take(owners),
-            }
-        )
+    ship_library(documents.sparkSession)
+    index = LeakIndex(benchmark, rules)
+    excerpts = store(_excerpts(documents, index, rules.max_gap)).rows
+    before, skipped = (F.greatest(sign * F.col("offset"), F.lit(0)) for sign in (1, -1))
+    found = {
+        name: F.slice(name, before + 1, F.col("length") - skipped)
+        for name in ("found_kinds", "found_values")
+    }
+    beside = {
+        name: F.slice(name, skipped + 1, F.size("found_kinds"))
+        for name in ("kinds", "values", "sizes")
+    }
+    hits = _seed_hits(excerpts, index).repartition(*_EXCERPT_KEY).distinct()
+    extended = hits.join(excerpts.hint("merge"), _EXCERPT_KEY).withColumns(found).drop("hashes")
+    pairs = skew_join(extended, index.passages, ["passage"], "inner").withColumns(beside)
+    match = F.arrow_udf(judge, from_arrow_type(pa.list_(_MATCH)))
+    judged = match(F.struct(*SideBySide._fields), "window", "needed")
+    return pairs.select("document", "item_id", "shared_by", F.inline(judged))
+
+
+def _seed_hits(excerpts: DataFrame, index: LeakIndex) -> DataFrame:
+    """For each window that equals a seed: at which ``offset`` of the excerpt the passage starts."""
+    window = F.inline(F.arrays_zip("hashes", "starts")).alias("hash", "found_at")
+    hits = skew_join(excerpts.select(*_EXCERPT_KEY, window), index.seeds(), ["hash"], "inner")
+    offset = (F.col("found_at") - F.col("start")).alias("offset")
+    return hits.select(*_EXCERPT_KEY, "passage", "length", offset)
+
+
+def _excerpts(documents: DataFrame, index: LeakIndex, max_gap: int) -> DataFrame:
+    """The stretches of each ``document``, in both readings, whose windows pass the filter."""
+    texts = documents.select(row_key("text").alias("document"), or_empty("text").alias("text"))
+    shared = documents.sparkSession.sparkContext.broadcast(index.window_filter)
+    lengths = index.window_lengths
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(pc.binary_length(batch["text"]).to_numpy() + 1):
                 for reading, tokens in enumerate(readings(batch["text"][part].to_pylist())):
-                    for length in lengths:
-                        yield rows(batch[key.name][part], reading, tokens, length)
-
-    return texts.mapInArrow(scan, StructType.fromDDL(_WINDOWS).add(key))
+                    owners, columns = _cut_excerpts(tokens, lengths, shared.value, max_gap)
+                    columns["reading"] = np.full(len(owners), reading, np.int32)
+                    columns["document"] = batch["document"][part].take(owners)
+                    yield pa.record_batch(columns)
+
+    schema = StructType.fromDDL(_EXCERPTS).add(texts.schema[0])
+    return texts.where(F.lit(bool(lengths))).mapInArrow(scan, schema)
+
+
+def _cut_excerpts(
+    tokens: Tokens, lengths: Sequence[int], window_filter: WindowFilter, max_gap: int
+) -> tuple[np.ndarray, dict]:
+    """Each excerpt's text number and columns. Windows that may align together stay together."""
+    found = []
+    for length in lengths:
+        starts, hashes = tokens.windows(length)
+        passing = window_filter.passing(hashes)
+        found.append([starts[passing], starts[passing] + length, hashes[passing].view(np.int64)])
+    windows = np.hstack(found)
+    starts, ends, hashes = windows[:, np.argsort(windows[0], kind="stable")]
+    is_far = starts - np.roll(np.maximum.accumulate(ends), 1) > max_gap
+    firsts = np.flatnonzero(run_starts(tokens.texts[starts]) | is_far)
+    begins, edges = starts[firsts], np.append(firsts, len(starts))
+    sizes, owners = np.maximum.reduceat(ends, firsts) - begins, tokens.texts[begins]
+    inside = ranges(begins, sizes)
+    return owners, {
+        "first_token": begins - np.searchsorted(tokens.texts, owners),
+        "found_kinds": as_lists(tokens.kinds[inside], bounds(sizes)),
+        "found_values": as_lists(tokens.values[inside].view(np.int64), bounds(sizes)),
+        "hashes": as_lists(hashes, edges),
+        "starts": as_lists((starts - np.repeat(begins, np.diff(edges))).astype(np.int32), edges),
+    }

@@ -82,7 +82,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("leaks").cast("long").alias("n_items"),
         F.zeroifnull(F.array_max("leaks.n_tokens")).alias("n_matched_tokens"),
         F.exists("leaks", lambda leak: leak.n_changed_slots > 0).alias("reparameterised"),
-        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        *(
+            F.array_join(F.col(f"{matches}.item_id").cast("array<string>"), ",").alias(name)
+            for matches, name in (("leaks", "items"), ("weak_matches", "weakly_matched_items"))
+        ),
     )
 
 

@@ -3,7 +3,7 @@
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -25,7 +25,8 @@ COMMON_WORDS = """a an the i he she it we you they his her its their this that t
     when while after before then so and but or in on at by for from of to with as each every how
     what which who why where is are was were do does did can will find calculate compute""".split()
 
-_LETTER, _CAPITAL, _DIGIT, _BREAK = range(4)
+_LETTER, _CAPITAL, _DIGIT, _JOINER, _MARK, _LINE_END = range(6)
+_JOINERS = " \t\N{NO-BREAK SPACE}-'\N{RIGHT SINGLE QUOTATION MARK}"
 
 
 @cache
@@ -37,7 +38,9 @@ def _character(code: int) -> tuple[int, int]:
         return _CAPITAL, ord(character.lower()[0])
     if category[0] in "LMN":
         return _DIGIT if category[0] == "N" else _LETTER, code
-    return _BREAK, ord(" ")
+    if character in _JOINERS:
+        return _JOINER, ord(" ")
+    return _LINE_END if character in "\r\n" else _MARK, ord(" ")
 
 
 @cache
@@ -56,43 +59,49 @@ def _listed_kinds() -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of several texts: the number of each one's text, its kind and its value's hash."""
+    """The tokens of several texts: each one's text number, kind, value and size in bytes.
+
+    A value is a hash. That of a slot is odd if several words fill the slot.
+    """
 
     texts: np.ndarray
     kinds: np.ndarray
     values: np.ndarray
+    sizes: np.ndarray
 
-    def windows(self, length: int, min_literals: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and template hash of each window with enough literal words to be distinctive."""
-        count = max(len(self.texts) - length + 1, 0)
-        literals = np.concatenate([[0], np.cumsum(self.kinds == LITERAL)])
-        starts = np.flatnonzero(
-            (self.texts[:count] == self.texts[length - 1 :])
-            & (literals[length:] - literals[:count] >= min_literals)
-        )
+    @cached_property
+    def template(self) -> np.ndarray:
+        """The values, with one placeholder for all slots of a kind."""
         placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))[self.kinds]
-        template = np.where(self.kinds == LITERAL, self.values, placeholders)
-        return starts, window_hashes(template, starts, length)
+        return np.where(self.kinds == LITERAL, self.values, placeholders)
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and template hash of each window of ``length`` tokens."""
+        count = max(len(self.texts) - length + 1, 0)
+        starts = np.flatnonzero(self.texts[:count] == self.texts[length - 1 :])
+        return starts, window_hashes(self.template, starts, length)
 
 
 def readings(texts: Sequence[str]) -> Iterator[Tokens]:
-    """Two readings of the texts: word for word, and with placeholders.
+    """Two readings of the texts: word for word, and with placeholders. They share no value.
 
     Words are runs of letters and digits, so case, punctuation, currency signs and spacing do not
     matter. A word is a number if it starts with a digit, and a name if it starts with a capital.
-    Neighbouring words of one kind, such as ``1,250.50`` or ``Mary Ann``, fill one placeholder.
-    Names depend on case, which is why a copy in other case needs the first reading.
+    Neighbouring words of one kind, such as ``1,250.50`` or ``Mary Ann``, fill one placeholder,
+    which ends at a line break and at any punctuation but a hyphen, an apostrophe or one mark
+    between digits. Names depend on case, which is why a copy in other case needs the first reading.
     """
     codes = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
     table = np.zeros((2, codes.max() + 1), np.uint32)
     present = np.flatnonzero(np.bincount(codes))
     table[:, present] = np.array([_character(code) for code in present.tolist()]).T
     classes = table[0].astype(np.uint8).take(codes)
-    starts = np.flatnonzero((classes[:-1] == _BREAK) & (classes[1:] != _BREAK)) + 1
-    values = Words([table[1].take(codes).tobytes().decode("utf-32-le").encode()]).hashes
+    starts = np.flatnonzero((classes[:-1] > _DIGIT) & (classes[1:] <= _DIGIT)) + 1
+    words = Words([table[1].take(codes).tobytes().decode("utf-32-le").encode()])
+    values, sizes = words.hashes, (words.ends - words.starts).astype(np.int32)
     ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
     numbers = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    yield Tokens(numbers, np.zeros(len(values), np.int8), values)
+    yield Tokens(numbers, np.zeros(len(values), np.int8), values, sizes)
 
     kinds = np.array([LITERAL, NAME, NUMBER], np.int8)[classes[starts]]
     hashes, listed_kinds = _listed_kinds()
@@ -102,6 +111,17 @@ def readings(texts: Sequence[str]) -> Iterator[Tokens]:
     after_number = np.roll(kinds == NUMBER, 1) & ~run_starts(numbers)
     kinds = np.where(kinds == -UNIT, np.where(after_number, np.int8(UNIT), plain), kinds)
 
-    firsts = np.flatnonzero(run_starts(numbers, kinds) | (kinds == LITERAL))
-    places = ranges(0, np.diff(firsts, append=len(values))).view(np.uint64)
-    yield Tokens(numbers[firsts], kinds[firsts], np.add.reduceat(chain(values, places), firsts))
+    opens_token = run_starts(numbers, kinds) | (kinds == LITERAL) | _follows_stop(classes, starts)
+    firsts = np.flatnonzero(opens_token)
+    counts = np.diff(firsts, append=len(values))
+    merged = np.add.reduceat(chain(values, ranges(0, counts).view(np.uint64)), firsts)
+    yield Tokens(numbers[firsts], kinds[firsts], merged << 1 | (counts > 1), sizes[firsts])
+
+
+def _follows_stop(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each word, whether something that ends a slot stands between it and the word before."""
+    stops = np.flatnonzero(classes >= _MARK)
+    in_number = (classes[stops - 1] == _DIGIT) & (classes[stops + 1] == _DIGIT)
+    follows = np.zeros(len(starts) + 1, bool)
+    follows[np.searchsorted(starts, stops[~in_number | (classes[stops] == _LINE_END)])] = True
+    return follows[:-1]
