@@ -7,7 +7,7 @@ from os.path import commonprefix
 
 import pytest
 
-from tests.llm.support import awkward_rows, bag, with_clashing_columns, words_of
+from tests.llm.support import awkward_rows, bag, made_up_words, with_clashing_columns, words_of
 from touchline.llm.lines import remove_repeated_lines, strip_repeated_lines
 from touchline.llm.queries import deduplicated_lines
 
@@ -15,20 +15,20 @@ RESULT = "doc_id", "n_lines", "n_removed_lines", "text"
 
 
 def one_edit_apart(shorter, longer):
-    if shorter[0] != longer[0] and shorter[-1] != longer[-1]:
+    if len(shorter) > 1 and shorter[0] != longer[0] and shorter[-1] != longer[-1]:
         return False
     same = len(commonprefix([shorter, longer]))
     return shorter[same + (len(shorter) == len(longer)) :] == longer[same + 1 :]
 
 
-def all_pairs_result(rows, min_length=16):
+def all_pairs_result(rows):
     earlier, results = defaultdict(set), {}
     for row in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
         lines, kept = (row[1] or "").split("\n"), []
         for line in lines:
             near = (other for step in (-1, 0, 1) for other in earlier[len(line) + step])
             pairs = (sorted([line, other], key=len) for other in near)
-            if not any(a == b or len(a) >= min_length and one_edit_apart(a, b) for a, b in pairs):
+            if not words_of(line) or not any(one_edit_apart(*pair) for pair in pairs):
                 kept.append(line)
             if words_of(line):
                 earlier[len(line)].add(line)
@@ -43,7 +43,7 @@ def test_the_sample_agrees_with_all_pairs(spark, sample_dir, sample_texts):
 
 def test_every_kind_of_edit_at_every_place_and_length(documents, as_if_large):
     rng, lines = random.Random(1), []
-    for length in [*range(2, 27), 47, 48, 49, 6143, 6144, 14336]:
+    for length in [*range(1, 27), 47, 48, 49, 6143, 6144, 14336]:
         for at in range(length + 1) if length < 50 else (0, 2047, 2048, length - 1):
             for removed, added in ((0, 1), (1, 0), (1, 1), (2, 2), (0, 2)):
                 line = "".join(rng.choices("abcé\U0001f600", k=length))
@@ -51,12 +51,17 @@ def test_every_kind_of_edit_at_every_place_and_length(documents, as_if_large):
                 lines += line, edited
     rng.shuffle(lines)
     rows = [(i, "\n".join(lines[i::200])) for i in range(200)]
-    cleaned = remove_repeated_lines(documents(rows), min_edited_length=3)
-    assert bag(cleaned.select(*RESULT).collect()) == all_pairs_result(rows, 3)
+    cleaned = remove_repeated_lines(documents(rows))
+    assert bag(cleaned.select(*RESULT).collect()) == all_pairs_result(rows)
+
+
+def test_short_lines_have_the_same_bound(documents):
+    rows = [(1, "Share this post!\na\nxy"), (2, "Share this post\nShare this posts!\nb\nxyz\nuv")]
+    assert remove_repeated_lines(documents(rows)).where("doc_id = 2").first().text == "uv"
 
 
 def test_huge_lines_one_edit_apart(documents):
-    line = " ".join(map(str, range(100_000)))
+    line = " ".join(map(str, range(600_000)))
     rows = [(1, line), (2, line.replace(" 50000 ", " 5000 ")), (3, line.replace(" 777 ", " 7 "))]
     removed = remove_repeated_lines(documents(rows)).select("doc_id", "n_removed_lines")
     assert dict(removed.collect()) == {1: 0, 2: 1, 3: 0}
@@ -72,6 +77,16 @@ def test_stripping_keeps_the_columns_and_drops_emptied_documents(spark):
     assert bag(stripped.collect()) == bag(expected)
 
 
+def test_stripping_drops_the_remnants_of_near_copies_but_not_quotations(documents):
+    rng = random.Random(2)
+    original, own = ([" ".join(made_up_words(rng, 50)) for _ in range(10)] for _ in range(2))
+    near_copy = [original[0], *(f"{line} and so on" for line in original[1:])]
+    texts = [original, near_copy, original[:7] + own[:3]]
+    stripped = strip_repeated_lines(documents(enumerate(map("\n".join, texts))))
+    lines = {row.doc_id: row.text.split("\n") for row in stripped.collect()}
+    assert lines == {0: original, 2: own[:3]}
+
+
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
 def test_awkward_tables(documents, rows):
     table = with_clashing_columns(documents(rows))

@@ -5,89 +5,109 @@ each distinct line emits these variants as hashed keys, equal variants are broug
 edit distance is verified, and the later line goes.
 
 A line has a variant per character, and nearly all of them match nothing. They are ruled out a
-stretch at a time: the line is covered by a few overlapping *stretches*, and two lines that differ
-by one edit agree in all that surrounds one of these. A stretch whose surroundings another line
-shares is narrowed once more in the same way, and those that are left emit their variants. No match
-is lost.
+stretch at a time: the line is covered by at most ten overlapping *stretches*, and two lines that
+differ by one edit agree in all that surrounds one of these. A stretch whose surroundings another
+line shares is covered in turn by stretches of a few characters, and those that are left emit their
+variants. No match is lost, and the work is linear in the length of a line.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import WORD, let, or_empty, row_key, store, unwrap
+from touchline.llm.remnants import near_copy_remnants
+from touchline.operators.ordered import all_preceding
 from touchline.operators.skew import skew_join
 
 _STEPS_PER_LINE = 3
-_LONGEST_STEP_BITS = 11
 _FINE_STEP = 8
 
 
-def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 1, min_edited_length: int = 16
-) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """Delete each line that is within ``max_edits`` (0 or 1) characters of an earlier line.
 
     Lines end at a line feed, and are ordered by ``doc_id`` and then by their place in the text.
-    They are judged on the input, so a deleted line still counts as an earlier one. Lines of fewer
-    than ``min_edited_length`` characters match only if equal, since one edit changes what they say.
+    They are judged on the input, so a deleted line still counts as an earlier one. One bound holds
+    for lines of every length, and all are compared whole.
 
     Returns every row with its new ``text``, ``n_lines`` and ``n_removed_lines``; these replace
     their namesakes, and other columns are kept. Lines without a word are neither counted nor
-    deleted, so null and empty texts stay as they are. Lines of any length are compared whole. Rows
-    without an id come last. Rows equal in id and text are one document and get the same result;
-    different texts under one id are ordered by their hash.
+    deleted, so null and empty texts stay as they are. Rows without an id come last. Rows equal in
+    id and text are one document and get the same result; different texts under one id are ordered
+    by their hash. An empty table stays empty.
     """
-    rows = _deduplicated(documents, max_edits, min_edited_length)
+    rows = _deduplicated(documents, max_edits, near_copy_percent=None)
     return unwrap(rows, **{name: F.col(name) for name in ("text", "n_lines", "n_removed_lines")})
 
 
 def strip_repeated_lines(
-    documents: DataFrame, max_edits: int = 1, min_edited_length: int = 16
+    documents: DataFrame, max_edits: int = 1, near_copy_percent: int | None = 75
 ) -> DataFrame:
     """As ``remove_repeated_lines``, but with just the input's columns, ``n_chars`` being updated.
 
-    Documents that had lines and lost all of them are dropped.
+    Documents that had lines and lost all of them are dropped. So are those that were at least
+    ``near_copy_percent`` like the document to which they lost most (see ``remnants``), since no
+    later step could recognise what is left of them.
     """
-    rows = _deduplicated(documents, max_edits, min_edited_length)
+    rows = _deduplicated(documents, max_edits, near_copy_percent)
     changed = {"text": F.col("text")}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)
     return unwrap(rows.where("kept is not null or n_lines = 0"), **changed)
 
 
-def _deduplicated(documents: DataFrame, max_edits: int, min_edited_length: int) -> DataFrame:
+def _deduplicated(documents: DataFrame, max_edits: int, near_copy_percent: int | None) -> DataFrame:
     """Each input ``row``, with its new ``text``, ``n_lines`` and ``n_removed_lines``."""
-    if max_edits not in (0, 1) or min_edited_length < _STEPS_PER_LINE:
-        raise ValueError("The edit bound must be 0 or 1, and edited lines 3 characters or longer.")
+    if max_edits not in (0, 1):
+        raise ValueError("The edit bound must be 0 or 1.")
     keyed = documents.select(F.struct("*").alias("row"), row_key("text").alias("document"))
     texts = keyed.select("document", or_empty("row.text").alias("text"))
-    firsts = store(_first_occurrences(texts, min_edited_length)).rows
+    firsts = store(_first_occurrences(texts)).rows
     kept = firsts.select("place")
     if max_edits:
-        edited = _edited_repeats(_lines_with_shared_surroundings(texts, firsts), min_edited_length)
+        edited = _edited_repeats(_lines_with_shared_surroundings(texts, firsts))
         kept = kept.join(edited, "place", "left_anti")
     numbers = kept.groupBy("place.document").agg(F.collect_list("place.number").alias("kept"))
+    if near_copy_percent is not None:
+        remnants = near_copy_remnants(texts, _losses(texts, firsts), near_copy_percent)
+        numbers = numbers.join(remnants, "document", "left_anti")
     return _rebuild(keyed.join(_hashed(store(numbers).rows), "document", "left"))
 
 
-def _first_occurrences(texts: DataFrame, min_length: int) -> DataFrame:
-    """The first ``place`` of each distinct line and the hashes of its ``surroundings``."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` with a word, its ``key`` and ``number``, and the size of its ``document``."""
+    sized = texts.withColumn("size", F.octet_length("text"))
+    lines = sized.select("document", "size", F.posexplode(F.split("text", "\n")))
+    worded = lines.toDF("document", "size", "number", "line").where(F.col("line").rlike(WORD))
+    return worded.withColumn("key", F.xxhash64("line"))
+
+
+def _first_occurrences(texts: DataFrame) -> DataFrame:
+    """Each distinct line's first ``place``, ``count`` and the hashes of its ``surroundings``."""
     line = F.col("line")
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    hashed = lines.where(line.rlike(WORD)).select(
-        F.xxhash64(line).alias("key"),
+    hashed = _lines(texts).select(
+        "key",
         F.xxhash64(F.lit(1), line).alias("check"),
-        F.struct("document", "number").alias("place"),
-        F.transform(_stretches(line, min_length), lambda s: _surroundings(line, s)).alias("hashes"),
+        F.struct(F.struct("document", "number").alias("place"), "size").alias("at"),
+        F.transform(_stretches(line), lambda stretch: _surroundings(line, stretch)).alias("hashes"),
     )
-    return (
-        hashed.groupBy("key", "check")
-        .agg(F.min("place").alias("place"), F.first("hashes").alias("surroundings"))
-        .select("key", "place", "surroundings")
+    firsts = hashed.groupBy("key", "check").agg(
+        F.min("at").alias("at"),
+        F.count("*").alias("count"),
+        F.first("hashes").alias("surroundings"),
     )
+    return firsts.select("key", "at.*", "count", "surroundings")
+
 
+def _losses(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """A row for each line that a ``document`` loses because its ``donor`` had the line first."""
+    donors = firsts.where("count > 1").select("key", "place.document", "size")
+    repeats = _lines(texts).select("key", "document", "size", F.octet_length("line").alias("lost"))
+    joined = skew_join(repeats, donors.toDF("key", "donor", "donor_size"), ["key"], "inner")
+    return joined.where("document != donor")
 
-def _stretches(line: Column, min_length: int) -> Column:
+
+def _stretches(line: Column) -> Column:
     """The ``start`` (from 0) and ``length`` of a line's stretches.
 
     What stands before and after a stretch is a whole number of steps long. Two lines must use the
@@ -97,7 +117,7 @@ def _stretches(line: Column, min_length: int) -> Column:
     def layout(length: Column, shorter: Column) -> Column:
         bits = F.length(F.bin(F.floor(shorter / _STEPS_PER_LINE))) - 1
         return let(
-            F.pow(F.lit(2), F.least(bits, F.lit(_LONGEST_STEP_BITS))).cast("int"),
+            F.pow(F.lit(2), bits).cast("int"),
             lambda step: F.struct(
                 step.alias("step"), (length - shorter + shorter % step + step).alias("width")
             ),
@@ -108,11 +128,11 @@ def _stretches(line: Column, min_length: int) -> Column:
         return F.transform(starts, lambda at: F.struct(at.alias("start"), width.alias("length")))
 
     def of_length(length: Column) -> Column:
-        partners = F.filter(F.array(length - 1, length), lambda shorter: shorter >= min_length)
+        partners = F.filter(F.array(length - 1, length), lambda shorter: shorter > 0)
         layouts = F.array_distinct(F.transform(partners, lambda shorter: layout(length, shorter)))
         return F.flatten(F.transform(layouts, lambda one: spread(length, one.step, one.width)))
 
-    return let(F.length(line), of_length)
+    return F.array_distinct(let(F.length(line), of_length))
 
 
 def _surroundings(line: Column, stretch: Column) -> Column:
@@ -143,10 +163,10 @@ def _hashed(lookup: DataFrame) -> DataFrame:
     return lookup.hint("shuffle_hash")
 
 
-def _shared_stretches(lines: DataFrame, min_length: int) -> DataFrame:
+def _shared_stretches(lines: DataFrame) -> DataFrame:
     """Each shared stretch's ``place``, ``start``, ``text`` and ``hash`` of its surroundings."""
     line = F.col("line")
-    shared = F.filter(_stretches(line, min_length), lambda _, at: F.array_contains("shared", at))
+    shared = F.filter(_stretches(line), lambda _, at: F.array_contains("shared", at))
     stretches = F.transform(
         shared,
         lambda stretch: F.struct(
@@ -159,21 +179,37 @@ def _shared_stretches(lines: DataFrame, min_length: int) -> DataFrame:
 
 
 def _narrowed(stretches: DataFrame) -> DataFrame:
-    """Cover each stretch in the same way by stretches of a few characters."""
-    text = F.col("text")
-    steps = (f"greatest((length(text) - {less}) div {_FINE_STEP} - 1, 0)" for less in (0, 1))
-    narrow = F.struct(
-        F.expr(f"int(step * {_FINE_STEP}) AS start"),
-        F.expr(f"int(length(text) - steps * {_FINE_STEP}) AS length"),
-    )
+    """Cover each stretch in the same way by stretches of a few characters.
+
+    Before such a stretch stand whole steps counted from the left, and after it whole steps counted
+    from the right. Each step is hashed once with its number, and the hashes of a prefix and a
+    suffix are composed from these by a running exclusive or.
+    """
+
+    def steps_after(skipped: Column) -> Column:
+        rest = F.substr("text", skipped + 1)
+        return F.regexp_extract_all(rest, F.lit(f"(?s).{{1,{_FINE_STEP}}}"), 0)
+
+    counts = (f"greatest((length(text) - {less}) div {_FINE_STEP} - 1, 0)" for less in (0, 1))
+    skips = {"left": F.lit(0), "next": F.lit(_FINE_STEP), "right": F.col("width")}
+    parts = F.arrays_zip(*(steps_after(skipped).alias(name) for name, skipped in skips.items()))
+    left, right = (F.xxhash64("step", f"parts.{side}") for side in ("left", "right"))
+    layout = "hash", "place", "width"
+    whole = Window.partitionBy(*layout)
+    swapped = F.bit_xor(left.bitwiseXOR(right)).over(all_preceding(whole.orderBy("step")))
+    surroundings = F.bit_xor(right).over(whole).bitwiseXOR(F.zeroifnull(swapped))
     return (
-        stretches.withColumn("steps", F.explode(F.array_distinct(F.array(*map(F.expr, steps)))))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "steps")))
+        stretches.withColumn("steps", F.explode(F.array_distinct(F.array(*map(F.expr, counts)))))
+        .withColumn("width", (F.length("text") - F.col("steps") * _FINE_STEP).cast("int"))
+        .repartition(*layout)
+        .select(*layout, "start", "steps", F.posexplode(parts).alias("step", "parts"))
+        .where("step <= steps")
+        .withColumn("surroundings", surroundings)
         .select(
             "place",
-            F.xxhash64("hash", _surroundings(text, narrow)).alias("hash"),
-            (F.col("start") + narrow["start"]).alias("start"),
-            F.substr(text, narrow["start"] + 1, narrow["length"]).alias("text"),
+            F.xxhash64("hash", "step", "surroundings").alias("hash"),
+            (F.col("start") + F.col("step") * _FINE_STEP).alias("start"),
+            F.left(F.concat_ws("", "parts.left", "parts.next"), "width").alias("text"),
         )
     )
 
@@ -191,7 +227,7 @@ def _variants(stretches: DataFrame) -> DataFrame:
     return each.select(F.xxhash64("hash", rest).alias("variant"), "deleted", "place", "start")
 
 
-def _edited_repeats(lines: DataFrame, min_length: int) -> DataFrame:
+def _edited_repeats(lines: DataFrame) -> DataFrame:
     """The ``place`` of each of the distinct ``lines`` that is one edit from an earlier one.
 
     Of the lines with one variant, those that lost the same position differ by a replacement, and
@@ -208,7 +244,7 @@ def _edited_repeats(lines: DataFrame, min_length: int) -> DataFrame:
         )
     )
     candidates = (
-        _variants(_with_shared_hash(_narrowed(_shared_stretches(lines, min_length))))
+        _variants(_with_shared_hash(_narrowed(_shared_stretches(lines))))
         .select(place, "start", partner.alias("earlier"))
         .where(F.col("earlier") < place)
         .groupBy(place, "earlier")
