@@ -3,12 +3,20 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import awkward_rows, bag, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    awkward_rows,
+    bag,
+    made_up_words,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from touchline.llm.quality import COUNTS, assess_quality, keep_good_documents
 from touchline.llm.queries import quality_outliers
 from touchline.llm.robust import chi_square_quantile, fit_mcd
@@ -58,6 +66,39 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
         assert fitted == pytest.approx(covariance, rel=0.15, abs=10)
 
 
+def test_small_groups_agree_with_a_search_of_all_subsets(spark):
+    def determinant(subset):
+        return np.linalg.det(np.cov(np.transpose(subset), bias=True) + np.eye(2))
+
+    rng, groups = np.random.default_rng(2), {}
+    for name in map(str, range(20)):
+        core = rng.normal(size=(7, 2)) @ rng.normal(0, 300, (2, 2))
+        groups[name] = np.vstack([core, rng.normal(0, 30_000, (5, 2))]).astype(int).tolist()
+    rows = [(name, point) for name, own in groups.items() for point in own]
+    points = spark.createDataFrame(rows, "group string, point array<int>")
+    fits = fit_mcd(points, 2, min_spread=1, tolerance=1e-9, refit=False).collect()
+    best = {name: min(combinations(own, 7), key=determinant) for name, own in groups.items()}
+    # Concentration steps can end in a local minimum.
+    assert sum(np.allclose(fit.centre, np.mean(best[fit.group], axis=0)) for fit in fits) >= 18
+
+
+def test_a_broken_correlation_is_rejected_in_groups_of_any_size(documents):
+    rng = random.Random(3)
+
+    def text(capitals, commas):
+        words = enumerate(made_up_words(rng, 400))
+        return " ".join((w.title() if i < capitals else w) + "," * (i < commas) for i, w in words)
+
+    rows, odd = [], set()
+    for size in (1, 49, 50, 150):
+        for level in (rng.randrange(60, 340) for _ in range(size - 1)):
+            rows.append((len(rows), text(level, level), "en", str(size)))
+        odd.add(len(rows))
+        rows.append((len(rows), text(150, 250), "en", str(size)))
+    assessed = assess_quality(documents(rows)).collect()
+    assert {row.doc_id for row in assessed if not row.kept} == odd
+
+
 def test_the_sample_agrees_with_plain_python_and_with_its_labels(spark, sample_dir, sample_texts):
     assessed = quality_outliers(spark, sample_dir).collect()
     assert_statistics(assessed, sample_texts)
@@ -75,6 +116,7 @@ def test_each_source_has_its_own_norm_and_copies_do_not_set_it(documents):
     clean = {row[0] for row in rows} | {200}
     shouted = prose(rng, 150).upper()
     rows += [(i, shouted, "en", "news") for i in range(300, 500)]
+    rows += [(i, f"{shouted} {prose(rng, 3)}", "en", "news") for i in range(500, 700)]
     rows += [(200, prose(rng, 150), "en", "tiny"), (201, prose(rng, 150).upper(), "en", "tiny")]
     table = with_clashing_columns(documents(rows))
     kept = keep_good_documents(table)
@@ -83,14 +125,14 @@ def test_each_source_has_its_own_norm_and_copies_do_not_set_it(documents):
 
 
 @pytest.mark.parametrize("count", [25, 0], ids=["awkward", "empty"])
-def test_awkward_tables_get_the_fixed_rules_alone(documents, count):
+def test_awkward_tables(documents, count):
     rng = random.Random(2)
     parts = ["a ", "b ", "#\n"]
     repetitive = ("".join(rng.choices(parts, [9, 5, 1], k=3 * i)) for i in range(count))
     rows = [*enumerate(repetitive), *awkward_rows()[:count]]
     assessed = assess_quality(with_clashing_columns(documents(rows))).collect()
     assert_statistics(assessed, rows)
-    assert all(row.kept != row.base_failed and row.distance is None for row in assessed)
+    assert all(row.kept != row.base_failed == (row.distance is None) for row in assessed)
 
 
 def test_filtering_keeps_awkward_rows_whole_and_shuffles_no_text(documents, configure):

@@ -3,33 +3,35 @@
 Two fixed rules reject what is too short or too repetitive to judge. Every other document becomes a
 vector of transformed statistics, and is rejected if its Mahalanobis distance from a
 minimum-covariance-determinant estimate of its group is too large. Junk cannot pull that estimate
-towards itself while it is under half of the group's distinct vectors. No Python runs in tasks.
+towards itself while it is under half of the group's distinct texts. Every group has an estimate of
+its own, which is shrunk towards those of its language and the corpus. No Python runs in tasks.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import WORD, let, or_empty, store, unwrap
-from touchline.llm.robust import chi_square_quantile, fit_mcd, squared_distance
+from touchline.llm.robust import chi_square_quantile, fit_mcd, shrink, squared_distance
 from touchline.operators.skew import skew_join
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Each transformed statistic, and the least spread that counts as ordinary variation in it. Shares
-# take the arcsine of their root, which evens out their variance.
-FEATURES = {
-    "ln(word_chars / n_words)": 0.08,
-    "asin(sqrt(n_symbols / word_chars))": 0.035,
-    "asin(sqrt(n_capitals / word_chars))": 0.06,
-    "asin(sqrt(n_marks / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.2,
-    "asin(sqrt(n_doubled / n_words))": 0.1,
-}
-
-_SPREAD_UNITS = 100
+# The transformed statistics, as they would be with ``more`` letters, symbols, lines or windows of
+# their kind. Shares take the arcsine of their root, which evens out their variance.
+FEATURES = (
+    "ln((word_chars + {more}) / n_words)",
+    "asin(sqrt((n_symbols + {more}) / (word_chars + {more})))",
+    "asin(sqrt((n_capitals + {more}) / (word_chars + {more})))",
+    "asin(sqrt((n_marks + {more}) / (word_chars + {more})))",
+    "asin(sqrt((n_dup_lines + {more}) / (n_lines + {more})))",
+    "asin(sqrt((n_repeat_words + 8 * {more}) / (n_words + 8 * {more})))",
+    "asin(sqrt((n_doubled + {more}) / (n_words + {more})))",
+)
+
+_UNITS = 2000
 _REPEAT_WINDOW = 8
 
 
@@ -37,25 +39,28 @@ _REPEAT_WINDOW = 8
 class QualityRules:
     """The limits of the fixed rules, and how outliers are found.
 
-    ``coverage`` is the share of normally distributed vectors that would pass. A language and source
-    with fewer than ``min_group`` distinct vectors is judged by its whole language, or failing that
-    by the whole corpus. In a still smaller corpus only the fixed rules apply.
+    ``coverage`` is the share of normally distributed vectors that would pass. A group of
+    ``half_weight_size`` distinct texts is judged half by its own estimate and half by wider ones.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     support: float = 0.5
     coverage: float = 0.99999
-    min_group: int = 50
+    half_weight_size: int = 50
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """A row per input row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``distance``.
 
-    ``distance`` is the squared Mahalanobis distance, and null where only the fixed rules apply. A
-    null text counts as empty and fails them. A null ``lang`` or ``source`` is a group like any
-    other. Texts are measured whole. Repeated rows get equal verdicts, and equal vectors count once
-    in an estimate, so a flood of copies cannot become the norm. Other columns are ignored.
+    ``distance`` is the squared Mahalanobis distance, and null for a text that fails the fixed
+    rules. The statistics of a text with a tenth of its group's usual length vary ten times as much
+    by chance, so its distance counts a tenth. A distance exactly at the limit is kept.
+
+    A null text counts as empty and fails the fixed rules. A null ``lang`` or ``source`` is a group
+    like any other. Texts are measured whole. Repeated rows get equal verdicts. Copies and most near
+    copies count once in an estimate, so a flood of them cannot become the norm, and tied vectors
+    count alike. An empty table gives no rows. Other columns are ignored.
     """
     measured = store(_measured(documents, F.col("doc_id"), rules)).rows
     return _judged(measured, rules).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
@@ -68,97 +73,106 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
     source. A list of rejects would grow with the corpus, and joining it would shuffle every text.
     """
     measured = _measured(documents, F.struct("*").alias("row"), rules).where("not base_failed")
-    candidates = store(measured.select("row", "origin", "base_failed", "point")).rows
-    return unwrap(_judged(candidates, rules).where("kept"))
+    return unwrap(_judged(store(measured).rows, rules).where("kept"))
 
 
 def _measured(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
-    """Each row's ``carried`` column, ``origin``, counts, ``base_failed`` and vector, ``point``."""
+    """Each row's ``carried`` column, ``origin``, counts, ``base_failed``, ``point``, ``grain``."""
+
+    def vector(sql: Iterable[str]) -> Column:
+        return F.when(~failed, F.array(*(F.expr(f"int(rint({_UNITS} * ({one})))") for one in sql)))
+
     failed = (F.col("n_words") < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    units = (F.round(F.expr(sql) * (_SPREAD_UNITS / spread)) for sql, spread in FEATURES.items())
+    values = [sql.format(more=0) for sql in FEATURES]
+    steps = (f"{sql.format(more=1)} - {value}" for sql, value in zip(FEATURES, values))
     return (
         documents.select(
             carried,
             F.struct("lang", "source").alias("origin"),
             F.inline(F.array(text_statistics(or_empty("text")))),
         )
-        .withColumn("base_failed", failed)
-        .withColumn("point", F.when(~failed, F.array(*units).cast("array<int>")))
+        .withColumns({"base_failed": failed, "point": vector(values), "grain": vector(steps)})
     )
 
 
 def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The stored ``measured`` rows, with their ``distance`` and whether they are ``kept``."""
-    distinct = measured.where("not base_failed").select("origin", "point").distinct()
-    with store(distinct) as vectors:
-        points = vectors.select(F.explode(_groups()).alias("group"), "point")
-        estimates = fit_mcd(points, len(FEATURES), _SPREAD_UNITS, rules.support)
-        levels = vectors.select("origin").distinct().select("*", F.posexplode(_groups()))
-        narrowest = store(
-            skew_join(levels.toDF("origin", "level", "group"), estimates, ["group"], "inner")
-            .where(F.col("size") >= rules.min_group)
+    own = F.min(F.struct("point", "grain", "n_words")).alias("own")
+    distinct = measured.where("not base_failed").groupBy("origin", "min_hash").agg(own)
+    with store(distinct.select("origin", "own.*")) as vectors:
+        points = vectors.select("*", F.posexplode(_groups()).alias("level", "group"))
+        estimates = fit_mcd(points, len(FEATURES), min_spread=1, support=rules.support)
+        levels = points.groupBy("origin", "level", "group").agg(
+            F.round(F.exp(F.avg(F.log("n_words")))).alias("usual_words")
+        )
+        nested = F.sort_array(F.collect_list(F.struct("level", "size", "centre", "covariance")))
+        norm = shrink(F.col("nested"), len(FEATURES), rules.half_weight_size)
+        norms = store(
+            skew_join(levels, estimates, ["group"], "inner")
             .groupBy("origin")
-            .agg(*(F.min_by(name, "level").alias(name) for name in ("centre", "precision")))
+            .agg(nested.alias("nested"), F.max("usual_words").alias("usual_words"))
+            .select("origin", "usual_words", F.inline(F.array(norm)))
         ).rows
 
-    distance = squared_distance(len(FEATURES))
+    evidence = F.least(F.col("n_words") / F.col("usual_words"), F.lit(1.0))
+    distance = squared_distance(len(FEATURES)) * evidence
     ordinary = F.zeroifnull(distance) <= chi_square_quantile(rules.coverage, len(FEATURES))
-    return skew_join(measured, narrowest, ["origin"], "left").withColumns(
+    return skew_join(measured, norms, ["origin"], "left").withColumns(
         {"kept": ~F.col("base_failed") & ordinary, "distance": distance}
     )
 
 
 def _groups() -> Column:
-    """The groups that an ``origin`` belongs to: itself, its language and the corpus."""
+    """The groups that an ``origin`` belongs to: the corpus, its language and itself."""
     origin = F.col("origin")
     return F.array(
-        F.concat(F.lit("source"), F.to_json(origin)),
-        F.concat(F.lit("language"), F.to_json(origin.dropFields("source"))),
         F.lit("corpus"),
+        F.concat(F.lit("language"), F.to_json(origin.dropFields("source"))),
+        F.concat(F.lit("source"), F.to_json(origin)),
     )
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of the ``COUNTS`` of a text and of the other counts that the ``FEATURES`` use."""
+    """A struct of the ``COUNTS`` of a text and of the other counts that the ``FEATURES`` use.
+
+    It also has ``min_hash``, the least hash of four words in a row, which near copies mostly share.
+    """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, fours: Column) -> Column:
+        # Most texts have no two windows with one hash, and are spared the sort.
+        n_hashes = F.size(F.array_distinct(_doubled(fours, 4)))
+        may_repeat = (F.size(words) > _REPEAT_WINDOW) & (n_hashes < F.size(words))
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(_may_repeat(words), _repeat_words(words)).otherwise(0),
+            "n_repeat_words": F.when(may_repeat, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
             "n_doubled": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_marks": F.regexp_count(text, F.lit(r"[\p{P}\p{S}]")),
+            "min_hash": F.array_min(fours),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(
-        F.regexp_extract_all(text, F.lit(WORD), 0),
-        lambda words: let(worded_lines, lambda lines: counts(words, lines)),
-    )
+    def of_words(words: Column) -> Column:
+        worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        hashes = _doubled(_doubled(words, 1), 2)
+        return let(worded_lines, lambda lines: let(hashes, lambda own: counts(words, lines, own)))
 
+    return let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
 
-def _may_repeat(words: Column) -> Column:
-    """Whether two windows have the same hash. Most texts have none, and are spared the sort."""
 
-    def doubled(parts: Column, width: int) -> Column:
-        return let(
-            parts,
-            lambda left: F.zip_with(
-                left, F.slice(left, width + 1, F.size(left)), lambda a, b: F.xxhash64(a, b)
-            ),
-        )
+def _doubled(windows: Column, width: int) -> Column:
+    """From the windows of ``width`` words at each position, the hashes of those twice as wide."""
+
+    def paired(own: Column) -> Column:
+        return F.zip_with(own, F.slice(own, width + 1, F.size(own)), lambda a, b: F.xxhash64(a, b))
 
-    hashes, width = words, 1
-    while width < _REPEAT_WINDOW:
-        hashes, width = doubled(hashes, width), 2 * width
-    return (F.size(words) > _REPEAT_WINDOW) & (F.size(F.array_distinct(hashes)) < F.size(words))
+    return let(windows, paired)
 
 
 def _repeat_words(words: Column) -> Column:

@@ -9,6 +9,10 @@ all the points that agree with it.
 A step is one aggregation over all groups, and sorts none of them: moments are summed per narrow
 shell of distance, and the shells are taken from the inside out, the last one in part. Coordinates
 are whole numbers, which makes the sums independent of their order. Matrices are flat arrays.
+
+Coordinates that come from counts move in steps, and most points may agree in one, which would leave
+no variance there. So a point may state its *grain*, the size of its next step on each axis. The
+mean squared grain is added to each variance, as it would be if the points were jittered.
 """
 
 import math
@@ -26,6 +30,7 @@ from touchline.scratch import Scratch, in_few_files
 _SHELLS_PER_DOUBLING = 16
 _USUAL_SHELLS = 10 * _SHELLS_PER_DOUBLING
 _REFIT_COVERAGE = 0.975
+_POINTS_PER_AXIS = 3
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -59,12 +64,14 @@ def fit_mcd(
     min_spread: float,
     support: float = 0.5,
     tolerance: float = 0.05,
+    refit: bool = True,
 ) -> DataFrame:
-    """``group``, ``size``, ``centre`` and ``precision`` for rows of ``group`` and ``point``.
+    """``group``, ``size``, ``centre``, ``covariance`` and ``precision`` of each group of points.
 
-    ``min_spread`` squared is added to every variance, so a coordinate in which most points are
-    equal leaves the covariance invertible. A start has settled when a step lowers the logarithm of
-    its determinant by less than ``tolerance``; the determinant has a floor, so all starts do.
+    ``points`` has ``group``, ``point`` and optionally ``grain``. ``min_spread`` squared is added to
+    every variance, to keep the covariance invertible. A start has settled when a step lowers the
+    logarithm of its determinant by less than ``tolerance``; the determinant has a floor, so all
+    starts do. Without the ``refit``, the estimate is that of the chosen subset alone.
     """
     step = _Concentration(points, dimensions, min_spread)
     first = store(step.starts())
@@ -84,8 +91,43 @@ def fit_mcd(
         best = settled.groupBy("group").agg(
             F.min_by(F.struct("*"), F.struct("log_determinant", "start")).alias("best")
         )
-        refitted = step.within_coverage(best.select("best.*"))
-        return stored(refitted).rows.select("group", "size", "centre", "precision")
+        best = best.select("best.*")
+        final = stored(step.within_coverage(best) if refit else best)
+        return final.rows.select("group", "size", "centre", "covariance", "precision")
+
+
+def shrink(estimates: Column, dimensions: int, half_weight_size: float) -> Column:
+    """``centre`` and ``precision`` from the ``estimates`` of nested groups, the widest first.
+
+    Each group's estimate is mixed with that of the groups around it. Its weight rises smoothly with
+    its size, from nothing where an MCD resists no outlier, through a half at ``half_weight_size``.
+    The widest has nothing to lean on, and is widened instead by a factor that fades with its size.
+    """
+
+    def state(centre: Column, covariance: Column) -> Column:
+        return F.struct(centre.alias("centre"), covariance.alias("covariance"))
+
+    def mixed(outer: Column, own: Column) -> Column:
+        weight = 1 / (1 + (half_weight_size / own["size"]) ** 2)
+
+        def apart(axis: Column) -> Column:
+            return own["centre"][axis] - outer["centre"][axis]
+
+        def cell(value: Column, at: Column) -> Column:
+            between = weight * apart((at / dimensions).cast("int")) * apart(at % dimensions)
+            return weight * value + (1 - weight) * (outer["covariance"][at] + between)
+
+        centre = F.transform(outer["centre"], lambda value, axis: value + weight * apart(axis))
+        return state(centre, F.transform(own["covariance"], cell))
+
+    def inverted(last: Column) -> Column:
+        precision = _invert(last["covariance"], dimensions)["precision"]
+        return F.struct(last["centre"].alias("centre"), precision.alias("precision"))
+
+    widest, inner = estimates[0], F.slice(estimates, 2, F.size(estimates))
+    doubt = (1 + _POINTS_PER_AXIS * dimensions / widest["size"]) ** 2
+    start = state(widest["centre"], F.transform(widest["covariance"], lambda value: value * doubt))
+    return F.aggregate(inner, start, mixed, inverted)
 
 
 class _Concentration:
@@ -97,6 +139,8 @@ class _Concentration:
         self._sums = {"n": "1D"} | {f"s{i}": f"double(point[{i}])" for i in axes}
         for i, j in combinations_with_replacement(axes, 2):
             self._sums[f"s{i}_{j}"] = f"double(point[{i}]) * point[{j}]"
+            if i == j and "grain" in points.columns:
+                self._sums[f"s{i}_{i}"] += f" + double(grain[{i}]) * grain[{i}]"
 
     def starts(self) -> DataFrame:
         axes = range(self._dimensions)
@@ -143,7 +187,7 @@ class _Concentration:
         radius = chi_square_quantile(share, self._dimensions)
         estimates = self._estimate(moments, share / _chi_square_share(radius, self._dimensions + 2))
         gain = (F.col("previous") - F.col("log_determinant")).alias("gain")
-        columns = "group", "start", "size", "centre", "precision", "log_determinant"
+        columns = "group", "start", "size", "centre", "covariance", "precision", "log_determinant"
         return estimates.select(*columns, gain)
 
     def _estimate(self, moments: DataFrame, factor: float) -> DataFrame:
@@ -153,10 +197,10 @@ class _Concentration:
             f" + {self._ridge * (i == j)}D"
             for i, j in product(axes, axes)
         )
-        return moments.select(
+        return moments.withColumn("covariance", F.expr(f"array({covariance})")).select(
             "*",
             F.array(*(F.col(f"s{i}") / F.col("n") for i in axes)).alias("centre"),
-            F.inline(F.array(_invert(F.expr(f"array({covariance})"), self._dimensions))),
+            F.inline(F.array(_invert(F.col("covariance"), self._dimensions))),
         )
 
 
