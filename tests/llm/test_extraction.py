@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 from functools import cache
 
 import pyarrow.parquet as pq
@@ -11,7 +12,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import awkward_rows, bag, prose, with_clashing_columns, words_of
-from touchline.llm.extraction import common_subsequence, extract_main_text
+from touchline.llm import differencing
+from touchline.llm.content import main_lines
+from touchline.llm.differencing import common_subsequence, compare, outline
+from touchline.llm.extraction import extract_main_text
 from touchline.llm.markup import page_lines
 from touchline.llm.queries import page_texts
 
@@ -27,6 +31,28 @@ def extracted(spark, rows):
     return bag(extract_main_text(pages).select("page_id", "text").collect())
 
 
+def main_text(page, neighbours):
+    lines = page_lines(page)
+    evidence = compare(outline(lines), [outline(page_lines(other)) for other in neighbours])
+    return "\n".join(lines[at].text for at in main_lines(lines, evidence))
+
+
+def article_text(page):
+    article = re.search("(?s)<article>(.*)</article>", page)[1]
+    blocks = (" ".join(words_of(html.unescape(part))) for part in re.split("<[^>]*>", article))
+    return "\n".join(filter(None, blocks))
+
+
+def sentence(rng, words=20):
+    return " ".join(prose(rng, words).split())
+
+
+@pytest.fixture(scope="module")
+def sample_pages(sample_dir):
+    table = pq.read_table(f"{sample_dir}/pages.parquet", columns=["page_id", "url", "html"])
+    return list(zip(*table.to_pydict().values()))
+
+
 @given(*[st.lists(st.integers(0, 3), max_size=12)] * 2)
 def test_the_alignment_is_a_longest_common_subsequence(own, other):
     @cache
@@ -59,16 +85,66 @@ def test_visible_blocks(page, lines):
     assert [line.text for line in page_lines(page) if not line.is_furniture] == lines
 
 
-def test_the_sample_pages_give_their_whole_articles(spark, sample_dir):
-    expected = []
-    for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
-        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        blocks = (" ".join(words_of(html.unescape(part))) for part in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
-        expected.append((page["page_id"], page["url"], text, len(text)))
+def test_the_sample_pages_give_their_whole_articles(spark, sample_dir, sample_pages):
+    texts = [(page_id, url, article_text(page)) for page_id, url, page in sample_pages]
+    expected = [(*row, len(row[2])) for row in texts]
     assert bag(row[:4] for row in page_texts(spark, sample_dir).collect()) == bag(expected)
 
 
+def test_neutral_tags_and_classes_give_the_same_text(spark, sample_pages):
+    hosts = Counter(url.split("/")[2] for _, url, _ in sample_pages)
+    paired = [row for row in sample_pages if hosts[row[1].split("/")[2]] > 1]
+    telling = re.compile(r"<(/?)(?:nav|div|article|footer|h1|ul|li)\b[^>]*>")
+    neutral = [(page_id, url, telling.sub(r"<\1div>", page)) for page_id, url, page in paired]
+    assert extracted(spark, neutral) == bag((i, article_text(page)) for i, _, page in paired)
+
+
+def test_without_the_alignment_the_furniture_stays(sample_pages, monkeypatch):
+    page, *neighbours = (row[2] for row in sample_pages[:3])
+    assert main_text(page, neighbours) == article_text(page)
+    monkeypatch.setattr(differencing, "common_subsequence", lambda own, other: [])
+    assert main_text(page, neighbours).split("\n") == [line.text for line in page_lines(page)]
+
+
+@pytest.mark.parametrize("n_neighbours", [0, 1, 3])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div class='content-sidebar-wrap'><article><p>{0}<p>{1}</article><aside>{2}</aside></div>",
+        "<div class='content-sidebar-wrap'><div><p>{0}<p>{1}</div><aside>{2}</aside></div>",
+        "<form><article><p>{0}<p>{1}</article><div>{2}</div></form>",
+        "<article class='post comments-open'><p>{0}<p>{1}</article>",
+        "<article><p>{0}<div class='side-by-side'><p>{1}</div></article>",
+        "<article><p>{0}</article><div class=ad>{2}</div><article><p>{1}</article>",
+        "<article><p>{0}<div class=ad-slot><p>{2}</div><p>{1}<form><p>{2}</form></article>",
+        "<div><p>{0}<p>{1}</div><div id=comments>" + "<div class=comment><p>{2}</div>" * 50,
+        "<div><p>{0}</p><div><p>{1}</div></div>",
+    ],
+    ids=range(9),
+)
+def test_names_cost_no_article(body, n_neighbours):
+    rng = random.Random(1)
+    texts = [(sentence(rng, 200), sentence(rng), sentence(rng, 8)) for _ in range(n_neighbours + 1)]
+    frame = "<nav><a href=/>{2}</a></nav>" + body + "<footer>{2}</footer>"
+    page, *neighbours = (frame.format(*own) for own in texts)
+    assert main_text(page, neighbours) == "\n".join(texts[0][:2])
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_fixed_wording_goes_as_in_a_plain_subtraction(seed):
+    rng = random.Random(seed)
+
+    def blocks(tags, words):
+        chosen = rng.choices(tags, k=rng.randint(1, 4))
+        return "".join(f"<{tag}>{sentence(rng, words)}</{tag}>" for tag in chosen)
+
+    frame = "{}<article>{}{{}}{}</article>{}".format(*(blocks(["p", "div"], 5) for _ in range(4)))
+    page, *neighbours = (frame.format(blocks(["p", "h2"], 60)) for _ in range(rng.randint(3, 5)))
+    own, *others = ([line.text for line in page_lines(one)] for one in (page, *neighbours))
+    left = [line for line in own if not all(line in other for other in others)]
+    assert main_text(page, neighbours).split("\n") == left
+
+
 def test_templates_without_telling_markup_are_subtracted(spark, as_if_large):
     rng, rows, expected = random.Random(1), [], []
     for site, pages in {"a.example/news": 40, "a.example/shop": 3, "b.example": 2}.items():

@@ -1,35 +1,34 @@
 """The main text of web pages, by subtracting the pages that are nearest by URL.
 
-Pages with neighbouring paths on one host come from one template. Their lines are aligned by a
-longest common subsequence, and the lines that a page shares with its neighbours are deleted. Two
-things differencing cannot know come from the markup: furniture that changes on every page, such as
-adverts and comments, and prose that two articles happen to have in common.
+Pages with neighbouring paths on one host come from one template. Their lines are aligned (see
+``differencing``), and those that a page shares with its neighbours are deleted (see ``content``).
 
 Neighbours are found by numbering all pages in URL order, range by range, so a host is never
-gathered in one task. Only line hashes are paired; the pages themselves are shuffled once.
+gathered in one task. Only outlines are paired; the pages themselves are shuffled once.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.llm.blocks import compressed
+from touchline.llm.content import main_lines
+from touchline.llm.differencing import EVIDENCE, OUTLINE, compare, outline
 from touchline.llm.frames import id_order, or_empty, store
-from touchline.llm.markup import PROSE_TAGS, Line, page_lines
+from touchline.llm.markup import page_lines
 from touchline.operators.ranking import with_position
 from touchline.operators.skew import skew_join
 from touchline.session import ship_library
 
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
 _NEIGHBOURS = 2
+_WITNESSES = 3
 _PAGES_PER_BATCH = 512
 _RESULT = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_shared_lines": pa.int64()}
@@ -41,12 +40,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text has character references decoded, one space for each run of white space, and a line
     feed between blocks. It is empty if the page has none, as with a null html. Pages are parsed
-    whole.
+    whole. ``n_shared_lines`` counts the lines that were deleted as shared with neighbours.
 
-    A line is shared if it aligns with both of the two nearest pages, or with the only other one.
-    Pages of a host with the very same lines count as one, so repeats and mirrors do not cancel each
-    other out; equally near pages are taken in URL order. A page without a host or without
-    neighbours is cleaned by its markup alone. Ids may be null or repeat. Other columns are ignored.
+    The neighbours are the two pages before and the two after it, less one that lies in a remoter
+    folder than the other three. Pages of a host with the very same lines count as one, so repeats
+    and mirrors do not cancel each other out. A page without a host or without neighbours is cleaned
+    by its markup alone. Ids may be null or repeat. An empty table gives no rows. Other columns are
+    ignored.
     """
     ship_library(pages.sparkSession)
     key = F.struct(id_order("page_id").alias("id"), F.xxhash64("url", "html").alias("digest"))
@@ -57,17 +57,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         or_empty("html").alias("html"),
     )
     packed = keyed.withColumn("html", compressed(F.col("html")))
-    joined = packed.join(_shared_lines(keyed), "page", "left").drop("page")
+    joined = packed.join(_evidence(keyed), "page", "left").drop("page")
     return joined.mapInArrow(_extract, from_arrow_schema(_RESULT))
 
 
-def _shared_lines(pages: DataFrame) -> DataFrame:
-    """The numbers of the ``shared`` lines of each ``page`` that has any."""
+def _evidence(pages: DataFrame) -> DataFrame:
+    """The packed ``evidence`` on the lines of each ``page`` that has a host."""
     outlined = pages.select(
         "page",
         F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
-        F.arrow_udf(_line_hashes, "binary")("html").alias("lines"),
+        F.arrow_udf(_outlines, "binary")("html").alias("lines"),
     ).where("host != ''")
     with store(outlined.withColumn("layout", F.xxhash64("lines"))) as outlines:
         distinct = outlines.where("length(lines) > 0").groupBy("host", "layout")
@@ -82,59 +82,29 @@ def _shared_lines(pages: DataFrame) -> DataFrame:
                 F.collect_list(F.struct("step", "path", "lines")).alias("around"),
             )
             .where(F.col("layout").isNotNull())
-            .select("host", "layout", F.arrow_udf(_align, "array<int>")("around").alias("shared"))
+            .select("host", "layout", F.arrow_udf(_align, "binary")("around").alias("evidence"))
         )
-        with store(aligned) as shared:
-            each = outlines.select("page", "host", "layout")
-            found = skew_join(each, shared.where("size(shared) > 0"), ["host", "layout"], "inner")
-            return store(found.select("page", "shared").distinct()).rows
+        with store(aligned) as compared:
+            each = outlines.select("page", "host", "layout").distinct()
+            found = skew_join(each, compared, ["host", "layout"], "inner")
+            return store(found.select("page", "evidence")).rows
 
 
-def _line_hashes(pages: pa.Array) -> pa.Array:
-    def hashes(html: str) -> bytes:
-        return b"".join(xxhash.xxh3_64_digest(line.text.encode()) for line in page_lines(html))
-
-    return pa.array([hashes(html.as_py()) for html in pages], pa.binary())
+def _outlines(pages: pa.Array) -> pa.Array:
+    return pa.array([outline(page_lines(html.as_py())).tobytes() for html in pages], pa.binary())
 
 
 def _align(neighbourhoods: pa.Array) -> pa.Array:
-    def shared(around: list[dict]) -> list[int]:
-        own = next(page for page in around if page["step"] == 0)
-
-        def remoteness(page: dict) -> tuple[int, int, int]:
-            folders = commonprefix([own["path"].split("/")[:-1], page["path"].split("/")[:-1]])
-            return -len(folders), abs(page["step"]), page["step"]
-
-        nearest = sorted((page for page in around if page["step"]), key=remoteness)[:_NEIGHBOURS]
-        lines, *others = (memoryview(page["lines"]).cast("q").tolist() for page in (own, *nearest))
-        alignments = [set(common_subsequence(lines, other)) for other in others]
-        return sorted(set.intersection(*alignments)) if alignments else []
-
-    return pa.array([shared(around.as_py()) for around in neighbourhoods], pa.list_(pa.int32()))
-
+    def evidence(around: list[dict]) -> bytes:
+        own, *others = sorted(around, key=lambda page: (abs(page["step"]), page["step"]))
+        folders = own["path"].split("/")[:-1]
+        depths = [len(commonprefix([folders, page["path"].split("/")[:-1]])) for page in others]
+        least = min(sorted(depths)[-_WITNESSES:], default=0)
+        nearest = (page for page, depth in zip(others, depths) if depth >= least)
+        lines, *neighbours = (np.frombuffer(page["lines"], OUTLINE) for page in (own, *nearest))
+        return compare(lines, neighbours).tobytes()
 
-def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
-    """The positions in ``own`` of a longest common subsequence, in linear space (Hirschberg)."""
-    common = set(own) & set(other)
-    places = [at for at, value in enumerate(own) if value in common]
-    own, other = [own[at] for at in places], [value for value in other if value in common]
-    if own == other or len(own) <= 1:
-        return places
-    half = len(own) // 2
-    ahead, behind = _lengths(own[:half], other), _lengths(own[half:][::-1], other[::-1])
-    cut = int(np.argmax(ahead + behind[::-1]))
-    return [
-        *(places[at] for at in common_subsequence(own[:half], other[:cut])),
-        *(places[half + at] for at in common_subsequence(own[half:], other[cut:])),
-    ]
-
-
-def _lengths(own: list[int], other: list[int]) -> np.ndarray:
-    """The length of a longest common subsequence of ``own`` and each prefix of ``other``."""
-    values, row = np.array(other), np.zeros(len(other) + 1, np.int32)
-    for value in own:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (values == value)))
-    return row
+    return pa.array([evidence(around.as_py()) for around in neighbourhoods], pa.binary())
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,34 +113,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), _PAGES_PER_BATCH):
             pages = batch.slice(start, _PAGES_PER_BATCH).to_pylist()
             for page in pages:
-                shared = set(page["shared"] or ())
-                lines = _main_lines(page_lines(unpack(page["html"]).decode()), shared)
-                page |= {"text": "\n".join(lines), "n_shared_lines": len(shared)}
+                lines, packed = page_lines(unpack(page["html"]).decode()), page["evidence"]
+                evidence = np.frombuffer(packed or compare(outline(lines), []), EVIDENCE)
+                kept = main_lines(lines, evidence)
+                page["text"] = "\n".join(lines[at].text for at in kept)
+                page["n_shared_lines"] = np.delete(~evidence["in_new_place"], kept).sum()
             yield pa.RecordBatch.from_pylist(pages, _RESULT)
-
-
-def _main_lines(lines: list[Line], shared: set[int]) -> list[str]:
-    """Delete the furniture and the shared lines, except those that are evidently the article's."""
-    content = {at: line for at, line in enumerate(lines) if not line.is_furniture}
-    readable = {at: line for at, line in content.items() if not line.is_links}
-    # A page with nothing of its own is a mirror of its neighbours, not an empty template.
-    own = {at: line for at, line in readable.items() if at not in shared} or readable
-
-    sizes, first, last = Counter(), {}, {}
-    for at, line in readable.items():
-        if at in own or line.article:
-            sizes[line.article] += len(line.text)
-    for at, line in own.items():
-        first.setdefault((line.parent, line.tag), at)
-        last[line.parent, line.tag] = at
-    article = max(sizes, key=lambda number: sizes[number] * (2 if number else 1), default=0)
-    content_lead = sum(len(line.text) * (1 if line.in_content else -1) for line in own.values())
-
-    def belongs(at: int, line: Line) -> bool:
-        if line.article != article if article else content_lead > 0 and not line.in_content:
-            return at in own and line.tag == "h1" and not line.article
-        siblings = line.parent, line.tag
-        enclosed = first.get(siblings, at) < at < last.get(siblings, at)
-        return at in own or (line.tag in PROSE_TAGS and (article > 0 or enclosed))
-
-    return [line.text for at, line in content.items() if belongs(at, line)]

@@ -1,7 +1,9 @@
 """The visible text of one HTML page, block by block, with what its markup says about each."""
 
 import re
+import zlib
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -24,6 +26,19 @@ FURNITURE_NAMES = frozenset(
     sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+LAYOUT_NAMES = frozenset(
+    """area articles bar block body bottom box buttons container inline item left links list page
+    posts right section site slot text thread top unit wrap wrapper""".split()
+)
+
+# What markup says against an element. It is suspect if a furniture word stands among unknown ones.
+# A wrapper is furniture unless it holds the content: a form, or an element named after both.
+PLAIN, SUSPECT, WRAPPER, FURNITURE = range(4)
+
+# By how much each mark lowers the odds that text is the article, and being named as content raises
+# them.
+_ODDS = (1.0, 0.2, 0.2, 0.001)
+_CONTENT_ODDS, _BEST_ODDS = 50.0, 4.0
 
 _TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -36,48 +51,72 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WHITE_SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")
 _STATE_LABEL = re.compile("(?:has|with|no|tag|category)[-_]")
+_PAGE_TAGS = ("html", "body", "main")
 _SELF_ENDING_TAGS = frozenset("dd dt li p td th tr".split())
 
 
+@dataclass(eq=False, slots=True)
+class Block:
+    """A block element. ``place`` is a hash of the tags and classes on the path to it.
+
+    ``mark`` and ``is_article`` are its own; the rest also follows from the elements around it.
+    """
+
+    tag: str = "body"
+    number: int = 0
+    outer: "Block | None" = None
+    place: int = 0
+    mark: int = PLAIN
+    is_article: bool = False
+    in_article: bool = False
+    in_content: bool = False
+    in_furniture: bool = False
+    odds: float = 1.0
+
+
 class Line(NamedTuple):
-    """A block of text. ``parent`` and ``article`` number elements of the page, or are 0."""
+    """The text between two block boundaries, and whether most of it is links."""
 
     text: str
-    tag: str
-    parent: int
-    article: int
-    in_content: bool
-    is_furniture: bool
+    block: Block
     is_links: bool
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether the markup alone speaks against the line."""
+        return self.block.in_furniture
+
 
 class _Element(NamedTuple):
-    tag: str = ""
-    number: int = 0
-    block: str = "body"
-    parent: int = 0
-    article: int = 0
-    in_content: bool = False
-    is_furniture: bool = False
+    """An open element. An inline one passes its ``mark`` on to the text and blocks inside it."""
+
+    tag: str
+    block: Block
+    mark: int = PLAIN
     is_link: bool = False
 
 
+class _Role(NamedTuple):
+    mark: int
+    is_header: bool
+    is_article: bool
+    is_content: bool
+    step: bytes
+
+
 def page_lines(html: str) -> list[Line]:
     """The non-empty blocks in page order. The markup may be badly nested or cut off."""
     lines: list[Line] = []
-    stack, open_tags = [_Element()], Counter()
+    stack, open_tags = [_Element("", Block())], Counter()
     pending: list[tuple[str, _Element]] = []
 
     def flush() -> None:
-        own = [part for part in pending if not part[1].is_furniture]
-        parts = own if any(text.strip() for text, _ in own) else pending
+        parts = [part for part in pending if part[1].mark <= SUSPECT]
         whole = "".join(text for text, _ in parts)
         if whole.strip():
-            element = parts[0][1]
             linked = sum(len(text) for text, holder in parts if holder.is_link)
             text = _WHITE_SPACE.sub(" ", whole).strip(" ")
-            place = element.block, element.parent, element.article, element.in_content
-            lines.append(Line(text, *place, element.is_furniture, 2 * linked > len(text)))
+            lines.append(Line(text, parts[0][1].block, 2 * linked > len(text)))
         pending.clear()
 
     def close(tag: str) -> None:
@@ -99,7 +138,7 @@ def page_lines(html: str) -> list[Line]:
         if token["closes"]:
             close(tag)
         elif tag not in VOID_TAGS and not (tag == "svg" and token["attributes"].endswith("/")):
-            block = stack[-1].block
+            block = stack[-1].block.tag
             if tag in BLOCK_TAGS and block in _SELF_ENDING_TAGS and block in (tag, "p"):
                 close(block)
             stack.append(_opened(tag, token["attributes"], number, stack[-1]))
@@ -109,40 +148,56 @@ def page_lines(html: str) -> list[Line]:
     return lines
 
 
-def _opened(tag: str, attributes: str, number: int, outer: _Element) -> _Element:
-    is_furniture, is_header, is_article, is_content = _role(tag, "" if tag == "a" else attributes)
-    is_block = tag in BLOCK_TAGS
-    # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-    in_furniture = outer.is_furniture and tag != "main"
-    return _Element(
+def _opened(tag: str, attributes: str, number: int, around: _Element) -> _Element:
+    role, outer = _role(tag, "" if tag == "a" else attributes), around.block
+    mark = max(role.mark, around.mark, WRAPPER * (role.is_header and not outer.in_article))
+    is_link = around.is_link or (tag == "a" and "href" in attributes.lower())
+    if tag not in BLOCK_TAGS:
+        return _Element(tag, outer, mark, is_link)
+    odds = outer.odds
+    if role.is_content and not outer.in_content:
+        odds = min(odds * _CONTENT_ODDS, _BEST_ODDS)
+    block = Block(
         tag,
-        number if is_block else outer.number,
-        tag if is_block else outer.block,
-        outer.number if is_block else outer.parent,
-        outer.article or (number if is_article else 0),
-        outer.in_content or is_content,
-        in_furniture or is_furniture or (is_header and not outer.article),
-        outer.is_link or (tag == "a" and "href" in attributes.lower()),
+        number,
+        outer,
+        zlib.crc32(role.step, outer.place),
+        mark,
+        role.is_article,
+        in_article=outer.in_article or role.is_article,
+        in_content=mark == PLAIN and (role.is_content or outer.in_content),
+        in_furniture=mark != PLAIN or (outer.in_furniture and tag != "main"),
+        odds=odds * _ODDS[mark],
     )
+    return _Element(tag, block, PLAIN, is_link)
 
 
 @lru_cache(maxsize=4096)
-def _role(tag: str, attributes: str) -> tuple[bool, bool, bool, bool]:
-    """Whether an element is furniture, a header, an article, and named as the page's content."""
+def _role(tag: str, attributes: str) -> _Role:
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
     # The id of a heading or paragraph is an anchor made from its words.
     naming = ("class", "role") if tag in PROSE_TAGS else ("class", "role", "id")
-    labels = " ".join(values.get(name, "") for name in naming).split()
-    names = {
-        word
-        for label in labels
-        if tag not in ("html", "body", "main") and not _STATE_LABEL.match(label)
-        for word in re.findall("[a-z]+", label)
-    }
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return (
-        hidden or tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_NAMES),
-        tag == "header" or "header" in names,
-        tag == "article" or values.get("itemprop") == "articlebody",
-        tag == "main" or not names.isdisjoint(CONTENT_NAMES),
-    )
+    labels = [
+        re.findall("[a-z]+", label)
+        for label in " ".join(values.get(name, "") for name in naming).split()
+        if tag not in _PAGE_TAGS and not _STATE_LABEL.match(label)
+    ]
+    names = {word for label in labels for word in label}
+    marks = [_label_mark(set(label)) for label in labels]
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        marks.append(FURNITURE)
+    if tag in FURNITURE_TAGS:
+        marks.append(WRAPPER if tag == "form" else FURNITURE)
+    mark = max(marks, default=PLAIN)
+    is_article = tag == "article" or values.get("itemprop") == "articlebody"
+    is_content = is_article or tag == "main" or (mark == PLAIN and bool(names & CONTENT_NAMES))
+    step = " ".join(["/", tag, *next(iter(labels), [])]).encode()
+    return _Role(mark, tag == "header" or "header" in names, is_article, is_content, step)
+
+
+def _label_mark(words: set[str]) -> int:
+    if words.isdisjoint(FURNITURE_NAMES):
+        return PLAIN
+    if words - FURNITURE_NAMES - LAYOUT_NAMES - CONTENT_NAMES:
+        return SUSPECT
+    return WRAPPER if words & CONTENT_NAMES else FURNITURE
