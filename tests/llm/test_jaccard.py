@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import awkward_rows, bag, made_up_words, with_clashing_columns, words_of
+from touchline.llm import tiles
 from touchline.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from touchline.llm.queries import near_duplicates
 from touchline.llm.signatures import Similarity
@@ -51,14 +52,29 @@ def edited_families(seed, families, copies):
     return list(enumerate(texts))
 
 
+def templated(count):
+    """One text with slots that take one of four words, so that all pairs are nearly similar."""
+    rng = random.Random(1)
+    words = made_up_words(rng, 150)
+    filled = (
+        (f"{word}{rng.randrange(4)}" if at % 15 == 7 else word for at, word in enumerate(words))
+        for _ in range(count)
+    )
+    return list(enumerate(map(" ".join, filled)))
+
+
+def describe(texts, similarity):
+    block = SimpleNamespace(texts=[t.encode() for t in texts], doc_ids=pa.array(range(len(texts))))
+    counts = Counter(similarity.all_shingles(block).tolist())
+    return similarity.describe(block, lambda keys: np.array([counts[k] for k in keys]))
+
+
 @pytest.mark.parametrize("percent", [40, 75, 90, 100])
 @pytest.mark.parametrize("class_limits", [(), (1, 1), (2, 12), (64, 4096)])
 def test_linked_sets_share_a_signature_within_reach(percent, class_limits):
     similarity = Similarity(2, percent, class_limits)
     texts = [text for _, text in edited_families(percent, 10, 25)]
-    block = SimpleNamespace(texts=[t.encode() for t in texts], doc_ids=pa.array(range(len(texts))))
-    counts = Counter(similarity.all_shingles(block).tolist())
-    described = similarity.describe(block, lambda keys: np.array([counts[k] for k in keys]))
+    described = describe(texts, similarity)
     entries = [
         (shingles(text, 2), dict(zip(row["signatures"] or (), row["reaches"] or ())))
         for text, row in zip(texts, described.to_pylist())
@@ -80,6 +96,28 @@ def test_borderline_families_with_combination_signatures(documents):
     assert bag(groups.collect()) == all_pairs_groups(rows)
 
 
+def test_templated_texts_in_many_tiles(documents, monkeypatch):
+    monkeypatch.setattr(tiles, "SETS_PER_STRIP", 40)
+    rows, similarity = templated(400), Similarity(percent=80)
+    groups = bag(near_duplicate_groups(documents(rows), similarity).collect())
+    assert groups == all_pairs_groups(rows, similarity)
+    assert 20 < len({component for _, _, component in groups}) < 300
+
+
+def test_a_tile_compares_no_pair_twice(monkeypatch):
+    similarity, compared, compare = Similarity(percent=80), Counter(), tiles.Tile.linked
+
+    def counting(tile, one, others):
+        compared.update(frozenset((one, other)) for other in others.tolist())
+        return compare(tile, one, others)
+
+    monkeypatch.setattr(tiles.Tile, "linked", counting)
+    sets = describe([text for _, text in templated(200)], similarity).to_pylist()
+    rows = [dict(row, label=row["doc_id"], strip=0, within=True, tried=[0]) for row in sets]
+    assert 0 < len(tiles.Tile(pa.Table.from_pylist(rows), similarity).links()) < len(rows)
+    assert set(compared.values()) == {1} and not any(0 in pair for pair in compared)
+
+
 def test_the_first_of_each_group_stays_and_the_threshold_itself_links(documents):
     rows = [(5, "a b c d"), (4, "A b c"), (3, "b c d"), (2, "a b"), (1, "É"), (0, "é")]
     table = with_clashing_columns(documents(rows))

@@ -4,24 +4,27 @@ Candidates are the sets that share a signature of their prefixes (see ``signatur
 verified on the full sets, but a bucket is never expanded into all its pairs:
 
 1. Equal sets are linked to one representative, and only that takes part further.
-2. Every member of a bucket is verified against the bucket's most typical set. In a group of near
-   copies this alone connects almost everything.
-3. Members that are still apart are paired with the rest of their bucket, as far as size, position
-   and sketch allow a link, and verified.
+2. Every set is verified against the most typical sets of its buckets, its *pivots*. In a group of
+   near copies this alone connects almost everything.
+3. The buckets whose members are still apart are joined in tiles of bounded size (see ``tiles``),
+   where a pair is compared once, however many signatures it shares.
 
 A pair is skipped only if it cannot link or is connected already, so the groups are exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.blocks import BLOCK_BYTES, Blocks
 from touchline.llm.frames import store, without
-from touchline.llm.signatures import SETS, SKETCH_WORDS, Similarity
+from touchline.llm.signatures import SETS, Similarity, sizes_fit
+from touchline.llm.tiles import links_between_labels
 from touchline.operators.components import connected_components
 from touchline.operators.skew import skew_join
 from touchline.operators.unions import union_all
 
+_PIVOTS_PER_SET = 3
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -34,7 +37,8 @@ def near_duplicate_groups(
 
     A text shorter than a shingle is one shingle. Null and empty texts have none and link with
     nothing. Long texts are used whole. Rows with the same id are one document with several texts,
-    and rows without an id stay unlinked, with a null component. Other columns are ignored.
+    and rows without an id stay unlinked, with a null component. An empty table gives no rows. Other
+    columns are ignored.
     """
     blocks = Blocks(documents, block_bytes)
     sets = store(blocks.apply_with_counts(similarity.all_shingles, similarity.describe, SETS)).rows
@@ -47,14 +51,12 @@ def near_duplicate_groups(
     ).rows
 
     with store(_bucket_members(linkable, copies)) as members:
-        to_pivot = members.where(
-            (F.col("doc_id") != F.col("pivot.doc_id")) & _sizes_fit(F.col("entry"), F.col("pivot"))
-        )
-        links = _verified(to_pivot.select("doc_id", "pivot.doc_id"), linkable, similarity)
+        pivots = store(_pivots(members)).rows
+        links = _verified(pivots.select("doc_id", F.explode("tried")), linkable, similarity)
         labels = _connect(union_all(links, copies.select("doc_id", "label").toDF("a", "b")))
-        apart = _pairs_still_apart(members, labels, linkable, similarity)
-        links = _verified(apart, linkable, similarity)
-        merged = _connect(_relabel(_relabel(links, "a", labels), "b", labels))
+        alone = members.drop("pivot").withColumn("label", F.col("doc_id"))
+        labelled = _relabel(alone, "label", labels)
+        merged = _connect(links_between_labels(labelled, linkable, pivots, similarity))
 
     everyone = sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return _relabel(_relabel(everyone, "component_id", labels), "component_id", merged)
@@ -94,56 +96,29 @@ def _bucket_members(sets: DataFrame, copies: DataFrame) -> DataFrame:
     )
     return (
         skew_join(postings, buckets, ["signature"], "inner")
-        .where(_sizes_fit(F.col("entry"), F.col("loosest")))
+        .where(sizes_fit(F.col("entry"), F.col("loosest")))
         .select("signature", "doc_id", "entry", "pivot")
     )
 
 
-def _sizes_fit(left: Column, right: Column) -> Column:
-    return (left["size"] <= right["reach"]) & (right["size"] <= left["reach"])
-
-
-def _pairs_still_apart(
-    members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The candidate pairs whose ends are not yet known to be connected."""
-    labelled = _relabel(members.drop("pivot").withColumn("label", F.col("doc_id")), "label", labels)
-    mixed = (
-        labelled.groupBy("signature", "label")
+def _pivots(members: DataFrame) -> DataFrame:
+    """For each ``doc_id``, the few pivots to be ``tried``: those of most of its buckets."""
+    is_other = F.col("doc_id") != F.col("pivot.doc_id")
+    by_votes = F.sort_array(F.collect_list(F.struct("count", "pivot")), asc=False)
+    return (
+        members.where(is_other & sizes_fit(F.col("entry"), F.col("pivot")))
+        .select("doc_id", F.col("pivot.doc_id").alias("pivot"))
+        .repartition("doc_id")
+        .groupBy("doc_id", "pivot")
         .count()
-        .groupBy("signature")
-        .agg(F.max(F.struct("count", "label")).label.alias("largest"), F.count("*").alias("labels"))
-        .where("labels > 1")
-    )
-    unique = (F.col("n_shingles") - F.size("shared")).alias("unique")
-    sketch = [F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]
-    unsettled = store(
-        skew_join(labelled, mixed, ["signature"], "inner").join(
-            sets.select("doc_id", unique, *sketch), "doc_id"
-        )
-    ).rows
-
-    bits = " + ".join(f"bit_count(a.sketch{i} ^ b.sketch{i})" for i in range(SKETCH_WORDS))
-    may_link = F.expr(
-        f"(a.unique + b.unique + {bits}) * {100 + similarity.percent}"
-        f" <= (a.entry.size + b.entry.size) * {100 - similarity.percent}"
-    )
-    # The largest label of a bucket is on the right side only, so it is never paired with itself.
-    one_way = F.expr("a.signature = b.signature and (a.label < b.label or b.label = b.largest)")
-    pairs = (
-        unsettled.where("label != largest")
-        .alias("a")
-        .join(
-            unsettled.alias("b"),
-            one_way & _sizes_fit(F.col("a.entry"), F.col("b.entry")) & may_link,
-        )
+        .groupBy("doc_id")
+        .agg(F.slice(by_votes["pivot"], 1, _PIVOTS_PER_SET).alias("tried"))
     )
-    return pairs.select("a.doc_id", "b.doc_id")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs of ids that link, as ``a`` and ``b``."""
-    pairs = pairs.toDF("a", "b").distinct()
+    pairs = pairs.toDF("a", "b")
     for end in ("b", "a"):
         own = F.struct("n_shingles", "shared").alias(f"{end}_set")
         pairs = skew_join(pairs, sets.select(F.col("doc_id").alias(end), own), [end], "inner")

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from touchline.llm.arrays import Words, bounds, chain, mix, ranges, run_starts, window_hashes
 from touchline.llm.blocks import Block
@@ -29,6 +30,11 @@ SETS = "doc_id long, n_shingles long, fingerprint binary, " + ", ".join(
 )
 
 
+def sizes_fit(left: Column, right: Column) -> Column:
+    """Whether each of two entries of one signature has a ``size`` in the ``reach`` of the other."""
+    return (left["size"] <= right["reach"]) & (right["size"] <= left["reach"])
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Sets of ``shingle_words`` words link from a Jaccard similarity of ``percent`` on.
@@ -99,6 +105,10 @@ class Similarity:
             "reaches": (size - missing[order]) * (100 + self.percent) // self.percent - size,
         }
 
+    def may_differ(self, sizes: np.ndarray) -> np.ndarray:
+        """In how many shingles two linked sets may differ, given the sum of their sizes."""
+        return sizes * (100 - self.percent) // (100 + self.percent)
+
     def _least_overlap(self, size: int) -> int:
         return -(-size * self.percent // 100)
 
