@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.support import awkward_rows, prose, with_clashing_columns, words_of
+from tests.llm.support import awkward_rows, bag, prose, with_clashing_columns, words_of
 from touchline.llm.__main__ import main
 from touchline.llm.piece_model import load_model
 
@@ -45,6 +45,7 @@ def test_each_stage_drops_its_planted_case_and_nothing_else(spark, run):
         (101, clean[0]),
         (102, " ".join(words_of(clean[1])[3:])),
         (103, f"{prose(rng, 100)} {item} {prose(rng, 100)}"),
+        (105, clean[3].replace("\n", " indeed\n", 3)),
     ]
     own = prose(rng, 200)
     quoting = 104, f"{clean[2].splitlines()[0]}!\n{own}"
@@ -53,13 +54,37 @@ def test_each_stage_drops_its_planted_case_and_nothing_else(spark, run):
     ids = [{row[0] for row in rows} for rows in [*given.values(), result]]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
     # The awkward row without an id is a copy of one that has an id.
-    assert dropped == [{100, *range(9000, 9006)}, {101, None}, {102}, {103}, set()]
+    assert dropped == [{100, *range(9000, 9006)}, {101, 105, None}, {102}, {103}, set()]
     library = SentencePieceProcessor(model_proto=load_model(spark).serialized)
     texts = {row.doc_id: library.decode(row.ids) for row in result}
     assert [texts[doc_id] for doc_id in [*range(80), 104]] == [*clean, own]
     assert len(result) == len(given["sentencepiece"]) and all(row.round_trip for row in result)
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("quality_rules", {0, 1, 2, 3, 4, 5, 11}),
+        ("line_dedup", {10}),
+        ("jaccard_join", set()),
+        ("decontamination", set()),
+        ("sentencepiece", set()),
+    ],
+)
+def test_each_stage_takes_awkward_rows_directly(spark, documents, sample_dir, name, dropped):
+    rows = awkward_rows()
+    table = with_clashing_columns(documents(rows))
+    result = dict(corpus_pipeline.STAGES)[name](spark, table, sample_dir)
+    kept = [row for at, row in enumerate(rows) if at not in dropped]
+    if name == "sentencepiece":
+        found = ((row.doc_id, bool(row.ids), row.round_trip) for row in result.collect())
+        assert bag(found) == bag((doc_id, bool(text), True) for doc_id, text in kept)
+    else:
+        assert result.dtypes == table.dtypes
+        found = ((row.doc_id, row.text and row.text[:20]) for row in result.collect())
+        assert bag(found) == bag((doc_id, text and text[:20]) for doc_id, text in kept)
+
+
 def test_empty_tables_pass_through(run):
     result, given = run([], [])
     assert result == [] and len(given) == 5

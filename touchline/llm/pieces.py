@@ -36,8 +36,8 @@ def encode(documents: DataFrame, model: PieceModel, block_bytes: int = _BLOCK_BY
 
     Null and empty texts have no ids. Characters that the model lacks become bytes, or its unknown
     id if it has no byte fallback. Of paths with equal scores, the one with the longer last piece
-    wins. Texts and words of any length are encoded whole. Ids may be null or repeat. Other columns
-    are ignored.
+    wins. Texts and words of any length are encoded whole. Ids may be null or repeat. An empty table
+    gives no rows. Other columns are ignored.
     """
 
     def with_texts(block: Block, ids: pa.ChunkedArray, _: PieceModel) -> pa.Table:
@@ -66,7 +66,10 @@ def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
 
 
 def encode_and_verify(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` and ``round_trip``: whether the ids decode to the text."""
+    """``doc_id``, ``n_tokens``, ``ids`` and ``round_trip``: whether the ids decode to the text.
+
+    Rows are treated as by ``encode``. A null text counts as empty, so its round trip holds.
+    """
 
     def verified(block: Block, ids: pa.ChunkedArray, model: PieceModel) -> pa.Table:
         decoded = (text for chunk in ids.chunks for text in _spell(chunk, model))

@@ -44,7 +44,8 @@ def remove_repeated_passages(
 
     Null texts stay null and have no words. Texts shorter than a window, and passages that repeat
     only within a document, are left alone. Rows with the same id take nothing from each other, and
-    rows without an id come last. Texts of any length are read whole. Other columns are ignored.
+    rows without an id come last. Texts of any length are read whole. An empty table gives no rows.
+    Other columns are ignored.
     """
     if not 1 <= period <= window:
         raise ValueError("The period must lie between 1 and the window length.")

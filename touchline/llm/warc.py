@@ -65,7 +65,8 @@ def page_responses(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
     """A response record per row of ``pages``, captured at ``date``, with its html in UTF-8.
 
     A null html is an empty payload, and a null id or URL leaves out its header field. Record ids
-    follow from the row, so repeated rows share theirs. Other columns are ignored.
+    follow from the row, so repeated rows share theirs. Long payloads are kept whole, in one record. An
+    empty table gives no records. Other columns are ignored.
     """
     payload = or_empty("html").cast("binary")
     headers = F.concat(F.lit(_HTML_RESPONSE), F.length(payload).cast("string"))
