@@ -1,8 +1,8 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input
-tables. All but the last return the columns of the documents. Nulls, repeats and extra columns are
-treated as the operator of each stage describes; null and empty texts go in the first.
+tables. All but the last return the columns of the documents, extra ones included, whatever their
+names. Every stage reads long texts whole, and passes an empty table through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,47 @@ from touchline.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or outliers of their language and source."""
+    """Drop documents that are short, repetitive, or outliers of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own. Repeated rows all stay
+    or all go, and a document exactly at a limit stays.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete lines that nearly repeat an earlier one, and drop documents that lose all theirs."""
+    """Delete lines that nearly repeat an earlier one, and drop documents that lose all theirs.
+
+    A near copy that loses lines to its original goes whole, as the next stage could not recognise
+    the rest. Null and empty texts stay. The smaller id keeps a line, rows without an id come last,
+    and rows equal in id and text are treated alike.
+    """
     return strip_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A similarity exactly at the threshold links. Null and empty texts and rows without an id stay,
+    and rows with one id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop documents that hold an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay. Each row is judged by its text alone, so ids may be null or repeat.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document with the default SentencePiece model, and check that it decodes."""
+    """Encode each document with the default SentencePiece model, and check that it decodes.
+
+    Every row gives one, also if it repeats or has no id. Null and empty texts have no ids, and
+    their round trip holds. Ties between pieces are settled as SentencePiece settles them.
+    """
     return encode_and_verify(docs, load_model(spark))
 
 
