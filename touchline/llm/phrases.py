@@ -5,7 +5,7 @@
    candidates. No frequent phrase is missed, and the many rare ones are never spelled out.
 2. The candidates go into a double-array trie, which is broadcast. A task starts a state at every
    word of its texts, advances them all at once, a word per level, and bincounts the states reached.
-3. The tasks' counts of the accepting states are summed.
+3. Each task's counts of the accepting states are one dense vector, and these are summed in slices.
 
 The broadcast trie has a fixed capacity and takes the most frequent candidates. Any others go only
 to the blocks of documents that have them, and are counted there by a trie of their own.
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import Words, as_lists, chain, portions
+from touchline.llm.arrays import Words, as_lists, chain, portions, run_starts
 from touchline.llm.blocks import BLOCK_BYTES, Block, Blocks
 from touchline.llm.frames import or_empty, store
 from touchline.llm.trie import DEAD, ROOT, DoubleArrayTrie
@@ -35,8 +35,10 @@ _KINDS = np.full(256, _LETTER, np.uint8)
 _KINDS[list(b" \t")] = _SPACE
 _KINDS[list(b".,;:!?\n\v\f\r")] = _STOP
 
+_BUNDLES = "block int, bucket int, tagged array<binary>, tier array<int>"
 _COUNTS = "tagged binary, count long"
 _TIERS_PER_DOUBLING = 8
+_COUNTS_PER_SLICE = 1024
 _TEXT_AT_ONCE = 4 * 2**20
 
 
@@ -59,20 +61,28 @@ def count_phrases(
     text = F.concat(F.lit("="), language, F.lit("\n"), or_empty("text")).alias("text")
     tagged = documents.select("doc_id", text)
     blocks = Blocks(tagged, block_bytes)
-    nominations = blocks.apply_with_counts(
-        lambda block: np.concatenate([keys for _, keys in _Pieces(block.texts).grams(max_words)]),
-        lambda block, bound_of: _nominate(block, bound_of, min_count, max_words),
-        "block int, tagged binary, tier int",
-        least=min_count,
-    )
-    with store(nominations) as nominated:
-        with store(nominated.select("tagged", "tier").distinct()) as candidates:
+    buckets = blocks.count
+
+    def keys_of(block: Block) -> np.ndarray:
+        return np.concatenate([hashes for _, hashes in _Pieces(block.texts).grams(max_words)])
+
+    def nominate(block: Block, bound_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+        own = _candidates(_Pieces(block.texts), bound_of, min_count, max_words)
+        return block.table(**_bundled(own, buckets))
+
+    def count_rest(block: Block, bundles: pa.Table) -> pa.Table:
+        rest = _unbundled(bundles).filter(pc.field("tier") <= overflow)
+        trie = PhraseTrie(rest["tagged"])
+        return trie.labelled(trie.count([block.texts]))
+
+    with store(blocks.apply_with_counts(keys_of, nominate, _BUNDLES, min_count)) as nominated:
+        distinct = nominated.groupBy("bucket").applyInArrow(_unbundled, "tagged binary, tier int")
+        with store(distinct) as candidates:
             overflow = _highest_tier_left_out(candidates, trie_bytes)
             frequent = candidates.where(F.col("tier") > overflow).select("tagged").toArrow()
         counts = _count_everywhere(tagged, PhraseTrie(frequent["tagged"]))
         if overflow >= 0:
-            rest = nominated.where(F.col("tier") <= overflow)
-            counts = union_all(counts, blocks.apply_with(rest, _count_in_block, _COUNTS))
+            counts = union_all(counts, blocks.apply_with(nominated, count_rest, _COUNTS))
         totals = counts.groupBy("tagged").agg(F.sum("count").alias("count"))
         parts = F.split(F.col("tagged").cast("string"), " ", 2)
         return store(
@@ -117,26 +127,43 @@ class _Pieces(Words):
         return pc.binary_join(as_lists(words, np.arange(len(starts) + 1) * (length + 1)), b" ")
 
 
-def _nominate(
-    block: Block, bound_of: Callable[[np.ndarray], np.ndarray], min_count: int, max_words: int
+def _candidates(
+    pieces: _Pieces, bound_of: Callable[[np.ndarray], np.ndarray], min_count: int, max_words: int
 ) -> pa.Table:
-    """The block's candidates. The ``tier`` of one grows with its bound, alike in all blocks."""
-    pieces, levels = _Pieces(block.texts), []
-    is_candidate = np.ones(len(pieces.starts), bool)
+    """``tagged``, ``hash`` and ``tier`` of each candidate. The tier grows with its bound."""
+    is_candidate, levels = np.ones(len(pieces.starts), bool), []
     for length, (starts, hashes) in enumerate(pieces.grams(max_words)):
-        safe = is_candidate[starts] & is_candidate[starts + (length > 1)]
-        starts, limits = starts[safe], bound_of(hashes[safe])
-        starts, limits = starts[limits >= min_count], limits[limits >= min_count]
+        safe = np.flatnonzero(is_candidate[starts] & is_candidate[starts + (length > 1)])
+        safe = safe[bound_of(hashes[safe]) >= min_count]
         is_candidate[:] = False
-        is_candidate[starts] = True
-        spelled = pieces.spell(starts, length).dictionary_encode()
-        tiers = np.empty(len(spelled.dictionary), np.int32)
-        fractions, exponents = np.frexp(limits)
-        tiers[spelled.indices.to_numpy()] = (exponents + 2 * fractions) * _TIERS_PER_DOUBLING
-        levels.append(block.table(tagged=spelled.dictionary, tier=tiers))
+        is_candidate[starts[safe]] = True
+        spelled = pieces.spell(starts[safe], length).dictionary_encode()
+        distinct = np.empty(len(spelled.dictionary), np.uint64)
+        distinct[spelled.indices.to_numpy()] = hashes[safe]
+        fractions, exponents = np.frexp(bound_of(distinct))
+        tiers = ((exponents + 2 * fractions) * _TIERS_PER_DOUBLING).astype(np.int32)
+        levels.append(pa.table({"tagged": spelled.dictionary, "hash": distinct, "tier": tiers}))
     return pa.concat_tables(levels)
 
 
+def _bundled(candidates: pa.Table, buckets: int) -> dict[str, np.ndarray | pa.Array]:
+    """A row per ``bucket`` instead of per candidate, since most blocks name the same ones."""
+    numbers = (candidates["hash"].to_numpy() % buckets).astype(np.int32)
+    order = np.argsort(numbers)
+    firsts = np.flatnonzero(run_starts(numbers[order]))
+    edges = np.append(firsts, len(order))
+    return {"bucket": numbers[order[firsts]]} | {
+        name: as_lists(candidates[name].combine_chunks().take(order), edges)
+        for name in ("tagged", "tier")
+    }
+
+
+def _unbundled(bundles: pa.Table) -> pa.Table:
+    """``tagged`` and ``tier`` of the distinct candidates in some bundles."""
+    listed = pa.table({name: pc.list_flatten(bundles[name]) for name in ("tagged", "tier")})
+    return listed.group_by(listed.column_names, use_threads=False).aggregate([])
+
+
 def _highest_tier_left_out(candidates: DataFrame, capacity: int) -> int:
     """The tiers above this one fit the ``capacity``; -1 if all do. There are a few hundred."""
     sizes = candidates.groupBy("tier").agg(F.sum(F.length("tagged"))).collect()
@@ -157,13 +184,16 @@ class PhraseTrie:
         lengths, alphabet = split.value_lengths().to_numpy(), len(self._vocabulary) + 1
         self._trie = DoubleArrayTrie(words.indices.to_numpy(), lengths, alphabet)
 
-    def count(self, portions_of_texts: Iterable[Sequence[bytes]]) -> pa.Table:
-        """``tagged`` and ``count`` of the phrases that occur in the tagged texts."""
+    def count(self, portions_of_texts: Iterable[Sequence[bytes]]) -> np.ndarray:
+        """How often each of the phrases occurs in the tagged texts."""
         visits = np.zeros(len(self._trie.base), np.int64)
         for texts in portions_of_texts:
             states = np.concatenate(list(self._walk(_Pieces(texts))))
             visits += np.bincount(states, minlength=len(visits))
-        counts = visits[self._trie.accepting]
+        return visits[self._trie.accepting]
+
+    def labelled(self, counts: np.ndarray) -> pa.Table:
+        """``tagged`` and ``count`` of the phrases that have one."""
         return pa.table({"tagged": self._phrases, "count": counts}).filter(counts > 0)
 
     def _walk(self, pieces: _Pieces) -> Iterator[np.ndarray]:
@@ -190,10 +220,18 @@ def _count_everywhere(tagged: DataFrame, trie: PhraseTrie) -> DataFrame:
             for batch in batches
             for some in portions(pc.binary_length(batch["text"]).to_numpy(), _TEXT_AT_ONCE)
         )
-        yield from shared.value.count(texts).to_batches()
-
-    return tagged.select(F.col("text").cast("binary")).mapInArrow(count, _COUNTS)
-
-
-def _count_in_block(block: Block, candidates: pa.Table) -> pa.Table:
-    return PhraseTrie(candidates["tagged"]).count([block.texts])
+        counts = shared.value.count(texts)
+        firsts = np.arange(0, len(counts), _COUNTS_PER_SLICE)
+        slices = as_lists(counts, np.append(firsts, len(counts)))
+        yield pa.record_batch({"first": firsts, "counts": slices})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = shared.value.count([])
+        for batch in batches:
+            for first, counts in zip(batch["first"].to_pylist(), batch["counts"]):
+                totals[first : first + len(counts)] += counts.values.to_numpy()
+        yield from shared.value.labelled(totals).to_batches()
+
+    texts = tagged.select(F.col("text").cast("binary"))
+    shards = texts.mapInArrow(count, "first long, counts array<long>")
+    return shards.repartition("first").mapInArrow(add_up, _COUNTS)
