@@ -59,6 +59,28 @@ def test_ownership_separates_live_keys_from_examples(documents, as_if_skewed):
     assert found[401] == [(8, "url_password", 20, False, 1, 1, "live")]
 
 
+def test_holders_and_added_spans_agree_with_plain_counting(documents):
+    rng = random.Random(3)
+    secrets = [made_up_token(rng)[start:] for start in (0, 20) for _ in range(30)]
+    rows, planted = [], []
+    for doc_id in range(300):
+        text, owner = "", rng.choice(["a", "a", "a", "a", "b", "c", None])
+        for secret in rng.choices(secrets, [1 / (1 + i % 30) ** 2 for i in range(60)], k=3):
+            text += "😀 " if secret.startswith("ghp_") else f" db://{'u' * rng.choice([1, 300])}:"
+            planted.append((doc_id, owner, len(text), secret))
+            text += f"{secret}@host\n"
+        rows.append((doc_id, text, "en", owner))
+    expected = []
+    for doc_id, _, start, secret in planted:
+        repositories, owners = (len({p[k] for p in planted if p[3] == secret}) for k in (0, 1))
+        if owners == 1 or owners == 2 and repositories < 20:
+            expected.append((doc_id, start, start + len(secret), repositories, owners))
+    assert 0 < len(expected) < len(planted)
+    findings = scan_secrets(documents(rows)).selectExpr("doc_id", "inline(findings)")
+    found = findings.select("doc_id", "start", "end", "n_repositories", "n_owners")
+    assert bag(found.collect()) == bag(expected)
+
+
 @pytest.mark.parametrize("count", [300, 0], ids=["awkward", "empty"])
 def test_awkward_tables(documents, count):
     rng = random.Random(2)

@@ -41,7 +41,7 @@ DETECTORS = (
     # The published prefixes of access tokens of code hosts, chat, payment and cloud services.
     Detector("vendor", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,}"),
     Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
-    Detector("url_password", r"://[^\s:/@]{1,128}+:([^\s/@]{8,}+)(?=@)", group=1),
+    Detector("url_password", r"://[^\s:/@]++:([^\s/@]{8,}+)(?=@)", group=1),
     Detector("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s*+([\w+/=\s]+)", 32, 1),
     Detector("random", r"(?<![\w+/-])[\w+/-]{24,}+={0,2}"),
 )
@@ -74,8 +74,8 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     span of the wider kinds is left out if it lies within another finding.
 
     Null and empty texts have no findings, and long ones are scanned whole. A null owner or
-    repository counts as one holder. Repeated rows get the same findings and count once. Other
-    columns are ignored.
+    repository counts as one holder. Repeated rows get the same findings and count once. An empty
+    table gives no rows. Other columns are ignored.
     """
     key = row_key("text").alias("document")
     holders = F.col(ownership.owner).alias("owner"), F.col(ownership.repository).alias("repository")
