@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -33,6 +34,16 @@ def test_a_cell_has_the_hypergeometric_mean_and_variance():
     assert np.var(cells) == pytest.approx(30 * (15 / 60) * (45 / 60) * 30 / 59, rel=0.12)
 
 
+def test_a_tiny_case_is_dealt_as_all_its_permutations_deal_it():
+    def dealt(seed):
+        matrix = CommunicationMatrix(np.array([2, 0, 3]), np.array([2, 1, 2]), seed)
+        return tuple(np.concatenate([matrix.permuted_targets(source) for source in range(3)]))
+
+    ways, drawn = set(permutations([0, 0, 1, 2, 2])), Counter(map(dealt, range(3000)))
+    assert drawn.keys() == ways
+    assert 10 < sum((count - 100) ** 2 / 100 for count in drawn.values()) < 58
+
+
 def test_the_sample_is_dealt_evenly_with_its_content_intact(spark, sample_dir, sample_texts):
     placed = shuffled_shards(spark, sample_dir).collect()
     assert_gapless_and_even(placed, 24)
@@ -53,6 +64,14 @@ def test_the_order_follows_the_seed_and_nothing_else(spark):
     assert 45 < chi_square < 130
 
 
+def test_the_default_order_does_not_follow_the_session(spark, configure):
+    def placed(partitions):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        return sorted(shuffle_into_shards(spark.range(200), 4, key=("id",)).collect())
+
+    assert placed(2) == placed(5)
+
+
 def test_written_shards_read_back(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(50), 4, key=("id",)), f"{tmp_path}/shards")
     assert_gapless_and_even(spark.read.parquet(f"{tmp_path}/shards").collect(), 4)

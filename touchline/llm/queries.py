@@ -59,10 +59,12 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+def shuffled_shards(
+    spark: SparkSession, data_dir: str, shards: int = 24, seed: int = 0
+) -> DataFrame:
     """Each document's place in a uniform shuffle into shards with equal numbers of rows."""
     content = or_empty("text").cast("binary")
-    return shuffle_into_shards(read_table(spark, data_dir, "documents"), shards).select(
+    return shuffle_into_shards(read_table(spark, data_dir, "documents"), shards, seed).select(
         "doc_id",
         (F.length(content).cast("long") + _ID_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounds
 from touchline.llm.frames import unwrap
-from touchline.session import ship_library, shuffle_partitions
+from touchline.session import ship_library
 
-_SOURCES_PER_PARTITION = 4
+_FEWEST_SOURCES = 256
+_ROWS_PER_SOURCE = 2**16
 
 
 def shuffle_into_shards(
@@ -36,15 +37,15 @@ def shuffle_into_shards(
     """Add ``shard`` and ``slot`` (gapless from 0). The shards' row counts differ by at most one.
 
     The result depends only on the values in the ``key`` columns, the ``seed`` and the number of
-    ``sources``, by default a small multiple of the shuffle partitions. It does not depend on how
-    the input is laid out, so a task that runs again repeats its choices.
+    ``sources``, which by default follows from the number of rows. It depends neither on the session
+    nor on how the input is laid out, so a task that runs again repeats its choices.
 
     Every row gets a place of its own, whatever its nulls, length or repeats; among rows that are
     equal in ``key``, it is left open which gets which. With fewer rows than shards, the last shards
     are empty. All columns are kept, except that ``shard`` and ``slot`` replace their namesakes.
     """
     if sources is None:
-        sources = _SOURCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        sources = max(math.ceil(rows.count() / _ROWS_PER_SOURCE), _FEWEST_SOURCES)
     if shards < 1 or sources < 1 or not 0 <= seed < 2**32:
         raise ValueError("Shards and sources must be positive, and the seed fit 32 unsigned bits.")
     ship_library(rows.sparkSession)
