@@ -1,8 +1,8 @@
-"""Sparse linear systems over a graph, solved by conjugate gradients.
+"""Sparse linear systems and least-squares problems, solved by conjugate gradients.
 
 The recurrences are those of Chronopoulos and Gear (1989) with a diagonal preconditioner. They need
 one product with the matrix and one set of sums per iteration, so that an iteration is a single
-Spark write and only three numbers leave the cluster.
+Spark write and only four numbers leave the cluster.
 """
 
 import math
@@ -33,23 +33,69 @@ def solve(
         max_residual: How far the two sides of any one equation may still differ.
         max_iterations: The job fails beyond this number rather than return a rough answer.
     """
+    pull = (F.col("weight") * F.col("correction")).alias("pull")
+    with _laid_out(links) as join_links:
+        return _iterate(
+            equations,
+            lambda sent: join_links(sent).select("id", pull),
+            lambda sums: sums["worst"] <= max_residual,
+            max_iterations,
+        )
+
+
+def solve_least_squares(
+    equations: DataFrame, terms: DataFrame, max_residual: float, max_iterations: int = 1000
+) -> DataFrame:
+    """Solve the normal equations of a sparse regression, and return ``id, solution``.
+
+    Their matrix would link all unknowns of an observation in pairs. It is never formed: a product
+    with it goes from the unknowns to the observations and back.
+
+    Args:
+        equations: ``id, diagonal, target``. The diagonal is an unknown's penalty plus the sum of
+            its squared weights, and the target its sum of weight times observed value.
+        terms: ``observation, id, weight``, a bounded number per observation.
+        max_residual: The Euclidean length that the equations' residuals may still have.
+        max_iterations: The job fails beyond this number rather than return a rough answer.
+    """
+
+    def pulls(sent: DataFrame) -> DataFrame:
+        part = F.col("weight") * F.col("correction")
+        own = F.collect_list(F.struct(F.col("other").alias("id"), "weight", part.alias("part")))
+        observed = join_terms(sent).groupBy("observation")
+        predicted = observed.agg(F.sum(part).alias("total"), own.alias("own"))
+        each = predicted.select("total", F.inline("own"))
+        return each.selectExpr("id", "weight * (part - total) AS pull")
+
+    with _laid_out(terms.selectExpr("observation", "id AS other", "weight")) as join_terms:
+        return _iterate(
+            equations, pulls, lambda sums: sums["squares"] <= max_residual**2, max_iterations
+        )
+
+
+def _iterate(
+    equations: DataFrame,
+    pulls: Callable[[DataFrame], DataFrame],
+    is_solved: Callable[[dict[str, float]], bool],
+    max_iterations: int,
+) -> DataFrame:
+    """``pulls`` multiplies ``other, correction`` by the negated entries off the diagonal."""
     zero = F.lit(0.0)
     start = equations.withColumn("residual", F.col("target").cast("double")).withColumns(
         {"solution": zero, "direction": zero, "direction_product": zero}
     )
-    with _laid_out(links) as join_links:
-        state = _multiply(start, join_links)
-        # An infinite earlier norm gives the first iteration no momentum.
-        step, norm = 1.0, math.inf
-        for _ in range(max_iterations):
-            sums = state.metrics
-            if not state.count or sums["worst"] <= max_residual:
-                return state.rows.select("id", "solution")
-            momentum, norm = sums["norm"] / norm, sums["norm"]
-            step = norm / (sums["curvature"] - momentum * norm / step)
-            previous, state = state, _multiply(_advance(state.rows, step, momentum), join_links)
-            previous.discard()
-    raise ArithmeticError(f"No solution within {max_residual} after {max_iterations} iterations.")
+    state = _multiply(start, pulls)
+    # An infinite earlier norm gives the first iteration no momentum.
+    step, norm = 1.0, math.inf
+    for _ in range(max_iterations):
+        sums = state.metrics
+        if not state.count or is_solved(sums):
+            return state.rows.select("id", "solution")
+        momentum, norm = sums["norm"] / norm, sums["norm"]
+        step = norm / (sums["curvature"] - momentum * norm / step)
+        previous, state = state, _multiply(_advance(state.rows, step, momentum), pulls)
+        previous.discard()
+    raise ArithmeticError(f"No solution within the tolerance after {max_iterations} iterations.")
 
 
 @contextmanager
@@ -88,14 +134,13 @@ def _advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
     )
 
 
-def _multiply(state: DataFrame, join_links: Callable[[DataFrame], DataFrame]) -> Scratch:
+def _multiply(state: DataFrame, pulls: Callable[[DataFrame], DataFrame]) -> Scratch:
     """Store the state with the scaled residual, ``correction``, and its matrix ``product``."""
     correction = F.col("residual") / F.col("diagonal")
     sent = state.select(F.col("id").alias("other"), correction.alias("correction"))
-    pulls = join_links(sent).select("id", (F.col("weight") * F.col("correction")).alias("pull"))
     multiplied = (
         state.select("id", *_CARRIED)
-        .unionByName(pulls, allowMissingColumns=True)
+        .unionByName(pulls(sent), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             *(F.max(name).alias(name) for name in _CARRIED),
@@ -108,4 +153,5 @@ def _multiply(state: DataFrame, join_links: Callable[[DataFrame], DataFrame]) ->
         norm=F.sum(F.col("correction") * F.col("residual")),
         curvature=F.sum(F.col("correction") * F.col("product")),
         worst=F.max(F.abs("residual")),
+        squares=F.sum(F.col("residual") * F.col("residual")),
     )

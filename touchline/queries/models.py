@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import clusters, elo, strength
+from touchline.models import clusters, elo, impact, strength
 from touchline.models.imputation import impute_potential
 from touchline.models.prediction import predict_results
 from touchline.models.trend import with_trend_line
@@ -23,6 +23,11 @@ def opponent_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return strength.opponent_adjusted_strength(raw_matches(spark, data_dir))
 
 
+def player_impact(spark: SparkSession, data_dir: str, penalty: float = 100.0) -> DataFrame:
+    """Each starter's part in the goal margin, apart from teammates, opponents and venue."""
+    return impact.player_impact(raw_matches(spark, data_dir), penalty)
+
+
 def goals_attribute_fit(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -1,16 +1,18 @@
 """What is published from the curated data, and the reviews that go with it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.folders import new_folder
 from touchline.jobs import review
 from touchline.jobs.curate import curate
 from touchline.jobs.relational_model import publish_model
+from touchline.operators.inclusions import column_overlaps
 from touchline.plans import results
 from touchline.queries import curation
 from touchline.queries.inputs import curated, raw_matches
 from touchline.queries.sql_views import over_views
-from touchline.schemas import CURATED
+from touchline.schemas import CURATED, RAW
 from touchline.sources.csv_files import write_csv
 from touchline.sources.tables import raw_parquet
 from touchline.study import DEFAULT_STUDY
@@ -98,3 +100,44 @@ def normal_form_review(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = curated(spark, data_dir)
     reviewed = ("teams", "leagues", "matches", "rosters", "players", "ratings")
     return review.review_normal_form(spark, {name: tables[name] for name in reviewed})
+
+
+def discover_foreign_keys(spark: SparkSession, data_dir: str, least: float = 0.9) -> DataFrame:
+    """Which raw columns share values, and which of them look like references to a key.
+
+    A pair is a candidate if the second column has ``least`` of the first one's filled cells, and
+    ``least`` as many different values as its table has rows. Column names play no part.
+    """
+    overlaps = column_overlaps(raw_parquet(spark, data_dir))
+    return overlaps.withColumn("is_candidate", F.least("coverage", "uniqueness") >= least)
+
+
+_VALUE_SQL = {
+    "string": "'text ' || {0}",
+    "bigint": "{0}::VARCHAR",
+    "double": "CASE WHEN abs({0}) < 1e30 AND {0} = trunc({0}) THEN {0}::HUGEINT::VARCHAR"
+    " WHEN NOT isnan({0}) THEN {0}::VARCHAR END",
+}
+_CELLS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, '{field.name}' AS column_name, count(*) OVER () AS row_count,
+        {_VALUE_SQL[field.dataType.simpleString()].format(field.name)} AS value
+    FROM (SELECT DISTINCT * FROM {name})"""
+    for name, schema in RAW.items()
+    for field in schema
+)
+DISCOVER_FOREIGN_KEYS_SQL = f"""
+    WITH counted AS (
+        SELECT *, sum(cells) OVER own AS filled, count(*) OVER own / row_count AS uniqueness
+        FROM (SELECT *, count(*) AS cells FROM ({_CELLS_SQL}) WHERE value IS NOT NULL GROUP BY ALL)
+        WINDOW own AS (PARTITION BY table_name, column_name)
+    )
+    SELECT *, coverage >= 0.9 AND uniqueness >= 0.9 AS is_candidate FROM (
+        SELECT a.table_name AS from_table, a.column_name AS from_column,
+            b.table_name AS to_table, b.column_name AS to_column, count(*) AS shared_values,
+            sum(a.cells) / max(a.filled) AS coverage, b.uniqueness
+        FROM counted a JOIN counted b USING (value)
+        WHERE a.table_name != b.table_name OR a.column_name != b.column_name
+        GROUP BY ALL
+    )
+"""
