@@ -211,3 +211,23 @@ def test_losses_cascade_through_the_relational_model(run):
             *[("players", 2, 0, 0), ("matches", 1, 0, 2), ("rosters", 1, 0, 43)],
         ],
     )
+
+
+def test_the_curated_profile_counts_repeats_and_tells_spellings_apart(run):
+    matches = [on(1), on(1), on(2, 2, 3, (1, 1), league_id=7), on(3, goal=None)]
+    names = ["Ana", "Ana", "ana", "Ana "]
+    players = [player(number) | {"player_name": name} for number, name in enumerate(names)]
+    profile = run("profile_curated_tables", matches, raw_players=players).collect()
+    found = {tuple(row[:2]): tuple(row[2:]) for row in profile}
+    expected = {
+        ("matches", "match_id"): ("bigint", 3, 3, 2),
+        ("matches", "played_at"): ("timestamp_ntz", 3, 3, 2),
+        ("matches", "result"): ("string", 3, 3, 2),
+        ("league_matches", "match_id"): ("bigint", 2, 2, 1),
+        ("rosters", "team_id"): ("bigint", 33, 33, 3),
+        ("rosters", "player_id"): ("bigint", 33, 33, 33),
+        ("players", "player_name"): ("string", 4, 4, 3),
+        ("players", "height"): ("double", 4, 4, 1),
+        ("teams", "team_id"): ("bigint", 0, 0, 0),
+    }
+    assert {key: found.get(key) for key in expected} == expected
