@@ -8,7 +8,7 @@ A line has a variant per character, and nearly all of them match nothing. They a
 stretch at a time: the line is covered by at most ten overlapping *stretches*, and two lines that
 differ by one edit agree in all that surrounds one of these. A stretch whose surroundings another
 line shares is covered in turn by stretches of a few characters, and those that are left emit their
-variants. No match is lost, and the work is linear in the length of a line.
+variants. No match is lost, and each character is hashed a fixed number of times.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import WORD, let, or_empty, row_key, store, unwrap
 from touchline.llm.remnants import near_copy_remnants
-from touchline.operators.ordered import all_preceding
 from touchline.operators.skew import skew_join
+from touchline.operators.unions import union_all
+from touchline.scratch import Scratch, in_few_files
 
 _STEPS_PER_LINE = 3
 _FINE_STEP = 8
@@ -62,16 +63,23 @@ def _deduplicated(documents: DataFrame, max_edits: int, near_copy_percent: int |
         raise ValueError("The edit bound must be 0 or 1.")
     keyed = documents.select(F.struct("*").alias("row"), row_key("text").alias("document"))
     texts = keyed.select("document", or_empty("row.text").alias("text"))
-    firsts = store(_first_occurrences(texts)).rows
-    kept = firsts.select("place")
+    firsts = store(_first_occurrences(texts), stretches=F.sum(F.size("surroundings")))
+    places = firsts.rows.select("place.*", F.lit(False).alias("is_edited"))
     if max_edits:
         edited = _edited_repeats(_lines_with_shared_surroundings(texts, firsts))
-        kept = kept.join(edited, "place", "left_anti")
-    numbers = kept.groupBy("place.document").agg(F.collect_list("place.number").alias("kept"))
+        places = union_all(places, edited.select("place.*", F.lit(True).alias("is_edited")))
+    numbers = _kept_numbers(places)
     if near_copy_percent is not None:
-        remnants = near_copy_remnants(texts, _losses(texts, firsts), near_copy_percent)
-        numbers = numbers.join(remnants, "document", "left_anti")
-    return _rebuild(keyed.join(_hashed(store(numbers).rows), "document", "left"))
+        remnants = near_copy_remnants(texts, _losses(texts, firsts.rows), near_copy_percent)
+        numbers = numbers.join(_hashed(remnants), "document", "left_anti")
+    return _rebuild(keyed.join(_hashed(numbers), "document", "left"))
+
+
+def _kept_numbers(places: DataFrame) -> DataFrame:
+    """The numbers of the lines ``kept``, for each ``document`` that keeps any."""
+    edited = F.collect_list(F.when(F.col("is_edited"), F.col("number")))
+    kept = F.array_except(F.collect_list("number"), edited)
+    return places.groupBy("document").agg(kept.alias("kept")).where(F.size("kept") > 0)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -140,22 +148,30 @@ def _surroundings(line: Column, stretch: Column) -> Column:
     return F.xxhash64(stretch["start"], F.substr(line, F.lit(1), stretch["start"]), after)
 
 
-def _lines_with_shared_surroundings(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``place``, ``line`` and the numbers of the ``shared`` stretches, for lines that have any."""
-    stretches = firsts.select("key", F.posexplode("surroundings").alias("stretch", "hash"))
-    shared = _with_shared_hash(stretches).groupBy("key")
-    shared = shared.agg(F.collect_set("stretch").alias("shared"))
+def _lines_with_shared_surroundings(texts: DataFrame, firsts: Scratch) -> Scratch:
+    """``place``, ``line`` and the numbers of the ``shared`` stretches, for lines that have any.
+
+    One shuffle by document serves both groupings and the join with the texts.
+    """
+    hashes = F.posexplode("surroundings").alias("stretch", "hash")
     per_document = (
-        firsts.join(shared, "key")
-        .groupBy("place.document")
-        .agg(F.collect_list(F.struct("place", "shared")).alias("wanted"))
+        _with_shared_hash(firsts.rows.select("place.*", hashes), firsts.metrics["stretches"])
+        .repartition("document")
+        .groupBy("document", "number")
+        .agg(F.collect_set("stretch").alias("shared"))
+        .groupBy("document")
+        .agg(F.collect_list(F.struct("number", "shared")).alias("wanted"))
     )
     with_lines = let(
         F.split("text", "\n"),
-        lambda lines: F.transform("wanted", lambda w: w.withField("line", lines[w.place.number])),
+        lambda lines: F.transform("wanted", lambda one: one.withField("line", lines[one.number])),
+    )
+    return store(
+        texts.join(_hashed(per_document), "document")
+        .select("document", F.inline(with_lines))
+        .select(F.struct("document", "number").alias("place"), "shared", "line"),
+        fine_stretches=F.sum(F.ceil(F.length("line") / _FINE_STEP) * F.size("shared")),
     )
-    with store(per_document) as wanted:
-        return store(texts.join(_hashed(wanted), "document").select(F.inline(with_lines))).rows
 
 
 def _hashed(lookup: DataFrame) -> DataFrame:
@@ -190,33 +206,55 @@ def _narrowed(stretches: DataFrame) -> DataFrame:
         rest = F.substr("text", skipped + 1)
         return F.regexp_extract_all(rest, F.lit(f"(?s).{{1,{_FINE_STEP}}}"), 0)
 
+    def with_surroundings(parts: Column) -> Column:
+        lefts = F.transform(parts, lambda part, step: F.xxhash64(step, part["left"]))
+        rights = F.transform(parts, lambda part, step: F.xxhash64(step, part["right"]))
+        first = F.aggregate(rights, F.lit(0).cast("long"), _xor)
+        swaps = F.slice(F.zip_with(lefts, rights, _xor), 1, F.size(parts) - 1)
+        hashes = _running_xor(F.array_prepend(swaps, first))
+        return F.zip_with(parts, hashes, lambda part, own: part.withField("surroundings", own))
+
     counts = (f"greatest((length(text) - {less}) div {_FINE_STEP} - 1, 0)" for less in (0, 1))
     skips = {"left": F.lit(0), "next": F.lit(_FINE_STEP), "right": F.col("width")}
     parts = F.arrays_zip(*(steps_after(skipped).alias(name) for name, skipped in skips.items()))
-    left, right = (F.xxhash64("step", f"parts.{side}") for side in ("left", "right"))
-    layout = "hash", "place", "width"
-    whole = Window.partitionBy(*layout)
-    swapped = F.bit_xor(left.bitwiseXOR(right)).over(all_preceding(whole.orderBy("step")))
-    surroundings = F.bit_xor(right).over(whole).bitwiseXOR(F.zeroifnull(swapped))
+    fine = let(F.slice(parts, 1, F.col("steps").cast("int") + 1), with_surroundings)
     return (
         stretches.withColumn("steps", F.explode(F.array_distinct(F.array(*map(F.expr, counts)))))
         .withColumn("width", (F.length("text") - F.col("steps") * _FINE_STEP).cast("int"))
-        .repartition(*layout)
-        .select(*layout, "start", "steps", F.posexplode(parts).alias("step", "parts"))
-        .where("step <= steps")
-        .withColumn("surroundings", surroundings)
+        .select("hash", "place", "width", "start", F.posexplode(fine).alias("step", "part"))
         .select(
             "place",
-            F.xxhash64("hash", "step", "surroundings").alias("hash"),
+            F.xxhash64("hash", "step", "part.surroundings").alias("hash"),
             (F.col("start") + F.col("step") * _FINE_STEP).alias("start"),
-            F.left(F.concat_ws("", "parts.left", "parts.next"), "width").alias("text"),
+            F.left(F.concat_ws("", "part.left", "part.next"), "width").alias("text"),
         )
     )
 
 
-def _with_shared_hash(stretches: DataFrame) -> DataFrame:
+def _xor(first: Column, second: Column) -> Column:
+    return first.bitwiseXOR(second)
+
+
+def _running_xor(values: Column) -> Column:
+    """Each element combined with all before it. The reach doubles in every pass over the array."""
+
+    def widen(sums: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(
+            sums, lambda own, at: F.when(at >= reach, _xor(own, sums[at - reach])).otherwise(own)
+        )
+
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(start))) - 1), start, widen)
+
+    return let(values, scan)
+
+
+def _with_shared_hash(stretches: DataFrame, expected_rows: int | None) -> DataFrame:
+    """The stretches whose ``hash`` another has. Their rough number sizes the tasks that count."""
     common = stretches.groupBy("hash").count().where("count > 1").select("hash")
-    return stretches.join(_hashed(store(common).rows), "hash", "left_semi")
+    stored = store(in_few_files(common, expected_rows or 0))
+    return stretches.join(_hashed(stored.rows), "hash", "left_semi")
 
 
 def _variants(stretches: DataFrame) -> DataFrame:
@@ -227,15 +265,16 @@ def _variants(stretches: DataFrame) -> DataFrame:
     return each.select(F.xxhash64("hash", rest).alias("variant"), "deleted", "place", "start")
 
 
-def _edited_repeats(lines: DataFrame) -> DataFrame:
-    """The ``place`` of each of the distinct ``lines`` that is one edit from an earlier one.
+def _edited_repeats(suspects: Scratch) -> DataFrame:
+    """The ``place`` of each of these distinct lines that is one edit from an earlier one.
 
     Of the lines with one variant, those that lost the same position differ by a replacement, and
     the one that lost nothing differs from all others by an insertion. So each needs to be compared
     only with the earliest of these. The lines are distinct, which limits those of a variant by the
     length of a stretch and the alphabet, however often they repeat in the corpus.
     """
-    place, unchanged = F.col("place"), F.col("deleted") == 0
+    lines, place, unchanged = suspects.rows, F.col("place"), F.col("deleted") == 0
+    narrowed = _narrowed(_shared_stretches(lines))
     same_variant = Window.partitionBy("variant")
     partner = F.when(unchanged, F.min(place).over(same_variant)).otherwise(
         F.least(
@@ -244,9 +283,10 @@ def _edited_repeats(lines: DataFrame) -> DataFrame:
         )
     )
     candidates = (
-        _variants(_with_shared_hash(_narrowed(_shared_stretches(lines))))
+        _variants(_with_shared_hash(narrowed, suspects.metrics["fine_stretches"]))
         .select(place, "start", partner.alias("earlier"))
         .where(F.col("earlier") < place)
+        .repartition(place)
         .groupBy(place, "earlier")
         .agg(F.min("start").alias("start"))
     )

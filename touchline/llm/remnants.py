@@ -38,8 +38,9 @@ def near_copy_remnants(texts: DataFrame, losses: DataFrame, percent: int) -> Dat
     ).rows
     involved = pairs.select(F.explode(F.array("document", "donor")).alias("document")).distinct()
     compared = texts.join(involved.hint("shuffle_hash"), "document", "left_semi")
-    sets = store(compared.select("document", _shingles(F.col("text")).alias("shingles"))).rows
-    donors = sets.dropDuplicates(["document"]).toDF("donor", "theirs").hint("merge")
+    distinct = compared.dropDuplicates(["document"])
+    sets = store(distinct.select("document", _shingles(F.col("text")).alias("shingles"))).rows
+    donors = sets.toDF("donor", "theirs").hint("merge")
     both = skew_join(pairs.join(sets.hint("merge"), "document"), donors, ["donor"], "inner")
     overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("theirs")
