@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from touchline.llm.frames import or_empty, store
+from touchline.llm.frames import or_empty, store, text_bytes
 from touchline.llm.leak_rules import LeakRules
 from touchline.llm.templates import LITERAL, Tokens, readings
 from touchline.operators.skew import skew_join
+from touchline.scratch import in_few_files
 
 _GAP = -1
 _MOST_FILTER_WORDS = 2**22
@@ -47,7 +48,8 @@ class WindowFilter:
         size = min(1 << (4 * count).bit_length(), _MOST_FILTER_WORDS)
         bits = (f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in _FILTER_BIT_SHIFTS)
         by_word = hashes.groupBy(F.col("hash").bitwiseAND(size - 1))
-        places, values = by_word.agg(F.bit_or(F.expr(" | ".join(bits)))).toArrow().columns
+        words = in_few_files(by_word.agg(F.bit_or(F.expr(" | ".join(bits)))), count)
+        places, values = words.toArrow().columns
         self._words = np.zeros(size, np.uint64)
         self._words[places.to_numpy()] = values.to_numpy().view(np.uint64)
 
@@ -86,6 +88,12 @@ class LeakIndex:
 
 
 def _distinct_passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each passage once. The session's partitions suit the corpus, so the benchmark sizes tasks."""
+    most_windows = text_bytes(benchmark)
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return in_few_files(rows, most_windows)
+
     def distinct_windows(texts: pa.Array) -> pa.Array:
         hashes = (
             {one for _, _, own in _item_windows(text, rules) for one in own.tolist()}
@@ -98,18 +106,18 @@ def _distinct_passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         return pa.array([[*_passages(text, dict(own), rules)] for text, own in items], _PASSAGES)
 
     item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
-    items = benchmark.select(item, or_empty("text").alias("text")).distinct()
+    items = sized(benchmark.select(item, or_empty("text").alias("text")).distinct())
     hashes = F.arrow_udf(distinct_windows, "array<long>")("text")
     windows = items.select("item", F.explode(hashes).alias("hash"))
     counts = (
-        skew_join(windows, windows.groupBy("hash").count(), ["hash"], "inner")
+        sized(skew_join(windows, sized(windows.groupBy("hash").count()), ["hash"], "inner"))
         .groupBy("item")
         .agg(F.map_from_entries(F.collect_list(F.struct("hash", "count"))).alias("counts"))
     )
     own = F.explode(F.arrow_udf(passages, from_arrow_type(_PASSAGES))("text", "counts"))
     first = F.struct(F.isnull("item.item_id").alias("is_last"), "item", "own")
-    return (
-        items.join(counts, "item")
+    return sized(
+        sized(items.join(counts, "item"))
         .select("item", own.alias("own"))
         .groupBy("own.passage")
         .agg(F.min(first).alias("first"), F.count("*").alias("shared_by"))
