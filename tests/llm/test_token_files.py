@@ -1,5 +1,6 @@
 """Token files against the tokenizers library, as read by Spark and by plain memory maps."""
 
+import json
 import os
 import random
 import zlib
@@ -57,6 +58,26 @@ def test_any_tokenizer_with_a_full_memory(name, monkeypatch):
         assert encoded(own, [text] * 2) == [plain.encode(text, add_special_tokens=False).ids] * 2
 
 
+def test_every_character_inside_a_word(encoder, library):
+    characters = [chr(code) for code in range(0xD800)]
+    texts = ["".join(f" the{c}n {c}{c}" for c in characters[at::64]) for at in range(64)]
+    assert encoded(encoder, texts) == [library(text) for text in texts]
+
+
+@pytest.mark.parametrize(
+    "token, change",
+    [("oĀ", {"merges": [["o", "Ā"]]}), ("Ġzzqzo", {"ignore_merges": True})],
+    ids=["merges_the_separator", "looks_up_whole_words"],
+)
+def test_models_whose_words_cannot_share_a_string(token, change):
+    definition = json.loads(tokenizer_file().read_bytes())
+    definition["model"] |= change
+    definition["model"]["vocab"][token] = 60_000
+    changed, text = json.dumps(definition).encode(), "o zzqzo to go"
+    expected = Tokenizer.from_buffer(changed).encode(text, add_special_tokens=False).ids
+    assert encoded(Encoder(changed), [text]) == [expected]
+
+
 def test_the_sample_reads_back_as_the_library_encodes_it(spark, sample_dir, sample_texts, library):
     expected, start = [], 0
     for doc_id, text in sorted(sample_texts):
