@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from touchline.llm.frames import let, store
 from touchline.operators.skew import skew_join
 from touchline.operators.unions import union_all
-from touchline.scratch import Scratch, in_few_files
+from touchline.scratch import Scratch
 
 _SHELLS_PER_DOUBLING = 16
-_USUAL_SHELLS = 10 * _SHELLS_PER_DOUBLING
+_ESTIMATES_PER_FILE = 10_000
 _REFIT_COVERAGE = 0.975
 _POINTS_PER_AXIS = 3
 
@@ -77,7 +77,8 @@ def fit_mcd(
     first = store(step.starts())
 
     def stored(rows: DataFrame) -> Scratch:
-        return store(in_few_files(rows, first.count * _USUAL_SHELLS), gain=F.max("gain"))
+        # Coalescing would make the writing task run every partition of the step in turn.
+        return store(rows.repartition(first.count // _ESTIMATES_PER_FILE + 1), gain=F.max("gain"))
 
     with first as starts:
         estimates = stored(step.nearest_share(starts, support))
