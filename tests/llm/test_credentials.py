@@ -18,9 +18,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 BASE = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -36,7 +36,7 @@ def made_up_token(rng):
 def test_the_sample_agrees_with_python(spark, sample_dir, sample_texts):
     expected = []
     for doc_id, text in sample_texts:
-        spans = base_spans(text)
+        spans = base_spans(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in BASE]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
@@ -92,3 +92,11 @@ def test_awkward_tables(documents, count):
         (row.doc_id, *((f.kind, f.start, f.end) for f in row.findings if f.base)) for row in scanned
     )
     assert found == bag((doc_id, *base_spans(text)) for doc_id, text in rows)
+
+
+def test_a_listed_assignment_starts_at_its_name(spark, documents, tmp_path):
+    rows = [(1, f"😀 Token = '{'0f' * 8}' password=too_short")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = secret_spans(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:27,hex:11:27")
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
