@@ -1,7 +1,9 @@
 """Building small DataFrames and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -85,3 +87,21 @@ def final_plan(table: DataFrame) -> str:
             skip_from = None
             lines.append(line)
     return "\n".join(lines)
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows which each of its tasks read from shuffles."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = store.taskList(stage, 0, 2**31 - 1)
+        metrics = (tasks.apply(at).taskMetrics() for at in range(tasks.size()))
+        counts += (m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined())

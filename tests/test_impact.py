@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, frame, read_rows
+from tests.helpers import assert_same_rows, frame, read_rows, shuffled_rows
 from tests.made_up import match
 from touchline.models import impact
 from touchline.queries import models
@@ -43,3 +43,11 @@ def test_a_player_on_both_sides_cancels_and_copies_count_once(spark):
 
 def test_no_matches_give_no_players(spark, empty_dir):
     assert models.player_impact(spark, empty_dir).collect() == []
+
+
+def test_the_iterations_shuffle_no_row_per_start(spark):
+    rows = [match(n, 1 + n % 3, 4 + n % 2, (n % 3, n % 4)) for n in range(1000)]
+    with shuffled_rows(spark) as per_task:
+        found = impact.player_impact(frame(spark, "raw_matches", rows), penalty=100).collect()
+    assert_same_rows(found, solved_directly(rows, 100), tolerance=1e-4)
+    assert sum(per_task) < 22 * len(rows)

@@ -1,43 +1,24 @@
 """DataFrame helpers that the operators share."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.scratch import Scratch
+from touchline.scratch import Scratch, freeing_shuffles
 
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 
 _ROW_BYTES = 64
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CLEANUP_LOCK = Lock()
-_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
 
 
 def store(rows: DataFrame, **metrics: Column) -> Scratch:
     """Write ``rows`` to the shared folder, and let Spark free the shuffles that made them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return Scratch(rows, compression="zstd", **metrics)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark offers this only per session. It changes no result, and the last writer resets it."""
-    with _CLEANUP_LOCK:
-        _cleanup_before[spark].append(spark.conf.get(_CLEANUP))
-        spark.conf.set(_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _CLEANUP_LOCK:
-            spark.conf.set(_CLEANUP, _cleanup_before[spark].pop())
-
-
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts, with an allowance per row, by which to choose a number of tasks."""
     return documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0

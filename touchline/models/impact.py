@@ -1,16 +1,18 @@
 """Each starter's part in the goal margin, apart from teammates, opponents and home advantage."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.gaps import complete_rows
-from touchline.operators.linear_system import solve_least_squares
+from touchline.operators.least_squares import solve_least_squares
 from touchline.plans.matches import match_facts
-from touchline.scratch import Scratch, materialize
+from touchline.scratch import Scratch
 
 # The unknown that stands for home advantage. Line-up ids are far smaller.
 _HOME = 2**63 - 1
 _STARTERS = 22
+# Matches that are neighbours in this order have many of their players in common.
+_ORDER = ("league_id", "home_team_id", "match_id")
 
 
 def player_impact(raw_matches: DataFrame, penalty: float, tolerance: float = 1e-4) -> DataFrame:
@@ -24,34 +26,29 @@ def player_impact(raw_matches: DataFrame, penalty: float, tolerance: float = 1e-
     if penalty <= 0:
         raise ValueError("Without a positive penalty the impacts are not unique.")
 
-    def starts_for(side: str) -> Column:
-        return F.array_contains(side, F.col("id")).cast("int")
-
     matches = match_facts(complete_rows(raw_matches)).select(
-        F.col("match_id").alias("observation"),
-        (F.col("home_goals").cast("double") - F.col("away_goals")).alias("margin"),
+        *_ORDER,
+        (F.col("home_goals").cast("double") - F.col("away_goals")).alias("value"),
         F.array_append("home_starters", F.lit(_HOME)).alias("home"),
         F.col("away_starters").alias("away"),
     )
+    weighted = {
+        1: F.array_except("home", "away"),
+        -1: F.array_except("away", "home"),
+        0: F.array_intersect("home", "away"),
+    }
+    weights = (F.array_repeat(F.lit(w).cast("byte"), F.size(ids)) for w, ids in weighted.items())
+    terms = {"ids": F.concat(*weighted.values()), "weights": F.concat(*weights)}
+    # No eigenvalue of the equations is below this, so the residual bounds every error.
+    least_eigenvalue = 1 / (1 + (_STARTERS + 1) / penalty)
     with Scratch(matches.distinct()) as distinct:
-        terms = distinct.withColumn("id", F.explode(F.array_union("home", "away"))).select(
-            "observation", "id", "margin", (starts_for("home") - starts_for("away")).alias("weight")
-        )
-        is_player = F.col("id") != _HOME
-        equations = materialize(
-            terms.groupBy("id").agg(
-                F.count("*").alias("matches"),
-                (F.sum(F.abs("weight")) + penalty * is_player.cast("double")).alias("diagonal"),
-                F.sum(F.col("weight") * F.col("margin")).alias("target"),
-            )
+        solved = solve_least_squares(
+            distinct.withColumns(terms), _ORDER, penalty, _HOME, tolerance * least_eigenvalue
         )
-        # No eigenvalue of the equations is below this, so the residual bounds every error.
-        least_eigenvalue = 1 / (1 + (_STARTERS + 1) / penalty)
-        solved = solve_least_squares(equations, terms, tolerance * least_eigenvalue)
+    is_player = F.col("id") != _HOME
     advantage = solved.where(~is_player).select("solution").scalar()
     return (
-        equations.join(solved, "id")
-        .where(is_player)
-        .select("id", "matches", "solution", advantage)
+        solved.where(is_player)
+        .select("id", "observations", "solution", advantage)
         .toDF("player_id", "matches", "impact", "home_advantage")
     )

@@ -1,4 +1,4 @@
-"""Sparse linear systems and least-squares problems, solved by conjugate gradients.
+"""Sparse linear systems, solved by conjugate gradients.
 
 The recurrences are those of Chronopoulos and Gear (1989) with a diagonal preconditioner. They need
 one product with the matrix and one set of sums per iteration, so that an iteration is a single
@@ -43,34 +43,27 @@ def solve(
         )
 
 
-def solve_least_squares(
-    equations: DataFrame, terms: DataFrame, max_residual: float, max_iterations: int = 1000
-) -> DataFrame:
-    """Solve the normal equations of a sparse regression, and return ``id, solution``.
-
-    Their matrix would link all unknowns of an observation in pairs. It is never formed: a product
-    with it goes from the unknowns to the observations and back.
+def conjugate_gradients(
+    state: Scratch,
+    iterate: Callable[[DataFrame, float, float], Scratch],
+    is_solved: Callable[[dict[str, float]], bool],
+    max_iterations: int,
+) -> Scratch:
+    """The first state whose metrics, among them ``norm`` and ``curvature``, pass ``is_solved``.
 
-    Args:
-        equations: ``id, diagonal, target``. The diagonal is an unknown's penalty plus the sum of
-            its squared weights, and the target its sum of weight times observed value.
-        terms: ``observation, id, weight``, a bounded number per observation.
-        max_residual: The Euclidean length that the equations' residuals may still have.
-        max_iterations: The job fails beyond this number rather than return a rough answer.
+    ``iterate`` makes the next state from the rows of one, a step and a momentum.
     """
-
-    def pulls(sent: DataFrame) -> DataFrame:
-        part = F.col("weight") * F.col("correction")
-        own = F.collect_list(F.struct(F.col("other").alias("id"), "weight", part.alias("part")))
-        observed = join_terms(sent).groupBy("observation")
-        predicted = observed.agg(F.sum(part).alias("total"), own.alias("own"))
-        each = predicted.select("total", F.inline("own"))
-        return each.selectExpr("id", "weight * (part - total) AS pull")
-
-    with _laid_out(terms.selectExpr("observation", "id AS other", "weight")) as join_terms:
-        return _iterate(
-            equations, pulls, lambda sums: sums["squares"] <= max_residual**2, max_iterations
-        )
+    # An infinite earlier norm gives the first iteration no momentum.
+    step, norm = 1.0, math.inf
+    for _ in range(max_iterations):
+        sums = state.metrics
+        if not state.count or is_solved(sums):
+            return state
+        momentum, norm = sums["norm"] / norm, sums["norm"]
+        step = norm / (sums["curvature"] - momentum * norm / step)
+        previous, state = state, iterate(state.rows, step, momentum)
+        previous.discard()
+    raise ArithmeticError(f"No solution within the tolerance after {max_iterations} iterations.")
 
 
 def _iterate(
@@ -84,18 +77,13 @@ def _iterate(
     start = equations.withColumn("residual", F.col("target").cast("double")).withColumns(
         {"solution": zero, "direction": zero, "direction_product": zero}
     )
-    state = _multiply(start, pulls)
-    # An infinite earlier norm gives the first iteration no momentum.
-    step, norm = 1.0, math.inf
-    for _ in range(max_iterations):
-        sums = state.metrics
-        if not state.count or is_solved(sums):
-            return state.rows.select("id", "solution")
-        momentum, norm = sums["norm"] / norm, sums["norm"]
-        step = norm / (sums["curvature"] - momentum * norm / step)
-        previous, state = state, _multiply(_advance(state.rows, step, momentum), pulls)
-        previous.discard()
-    raise ArithmeticError(f"No solution within the tolerance after {max_iterations} iterations.")
+    solved = conjugate_gradients(
+        _multiply(start, pulls),
+        lambda state, step, momentum: _multiply(_advance(state, step, momentum), pulls),
+        is_solved,
+        max_iterations,
+    )
+    return solved.rows.select("id", "solution")
 
 
 @contextmanager
@@ -153,5 +141,4 @@ def _multiply(state: DataFrame, pulls: Callable[[DataFrame], DataFrame]) -> Scra
         norm=F.sum(F.col("correction") * F.col("residual")),
         curvature=F.sum(F.col("correction") * F.col("product")),
         worst=F.max(F.abs("residual")),
-        squares=F.sum(F.col("residual") * F.col("residual")),
     )

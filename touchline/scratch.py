@@ -5,10 +5,12 @@ a true size, so later steps read only the columns they use and Spark can tell wh
 enough to broadcast.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +20,9 @@ from touchline.folders import hadoop_path, new_folder
 
 _ROWS_PER_FILE = 100_000
 _SCOPE: ContextVar["Scope | None"] = ContextVar("scratch_scope", default=None)
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANUP_LOCK = Lock()
+_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
 
 
 class Scope:
@@ -99,6 +104,22 @@ class Scratch(ScratchFolder):
         self.discard()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffles of each write in the block as soon as it is done.
+
+    Spark offers this only per session. It changes no result, and the last writer resets it.
+    """
+    with _CLEANUP_LOCK:
+        _cleanup_before[spark].append(spark.conf.get(_CLEANUP))
+        spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _CLEANUP_LOCK:
+            spark.conf.set(_CLEANUP, _cleanup_before[spark].pop())
+
+
 def in_few_files(rows: DataFrame, at_most: int) -> DataFrame:
     """``rows``, of which there are ``at_most`` so many, in no more partitions than they can fill.
 
