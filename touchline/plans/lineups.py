@@ -1,5 +1,7 @@
 """Line-ups match by match: who started, who changed, who played together and how good they were."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from touchline.operators.as_of import as_of
 from touchline.operators.ordered import in_order, nearest
 from touchline.operators.ranking import first_per_group, with_position
 from touchline.operators.skew import split_hot_keys
+from touchline.operators.tasks import in_bounded_tasks
 from touchline.operators.unions import union_all
 from touchline.plans.matches import between_two_teams, complete_sides, dated_sides, each_starter
 from touchline.schemas import HOME_SLOTS, LINEUP_SLOTS
-from touchline.scratch import materialize
+from touchline.scratch import Scratch
 
 # 2^14 registers: a standard error below 1%, in at most 16 KiB per sketch.
 SKETCH_PRECISION = 14
@@ -88,14 +91,19 @@ def teammate_pairs(raw_matches: DataFrame, per_team: int = 3) -> DataFrame:
 
     Pairs are formed inside one eleven, so a side gives at most 55 however large the squad is. An
     ordinary team's elevens are brought together first, and its pairs never leave that task. Those
-    of a team with a large share of the matches are counted all over the cluster instead.
+    of a team with a large share of the matches are counted all over the cluster instead. Either
+    way the number of tasks follows that of the pairs, not the far smaller size of the elevens.
     """
     eleven = F.sort_array(F.array_distinct("starters")).alias("eleven")
     match_sides = complete_sides(raw_matches).where(between_two_teams())
-    lineups = materialize(match_sides.select("match_id", "team_id", "won", eleven))
-    ordinary, hot = split_hot_keys(lineups, ["team_id"])
-    best = _best_pairs(ordinary.repartition("team_id"), per_team)
-    return best if hot is None else union_all(_best_pairs(hot, per_team), best)
+    lineups = Scratch(match_sides.select("match_id", "team_id", "won", eleven))
+    pairs = lineups.count * math.comb(len(HOME_SLOTS), 2)
+    ordinary, hot = split_hot_keys(lineups.rows, ["team_id"])
+    best = _best_pairs(in_bounded_tasks(ordinary, pairs, "team_id"), per_team)
+    if hot is None:
+        return best
+    spread = in_bounded_tasks(hot.distinct(), pairs, "match_id")
+    return union_all(_best_pairs(spread, per_team), best)
 
 
 def _best_pairs(lineups: DataFrame, per_team: int) -> DataFrame:
