@@ -7,6 +7,8 @@ from tests.made_up import match, write_tables
 from touchline.operators import tasks
 from touchline.queries.catalogue import QUERIES, equivalent_sql
 
+MATCHES = [match(number, 2 * number + 1, 2 * number + 2) for number in range(200)]
+
 
 @pytest.fixture
 def task_rows(spark, configure, monkeypatch):
@@ -27,3 +29,10 @@ def test_line_ups_are_dealt_out_by_their_number_of_pairs(task_rows, tmp_path):
     matches = [match(number, 1 + number % 50, 51 + number % 50) for number in range(500)]
     data_dir = write_tables(tmp_path, {"raw_matches": matches}, parts=1)
     assert max(task_rows("teammate_pairs", data_dir, 2000)) <= 150
+
+
+def test_roles_are_counted_in_bounded_tasks(task_rows, tmp_path):
+    data_dir = write_tables(tmp_path, {"raw_matches": MATCHES})
+    # Only the removal of repeats, with a row per eleven, is left to the session's partitions.
+    elevens, *others = sorted(task_rows("roster_roles", data_dir, 200), reverse=True)
+    assert elevens == 2 * len(MATCHES) and max(others) <= 300

@@ -8,6 +8,7 @@ from touchline.operators.components import connected_components
 from touchline.operators.ordered import in_order, nearest, total
 from touchline.operators.ranking import first_per_group, newest_per_key, with_rank
 from touchline.operators.skew import skew_join
+from touchline.operators.tasks import in_bounded_tasks
 from touchline.plans.matches import (
     complete_sides,
     dated_sides,
@@ -57,10 +58,17 @@ def current_teams(raw_matches: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def roster_roles(appearances: DataFrame) -> DataFrame:
-    """Per player, team and season: the most frequent ``slot``, the lowest on ties."""
+def roster_roles(appearances: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Per player, team and season: the most frequent ``slot``, the lowest on ties.
+
+    The tasks are sized for ``at_most`` so many appearances, which are counted if it is not given.
+    """
     member = ["player_id", "team_id", "season"]
-    slots = appearances.groupBy(*member, "slot").agg(F.count("*").alias("starts_in_slot"))
+    slots = (
+        in_bounded_tasks(appearances, appearances.count() if at_most is None else at_most, *member)
+        .groupBy(*member, "slot")
+        .agg(F.count("*").alias("starts_in_slot"))
+    )
     order = [F.desc("starts_in_slot"), F.asc("slot")]
     return first_per_group(slots, member, order, 1, "preference").drop("preference")
 

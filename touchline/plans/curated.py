@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from touchline.functions.football import result_label
 from touchline.functions.gaps import complete_rows
 from touchline.functions.parsing import strict_time, try_time
-from touchline.plans.matches import complete_sides, match_facts, sides
+from touchline.operators.tasks import in_bounded_tasks
+from touchline.plans.matches import complete_sides, match_facts, most_starts, sides
 from touchline.schemas import CURATED, RAW
 from touchline.scratch import materialize
 from touchline.sources.tables import LazyTables, Tables
@@ -91,10 +92,13 @@ def build_rosters(raw_matches: DataFrame) -> DataFrame:
 def build_appearances(raw_matches: DataFrame) -> DataFrame:
     """The roster by date: one row per match, side and line-up slot."""
     played_at = strict_time(F.col("date")).alias("played_at")
-    return (
+    lineups = (
         complete_sides(raw_matches)
         .select("match_id", "is_home", "team_id", played_at, "season", "starters")
         .distinct()
+    )
+    return (
+        in_bounded_tasks(lineups, most_starts(raw_matches), "match_id")
         .select("*", F.posexplode("starters").alias("index", "player_id"))
         .withColumn("slot", (F.col("index") + 1).cast("long"))
         .select("match_id", "is_home", "slot", "player_id", "team_id", "played_at", "season")

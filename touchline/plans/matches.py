@@ -107,6 +107,11 @@ def each_starter(lineups: DataFrame) -> DataFrame:
     return lineups.withColumn("player_id", F.explode(F.array_distinct("starters"))).drop("starters")
 
 
+def most_starts(raw_matches: DataFrame) -> int:
+    """The number of line-up slots in all raw rows, which no table of their starters exceeds."""
+    return raw_matches.count() * (len(HOME_SLOTS) + len(AWAY_SLOTS))
+
+
 def in_seasons(rows: DataFrame, seasons: Sequence[str]) -> DataFrame:
     """Rows whose ``season`` is exactly one of the labels."""
     return rows.where(F.col("season").isin(list(seasons)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import careers
 from touchline.plans.curated import build_appearances
+from touchline.plans.matches import most_starts
 from touchline.queries.curation import BUILD_APPEARANCES_SQL
 from touchline.queries.inputs import curated, raw_matches
 from touchline.queries.sql_views import over_views
@@ -56,7 +57,8 @@ CURRENT_TEAMS_SQL = over_views("""
 
 def roster_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season rosters with each player's role: the line-up slot they filled most often."""
-    return careers.roster_roles(build_appearances(raw_matches(spark, data_dir)))
+    matches = raw_matches(spark, data_dir)
+    return careers.roster_roles(build_appearances(matches), most_starts(matches))
 
 
 ROSTER_ROLES_SQL = f"""
