@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import assert_same_rows, run_sql, shuffled_rows
 from tests.made_up import match, write_tables
 from touchline.operators import tasks
+from touchline.operators.dependencies import minimal_dependencies
 from touchline.queries.catalogue import QUERIES, equivalent_sql
 
 MATCHES = [match(number, 2 * number + 1, 2 * number + 2) for number in range(200)]
@@ -36,3 +37,11 @@ def test_roles_are_counted_in_bounded_tasks(task_rows, tmp_path):
     # Only the removal of repeats, with a row per eleven, is left to the session's partitions.
     elevens, *others = sorted(task_rows("roster_roles", data_dir, 200), reverse=True)
     assert elevens == 2 * len(MATCHES) and max(others) <= 300
+
+
+def test_dependencies_are_tested_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 100)
+    with shuffled_rows(spark) as per_task:
+        found = minimal_dependencies(spark.range(2000).selectExpr("id", "id div 2 AS half"))
+    assert [(one.determinant, one.dependent) for one in found] == [(("id",), "half")]
+    assert max(per_task) <= 1000

@@ -14,11 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.tasks import in_bounded_tasks, with_salt
 from touchline.scratch import Scratch
 
 FIRST_ROWS = 5_000
 MAX_COLUMNS = 20
 
+# In sizing the tasks, so many columns of a group count as one row.
+_COLUMNS_PER_ROW = 4
+
 
 @dataclass(frozen=True)
 class Dependency:
@@ -40,8 +44,8 @@ def minimal_dependencies(table: DataFrame, first_rows: int = FIRST_ROWS) -> list
     with stored as rows:
         if stored.count > first_rows:
             with Scratch(rows.limit(first_rows)) as few:
-                constant_sets = _search(few, constant_sets)
-        constant_sets = _search(rows, constant_sets) - {everything}
+                constant_sets = _search(few, first_rows, constant_sets)
+        constant_sets = _search(rows, stored.count, constant_sets) - {everything}
     if not constant_sets:
         return []
 
@@ -58,10 +62,10 @@ def minimal_dependencies(table: DataFrame, first_rows: int = FIRST_ROWS) -> list
     ]
 
 
-def _search(rows: DataFrame, known: set[int]) -> set[int]:
+def _search(rows: DataFrame, count: int, known: set[int]) -> set[int]:
     width, tested = len(rows.columns), set()
     while untested := set().union(*(_determinants(known, c, width) for c in range(width))) - tested:
-        known = known | _constant_sets(rows, sorted(untested))
+        known = known | _constant_sets(rows, count, sorted(untested))
         tested |= untested
     return known
 
@@ -82,14 +86,26 @@ def _smallest_outside(masks: set[int], allowed: int) -> set[int]:
     return smallest
 
 
-def _constant_sets(rows: DataFrame, determinants: list[int]) -> set[int]:
-    """Group by each determinant, and return the sets of columns in which some group is constant."""
+def _constant_sets(rows: DataFrame, count: int, determinants: list[int]) -> set[int]:
+    """Group by each determinant, and return the sets of columns in which some group is constant.
+
+    A determinant can have a group per row, or one group of all rows. So the groups are formed in
+    bounded parts of the table first, and then merged in as many tasks.
+    """
     places = range(len(rows.columns))
-    shown = (F.expr(f"if(mask & {1 << i} != 0, c{i}, NULL)") for i in places)
+    work = count * len(determinants) * len(places) // _COLUMNS_PER_ROW
+    shown = {f"k{i}": F.expr(f"if(mask & {1 << i} != 0, c{i}, NULL)") for i in places}
     # Hashes have a fixed width, which keeps this a hash aggregation for text columns too.
-    constant = " + ".join(
-        f"if(min(xxhash64(c{i})) = max(xxhash64(c{i})), {1 << i}, 0)" for i in places
+    ends = (F.expr(f"{end}(xxhash64(c{i})) AS {end}{i}") for i in places for end in ("min", "max"))
+    parts = (
+        with_salt(rows, work, *rows.columns)
+        .withColumn("mask", F.explode(F.lit(determinants)))
+        .withColumns(shown)
+        .groupBy("salt", "mask", *shown)
+        .agg(*ends)
+        .withColumn("group", F.xxhash64("mask", *shown))
     )
-    groups = rows.withColumn("mask", F.explode(F.lit(determinants))).groupBy("mask", *shown)
+    groups = in_bounded_tasks(parts.drop("salt"), work, "group").groupBy("group", "mask", *shown)
+    constant = " + ".join(f"if(min(min{i}) = max(max{i}), {1 << i}, 0)" for i in places)
     masks = groups.agg(F.expr(constant).alias("constant")).select("constant").distinct()
     return {row.constant for row in masks.collect()}

@@ -7,9 +7,13 @@ needs where rows are narrow, or are multiplied afterwards, so here tasks are siz
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
 
+# Salts reach their tasks by hash, so it takes many to fill the tasks evenly.
+_SALTS_PER_TASK = 64
+
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to keep every core busy, and for none to get over ``ROWS_PER_TASK`` rows."""
@@ -22,3 +26,13 @@ def in_bounded_tasks(rows: DataFrame, at_most: int, *keys: str) -> DataFrame:
     Aggregations and windows whose keys include these need no further shuffle.
     """
     return rows.repartition(task_count(rows.sparkSession, at_most), *keys)
+
+
+def with_salt(rows: DataFrame, at_most: int, *columns: str) -> DataFrame:
+    """As ``in_bounded_tasks``, by a new column ``salt`` that is equal where the ``columns`` are.
+
+    Grouping by the salt and any keys needs no shuffle, and leaves a hot key a few rows per task.
+    """
+    salts = task_count(rows.sparkSession, at_most) * _SALTS_PER_TASK
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*columns), F.lit(salts)))
+    return in_bounded_tasks(salted, at_most, "salt")
