@@ -39,6 +39,10 @@ def test_roles_are_counted_in_bounded_tasks(task_rows, tmp_path):
     assert elevens == 2 * len(MATCHES) and max(others) <= 300
 
 
+def test_latest_starts_are_sorted_in_as_many_tasks_as_they_need(task_rows, awkward_dir):
+    assert sum(rows > 0 for rows in task_rows("current_teams", awkward_dir, 1000)) >= 20
+
+
 def test_dependencies_are_tested_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 100)
     with shuffled_rows(spark) as per_task:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.operators.profile import row_counts
 from touchline.operators.skew import skew_join
+from touchline.operators.tasks import in_bounded_tasks
 from touchline.operators.unions import stack
 from touchline.plans import careers, curated
-from touchline.plans.matches import sides
+from touchline.plans.matches import most_starts, sides
 from touchline.scratch import materialize, scratch_scope
 from touchline.sources.tables import Tables, write_table
 
@@ -61,10 +62,10 @@ def publish_model(raw: Tables, output_dir: str) -> DataFrame:
 
 def validate(tables: Tables) -> None:
     """Raise a ``ValueError`` that names every repeated key and dangling reference."""
-    faults = {
-        f"{name} has a repeated key": tables[name].groupBy(*key).count().where("count > 1")
-        for name, key in KEYS.items()
-    }
+    faults = {}
+    for name, key in KEYS.items():
+        keys = in_bounded_tasks(tables[name].select(key), tables[name].count(), *key)
+        faults[f"{name} has a repeated key"] = keys.groupBy(*key).count().where("count > 1")
     for name, references in REFERENCES.items():
         for column, target in references.items():
             used = tables[name].select(column).dropna().distinct()
@@ -101,7 +102,7 @@ def _candidates(raw: Tables) -> dict[str, DataFrame]:
 
     countries = raw["raw_countries"].select("id", "name").toDF("country_id", "country_name")
     players = careers.current_teams(raw_matches, curated.build_players(raw["raw_players"]))
-    roles = careers.roster_roles(curated.build_appearances(raw_matches))
+    roles = careers.roster_roles(curated.build_appearances(raw_matches), most_starts(raw_matches))
     rosters = roles.select(*KEYS["rosters"], F.col("slot").alias("role"))
     return {
         "countries": countries.distinct().withColumn("reason", sound),

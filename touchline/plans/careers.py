@@ -8,11 +8,12 @@ from touchline.operators.components import connected_components
 from touchline.operators.ordered import in_order, nearest, total
 from touchline.operators.ranking import first_per_group, newest_per_key, with_rank
 from touchline.operators.skew import skew_join
-from touchline.operators.tasks import in_bounded_tasks
+from touchline.operators.tasks import in_bounded_tasks, task_count
 from touchline.plans.matches import (
     complete_sides,
     dated_sides,
     each_starter,
+    most_starts,
     side_lineups,
     team_lineups,
 )
@@ -51,7 +52,10 @@ def player_spells(raw_matches: DataFrame) -> DataFrame:
 
 def current_teams(raw_matches: DataFrame, players: DataFrame) -> DataFrame:
     """The curated players with the team and time of their latest start, null if they have none."""
-    starts = each_starter(team_lineups(dated_sides(raw_matches), "played_at"))
+    lineups = team_lineups(dated_sides(raw_matches), "played_at")
+    # A task sorts its starts and passes on one per player: few, if a team's line-ups lie together.
+    tasks = task_count(raw_matches.sparkSession, most_starts(raw_matches))
+    starts = each_starter(lineups.repartitionByRange(tasks, "team_id", "match_id"))
     latest = newest_per_key(starts, ["player_id"], ["played_at", "match_id", "team_id"])
     return players.join(latest, "player_id", "left").select(
         "player_id", "player_name", "team_id", F.col("played_at").alias("last_start_at")
