@@ -17,6 +17,7 @@ from touchline.folders import new_folder, shared_folder
 from touchline.jobs.parallel import run_together
 from touchline.schemas import RAW
 from touchline.scratch import Scratch, materialize, scratch_scope
+from touchline.sources import csv_files
 from touchline.sources.csv_exports import read_export
 from touchline.sources.csv_files import write_csv
 from touchline.sources.keyed_table import KeyedTable
@@ -212,3 +213,13 @@ def test_a_changed_table_can_be_joined_twice_without_broadcasts(spark, as_if_lar
         rows = rows.join(table.read(), "key", "left").withColumnRenamed("value", name)
         rows = rows.withColumn("key", 99 - F.col("key"))
     assert rows.selectExpr("sum(own + mirrored)").first()[0] == 2 * (90 * 100 + 10 * 10)
+
+
+@pytest.mark.parametrize("width, files", [(2, 1), (20, 10)])
+def test_a_wider_table_is_cut_into_more_csv_files(spark, monkeypatch, width, files):
+    monkeypatch.setattr(csv_files, "FIELDS_PER_FILE", 200)
+    texts = (F.concat("id", F.lit("\n.")).alias(f"c{place}") for place in range(width))
+    table = spark.range(100, numPartitions=1).select(*texts)
+    written = write_csv(table, new_folder(spark, "csv"), "rows")
+    assert len(written.inputFiles()) == files
+    assert_same_rows(written, table)

@@ -10,7 +10,8 @@ _WRITING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
 # A file whose fields may hold line breaks is read by one task, so none is allowed to grow large.
-RECORDS_PER_FILE = 2_000_000
+# The limit is on fields, because a record of a wide table has many times the bytes of a narrow one.
+FIELDS_PER_FILE = 4_000_000
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -25,7 +26,8 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 def write_csv(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the CSV table ``name`` in ``folder``, and return it as read back."""
-    writer = table.write.options(**_DIALECT, **_WRITING, maxRecordsPerFile=RECORDS_PER_FILE)
+    records = FIELDS_PER_FILE // len(table.columns)
+    writer = table.write.options(**_DIALECT, **_WRITING, maxRecordsPerFile=records)
     writer.csv(csv_path(folder, name), mode="overwrite")
     return read_csv(table.sparkSession, folder, name, table.schema)
 
