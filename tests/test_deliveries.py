@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, read_rows
+from tests.helpers import assert_same_rows, frame, read_rows, shuffled_rows
 from touchline.functions.parsing import USUAL_MARKERS
 from touchline.jobs import ingest
 from touchline.jobs.untyped_load import load_without_schema
@@ -202,3 +202,13 @@ def test_subjects_and_names_that_differ_only_in_case_stay_apart(spark, tmp_path)
         read_table(spark, str(tmp_path), "quarantine"),
         [("a/b", 0, 2, "field_count", "ragged"), ("", 3, 1, "field_count", "1,2")],
     )
+
+
+def test_the_cells_of_a_subject_are_not_gathered_in_one_task(spark, as_if_large, tmp_path):
+    rows = [(n, "scores", datetime(2016, 1, 1), "a,b\n" + "1,2\n" * 50 + "3,\n") for n in range(10)]
+    drops = frame(spark, "csv_drops", rows)
+    with shuffled_rows(spark) as per_task:
+        cells = load_without_schema(drops, str(tmp_path))
+    assert max(per_task) < 100
+    counts = cells.groupBy("column_name", "data_type").count()
+    assert_same_rows(counts, [("a", "bigint", 510), ("b", "double", 510)])

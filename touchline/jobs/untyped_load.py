@@ -73,14 +73,16 @@ def _column_types(records: DataFrame) -> dict[str, dict[str, str]]:
     sizes = records.groupBy("subject").agg(F.count("cells").alias("n_records"))
     named_only = F.map_from_arrays("header", F.array_repeat(F.lit(None), F.size("header")))
     cells = records.select("subject", F.explode(F.coalesce("cells", named_only)))
+    # There are few subjects, so their sizes are joined to a row per column, never to the cells.
+    filled = F.count("value")
     columns = (
-        cells.join(sizes, "subject")
-        .groupBy("subject", "key", "n_records")
-        .agg(narrowest_type(F.col("value"), F.col("n_records")))
+        cells.groupBy("subject", "key")
+        .agg(narrowest_type(F.col("value"), filled), filled)
+        .join(sizes, "subject")
     )
     types = defaultdict(dict)
-    for subject, name, _, kind in sorted(columns.collect()):
-        types[subject][name] = kind
+    for subject, name, kind, n_filled, n_records in sorted(columns.collect()):
+        types[subject][name] = "double" if kind == "bigint" and n_filled < n_records else kind
     return types
 
 
