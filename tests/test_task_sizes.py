@@ -49,3 +49,14 @@ def test_dependencies_are_tested_in_bounded_tasks(spark, monkeypatch):
         found = minimal_dependencies(spark.range(2000).selectExpr("id", "id div 2 AS half"))
     assert [(one.determinant, one.dependent) for one in found] == [(("id",), "half")]
     assert max(per_task) <= 1000
+
+
+def test_yearly_means_are_summed_in_bounded_tasks(task_rows, tmp_path):
+    scores = {"potential": 60, "sprint_speed": 70, "shot_power": None}
+    ratings = [
+        {"player_api_id": player, "date": f"{year}-01-01 00:00:00", **scores}
+        for player in range(1000)
+        for year in (2011, 2012, 2012)
+    ]
+    data_dir = write_tables(tmp_path, {"raw_player_attributes": ratings})
+    assert max(task_rows("yearly_player_development", data_dir, 200)) <= 400

@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from touchline.functions.gaps import complete_rows
 from touchline.functions.parsing import try_time
 from touchline.operators.ordered import in_order, nearest
+from touchline.operators.tasks import in_bounded_tasks, with_salt
 from touchline.schemas import RATING_SCORES
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1000
 
 
-def dated_snapshots(raw_attributes: DataFrame) -> DataFrame:
-    """Each different snapshot that has a player and a readable date. Its scores may have gaps."""
+def dated_snapshots(raw_attributes: DataFrame, *columns: str) -> DataFrame:
+    """Each different snapshot that has a player and a readable date, with any further ``columns``.
+
+    Its scores may have gaps.
+    """
     snapshots = raw_attributes.distinct().select(
         F.col("player_api_id").alias("player_id"),
         try_time(F.col("date")).alias("rated_at"),
         *RATING_SCORES,
+        *columns,
     )
     return complete_rows(snapshots, ["player_id", "rated_at"])
 
@@ -43,15 +48,25 @@ def rating_periods(ratings: DataFrame) -> DataFrame:
 
 def yearly_development(raw_attributes: DataFrame) -> DataFrame:
     """Each player's yearly mean potential and shot power, and their change on the year before."""
-    years = (
-        dated_snapshots(raw_attributes)
-        .groupBy("player_id", F.year("rated_at").cast("long").alias("year"))
+    count, scores = raw_attributes.count(), ("potential", "shot_power")
+    # A player's snapshots are summed in parts first, since one player may have a large share.
+    # These tasks hold each row twice: to drop the repeats, and to sum.
+    salted = with_salt(raw_attributes, 2 * count, "player_api_id", "date", *scores)
+    parts = (
+        dated_snapshots(salted, "salt")
+        .groupBy("salt", "player_id", F.year("rated_at").cast("long").alias("year"))
         .agg(
             F.count("*").alias("snapshots"),
-            F.avg("potential").alias("mean_potential"),
-            F.avg("shot_power").alias("mean_shot_power"),
+            *(F.sum(F.col(score).cast("double")).alias(score) for score in scores),
+            *(F.count(score).alias(f"n_{score}") for score in scores),
         )
     )
+    means = (F.try_divide(F.sum(s), F.sum(f"n_{s}")).alias(f"mean_{s}") for s in scores)
+    years = (
+        in_bounded_tasks(parts, count, "player_id")
+        .groupBy("player_id", "year")
+        .agg(F.sum("snapshots").alias("snapshots"), *means)
+    )
     # By now a player has one row per year, however many snapshots there were.
     career = Window.partitionBy("player_id").orderBy("year")
 
