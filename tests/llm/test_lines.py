@@ -8,8 +8,10 @@ from os.path import commonprefix
 import pytest
 
 from tests.llm.support import awkward_rows, bag, made_up_words, with_clashing_columns, words_of
+from touchline.folders import folder_size
 from touchline.llm.lines import remove_repeated_lines, strip_repeated_lines
 from touchline.llm.queries import deduplicated_lines
+from touchline.scratch import scratch_scope
 
 RESULT = "doc_id", "n_lines", "n_removed_lines", "text"
 
@@ -87,6 +89,18 @@ def test_stripping_drops_the_remnants_of_near_copies_but_not_quotations(document
     assert lines == {0: original, 2: own[:3]}
 
 
+def test_the_search_for_remnants_frees_its_disk_before_texts_are_rebuilt(spark, documents):
+    # The texts are made up for the test.
+    rng = random.Random(3)
+    originals = [" ".join(made_up_words(rng, 2000)) for _ in range(40)]
+    texts = originals + [f"{text}\n{' '.join(made_up_words(rng, 20))}" for text in originals]
+    with scratch_scope() as working:
+        stripped = strip_repeated_lines(documents(enumerate(texts)))
+        held = sum(folder_size(spark, folder.path) for folder in working.folders)
+        assert bag(stripped.select("doc_id", "text").collect()) == bag(enumerate(originals))
+    assert held < sum(map(len, texts)) / 10
+
+
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
 def test_awkward_tables(documents, rows):
     table = with_clashing_columns(documents(rows))

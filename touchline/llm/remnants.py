@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import WORD, let, store
 from touchline.operators.skew import skew_join
+from touchline.scratch import scratch_scope
 
 _SHINGLE_WORDS = 5
 _NOTICEABLE_LOSS = 0.02
@@ -24,10 +25,22 @@ def near_copy_remnants(texts: DataFrame, losses: DataFrame, percent: int) -> Dat
     ``donor``, their ``size`` and ``donor_size``, and the bytes ``lost``. Shingles are five words in
     lower case. A donor counts if it is from half to twice as large and accounts for 2% of the
     document; a smaller loss leaves a near copy as easy to find as it was.
+
+    The result is computed now and only it stays on disk, so later steps have the space again.
     """
+    with scratch_scope() as working:
+        pairs = store(_main_donors(losses)).rows
+        is_similar = _is_similar(F.col("text"), F.col("donor_text"), percent)
+        remnants = store(_with_texts(pairs, texts).where(is_similar).select("document"))
+        working.keep(remnants)
+    return remnants.rows
+
+
+def _main_donors(losses: DataFrame) -> DataFrame:
+    """Each ``document`` with the ``donor`` to which it lost most, of those that count."""
     comparable = (F.col("size") / F.col("donor_size")).between(1 / _SIZE_RATIO, _SIZE_RATIO)
     is_exact_copy = F.col("document.digest") == F.col("donor.digest")
-    pairs = store(
+    return (
         losses.where(comparable & ~is_exact_copy)
         .repartition("document")
         .groupBy("document", "donor", "size")
@@ -35,16 +48,28 @@ def near_copy_remnants(texts: DataFrame, losses: DataFrame, percent: int) -> Dat
         .where(F.col("lost") >= _NOTICEABLE_LOSS * F.col("size"))
         .groupBy("document")
         .agg(F.max(F.struct("lost", "donor")).donor.alias("donor"))
-    ).rows
+    )
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each pair with its ``text`` and ``donor_text``, which are smaller than their shingles."""
     involved = pairs.select(F.explode(F.array("document", "donor")).alias("document")).distinct()
-    compared = texts.join(involved.hint("shuffle_hash"), "document", "left_semi")
-    distinct = compared.dropDuplicates(["document"])
-    sets = store(distinct.select("document", _shingles(F.col("text")).alias("shingles"))).rows
-    donors = sets.toDF("donor", "theirs").hint("merge")
-    both = skew_join(pairs.join(sets.hint("merge"), "document"), donors, ["donor"], "inner")
-    overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("theirs")
-    return both.where(overlap * (100 + percent) >= sizes * percent).select("document")
+    # Unlike a semi join, this one is not pushed down, so its shuffle also serves to drop repeats.
+    joined = texts.join(involved.hint("shuffle_hash"), "document")
+    compared = store(joined.dropDuplicates(["document"]).select("document", "text")).rows
+    donors = compared.toDF("donor", "donor_text").hint("merge")
+    return skew_join(pairs.join(compared.hint("merge"), "document"), donors, ["donor"], "inner")
+
+
+def _is_similar(first: Column, second: Column, percent: int) -> Column:
+    """Whether the shingles of two texts have a Jaccard similarity of ``percent`` or more."""
+
+    def of_sets(sets: Column) -> Column:
+        overlap = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
+        sizes = F.size(sets[0]).cast("long") + F.size(sets[1])
+        return overlap * (100 + percent) >= sizes * percent
+
+    return let(F.transform(F.array(first, second), _shingles), of_sets)
 
 
 def _shingles(text: Column) -> Column:
